@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from chargehouse.concurrency import for_each
 from chargehouse.lake import tables
-from chargehouse.lake.reader import Lake
 from chargehouse.lake.tables import as_loaded
 from chargehouse.operators.frames import labelled, union_all
 from chargehouse.sources import csv_extracts, json_feeds, packed_files
 from chargehouse.sources.landing import BUNDLES, Landing
+from chargehouse.storage.store import TableStore
 from chargehouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -36,36 +36,36 @@ ROUTES = {
 }
 
 
-def load(landing: Landing, lake: Lake, datasets: Sequence[str] = tuple(ROUTES)) -> None:
+def load(landing: Landing, lake: TableStore, datasets: Sequence[str] = tuple(ROUTES)) -> None:
     """Append new status polls to the history, and replace every other table by its files."""
     for_each(lake.spark, lambda dataset: _load_dataset(landing, lake, dataset), datasets)
 
 
-def append_status_polls(files: DataFrame, lake: Lake) -> None:
+def append_status_polls(files: DataFrame, lake: TableStore) -> None:
     """Append the polls that the history has neither loaded nor quarantined before.
 
     The history is its own record of what is loaded, so no stop can bring the two out of step.
     """
     parse, table = ROUTES["status"]
-    if lake.store.exists(table):
-        quarantined = lake.store.read_rejected(table).select("file_name")
+    if lake.exists(table):
+        quarantined = lake.read_rejected(table).select("file_name")
         known = loaded_polls(lake).select("file_name").unionByName(quarantined)
         files = files.join(known, "file_name", "left_anti")
-    lake.store.write(table, parse(files))
+    lake.write(table, parse(files))
 
 
-def loaded_polls(lake: Lake) -> DataFrame:
+def loaded_polls(lake: TableStore) -> DataFrame:
     """`file_name` and `date` of every status file with rows in the history, from its first row."""
-    history = lake.store.read_or_empty(ROUTES["status"].table)
+    history = lake.read_or_empty(ROUTES["status"].table)
     return history.where(F.col("seq") == 0).select("file_name", "date")
 
 
-def loaded_rows(lake: Lake, dataset: str) -> DataFrame:
+def loaded_rows(lake: TableStore, dataset: str) -> DataFrame:
     """The stored rows of a data set, each with its `file_name`."""
-    return lake.store.read(ROUTES[dataset].table)
+    return lake.read(ROUTES[dataset].table)
 
 
-def ledger(landing: Landing, lake: Lake) -> DataFrame:
+def ledger(landing: Landing, lake: TableStore) -> DataFrame:
     """Every landed file with the number of rows that the lake holds from it."""
     rows = union_all(
         labelled(loaded_rows(lake, name).select("file_name"), source_table=bundle.name, dataset=name)
@@ -76,13 +76,13 @@ def ledger(landing: Landing, lake: Lake) -> DataFrame:
     return counted.select(*file, F.coalesce("count", F.lit(0)).alias("rows_loaded"))
 
 
-def _load_dataset(landing: Landing, lake: Lake, dataset: str) -> None:
+def _load_dataset(landing: Landing, lake: TableStore, dataset: str) -> None:
     if dataset == "status":
         append_status_polls(landing.files(dataset), lake)
         return
     parse, table = ROUTES[dataset]
     delivery = landing.fingerprint(dataset)
-    if lake.store.has_label(table, delivery):
+    if lake.has_label(table, delivery):
         logger.info("%s already holds the landed files.", table.name)
     else:
-        lake.store.write(table, parse(landing.files(dataset)), delivery)
+        lake.write(table, parse(landing.files(dataset)), delivery)

@@ -18,10 +18,13 @@ from chargehouse.reports.energy import fleet_per_canton
 from chargehouse.reports.roads import counter_points
 from chargehouse.reports.siting import DETOUR_KM
 from chargehouse.storage.scratch import checkpoint
+from chargehouse.storage.table import Table
 
 # One area in this many is kept out of training, to measure the error on.
 HOLD_OUT_EVERY = 5
 
+ERRORS = Table("site_demand_errors", "method string, n_areas bigint, mean_squared_error double")
+
 _AREA = "postal_code"
 _CANTON = "canton_abbreviation"
 _STATION = "charging_station_id"

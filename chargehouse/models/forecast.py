@@ -2,8 +2,8 @@
 
 The forecast starts from the whole network's rate at that hour of a working day or weekend. It adds
 the station's own habits: how far the station lay above or below that rate in general, and in ever
-narrower parts of the week. A regression learns how much to trust each habit. While it learns, a
-day's habits are measured on the other days only, just as they will be for the unseen week.
+narrower parts of the week. A regression learns how much to trust each habit. An hour's habits
+are measured on earlier days only, in training just as for the unseen week.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,13 +29,11 @@ FORECAST_ERRORS = Table(
 )
 
 _STATION = "charging_station_id"
-# The parts of the week in which each habit is measured.
+# The hours over which each habit is measured. A shift is three hours of the day.
 _HABITS = {
-    "habit_overall": [],
-    "habit_day_type": ["is_weekend"],
-    "habit_shift": ["shift"],
-    "habit_day_type_shift": ["is_weekend", "shift"],
-    "habit_hour": ["shift", "hour"],
+    "station_habit": [_STATION],
+    "shift_habit": [_STATION, "shift"],
+    "day_type_habit": [_STATION, "shift", "is_weekend"],
 }
 # A habit is shrunk towards zero as if this many more hours had shown none.
 _PRIOR_HOURS = 5
@@ -60,10 +58,9 @@ def forecast_last_week(status_log: DataFrame, evses: DataFrame) -> DataFrame:
         .withColumn("network_rate", F.coalesce("network_rate", baseline))
         .withColumn("deviation", F.when(is_past, F.col("actual_rate") - F.col("network_rate")))
     )
-    habits = {name: _mean_deviation_on_other_days(part) for name, part in _HABITS.items()}
-    featured = checkpoint(deviations.repartition(_STATION).withColumns(habits))
+    featured = checkpoint(_with_habits(deviations))
 
-    learned = fit_ridge(featured.where(is_past), list(habits), F.col("deviation"), F.lit(1), _PENALTY)
+    learned = fit_ridge(featured.where(is_past), list(_HABITS), F.col("deviation"), F.lit(1), _PENALTY)
     predicted = as_share(F.col("network_rate") + F.coalesce(learned, F.lit(0.0)))
     rates = {"baseline_rate": baseline, "predicted_rate": predicted}
     return FORECAST.conform(featured.where(~is_past).withColumns(rates))
@@ -103,11 +100,14 @@ def _station_hours(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     )
 
 
-def _mean_deviation_on_other_days(part: list[str]) -> Column:
-    all_days, own_day = (Window.partitionBy(_STATION, *part, *day) for day in ([], ["date"]))
+def _with_habits(hours: DataFrame) -> DataFrame:
+    """Add each habit: the mean `deviation` of the hours that it covers, on earlier days."""
 
-    def on_other_days(aggregate: Column) -> Column:
-        return aggregate.over(all_days) - aggregate.over(own_day)
+    def habit(keys: list[str]) -> Column:
+        by_day = Window.partitionBy(*keys).orderBy(F.unix_date("date"))
+        earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+        hours_seen = F.count("deviation").over(earlier)
+        return F.coalesce(F.sum("deviation").over(earlier) / (hours_seen + _PRIOR_HOURS), F.lit(0.0))
 
-    deviations = on_other_days(F.sum(F.coalesce("deviation", F.lit(0.0))))
-    return deviations / (on_other_days(F.count("deviation")) + _PRIOR_HOURS)
+    needed = hours.drop("n_samples", "n_occupied", "hour").repartition(_STATION)
+    return needed.withColumns({name: habit(keys) for name, keys in _HABITS.items()})

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargehouse.functions.geo import EARTH_RADIUS_KM, haversine_km
+from chargehouse.functions.numbers import total
 from chargehouse.operators.components import connected_components
 from chargehouse.operators.frames import union_all
-from chargehouse.operators.grid import LEAF_SIZE, SLACK_KM, Grid, greatest_km, least_km
+from chargehouse.operators.grid import SLACK_KM, Grid, Thresholds, greatest_km, least_km
 from chargehouse.operators.skew import join_skewed
 from chargehouse.storage.scratch import materialize
 
 _LAST_LEVEL = 5
 
 
-def linked_clusters(points: DataFrame, link_km: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def linked_clusters(
+    points: DataFrame, link_km: float, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Group points (`id`, `point`) that chains of steps of at most `link_km` connect.
 
     Returns `id`, `cluster_id` (the cluster's smallest id) and `cluster_size`.
@@ -25,7 +28,7 @@ def linked_clusters(points: DataFrame, link_km: float, leaf_size: int = LEAF_SIZ
     """
     chord_km = 2 * EARTH_RADIUS_KM * math.sin(link_km / (2 * EARTH_RADIUS_KM))
     surely_linked_km = chord_km - SLACK_KM
-    grid = Grid(surely_linked_km / math.sqrt(3), _LAST_LEVEL, leaf_size)
+    grid = Grid(surely_linked_km / math.sqrt(3), _LAST_LEVEL, thresholds)
     placed = materialize(
         points.select("id", "point", grid.cell_of(F.col("point"), F.lit(0)).alias("node"))
     )
@@ -46,42 +49,44 @@ def _linked_cells(grid: Grid, spots: DataFrame, link_km: float, surely_km: float
     """
     members = grid.with_own_cells(spots)
     boxes = materialize(grid.boxes(members))
-    left, right = F.col("left"), F.col("right")
-    are_leaves = left["is_leaf"] & right["is_leaf"]
+    candidates = _neighbouring_cells(grid, boxes.where(F.col("cell.level") == 0), link_km)
+    is_close = least_km("box_a", "box_b") <= link_km + SLACK_KM
+    is_sure = greatest_km("box_a", "box_b") <= surely_km
+    are_leaves = F.col("box_a.is_leaf") & F.col("box_b.is_leaf")
+    comparisons = total(F.col("box_a.size").cast("double") * F.col("box_b.size"))
 
-    tops = boxes.where(F.col("cell.level") == 0)
-    sources = tops.select(F.col("cell").alias("a"), F.col("box").alias("left"))
-    candidates = (
-        grid.with_cells_near(sources, left["low"], left["high"], F.lit(link_km), F.lit(0))
-        .where(F.col("a") < F.col("cell"))
-        .join(tops, "cell")
-        .select("a", F.col("cell").alias("b"), left, F.col("box").alias("right"))
-    )
     links = []
     while True:
-        close = candidates.where(least_km(left, right) <= link_km + SLACK_KM)
-        close = materialize(close.withColumn("is_sure", greatest_km(left, right) <= surely_km))
-        sure = close.where("is_sure").select("a", "b")
+        close = materialize(candidates.where(is_close))
+        sure = close.where(is_sure).select("a", "b")
         doubtful = close.join(sure, ["a", "b"], "left_anti")
+        crowded = doubtful.where(~are_leaves)
+        if crowded.agg(comparisons).first()[0] <= grid.thresholds.direct_comparisons:
+            return union_all([*links, sure, _compare_points(doubtful, members, link_km)])
         links += [sure, _compare_points(doubtful.where(are_leaves), members, link_km)]
-        if close.where(~F.col("is_sure") & ~are_leaves).isEmpty():
-            return union_all(links)
-        candidates = _opened(_opened(doubtful.where(~are_leaves), "left", boxes), "right", boxes)
+        candidates = _opened(_opened(crowded, "box_a", boxes), "box_b", boxes)
+
+
+def _neighbouring_cells(grid: Grid, tops: DataFrame, link_km: float) -> DataFrame:
+    sources = tops.select(F.col("cell").alias("a"), F.col("box").alias("box_a"))
+    corners = F.col("box_a.low"), F.col("box_a.high")
+    return (
+        grid.with_cells_near(sources, *corners, F.lit(link_km), level=F.lit(0))
+        .where(F.col("a") < F.col("cell"))
+        .join(tops, "cell")
+        .select("a", F.col("cell").alias("b"), "box_a", F.col("box").alias("box_b"))
+    )
 
 
 def _opened(pairs: DataFrame, side: str, boxes: DataFrame) -> DataFrame:
     """Replace the box on one side of each pair by the boxes of its sub-cells."""
-    children = pairs.join(boxes.select("parent", "box"), _cell_of(side) == F.col("parent"))
-    return children.withColumn(side, F.col("box")).select("a", "b", "left", "right")
+    children = pairs.withColumn("parent", F.col(side)["cell"]).join(boxes, "parent")
+    return children.withColumn(side, F.col("box")).select(*pairs.columns)
 
 
 def _compare_points(pairs: DataFrame, members: DataFrame, link_km: float) -> DataFrame:
-    for side in ("left", "right"):
-        points = members.select("cell", F.col("point").alias(f"{side}_point"))
-        pairs = pairs.withColumn("cell", _cell_of(side)).join(points, "cell")
-    linked = pairs.where(haversine_km(F.col("left_point"), F.col("right_point")) <= link_km)
+    for side in ("a", "b"):
+        points = members.select("cell", F.col("point").alias(f"point_{side}"))
+        pairs = pairs.withColumn("cell", F.col(f"box_{side}.cell")).join(points, "cell")
+    linked = pairs.where(haversine_km(F.col("point_a"), F.col("point_b")) <= link_km)
     return linked.select("a", "b")
-
-
-def _cell_of(side: str) -> Column:
-    return F.col(side)["cell"]

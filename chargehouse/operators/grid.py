@@ -5,8 +5,9 @@ cube's grid numbers. A *box* describes the points in a cell: the `cell`, their n
 corners `low` and `high` around them, and whether the cell `is_leaf`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,17 @@ AXES = ("x", "y", "z")
 SLACK_KM = 1e-6
 # Each level divides the edges of the level above by this.
 SPLIT = 4
-# A cell with more points is looked at through its sub-cells.
-LEAF_SIZE = 32
+
+
+class Thresholds(NamedTuple):
+    """When a search stops opening cells. These values affect its speed, never its result.
+
+    A cell of up to `leaf_size` points is compared point by point. So are crowded cells, once all of
+    them together need no more than `direct_comparisons`, which is cheaper than another pass.
+    """
+
+    leaf_size: int = 32
+    direct_comparisons: int = 500_000
 
 
 def within_radius(centres: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
@@ -47,7 +57,7 @@ class Grid:
 
     top_edge_km: float
     last_level: int = 0
-    leaf_size: int = LEAF_SIZE
+    thresholds: Thresholds = Thresholds()
 
     def cell_of(self, point: Column, level: Column) -> Column:
         return _cell(level, lambda axis: F.floor(point[axis] / self._edge(level)))
@@ -82,7 +92,8 @@ class Grid:
             F.struct(*(F.min(point[axis]).alias(axis) for axis in AXES)).alias("low"),
             F.struct(*(F.max(point[axis]).alias(axis) for axis in AXES)).alias("high"),
         )
-        is_leaf = (F.col("size") <= self.leaf_size) | (cell["level"] == self.last_level)
+        is_small = F.col("size") <= self.thresholds.leaf_size
+        is_leaf = is_small | (cell["level"] == self.last_level)
         return summaries.select(
             "cell",
             _cell(cell["level"] - 1, lambda axis: F.floor(cell[axis] / SPLIT)).alias("parent"),
@@ -97,23 +108,18 @@ def box_around(point: Column) -> Column:
     return F.struct(point.alias("low"), point.alias("high"))
 
 
-def least_km(a: Column, b: Column) -> Column:
-    """No point of one box is closer than this to a point of the other, in a straight line."""
-    return _length(lambda axis: F.greatest(*_overhangs(a, b, "low", "high", axis), F.lit(0.0)))
-
-
-def greatest_km(a: Column, b: Column) -> Column:
-    """No point of one box is farther than this from a point of the other, in a straight line."""
-    return _length(lambda axis: F.greatest(*_overhangs(a, b, "high", "low", axis)))
+def least_km(a: str, b: str) -> Column:
+    """No point in the box column `a` is closer than this to one in `b`, in a straight line."""
+    return _length(f"greatest({a}.low.{x} - {b}.high.{x}, {b}.low.{x} - {a}.high.{x}, 0)" for x in AXES)
 
 
-def _overhangs(a: Column, b: Column, corner: str, facing: str, axis: str) -> tuple[Column, Column]:
-    return a[corner][axis] - b[facing][axis], b[corner][axis] - a[facing][axis]
+def greatest_km(a: str, b: str) -> Column:
+    """No point in the box column `a` is farther than this from one in `b`, in a straight line."""
+    return _length(f"greatest({a}.high.{x} - {b}.low.{x}, {b}.high.{x} - {a}.low.{x})" for x in AXES)
 
 
-def _length(extent: Callable[[str], Column]) -> Column:
-    x, y, z = (extent(axis) ** 2 for axis in AXES)
-    return F.sqrt(x + y + z)
+def _length(extents: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({extent}, 2)" for extent in extents)))
 
 
 def _cell(level: Column, number: Callable[[str], Column]) -> Column:

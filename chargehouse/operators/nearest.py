@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargehouse.functions.geo import EARTH_RADIUS_KM, haversine_km
+from chargehouse.functions.numbers import total
 from chargehouse.operators.frames import union_all
-from chargehouse.operators.grid import LEAF_SIZE, SLACK_KM, Grid, box_around, greatest_km, least_km
+from chargehouse.operators.grid import SLACK_KM, Grid, Thresholds, box_around, greatest_km, least_km
 from chargehouse.storage.scratch import materialize
 
 # From one cube around the whole globe down to cubes of 6 cm.
@@ -15,7 +16,9 @@ _LAST_LEVEL = 14
 _TIE_DECIMALS = 9
 
 
-def nearest(seekers: DataFrame, targets: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def nearest(
+    seekers: DataFrame, targets: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """For each seeker, the closest target with another id: `id`, `nearest_id`, `distance_km`.
 
     Both sides have a unique `id` and a `point`. Ties go to the smallest id, and a seeker without any
@@ -25,23 +28,21 @@ def nearest(seekers: DataFrame, targets: DataFrame, leaf_size: int = LEAF_SIZE)
     searched, and crowded ones are opened level by level while the bound tightens. So a seeker is
     compared with a few leaves of targets, in a town as well as in the middle of an ocean.
     """
-    grid = Grid(_TOP_EDGE_KM, _LAST_LEVEL, leaf_size)
+    grid = Grid(_TOP_EDGE_KM, _LAST_LEVEL, thresholds)
     seekers = materialize(seekers.select("id", "point"))
     members = grid.with_own_cells(materialize(_two_per_spot(targets)))
     boxes = materialize(grid.boxes(members))
 
     candidates = _first_candidates(grid, seekers, boxes)
-    leaves = []
+    settled = []
     while True:
         promising = materialize(_within_best_bound(candidates))
-        leaves.append(promising.where("box.is_leaf"))
         crowded = promising.where(~F.col("box.is_leaf"))
-        if crowded.isEmpty():
-            break
-        candidates = crowded.select("id", "point", F.col("box.cell").alias("parent")).join(
-            boxes, "parent"
-        )
-    return _closest(union_all(leaves), members)
+        if crowded.agg(total("box.size")).first()[0] <= thresholds.direct_comparisons:
+            return _closest(union_all([*settled, promising]), members)
+        settled.append(promising.where("box.is_leaf"))
+        parents = crowded.select("id", "point", F.col("box.cell").alias("parent"))
+        candidates = parents.join(boxes, "parent")
 
 
 def _two_per_spot(targets: DataFrame) -> DataFrame:
@@ -51,35 +52,38 @@ def _two_per_spot(targets: DataFrame) -> DataFrame:
 
 
 def _first_candidates(grid: Grid, seekers: DataFrame, boxes: DataFrame) -> DataFrame:
-    around = grid.with_own_cells(seekers).join(boxes, "cell")
-    bounded = around.groupBy("id", "point").agg(F.min(_bound_km()).alias("reach"))
+    around = _with_bounds(grid.with_own_cells(seekers).join(boxes, "cell"))
+    bounded = around.groupBy("id", "point").agg(F.min("at_most").alias("reach"))
     point, reach = F.col("point"), F.col("reach")
-    probes = grid.with_cells_near(bounded, point, point, reach, grid.level_for(reach))
-    return probes.join(boxes, "cell")
+    levelled = bounded.withColumn("level", grid.level_for(reach))
+    return grid.with_cells_near(levelled, point, point, reach, F.col("level")).join(boxes, "cell")
 
 
 def _within_best_bound(candidates: DataFrame) -> DataFrame:
-    best = F.min(_bound_km()).over(Window.partitionBy("id"))
-    bounded = candidates.select("id", "point", "box", best.alias("bound"))
-    return bounded.where(_gap_km() <= F.col("bound") + SLACK_KM).drop("bound")
+    best = F.min("at_most").over(Window.partitionBy("id"))
+    bounded = _with_bounds(candidates).withColumn("best", best)
+    return bounded.where(F.col("at_least") <= F.col("best") + SLACK_KM).select("id", "point", "box")
 
 
-def _gap_km() -> Column:
-    return least_km(box_around(F.col("point")), F.col("box"))
+def _with_bounds(candidates: DataFrame) -> DataFrame:
+    """Add how far the box's targets are `at_least`, and how far the answer is therefore `at_most`.
 
-
-def _bound_km() -> Column:
-    """How far away the answer is at most, given that the row's box exists."""
-    holds_another = (F.col("box.size") > 1) | (_gap_km() > SLACK_KM)
-    farthest = greatest_km(box_around(F.col("point")), F.col("box"))
-    return F.when(holds_another, farthest).otherwise(2 * EARTH_RADIUS_KM)
+    A box that may hold nothing but the seeker itself promises no answer.
+    """
+    holds_another = (F.col("box.size") > 1) | (F.col("at_least") > SLACK_KM)
+    at_most = F.when(holds_another, greatest_km("own_box", "box")).otherwise(2 * EARTH_RADIUS_KM)
+    return (
+        candidates.withColumn("own_box", box_around(F.col("point")))
+        .withColumn("at_least", least_km("own_box", "box"))
+        .withColumn("at_most", at_most)
+    )
 
 
-def _closest(leaves: DataFrame, members: DataFrame) -> DataFrame:
+def _closest(candidates: DataFrame, members: DataFrame) -> DataFrame:
     targets = members.withColumnsRenamed({"id": "nearest_id", "point": "target"})
     order = F.struct(F.rint(F.col("distance_km") * 10**_TIE_DECIMALS), "nearest_id", "distance_km")
     return (
-        leaves.select("id", "point", "box.cell")
+        candidates.select("id", "point", "box.cell")
         .join(targets, "cell")
         .where(F.col("id") != F.col("nearest_id"))
         .withColumn("distance_km", haversine_km(F.col("point"), F.col("target")))

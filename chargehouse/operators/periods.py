@@ -5,7 +5,7 @@ reduced to one period per time bucket, so the windows below are bounded by the c
 the number of samples.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargehouse.functions.stamps import seconds_between, time_bucket
@@ -57,5 +57,5 @@ def _with_gap(periods: DataFrame) -> DataFrame:
     return with_start.withColumn("gap_seconds", length)
 
 
-def _time_line():
+def _time_line() -> WindowSpec:
     return Window.partitionBy("evse_id").orderBy("first_seen_at")

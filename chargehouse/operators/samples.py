@@ -9,12 +9,16 @@ from chargehouse.functions.stamps import Stamp, stamp_number
 
 def samples(status_log: DataFrame) -> DataFrame:
     """Keep rows with an EVSE, a status and a valid stamp; add `sampled_at` and its `date`."""
+    return with_sample_time(status_log.where("evse_id IS NOT NULL AND evse_status IS NOT NULL"))
+
+
+def with_sample_time(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose `stamp` is valid, and add `sampled_at` and its `date`."""
     stamp = Stamp(F.col("_stamp"))
     # Exploding a single value keeps Catalyst from copying the cast into every test that uses it.
     number = F.explode(F.array(stamp_number(F.col("stamp"))))
     return (
-        status_log.where(F.col("evse_id").isNotNull() & F.col("evse_status").isNotNull())
-        .withColumn("_stamp", number)
+        rows.withColumn("_stamp", number)
         .where(stamp.is_valid)
         .withColumns({"sampled_at": stamp.time, "date": stamp.date})
         .drop("_stamp")

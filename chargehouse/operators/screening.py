@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargehouse.operators.frames import union_all
 from chargehouse.operators.skew import join_skewed
 
 REASON = "reject_reason"
@@ -20,6 +21,15 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col(REASON).isNull()).drop(REASON, RECORD)
 
 
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col(REASON).isNotNull())
+
+
+def count_reasons(screened: DataFrame) -> DataFrame:
+    """The number of rejected rows (`n_rows`) per reason."""
+    return rejected(screened).groupBy(REASON).agg(F.count("*").alias("n_rows"))
+
+
 def first_unmet(requirements: Mapping[str, Column]) -> Column:
     """The reason given for the first requirement that is not true; null if all of them hold."""
     return F.coalesce(
@@ -49,6 +59,6 @@ def one_row_per_key(
     unanimous = F.col("low") == F.col("high")
 
     disputed = join_skewed(complete, extremes.where(~unanimous).select(key), key, "left_semi")
-    rejected = judged.where(F.col(REASON).isNotNull()).unionByName(disputed)
-    rejected = rejected.withColumn(REASON, F.coalesce(REASON, F.lit(CONFLICT)))
-    return extremes.where(unanimous).select("low.*").unionByName(rejected, allowMissingColumns=True)
+    unusable = rejected(judged).unionByName(disputed)
+    unusable = unusable.withColumn(REASON, F.coalesce(REASON, F.lit(CONFLICT)))
+    return union_all([extremes.where(unanimous).select("low.*"), unusable])

@@ -12,7 +12,7 @@ no task ever sorts a whole EVSE:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargehouse.operators.samples import arrival_columns, is_occupied, samples
@@ -22,7 +22,9 @@ from chargehouse.storage.scratch import checkpoint
 HOT_SAMPLES = 1_000_000
 SLICE_WIDTH = 2**22
 
-_SLICE = ["evse_id", "date", "slice"]
+# EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares whole
+# rows. A hash in front settles most comparisons at once.
+_SLICE = ["slice_hash", "evse_id", "date", "slice"]
 
 
 def sliced_samples(
@@ -37,7 +39,8 @@ def sliced_samples(
     *poll, seq = _order(rows)
     part = F.call_function("div", F.col(seq), F.lit(slice_width)).alias("part")
     is_hot = F.col("evse_id").isin(hot_keys(status_log, "evse_id", hot_samples))
-    return rows.withColumn("slice", F.when(is_hot, F.struct(*poll, part)))
+    sliced = rows.withColumn("slice", F.when(is_hot, F.struct(*poll, part)))
+    return sliced.withColumn("slice_hash", F.xxhash64("evse_id", "date", "slice"))
 
 
 def slice_summaries(sliced: DataFrame) -> DataFrame:
@@ -47,27 +50,16 @@ def slice_summaries(sliced: DataFrame) -> DataFrame:
     occupied (`n_occupied`), in how many `runs`, and whether the first is (`opens_occupied`) and the
     last is (`closes_occupied`).
     """
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*_order(sliced))
-    occupied, before, after = F.col("occupied"), F.col("before"), F.col("after")
-    neighbours = {"before": F.lag(occupied).over(in_slice), "after": F.lead(occupied).over(in_slice)}
-    return (
-        sliced.withColumn("occupied", is_occupied())
-        .withColumns(neighbours)
-        .groupBy(*_SLICE)
-        .agg(
-            F.count_if(occupied).alias("n_occupied"),
-            F.count_if(occupied & ~before.eqNullSafe(True)).alias("runs"),
-            F.bool_or(occupied & before.isNull()).alias("opens_occupied"),
-            F.bool_or(occupied & after.isNull()).alias("closes_occupied"),
-        )
-    )
+    runs = F.count_if(_opens_run()).alias("runs")
+    slices = _with_adjacent_samples(sliced).groupBy(*_SLICE)
+    return slices.agg(runs, *_occupied_and_ends()).drop("slice_hash")
 
 
 def combine_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Chain summaries into one per `keys`: per EVSE and date, or per EVSE."""
     opens, closes = F.col("opens_occupied"), F.col("closes_occupied")
     return (
-        _with_neighbours(summaries, keys)
+        _chained(summaries, keys)
         .groupBy(*keys)
         .agg(
             F.sum("n_occupied").alias("n_occupied"),
@@ -85,7 +77,7 @@ def daily_usage(summaries: DataFrame, sample_minutes: int = 1) -> DataFrame:
     a session has no cars. Every occupied sample stands for `sample_minutes`.
     """
     return (
-        _with_neighbours(summaries, ["evse_id"])
+        _chained(summaries, ["evse_id"])
         .where(F.col("n_occupied") > 0)
         .groupBy("evse_id", "date")
         .agg(
@@ -97,13 +89,12 @@ def daily_usage(summaries: DataFrame, sample_minutes: int = 1) -> DataFrame:
 
 def session_starts(sliced: DataFrame) -> DataFrame:
     """The samples at which an EVSE turns occupied, each with the status that came before it."""
-    order = _order(sliced)
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
+    in_slice = _in_slice(sliced)
     is_start = is_occupied() & ~is_occupied("previous_status")
     is_inner = F.col("previous_status").isNotNull() & F.col("has_next")
     # The two ends of all slices share one lane per EVSE, where each first sample finds the last one
     # of the slice before. Inner samples know their predecessor and stay spread out.
-    in_lane = Window.partitionBy("evse_id", "lane").orderBy(*order)
+    in_lane = Window.partitionBy("evse_id", "lane").orderBy(*_order(sliced))
     previous_status = F.coalesce("previous_status", F.lag("evse_status").over(in_lane))
     neighbours = {
         "previous_status": F.lag("evse_status").over(in_slice),
@@ -112,7 +103,7 @@ def session_starts(sliced: DataFrame) -> DataFrame:
     return (
         sliced.withColumns(neighbours)
         .where(is_start | ~is_inner)
-        .withColumn("lane", F.when(is_inner, F.xxhash64("date", "slice")))
+        .withColumn("lane", F.when(is_inner, F.col("slice_hash")))
         .withColumn("previous_status", previous_status)
         .where(is_start)
         .select("seq", "evse_id", F.col("sampled_at").alias("started_at"), "previous_status")
@@ -130,7 +121,7 @@ def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
     so_far = F.sum("new_runs").over(Window.partitionBy("evse_id").orderBy("date", "slice"))
     # As a struct, the slice's key also matches where `slice` is null.
     slice_key = F.struct(*_SLICE).alias("slice_key")
-    offsets = _with_neighbours(summaries, ["evse_id"]).select(
+    offsets = _chained(summaries, ["evse_id"]).select(
         slice_key, (so_far - F.col("runs")).alias("offset")
     )
     ending = F.when(F.col("ended_by").isNotNull(), F.struct("date", "slice", "ended_by"))
@@ -151,29 +142,48 @@ def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
 
 def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     """One row per run and slice. Run 0 is the idle start of a slice, which may end a session."""
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*_order(sliced))
-    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    occupied, before, after = F.col("occupied"), F.col("before"), F.col("after")
-    neighbours = {"before": F.lag(occupied).over(in_slice), "after": F.lead(occupied).over(in_slice)}
+    up_to_here = _in_slice(sliced).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    occupied = F.col("occupied")
     occupied_at = F.when(occupied, F.col("sampled_at"))
     return (
-        sliced.withColumn("occupied", is_occupied())
-        .withColumns(neighbours)
-        .where(occupied | ~before.eqNullSafe(False))
-        .withColumn("run_no", F.count_if(occupied & ~before.eqNullSafe(True)).over(up_to_here))
+        _with_adjacent_samples(sliced)
+        .where(occupied | ~F.col("occupied_before").eqNullSafe(False))
+        .withColumn("run_no", F.count_if(_opens_run()).over(up_to_here))
         .groupBy(*_SLICE, "run_no")
         .agg(
             F.min(occupied_at).alias("started_at"),
             F.max(occupied_at).alias("last_seen_at"),
-            F.count_if(occupied).alias("n_occupied"),
             F.max(F.when(~occupied, F.col("evse_status"))).alias("ended_by"),
-            F.bool_or(occupied & before.isNull()).alias("opens_occupied"),
-            F.bool_or(occupied & after.isNull()).alias("closes_occupied"),
+            *_occupied_and_ends(),
         )
     )
 
 
-def _with_neighbours(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_adjacent_samples(sliced: DataFrame) -> DataFrame:
+    """Add `occupied`, and the same for the neighbours in the slice; null where there is none."""
+    in_slice = _in_slice(sliced)
+    return sliced.withColumn("occupied", is_occupied()).withColumns(
+        {
+            "occupied_before": F.lag("occupied").over(in_slice),
+            "occupied_after": F.lead("occupied").over(in_slice),
+        }
+    )
+
+
+def _opens_run() -> Column:
+    return F.col("occupied") & ~F.col("occupied_before").eqNullSafe(True)
+
+
+def _occupied_and_ends() -> list[Column]:
+    occupied = F.col("occupied")
+    return [
+        F.count_if(occupied).alias("n_occupied"),
+        F.bool_or(occupied & F.col("occupied_before").isNull()).alias("opens_occupied"),
+        F.bool_or(occupied & F.col("occupied_after").isNull()).alias("closes_occupied"),
+    ]
+
+
+def _chained(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `new_runs`, which leaves out a run carried in from the summary before, and end marks."""
     order = [column for column in ("date", "slice") if column in summaries.columns]
     chain = Window.partitionBy(*keys).orderBy(*order)
@@ -188,5 +198,9 @@ def _with_neighbours(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_slice(sliced: DataFrame) -> WindowSpec:
+    return Window.partitionBy(*_SLICE).orderBy(*_order(sliced))
+
+
 def _order(rows: DataFrame) -> list[str]:
     return ["sampled_at", *arrival_columns(rows)]

@@ -19,6 +19,12 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
     return [row[key] for row in hot.take(_MOST_HOT_KEYS)]
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process. Large scans are left as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def join_skewed(
     rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -90,6 +90,11 @@ def occupancy_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.occupancy_by_area(mart.status_log, mart.evses)
 
 
+def elapsed_occupancy_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied time per charging point and day by the clock, whatever the polling interval."""
+    return activity.elapsed_occupancy(lake_mart(spark, data_dir).status_log)
+
+
 def hourly_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When chargers are busy: occupancy per canton, weekday and hour."""
     mart = lake_mart(spark, data_dir)

@@ -9,14 +9,14 @@ from chargehouse.lake import tables as lake_tables
 from chargehouse.lake.reader import Lake
 from chargehouse.lake.tables import COUNTER_SITES, POWER_PLANTS, STATUS_LOG, ZIP_CODES
 from chargehouse.operators.frames import labelled, union_all
-from chargehouse.operators.screening import accepted
+from chargehouse.operators.screening import accepted, count_reasons
 from chargehouse.plans.workspace import Workspace, lake_mart
 from chargehouse.quality import lake_checks, profiles, warehouse_checks
 from chargehouse.quality.constraints import count_violations
 from chargehouse.reports.extracts import status_preview
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.table import Table
-from chargehouse.warehouse import dimensions, facts, tables
+from chargehouse.warehouse import dimensions, facts, legacy, tables
 from chargehouse.warehouse.build import build_tables
 
 NATURAL_KEYS = {
@@ -53,6 +53,27 @@ def check_energy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_checks.energy_totals(mart.daily_fact, mart.evses, mart.plants)
 
 
+def legacy_totals_by_canton(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each canton's totals beside the inflated ones that were published earlier."""
+    mart = lake_mart(spark, data_dir)
+    return legacy.canton_comparison(mart.fact_with_legacy_cars, mart.evses, mart.postal_pairs)
+
+
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lake rows a warehouse build would put in quarantine, per table and reason."""
+    mart = lake_mart(spark, data_dir)
+    read = mart.lake.read
+    screened = {
+        tables.EVSES: dimensions.evses(mart.evse_register, mart.postal_pairs),
+        tables.LOCATIONS: dimensions.locations(read(lake_tables.STATION_LOCATIONS)),
+        tables.COUNTERS: dimensions.counters(read(COUNTER_SITES)),
+        tables.PLANTS: facts.plants(read(POWER_PLANTS)),
+    }
+    return union_all(
+        labelled(count_reasons(rows), table_name=table.name) for table, rows in screened.items()
+    )
+
+
 def check_production_nulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether exactly the stored renewable plants have an estimate; violators go to a side table."""
     warehouse = Workspace(spark, output_dir).warehouse

@@ -32,6 +32,11 @@ def counter_distance_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.select("nr_measuring_point", "road", "annual_average", *roads.ring_columns())
 
 
+def counters_with_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each distance ring, the counters that have charging points in it."""
+    return roads.served_rings(_rings(lake_mart(spark, data_dir)))
+
+
 def road_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each road's traffic and nearby charging points, and the points without a position."""
     mart, workspace = lake_mart(spark, data_dir), Workspace(spark, output_dir)

@@ -21,11 +21,13 @@ def station_occupancy_forecast(spark: SparkSession, data_dir: str, output_dir: s
     return week
 
 
-def new_site_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every postal area, ranked by the occupancy that a new charging point could expect there."""
+def new_site_demand_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank postal areas by the occupancy that a new charging point can expect; store the errors."""
     mart = lake_mart(spark, data_dir)
     measured = traffic_points(mart.traffic, mart.counters)
     areas = demand.describe_areas(
         mart.postal_pairs, mart.status_log, mart.evses, mart.locations, mart.cars, measured
     )
-    return demand.score_areas(areas)
+    scored = demand.score_areas(areas)
+    Workspace(spark, output_dir).warehouse.write(demand.ERRORS, demand.held_out_errors(scored))
+    return scored

@@ -2,7 +2,8 @@
 
 The statements use global windows and cross joins freely: they are meant to be evidently right, not
 to scale, and tests compare the plans with them. A file is named after the plan that it restates.
-It may select from any other file here or in `steps/` by that file's name.
+It may select from any other file here or in `steps/` by that file's name. Writing `{name}` instead
+pastes that file's whole statement, so that CTEs around it can stand in for its input tables.
 """
 
 import re
@@ -20,7 +21,8 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """A self-contained query for the named plan, with the files that it uses as CTEs."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_steps(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    query = f"WITH {steps}\nSELECT * FROM {name}"
+    return re.sub(r"\{([a-z_]+)\}", lambda pasted: f"({statement(pasted[1])})", query)
 
 
 def _steps(name: str) -> list[str]:

@@ -2,4 +2,3 @@
 SELECT *,
        CASE WHEN regexp_full_match(postal_code, ' *[0-9]+ *') THEN try_cast(postal_code AS INT) END AS code
 FROM evse_register
-WHERE evse_id IS NOT NULL

@@ -17,7 +17,7 @@ from chargehouse.sources.landing import open_landing
 from chargehouse.storage.database import Database, embedded_database
 from chargehouse.storage.store import TableStore
 from chargehouse.storage.table import Table
-from chargehouse.warehouse import build, dimensions, incremental, occupancy, tables
+from chargehouse.warehouse import build, dimensions, incremental, legacy, tables
 from chargehouse.warehouse.marts import StoredMart
 
 logger = logging.getLogger(__name__)
@@ -112,8 +112,7 @@ def fact_occupancy_period(spark: SparkSession, data_dir: str, output_dir: str |
 
 def fact_occupancy_day_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact with its two historical defects, for reconciling earlier figures."""
-    mart = lake_mart(spark, data_dir)
-    return occupancy.daily_fact(occupancy.legacy_usage(mart.status_log), mart.evse_register)
+    return legacy.repeated_fact(lake_mart(spark, data_dir).fact_with_legacy_cars)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,9 +130,9 @@ def files_to_canton_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Go all the way from landed files, through lake and warehouse, to charger use per canton."""
     workspace = Workspace(spark, output_dir)
     loads.load(open_landing(spark, data_dir), workspace.lake, ["status", "evse", "postal"])
-    directory = dimensions.postal_codes(workspace.lake.read(ZIP_CODES))
-    workspace.warehouse.write(tables.POSTAL_CODES, directory)
-    build.build_tables(workspace.lake, workspace.warehouse, [tables.EVSES, tables.DAILY_FACT])
+    lake = Lake(spark, workspace.lake.root)
+    workspace.warehouse.write(tables.POSTAL_CODES, dimensions.postal_codes(lake.read(ZIP_CODES)))
+    build.build_tables(lake, workspace.warehouse, [tables.EVSES, tables.DAILY_FACT])
     mart = StoredMart(workspace.warehouse)
     return usage.canton_totals(mart.daily_fact, mart.evses)
 
@@ -141,7 +140,7 @@ def files_to_canton_report(spark: SparkSession, data_dir: str, output_dir: str |
 def occupancy_day_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly landed polls into the stored daily fact, and show what became of each row."""
     workspace = Workspace(spark, output_dir)
-    lake = Lake(spark, workspace.lake.store.root, delivered_root=data_dir)
+    lake = Lake(spark, workspace.lake.root, delivered_root=data_dir)
     incremental.refresh_daily_fact(lake, workspace.warehouse)
     before = workspace.warehouse.read(tables.DAILY_FACT)
     loads.load(open_landing(spark, data_dir), lake, ["status"])
@@ -158,7 +157,8 @@ def register_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not workspace.warehouse.exists(tables.EVSES):
         build.build_tables(lake, workspace.warehouse, [tables.EVSES])
     loads.load(open_landing(spark, data_dir), workspace.lake, ["evse"])
-    return incremental.merge_register(workspace.lake.read(EVSE_REGISTER), workspace.warehouse)
+    edition = Lake(spark, workspace.lake.root).read(EVSE_REGISTER)
+    return incremental.merge_register(edition, workspace.warehouse)
 
 
 def export_sorted_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

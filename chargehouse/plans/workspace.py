@@ -19,7 +19,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.root = (output_dir or new_folder(spark, "run")).rstrip("/")
-        self.lake = Lake(spark, f"{self.root}/lake")
+        self.lake = TableStore(spark, f"{self.root}/lake")
         self.warehouse = TableStore(spark, f"{self.root}/warehouse")
         self.exports = CsvExports(spark, f"{self.root}/exports")
 

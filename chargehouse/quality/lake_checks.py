@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from chargehouse.functions.lookups import sub_category_id
 from chargehouse.functions.numbers import without_nan
+from chargehouse.operators.frames import summed
 from chargehouse.operators.periods import MAX_SILENCE_SECONDS, gaps
-from chargehouse.operators.samples import is_occupied, sample_counts, samples
+from chargehouse.operators.samples import is_occupied, sample_counts, samples, with_sample_time
 from chargehouse.warehouse.dimensions import postal_number
 
 LAST_HISTORIC_YEAR = 1920
@@ -14,20 +15,26 @@ LAST_HISTORIC_YEAR = 1920
 
 def duplicate_samples(status_log: DataFrame) -> DataFrame:
     """Per EVSE and day with repeated stamps: how many, and how many minutes they add wrongly."""
-    per_status = samples(status_log).groupBy("evse_id", "date", "sampled_at", "evse_status").count()
-    per_stamp = per_status.groupBy("evse_id", "date", "sampled_at").agg(
-        F.sum("count").alias("n_samples"),
-        F.count("*").alias("n_statuses"),
-        F.sum(F.when(is_occupied(), F.col("count") - 1).otherwise(0)).alias("surplus_minutes"),
+    # Statuses differ if their hashes do, and numbers keep the aggregation free of sorting.
+    status = F.xxhash64("evse_status")
+    repeated = (
+        status_log.dropna(subset=["evse_id", "evse_status"])
+        .groupBy("evse_id", "stamp")
+        .agg(
+            (F.count("*") - 1).alias("surplus_samples"),
+            (F.min(status) != F.max(status)).alias("is_conflict"),
+            F.greatest(F.count_if(is_occupied()) - 1, F.lit(0)).alias("surplus_minutes"),
+        )
+        .where(F.col("surplus_samples") > 0)
     )
     return (
-        per_stamp.where(F.col("n_samples") > 1)
+        with_sample_time(repeated)
         .groupBy("evse_id", "date")
         .agg(
             F.count("*").alias("repeated_stamps"),
-            F.sum(F.col("n_samples") - 1).alias("surplus_samples"),
-            F.count_if(F.col("n_statuses") > 1).alias("conflicting_stamps"),
-            F.sum("surplus_minutes").alias("surplus_minutes"),
+            *summed("surplus_samples"),
+            F.count_if("is_conflict").alias("conflicting_stamps"),
+            *summed("surplus_minutes"),
         )
     )
 

@@ -1,13 +1,14 @@
 """When and how fully chargers are occupied, straight from the status samples."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargehouse.codes import AVAILABLE, OCCUPIED, OUT_OF_SERVICE
 from chargehouse.functions.lookups import region_of
 from chargehouse.functions.numbers import total
-from chargehouse.functions.stamps import hour_of_day
+from chargehouse.functions.stamps import SECONDS_PER_DAY, hour_of_day
 from chargehouse.operators.frames import summed
+from chargehouse.operators.periods import MAX_SILENCE_SECONDS
 from chargehouse.operators.samples import (
     arrival_order,
     is_occupied,
@@ -59,13 +60,10 @@ def station_saturation(status_log: DataFrame, evses: DataFrame) -> DataFrame:
 
     Where a poll holds several samples of an EVSE, the one that arrived last counts.
     """
-    rows = samples(status_log)
-    states = rows.groupBy("evse_id", "sampled_at").agg(
-        F.max_by(is_occupied(), arrival_order(rows)).alias("occupied")
-    )
     members = evses.dropna(subset=[_STATION]).select("evse_id", _STATION)
     polls = (
-        states.join(members, "evse_id")
+        _states(status_log)
+        .join(members, "evse_id")
         .groupBy(_STATION, "sampled_at")
         .agg(F.count_if("occupied").alias("n_occupied"), F.bool_and("occupied").alias("is_full"))
     )
@@ -79,6 +77,33 @@ def station_saturation(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     return sizes.join(stations, _STATION).withColumn("full_share", full_share)
 
 
+def elapsed_occupancy(status_log: DataFrame, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
+    """Occupied and observed time per EVSE and day, by the clock and not by counting samples.
+
+    The daily fact takes a sample for a minute, which is right only while polls come every minute.
+    Here a status holds until the EVSE's next sample, unless that is over `max_silence` seconds away:
+    nothing is known about such a gap. Time across midnight is shared between the days.
+    """
+    start, end = F.col("start"), F.col("end")
+    time_line = Window.partitionBy(F.xxhash64("evse_id"), "evse_id").orderBy("sampled_at")
+    days = F.sequence(F.floor(start / SECONDS_PER_DAY), F.floor((end - 1) / SECONDS_PER_DAY))
+    midnight = F.col("day") * SECONDS_PER_DAY
+    seconds = F.least(end, midnight + SECONDS_PER_DAY) - F.greatest(start, midnight)
+    return (
+        _states(status_log)
+        .withColumn("start", F.unix_seconds("sampled_at"))
+        .withColumn("end", F.lead(start).over(time_line))
+        .where(end - start <= max_silence)
+        .withColumn("day", F.explode(days))
+        .groupBy("evse_id", F.date_from_unix_date(F.col("day").cast("int")).alias("date"))
+        .agg(
+            (F.sum(seconds) / 60).alias("observed_minutes"),
+            (total(F.when(F.col("occupied"), seconds)) / 60).alias("occupied_minutes"),
+        )
+        .withColumn("occupancy_rate", F.col("occupied_minutes") / F.col("observed_minutes"))
+    )
+
+
 def daily_peak_load(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     """Each canton's highest simultaneous load per day, and the earliest time that it occurred."""
     charging = occupied_samples(status_log).select("evse_id", "date", "sampled_at").distinct()
@@ -130,5 +155,12 @@ def active_evses(status_log: DataFrame, sketch_bits: int = 14) -> DataFrame:
     return levels.agg(*summed("occupied_minutes"), estimate.alias("active_evses"))
 
 
+def _states(status_log: DataFrame) -> DataFrame:
+    """Whether each EVSE was `occupied` at each poll, by the sample that arrived last."""
+    rows = samples(status_log)
+    occupied = F.max_by(is_occupied(), arrival_order(rows)).alias("occupied")
+    return rows.groupBy("evse_id", "sampled_at").agg(occupied)
+
+
 def _rate() -> Column:
     return (F.col("n_occupied") / F.col("n_samples")).alias("occupancy_rate")

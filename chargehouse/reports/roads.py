@@ -95,17 +95,22 @@ def distance_rings(
     return ringed.select(*measured.columns, *names).fillna(0, names)
 
 
+def served_rings(rings: DataFrame) -> DataFrame:
+    """One row per counter and `ring` that holds any EVSE, with their number."""
+    counter = [_COUNTER, "point_name", "road", "canton_abbreviation", "annual_average"]
+    return rings.unpivot(counter, _rings_in(rings), "ring", "n_evses").where(F.col("n_evses") > 0)
+
+
 def road_coverage(rings: DataFrame) -> DataFrame:
     """Traffic and ring counts per road, over its counters whose traffic is not zero.
 
     An EVSE near several counters counts for each. `monthly_traffic_average` keeps the name that
     dashboards know; it is the sum of the counters' annual averages.
     """
-    names = [name for name in rings.columns if name.startswith("charging_stations_")]
     return (
         rings.where(F.col("road").isNotNull() & ~F.col("annual_average").eqNullSafe(0))
         .groupBy(F.col("road").alias("national_road"))
-        .agg(total("annual_average").alias("monthly_traffic_average"), *summed(*names))
+        .agg(total("annual_average").alias("monthly_traffic_average"), *summed(*_rings_in(rings)))
     )
 
 
@@ -138,3 +143,7 @@ def underserved_counters(rings: DataFrame) -> DataFrame:
     )
     order = [F.desc_nulls_first("vehicles_per_evse"), traffic.desc(), _COUNTER]
     return with_rank(needs, "need_rank", ["road"], order)
+
+
+def _rings_in(rings: DataFrame) -> list[str]:
+    return [name for name in rings.columns if name.startswith("charging_stations_")]

@@ -2,7 +2,7 @@
 
 No source has the roads' geometry, so each road is traced through its traffic counters. Posts along
 that line then look for their nearest station, and runs of posts that find none form the stretches.
-Between two counters the road is taken to be straight, so lengths are lower bounds.
+Between two counters the road is taken to be straight, so lengths are estimates.
 """
 
 import numpy as np
@@ -63,20 +63,35 @@ def trace_roads(counters: DataFrame) -> DataFrame:
         .select("road", *_SPOT)
     )
     schema = "road string, coordinate_east double, coordinate_nord double, km double"
-    return waypoints.groupBy("road").applyInPandas(_main_line, schema)
+    return waypoints.groupBy("road").applyInPandas(_road_line, schema)
 
 
-def _main_line(waypoints: pd.DataFrame) -> pd.DataFrame:
-    """The longest path in the waypoints' minimum spanning tree, which follows bends of any angle."""
+def _road_line(waypoints: pd.DataFrame) -> pd.DataFrame:
+    """One road's waypoints in driving order, from the western end.
+
+    The line starts as the longest path in their minimum spanning tree. That path cuts across the tip
+    of a sharp bend, so waypoints well off it are then put in where they lengthen it least.
+    """
     waypoints = waypoints.sort_values(_SPOT)
-    spots = waypoints[_SPOT].to_numpy() / 1000
+    spots = waypoints[_SPOT].to_numpy()
     one_end = int(_spanning_tree(spots, 0)[1].argmax())
-    parents, km = _spanning_tree(spots, one_end)
-    path = [int(km.argmax())]
+    parents, depths = _spanning_tree(spots, one_end)
+    path = [int(depths.argmax())]
     while path[-1] != one_end:
         path.append(parents[path[-1]])
-    starts_west = one_end < path[0]
-    return waypoints.iloc[path].assign(km=km[path] if starts_west else km.max() - km[path])
+    if path[-1] < path[0]:
+        path.reverse()
+
+    for spot in sorted(set(range(len(spots))) - set(path)):
+        distances = np.linalg.norm(spots[path] - spots[spot], axis=1)
+        detours = distances[:-1] + distances[1:] - _steps(spots[path])
+        if detours.min() > WAYPOINT_METRES:
+            path.insert(detours.argmin() + 1, spot)
+    return waypoints.iloc[path].assign(km=np.cumsum([0, *_steps(spots[path])]) / 1000)
+
+
+def _steps(line: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(np.diff(line, axis=0), axis=1)
 
 
 def _spanning_tree(spots: np.ndarray, root: int) -> tuple[np.ndarray, np.ndarray]:

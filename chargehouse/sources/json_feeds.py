@@ -104,7 +104,7 @@ def _parse(
     schema = f"{field} array<{element_type}>"
     elements = F.from_json("body", schema, {"allowSingleQuotes": "false"})[field]
     # `from_json` salvages what it can and overlooks trailing text, so syntax is tested separately.
-    is_one_document = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    is_one_document = F.json_array_length(F.concat(F.lit("["), "body", F.lit(', "end"]'))) == 2
     reason = first_unmet(
         {
             **(requirements or {}),

@@ -53,5 +53,6 @@ class Table:
 
     def of(self, spark: SparkSession, rows: Iterable[Sequence] = ()) -> DataFrame:
         """A few literal rows, as one constant in the plan, so that no Python worker is needed."""
-        text = json.dumps([dict(zip(self.columns, row, strict=True)) for row in rows])
+        records = [dict(zip(self.columns, row, strict=True)) for row in rows]
+        text = json.dumps(records, default=str)
         return spark.tvf.inline(F.from_json(F.lit(text), f"array<struct<{self.schema}>>"))

@@ -7,7 +7,7 @@ it into their stored table. That also lets a hot EVSE be combined before the shu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +15,12 @@ from chargehouse.codes import OUT_OF_SERVICE
 from chargehouse.functions.energy import charging_kwh
 from chargehouse.functions.stamps import hour_start
 from chargehouse.lake.loads import append_status_polls
-from chargehouse.lake.reader import Lake
-from chargehouse.operators import sessions
+from chargehouse.operators import arrivals
 from chargehouse.operators.changes import add_up, upsert
 from chargehouse.operators.frames import summed
 from chargehouse.operators.periods import MAX_SILENCE_SECONDS, bucket_periods, merge_periods
 from chargehouse.operators.samples import is_occupied, occupied_samples, samples
+from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.table import Refresh, Table
 from chargehouse.streaming.sinks import StreamSink
 from chargehouse.warehouse.occupancy import BLOCKED_EVSES, rated_power
@@ -54,17 +54,16 @@ SESSION_STARTS = Table(
     key=("seq",),
     refresh=Refresh.APPEND,
 )
-LAST_SAMPLES = Table(
-    "live_last_samples",
-    "seq bigint, evse_id string, evse_status string, stamp string",
+NEWEST_SAMPLES = Table(
+    "live_newest_samples",
+    "evse_id string, sampled_at timestamp, seq bigint, occupied boolean",
     key=("evse_id",),
 )
 
 
 def ingest_polls(files: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append each landed poll to the lake in `sink.store` once, and quarantine broken ones."""
-    lake = Lake(sink.store.spark, sink.store.root)
-    return sink.start(files, lambda batch, _: append_status_polls(batch, lake))
+    return sink.start(files, lambda batch, _: append_status_polls(batch, sink.store))
 
 
 def daily_minutes(status: DataFrame, sink: StreamSink) -> StreamingQuery:
@@ -115,10 +114,12 @@ def latest_status(status: DataFrame, sink: StreamSink) -> StreamingQuery:
             F.max(F.when(is_occupied(), F.col("sampled_at"))).alias("last_occupied_at"),
         )
     )
-    # Repeating an upsert does no harm, and Spark needs a repeated batch run to rebuild its state.
-    return sink.start(
-        current, lambda batch, label: sink.store.merge(LATEST_STATUS, batch, upsert, label), "update"
-    )
+
+    def merge(changed: DataFrame, label: str) -> None:
+        # A repeated batch must run, to rebuild Spark's state; repeating an upsert does no harm.
+        sink.store.merge(LATEST_STATUS, checkpoint(changed), upsert, label)
+
+    return sink.start(current, merge, mode="update")
 
 
 def outage_periods(
@@ -139,40 +140,17 @@ def outage_periods(
 def session_starts(status: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append an event whenever a car arrives. Events are final, so late samples are ignored.
 
-    The state is a table of each EVSE's last sample. It is put in front of the micro-batch, and the
-    batch operator for session starts does the rest. Events are written before the state, so a repeat
-    of the batch always finds the state that it needs.
+    The state is a table of each EVSE's newest sample. Events are written before the state, so a
+    repeat of the batch always finds the state that it needs.
     """
     store = sink.store
 
     def handle(batch: DataFrame, label: str) -> None:
-        if store.has_label(LAST_SAMPLES, label):
+        if store.has_label(NEWEST_SAMPLES, label):
             return
-        carried = store.read_or_empty(LAST_SAMPLES)
-        rows = carried.unionByName(LAST_SAMPLES.conform(batch))
+        step = arrivals.advance(store.read_or_empty(NEWEST_SAMPLES), batch)
         if not store.has_label(SESSION_STARTS, label):
-            starts = sessions.session_starts(sessions.sliced_samples(_on_time(rows)))
-            store.write(SESSION_STARTS, starts.join(carried, "seq", "left_anti"), label)
-        newest = F.max(F.struct("stamp", "seq", "evse_status")).alias("newest")
-        last = samples(rows).groupBy("evse_id").agg(newest).select("evse_id", "newest.*")
-        store.write(LAST_SAMPLES, last, label)
+            store.write(SESSION_STARTS, step.starts, label)
+        store.write(NEWEST_SAMPLES, step.newest, label)
 
     return sink.start(status, handle)
-
-
-def _on_time(rows: DataFrame) -> DataFrame:
-    """Drop the samples that arrived after a sample of the same EVSE with a later time."""
-    stamps = samples(rows).groupBy("evse_id", "stamp")
-    arrivals = stamps.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-    later = (
-        Window.partitionBy("evse_id")
-        .orderBy(F.desc("stamp"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    overtaken = (
-        arrivals.withColumn("deadline", F.min("first_seq").over(later))
-        .where(F.col("last_seq") > F.col("deadline"))
-        .select("evse_id", "stamp", "deadline")
-    )
-    judged = rows.join(overtaken, ["evse_id", "stamp"], "left")
-    return judged.where(~(F.col("seq") > F.col("deadline")).eqNullSafe(True)).drop("deadline")

@@ -1,5 +1,7 @@
 """Bringing stored warehouse tables up to date without rebuilding them."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from chargehouse.lake.loads import loaded_polls
 from chargehouse.lake.reader import Lake
 from chargehouse.operators import sessions
 from chargehouse.operators.changes import ACTION, INSERTED, UPDATED, apply_changes, compare, upsert
-from chargehouse.operators.screening import REASON, accepted
+from chargehouse.operators.frames import union_all
+from chargehouse.operators.screening import accepted, rejected
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.store import TableStore, dates_of
 from chargehouse.warehouse import dimensions, occupancy
@@ -36,19 +39,17 @@ def refresh_daily_fact(lake: Lake, warehouse: TableStore) -> None:
     anywhere and simply be run again.
     """
     merged = warehouse.read_or_empty(MERGED_POLLS)
-    pending = checkpoint(loaded_polls(lake).join(merged, "file_name", "left_anti"))
+    pending = checkpoint(loaded_polls(lake.store).join(merged, "file_name", "left_anti"))
+    evse_register = lake.read(lake_tables.EVSE_REGISTER)
     if not warehouse.exists(MERGED_POLLS):
         warehouse.write(DAY_SUMMARIES, _day_summaries(lake.status_log()))
-        warehouse.write(DAILY_FACT, _fact_from_summaries(lake, warehouse))
+        usage = sessions.daily_usage(warehouse.read(DAY_SUMMARIES))
+        warehouse.write(DAILY_FACT, occupancy.daily_fact(usage, evse_register))
     elif dates := dates_of(pending):
         warehouse.write(DAY_SUMMARIES, _day_summaries(lake.status_log(dates)))
-        may_change = F.col("date") >= min(dates)
-        compared = compare(
-            warehouse.read(DAILY_FACT).where(may_change),
-            _fact_from_summaries(lake, warehouse).where(may_change),
-            DAILY_FACT.key,
-            COUNTED,
-        )
+        usage = _usage_since(warehouse.read(DAY_SUMMARIES), min(dates))
+        stored = warehouse.read(DAILY_FACT).where(F.col("date") >= min(dates))
+        compared = compare(stored, occupancy.daily_fact(usage, evse_register), DAILY_FACT.key, COUNTED)
         warehouse.merge(DAILY_FACT, compared.where(F.col(ACTION).isin(INSERTED, UPDATED)), upsert)
     else:
         return
@@ -65,9 +66,8 @@ def merge_register(evse_register: DataFrame, warehouse: TableStore) -> DataFrame
     stored = warehouse.read_or_empty(EVSES)
     warehouse.write(EVSE_CHANGES, compare(stored, accepted(screened), EVSES.key))
     changes = warehouse.read(EVSE_CHANGES)
-    rejected = screened.where(F.col(REASON).isNotNull())
     merged = apply_changes(stored, changes, EVSES.key)
-    warehouse.write(EVSES, merged.unionByName(rejected, allowMissingColumns=True))
+    warehouse.write(EVSES, union_all([merged, rejected(screened)]))
     return changes
 
 
@@ -76,6 +76,12 @@ def _day_summaries(status_log: DataFrame) -> DataFrame:
     return sessions.combine_summaries(slices, DAY_SUMMARIES.key)
 
 
-def _fact_from_summaries(lake: Lake, warehouse: TableStore) -> DataFrame:
-    usage = sessions.daily_usage(warehouse.read(DAY_SUMMARIES))
-    return occupancy.daily_fact(usage, lake.read(lake_tables.EVSE_REGISTER))
+def _usage_since(summaries: DataFrame, first_date: datetime.date) -> DataFrame:
+    """Daily usage from `first_date` on. Of earlier days only each EVSE's last one matters."""
+    is_recent = F.col("date") >= first_date
+    lead_in = (
+        summaries.where(~is_recent)
+        .groupBy("evse_id")
+        .agg(F.max("date").alias("date"), F.max_by("closes_occupied", "date").alias("closes_occupied"))
+    )
+    return sessions.daily_usage(union_all([summaries.where(is_recent), lead_in]))

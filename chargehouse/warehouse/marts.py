@@ -13,7 +13,7 @@ from chargehouse.lake import tables as lake_tables
 from chargehouse.lake.reader import Lake
 from chargehouse.operators.screening import accepted
 from chargehouse.storage.store import TableStore
-from chargehouse.warehouse import dimensions, facts, occupancy, tables
+from chargehouse.warehouse import dimensions, facts, legacy, occupancy, tables
 
 
 @dataclass
@@ -76,6 +76,11 @@ class LakeMart:
     def daily_fact(self) -> DataFrame:
         return occupancy.daily_fact(occupancy.usage_per_day(self.status_log), self.evse_register)
 
+    @cached_property
+    def fact_with_legacy_cars(self) -> DataFrame:
+        usage = legacy.usage_with_lost_arrivals(self.status_log)
+        return occupancy.daily_fact(usage, self.evse_register)
+
     @cached_property
     def period_fact(self) -> DataFrame:
         return occupancy.period_fact(occupancy.usage_per_day(self.status_log), self.evse_register)

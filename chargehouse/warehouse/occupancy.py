@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from chargehouse.functions.energy import charging_kwh
 from chargehouse.functions.numbers import finite
 from chargehouse.operators import sessions
-from chargehouse.operators.ordering import with_position
 from chargehouse.operators.skew import join_skewed
-from chargehouse.storage.scratch import checkpoint
 
 # Charging points that are kept out of the daily fact.
 BLOCKED_EVSES = ("+41*002*152*1",)
@@ -67,31 +65,3 @@ def charging_sessions(status_log: DataFrame, evse_register: DataFrame) -> DataFr
     powered = join_skewed(found, rated_power(evse_register), "evse_id", "left")
     kwh = charging_kwh(F.col("occupied_minutes"), F.col("power_kw"))
     return powered.select(*found.columns, kwh.alias("kwh"))
-
-
-def legacy_usage(status_log: DataFrame) -> DataFrame:
-    """Daily usage with the two defects of earlier published figures. Use it only to explain those.
-
-    1. All EVSEs were read as one sequence. An EVSE that starts out occupied lost that arrival if the
-       EVSE sorted before it ends occupied.
-    2. Cars and minutes were joined by EVSE alone, so each `date` with arrivals is repeated for every
-       `occupied_date`. The repetition is the figure to reproduce; the calendar bounds it.
-    """
-    summaries = checkpoint(sessions.slice_summaries(sessions.sliced_samples(status_log)))
-    in_sequence = with_position(
-        sessions.combine_summaries(summaries, ["evse_id"]), "place", ["evse_id"]
-    )
-    after_occupied = in_sequence.where("closes_occupied").select((F.col("place") + 1).alias("place"))
-    swallowed = in_sequence.where("opens_occupied").join(after_occupied, "place", "left_semi")
-
-    is_first_day = F.col("date") == F.min("date").over(Window.partitionBy("evse_id"))
-    lost_arrival = (is_first_day & F.col("place").isNotNull()).cast("int")
-    usage = (
-        sessions.daily_usage(summaries)
-        .join(swallowed.select("evse_id", "place"), "evse_id", "left")
-        .withColumn("day_cars", F.col("day_cars") - lost_arrival)
-    )
-    arrivals = usage.where(F.col("day_cars") > 0).select("evse_id", "date", "day_cars")
-    minutes = usage.select("evse_id", F.col("date").alias("occupied_date"), "day_occupancy")
-    paired = arrivals.join(minutes, "evse_id")
-    return paired.select("evse_id", "date", "occupied_date", "day_cars", "day_occupancy")

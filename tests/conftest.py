@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from chargehouse.session import build_session
+from chargehouse.storage.store import TableStore
+from tests.odd_inputs import write_odd_inputs
 
 # PySpark hands timestamps over in the zone of the Python process.
 os.environ["TZ"] = "UTC"
@@ -39,3 +41,28 @@ def tiny_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_odd_inputs(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
