@@ -1,7 +1,7 @@
 """Submit independent Spark jobs side by side, so that small ones do not wait for large ones."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,9 +12,24 @@ Result = TypeVar("Result")
 
 
 def for_each(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Sequence[Item],
+    after: Callable[[Item], Iterable[Item]] = lambda _: (),
 ) -> list[Result]:
-    """Run `job` on every item and wait for all of them; then raise the first error, if any."""
+    """Run `job` on every item and wait for all of them; then raise the first error, if any.
+
+    An item starts once the earlier items that `after` names for it have succeeded.
+    """
+
+    def run(item: Item, prerequisites: list[Future]) -> Result:
+        for prerequisite in prerequisites:
+            prerequisite.result()
+        return job(item)
+
+    running: dict[Item, Future] = {}
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in running]
+        for item in items:
+            prerequisites = [running[earlier] for earlier in after(item) if earlier in running]
+            running[item] = pool.submit(inheritable_thread_target(spark)(run), item, prerequisites)
+    return [future.result() for future in running.values()]

@@ -11,6 +11,7 @@ from chargehouse.concurrency import for_each
 from chargehouse.lake import tables
 from chargehouse.lake.tables import as_loaded
 from chargehouse.operators.frames import labelled, union_all
+from chargehouse.operators.skew import spread
 from chargehouse.sources import csv_extracts, json_feeds, packed_files
 from chargehouse.sources.landing import BUNDLES, Landing
 from chargehouse.storage.store import TableStore
@@ -68,7 +69,9 @@ def loaded_rows(lake: TableStore, dataset: str) -> DataFrame:
 def ledger(landing: Landing, lake: TableStore) -> DataFrame:
     """Every landed file with the number of rows that the lake holds from it."""
     rows = union_all(
-        labelled(loaded_rows(lake, name).select("file_name"), source_table=bundle.name, dataset=name)
+        labelled(
+            loaded_rows(lake, name).select("file_name"), source_table=bundle.name, dataset=name
+        )
         for name, bundle in BUNDLES.items()
     )
     file = ["source_table", "file_name", "dataset"]
@@ -77,12 +80,13 @@ def ledger(landing: Landing, lake: TableStore) -> DataFrame:
 
 
 def _load_dataset(landing: Landing, lake: TableStore, dataset: str) -> None:
+    files = spread(landing.files(dataset), "file_name")
     if dataset == "status":
-        append_status_polls(landing.files(dataset), lake)
+        append_status_polls(files, lake)
         return
     parse, table = ROUTES[dataset]
     delivery = landing.fingerprint(dataset)
     if lake.has_label(table, delivery):
         logger.info("%s already holds the landed files.", table.name)
     else:
-        lake.write(table, parse(landing.files(dataset)), delivery)
+        lake.write(table, parse(files), delivery)

@@ -81,7 +81,9 @@ class Lake:
     def fingerprint(self) -> str:
         """A short text that changes whenever a lake table does."""
         delivered = [self._path(table) for table in tables.ALL if self._is_delivered(table)]
-        loaded = [path for table in tables.ALL for path in self.store.live_folders(as_loaded(table))]
+        loaded = [
+            path for table in tables.ALL for path in self.store.live_folders(as_loaded(table))
+        ]
         return fingerprint(self.spark, delivered + loaded)
 
     def _problems(self, table: Table) -> list[str]:
@@ -96,7 +98,9 @@ class Lake:
 
     def _delivered(self, table: Table) -> DataFrame:
         if not self._is_delivered(table):
-            raise MissingTableError(f"There is no lake table {table.name} in {self.delivered_root}.")
+            raise MissingTableError(
+                f"There is no lake table {table.name} in {self.delivered_root}."
+            )
         scan = self.spark.read.schema(table.schema).parquet(self._path(table))
         return scan.select(*table.columns)
 

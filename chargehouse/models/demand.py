@@ -1,8 +1,8 @@
 """Scoring postal areas for a new station by the demand that one more EVSE would meet there.
 
 Areas that already have reporting EVSEs are the examples. A regression learns their occupancy from
-the traffic nearby, the canton's fleet and the competing supply. It is then asked about every area of
-the postal directory, with one EVSE added.
+the traffic nearby, the canton's fleet and the competing supply. It is then asked about every area
+of the postal directory, with one EVSE added.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,14 @@ def describe_areas(
     areas = postal_pairs.groupBy(_AREA).agg(F.max(_CANTON).alias(_CANTON))
     located_sites = sites.where(is_in_country(*map(F.col, _DEGREES)))
     placed = checkpoint(_with_positions(areas, located_sites))
-    counts = ["traffic_nearby", "evses_nearby", "n_evses", "n_reporting", "canton_evses", "sum_ecars"]
+    counts = [
+        "traffic_nearby",
+        "evses_nearby",
+        "n_evses",
+        "n_reporting",
+        "canton_evses",
+        "sum_ecars",
+    ]
     return (
         placed.join(_surroundings(placed, located_sites, measured, reach_km), _AREA, "left")
         .join(own, _AREA, "left")
@@ -71,11 +78,13 @@ def score_areas(areas: DataFrame) -> DataFrame:
     """Add the model's view to the rows of `describe_areas`.
 
     `role` is `train`, `test` or `unobserved`. `fitted_occupancy` is the estimate for the area as it
-    is, and `new_evse_occupancy` for the area with one more EVSE. `site_rank` orders all areas by the
-    latter, the most promising first.
+    is, and `new_evse_occupancy` for the area with one more EVSE. `site_rank` orders all areas by
+    the latter, the most promising first.
     """
     is_held_out = F.pmod(F.xxhash64(_AREA), HOLD_OUT_EVERY) == 0
-    role = F.when(F.col("n_reporting") == 0, "unobserved").when(is_held_out, "test").otherwise("train")
+    role = F.when(
+        F.col("n_reporting") == 0, "unobserved"
+    ).when(is_held_out, "test").otherwise("train")
     areas = checkpoint(areas.withColumn("role", role))
     examples = areas.where(F.col("role") == "train").withColumns(_features(added_evses=0))
     learned = fit_ridge(
@@ -125,7 +134,8 @@ def _sites(status_log: DataFrame, evses: DataFrame, locations: DataFrame) -> Dat
 def _with_positions(areas: DataFrame, sites: DataFrame) -> DataFrame:
     """Place each area amid its own stations, else amid those of its district or its canton.
 
-    The directory has no coordinates. Codes that differ only in their last two digits form a district.
+    The directory has no coordinates. Codes that differ only in their last two digits form a
+    district.
     """
     district = F.floor(F.col(_AREA) / 100)
     levels = {"area": [_AREA], "district": [_CANTON, "district"], "canton": [_CANTON]}
@@ -152,7 +162,9 @@ def _surroundings(
     return (
         within_radius(centres, things, reach_km)
         .groupBy(_AREA)
-        .agg(F.max("annual_average").alias("traffic_nearby"), F.sum("n_evses").alias("evses_nearby"))
+        .agg(
+            F.max("annual_average").alias("traffic_nearby"), F.sum("n_evses").alias("evses_nearby")
+        )
     )
 
 

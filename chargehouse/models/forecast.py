@@ -60,7 +60,9 @@ def forecast_last_week(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     )
     featured = checkpoint(_with_habits(deviations))
 
-    learned = fit_ridge(featured.where(is_past), list(_HABITS), F.col("deviation"), F.lit(1), _PENALTY)
+    learned = fit_ridge(
+        featured.where(is_past), list(_HABITS), F.col("deviation"), F.lit(1), _PENALTY
+    )
     predicted = as_share(F.col("network_rate") + F.coalesce(learned, F.lit(0.0)))
     rates = {"baseline_rate": baseline, "predicted_rate": predicted}
     return FORECAST.conform(featured.where(~is_past).withColumns(rates))
@@ -107,7 +109,9 @@ def _with_habits(hours: DataFrame) -> DataFrame:
         by_day = Window.partitionBy(*keys).orderBy(F.unix_date("date"))
         earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
         hours_seen = F.count("deviation").over(earlier)
-        return F.coalesce(F.sum("deviation").over(earlier) / (hours_seen + _PRIOR_HOURS), F.lit(0.0))
+        return F.coalesce(
+            F.sum("deviation").over(earlier) / (hours_seen + _PRIOR_HOURS), F.lit(0.0)
+        )
 
     needed = hours.drop("n_samples", "n_occupied", "hour").repartition(_STATION)
     return needed.withColumns({name: habit(keys) for name, keys in _HABITS.items()})

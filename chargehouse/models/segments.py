@@ -45,7 +45,9 @@ def segment_stations(profiles: DataFrame, segments: int = 4) -> DataFrame:
         assigned = _fit(vectors, possible).transform(vectors)
     else:
         assigned = profiles.withColumn("segment", F.lit(0))
-    centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in RATES))
+    centres = assigned.groupBy("segment").agg(
+        *(F.avg(name).alias(f"mean_{name}") for name in RATES)
+    )
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in RATES))
     return assigned.join(F.broadcast(centres), "segment").select(
         *profiles.columns, "segment", distance.alias("centre_distance")

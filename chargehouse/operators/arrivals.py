@@ -33,8 +33,8 @@ def advance(
 ) -> Step:
     """Find the starts in `status_rows`, given each EVSE's `newest` sample of all earlier rows.
 
-    `newest` has `evse_id`, `sampled_at`, `seq` and `occupied`. A hot EVSE is cut into slices of `seq`,
-    which are scanned apart and then told the newest sample of the slices before them.
+    `newest` has `evse_id`, `sampled_at`, `seq` and `occupied`. A hot EVSE is cut into slices of
+    `seq`, which are scanned apart and then told the newest sample of the slices before them.
     """
     arrived = samples(status_rows).select(
         "evse_id", "sampled_at", "seq", is_occupied().alias("occupied"), F.lit(True).alias("is_new")

@@ -12,9 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each node that the edges (`a`, `b`) link to another.
 
     A component is named after one of its nodes. In every pass each node merges into the neighbour
-    that a fresh hash ranks first. That shrinks any graph, long chains included, by a constant factor
-    on average, so the number of passes is logarithmic (randomised contraction, after Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    that a fresh hash ranks first. That shrinks any graph, long chains included, by a constant
+    factor on average, so the number of passes is logarithmic (randomised contraction, after
+    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     edges = materialize(_simplified(edges))

@@ -1,7 +1,6 @@
 """Small helpers for assembling DataFrames."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,12 @@ from pyspark.sql import functions as F
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Halving keeps Spark from analysing the same ever longer plan once per frame.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def summed(*columns: str) -> list[Column]:
@@ -22,6 +26,14 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
 
 
+def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per frame: its name in the column `label`, and its `row_count`."""
+    return union_all(
+        rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
+        for name, rows in frames.items()
+    )
+
+
 def aggregate_rows(rows: DataFrame, results: Iterable[Mapping[str, Column | str]]) -> DataFrame:
     """Compute several result rows in one pass. Each maps names to an aggregate or a constant."""
     structs = [

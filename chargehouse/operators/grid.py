@@ -1,8 +1,8 @@
 """A grid of cubes in space, which turns questions about distance into equi-joins.
 
-Points are structs made by `functions.geo.point`. A *cell* is the struct (`level`, `x`, `y`, `z`) of a
-cube's grid numbers. A *box* describes the points in a cell: the `cell`, their number (`size`), the
-corners `low` and `high` around them, and whether the cell `is_leaf`.
+Points are structs made by `functions.geo.point`. A *cell* is the struct (`level`, `x`, `y`, `z`) of
+a cube's grid numbers. A *box* describes the points in a cell: the `cell`, their number (`size`),
+the corners `low` and `high` around them, and whether the cell `is_leaf`.
 """
 
 from collections.abc import Callable, Iterable
@@ -79,7 +79,9 @@ class Grid:
         """Each row once per `cell` that may hold points within reach of the corners' box."""
         edge, margin = self._edge(level), reach_km + SLACK_KM
         for axis in AXES:
-            first, last = F.floor((low[axis] - margin) / edge), F.floor((high[axis] + margin) / edge)
+            first, last = F.floor((low[axis] - margin) / edge), F.floor(
+                (high[axis] + margin) / edge
+            )
             rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
         cell = _cell(level, lambda axis: F.col(f"_{axis}"))
         return rows.withColumn("cell", cell).drop(*(f"_{axis}" for axis in AXES))
@@ -110,12 +112,16 @@ def box_around(point: Column) -> Column:
 
 def least_km(a: str, b: str) -> Column:
     """No point in the box column `a` is closer than this to one in `b`, in a straight line."""
-    return _length(f"greatest({a}.low.{x} - {b}.high.{x}, {b}.low.{x} - {a}.high.{x}, 0)" for x in AXES)
+    return _length(
+        f"greatest({a}.low.{x} - {b}.high.{x}, {b}.low.{x} - {a}.high.{x}, 0)" for x in AXES
+    )
 
 
 def greatest_km(a: str, b: str) -> Column:
     """No point in the box column `a` is farther than this from one in `b`, in a straight line."""
-    return _length(f"greatest({a}.high.{x} - {b}.low.{x}, {b}.high.{x} - {a}.low.{x})" for x in AXES)
+    return _length(
+        f"greatest({a}.high.{x} - {b}.low.{x}, {b}.high.{x} - {a}.low.{x})" for x in AXES
+    )
 
 
 def _length(extents: Iterable[str]) -> Column:

@@ -1,6 +1,6 @@
 """An exact nearest-neighbour join without a limit on distance."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargehouse.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -21,8 +21,8 @@ def nearest(
 ) -> DataFrame:
     """For each seeker, the closest target with another id: `id`, `nearest_id`, `distance_km`.
 
-    Both sides have a unique `id` and a `point`. Ties go to the smallest id, and a seeker without any
-    other target has no row.
+    Both sides have a unique `id` and a `point`. Ties go to the smallest id, and a seeker without
+    any other target has no row.
 
     The cells around a seeker give an upper bound on the answer. Only cells within that bound are
     searched, and crowded ones are opened level by level while the bound tightens. So a seeker is

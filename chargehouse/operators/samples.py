@@ -28,8 +28,8 @@ def with_sample_time(rows: DataFrame) -> DataFrame:
 def arrival_columns(rows: DataFrame) -> list[str]:
     """The columns that order status rows with equal times.
 
-    In rows loaded from landed polls, `seq` is the position within `file_name`. Rows that were logged
-    directly have no file name and come first.
+    In rows loaded from landed polls, `seq` is the position within `file_name`. Rows that were
+    logged directly have no file name and come first.
     """
     return ["file_name", "seq"] if "file_name" in rows.columns else ["seq"]
 

@@ -1,7 +1,7 @@
 """Separating usable rows from those that belong in quarantine.
 
-A *screened* DataFrame holds both kinds. Its `reject_reason` is null on usable rows; on the others it
-says what is wrong, and `rejected_record` keeps the input as text.
+A *screened* DataFrame holds both kinds. Its `reject_reason` is null on usable rows; on the others
+it says what is wrong, and `rejected_record` keeps the input as text.
 """
 
 from collections.abc import Mapping, Sequence

@@ -22,8 +22,8 @@ from chargehouse.storage.scratch import checkpoint
 HOT_SAMPLES = 1_000_000
 SLICE_WIDTH = 2**22
 
-# EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares whole
-# rows. A hash in front settles most comparisons at once.
+# EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares
+# whole rows. A hash in front settles most comparisons at once.
 _SLICE = ["slice_hash", "evse_id", "date", "slice"]
 
 
@@ -33,7 +33,8 @@ def sliced_samples(
     """Samples with a `slice` column: the input of the other functions in this module.
 
     `slice` is null unless the EVSE has about `hot_samples` rows or more. Then it sorts like the
-    samples do, and covers `slice_width` values of `seq` at most. Neither parameter changes a result.
+    samples do, and covers `slice_width` values of `seq` at most. Neither parameter changes a
+    result.
     """
     rows = samples(status_log)
     *poll, seq = _order(rows)

@@ -10,8 +10,9 @@ _HITS_PER_HOT_KEY = 100
 def hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
     """Estimate which values of `key` occur about `hot_rows` times or more.
 
-    The answer only decides which groups are split, never which rows count, so an estimate is enough.
-    It lists the thousand heaviest at most; any other key holds under a thousandth of the rows.
+    The answer only decides which groups are split, never which rows count, so an estimate is
+    enough. It lists the thousand heaviest at most; any other key holds under a thousandth of the
+    rows.
     """
     fraction = min(1.0, _HITS_PER_HOT_KEY / hot_rows)
     hits = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
@@ -20,7 +21,7 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process. Large scans are left as they are."""
+    """Give every core a share of rows that are costly to process. Large scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
@@ -30,7 +31,7 @@ def join_skewed(
 ) -> DataFrame:
     """Join rows that may have a hot key to an aggregate by that key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and an
-    aggregate would reuse its own partitioning instead. Rebalancing it restores that choice.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
+    an aggregate would reuse its own partitioning instead. Rebalancing it restores that choice.
     """
     return rows.join(per_key.hint("rebalance"), on, how)

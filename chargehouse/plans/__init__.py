@@ -1,6 +1,6 @@
 """Ready-to-run plans: every job and report as a function of `(spark, data_dir)`.
 
-`data_dir` holds the lake, the landing zone or both, and is only read. Plans that store something take
-an `output_dir` as well, and lay it out as `lake/`, `warehouse/`, `exports/` and `checkpoints/`.
-Without one they use a new folder under `spark.checkpoint.dir`.
+`data_dir` holds the lake, the landing zone or both, and is only read. Plans that store something
+take an `output_dir` as well, and lay it out as `lake/`, `warehouse/`, `exports/` and
+`checkpoints/`. Without one they use a new folder under `spark.checkpoint.dir`.
 """

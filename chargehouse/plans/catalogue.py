@@ -5,7 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from chargehouse.plans import charging, checking, geography, learning, loading, replaying, warehousing
+from chargehouse.plans import (
+    charging,
+    checking,
+    geography,
+    learning,
+    loading,
+    replaying,
+    warehousing,
+)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: member

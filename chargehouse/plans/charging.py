@@ -142,4 +142,6 @@ def approx_daily_kwh_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _canton_shares(mart: LakeMart) -> DataFrame:
-    return energy.canton_charging_shares(usage.canton_totals(mart.daily_fact, mart.evses), mart.plants)
+    return energy.canton_charging_shares(
+        usage.canton_totals(mart.daily_fact, mart.evses), mart.plants
+    )

@@ -74,8 +74,10 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_production_nulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Whether exactly the stored renewable plants have an estimate; violators go to a side table."""
+def check_production_nulls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check that exactly the stored renewable plants have an estimate, and store any violators."""
     warehouse = Workspace(spark, output_dir).warehouse
     if not warehouse.exists(tables.PLANTS):
         build_tables(Lake(spark, data_dir), warehouse, [tables.POSTAL_CODES, tables.PLANTS])
@@ -103,7 +105,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.PLANTS: checkpoint(plants),
     }
     plan_names = {table.name: plan for table, plan in CONSTRAINED.items()}
-    return count_violations(CONSTRAINED, rows).replace(plan_names, subset=["table_name"])
+    return count_violations(list(CONSTRAINED), rows).replace(plan_names, subset=["table_name"])
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +199,9 @@ def occupancy_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.describe(means, "evse_id", ["daily_cars", "daily_occupancy", "daily_kwh"])
 
 
-def traffic_complete_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def traffic_complete_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the traffic table without empty columns and incomplete rows, and show what is left."""
     traffic = Lake(spark, data_dir).read(lake_tables.TRAFFIC_COUNTS)
     profile = checkpoint(profiles.null_profile(traffic))
@@ -217,6 +221,8 @@ def status_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_preview(Lake(spark, data_dir).read(STATUS_LOG))
 
 
-def _columns(spark: SparkSession, data_dir: str, wanted: Mapping[Table, Sequence[str]]) -> dict[str, DataFrame]:
+def _columns(
+    spark: SparkSession, data_dir: str, wanted: Mapping[Table, Sequence[str]]
+) -> dict[str, DataFrame]:
     lake = Lake(spark, data_dir)
     return {table.name: lake.read(table).select(*columns) for table, columns in wanted.items()}

@@ -45,9 +45,11 @@ def road_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return roads.busiest_first(workspace.stored(roads.ROADS, roads.road_coverage(_rings(mart))))
 
 
-def roads_with_detour_chargers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def detour_roads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the roads that have charging points two to five kilometres from a counter."""
-    found = roads.roads_with_detour_chargers(roads.road_coverage(_rings(lake_mart(spark, data_dir))))
+    found = roads.roads_with_detour_chargers(
+        roads.road_coverage(_rings(lake_mart(spark, data_dir)))
+    )
     return roads.busiest_first(Workspace(spark, output_dir).stored(roads.ROADS_WITH_DETOUR, found))
 
 

@@ -13,15 +13,21 @@ def station_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_stations(segments.usage_profiles(mart.status_log, mart.evses))
 
 
-def station_occupancy_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def station_occupancy_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Forecast each station's hourly occupancy for the last week; store it with its errors."""
     mart, workspace = lake_mart(spark, data_dir), Workspace(spark, output_dir)
-    week = workspace.stored(forecast.FORECAST, forecast.forecast_last_week(mart.status_log, mart.evses))
+    week = workspace.stored(
+        forecast.FORECAST, forecast.forecast_last_week(mart.status_log, mart.evses)
+    )
     workspace.warehouse.write(forecast.FORECAST_ERRORS, forecast.forecast_errors(week))
     return week
 
 
-def new_site_demand_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def new_site_demand_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank postal areas by the occupancy that a new charging point can expect; store the errors."""
     mart = lake_mart(spark, data_dir)
     measured = traffic_points(mart.traffic, mart.counters)

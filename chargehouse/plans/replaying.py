@@ -24,7 +24,7 @@ from chargehouse.streaming.sinks import StreamSink
 def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each landed status poll to the lake exactly once, in the order of arrival."""
     workspace = Workspace(spark)
-    sink = StreamSink(workspace.lake.store, f"{workspace.root}/checkpoints/status_log")
+    sink = StreamSink(workspace.lake, f"{workspace.root}/checkpoints/status_log")
     polls = open_landing(spark, data_dir).files("status")
     replay(polls, F.unix_micros("landed_at"), partial(jobs.ingest_polls, sink=sink))
     return loaded_rows(workspace.lake, "status").drop("seq", "stamp")
@@ -58,7 +58,9 @@ def stream_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_status(spark, data_dir, jobs.outage_periods, jobs.OUTAGES)
 
 
-def _replay_status(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], table: Table) -> DataFrame:
+def _replay_status(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], table: Table
+) -> DataFrame:
     workspace = Workspace(spark)
     sink = StreamSink(workspace.warehouse, f"{workspace.root}/checkpoints/{table.name}")
     history = lake_mart(spark, data_dir).status_log.drop("operator_name")

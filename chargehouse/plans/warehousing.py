@@ -23,14 +23,18 @@ from chargehouse.warehouse.marts import StoredMart
 logger = logging.getLogger(__name__)
 
 
-def dim_regions_cantons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_regions_cantons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the 26 cantons with their regions, and show how many postal codes each has."""
     cantons = _build(spark, data_dir, output_dir, tables.CANTONS).read(tables.CANTONS)
     counts = lake_mart(spark, data_dir).postal_pairs.groupBy("canton_abbreviation").count()
     return _with_count(cantons, counts, "n_postal_codes")
 
 
-def dim_energy_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_energy_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the categories of electricity production, and show how many lake plants each has."""
     warehouse = _build(spark, data_dir, output_dir, tables.MAIN_CATEGORIES, tables.SUB_CATEGORIES)
     categories = (
@@ -43,13 +47,17 @@ def dim_energy_categories(spark: SparkSession, data_dir: str, output_dir: str |
     return _with_count(categories, counts, "n_plant_rows")
 
 
-def dim_postal_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_postal_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the directory's domestic pairs of postal code and canton under consecutive keys."""
     directory = dimensions.postal_codes(Lake(spark, data_dir).read(ZIP_CODES))
     return Workspace(spark, output_dir).stored(tables.POSTAL_CODES, directory).drop("backfilled")
 
 
-def postal_codes_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def postal_codes_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the postal codes that only power plants use into the stored postal dimension."""
     workspace = Workspace(spark, output_dir)
     if not workspace.warehouse.exists(tables.POSTAL_CODES):
@@ -67,29 +75,39 @@ def dim_operators(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def dim_evses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one typed row per charging point, with its postal code resolved to a key."""
     lake = Lake(spark, data_dir)
-    evses = dimensions.evses(lake.read(EVSE_REGISTER), dimensions.postal_codes(lake.read(ZIP_CODES)))
+    evses = dimensions.evses(
+        lake.read(EVSE_REGISTER), dimensions.postal_codes(lake.read(ZIP_CODES))
+    )
     return Workspace(spark, output_dir).stored(tables.EVSES, evses)
 
 
-def dim_station_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_station_locations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one position per station."""
     return _build(spark, data_dir, output_dir, tables.LOCATIONS).read(tables.LOCATIONS)
 
 
-def dim_measuring_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_measuring_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the traffic counters' attributes and coordinates, and show them together."""
     wanted = (tables.COUNTERS, tables.COUNTER_COORDINATES)
     return StoredMart(_build(spark, data_dir, output_dir, *wanted)).counters
 
 
-def fact_electric_cars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_electric_cars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the electric fleet per canton, without subtotals."""
     return _build(spark, data_dir, output_dir, tables.CARS).read(tables.CARS)
 
 
 def fact_plants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the power plants with their keys and their estimated monthly renewable production."""
-    plants = _build(spark, data_dir, output_dir, tables.POSTAL_CODES, tables.PLANTS).read(tables.PLANTS)
+    plants = _build(
+        spark, data_dir, output_dir, tables.POSTAL_CODES, tables.PLANTS
+    ).read(tables.PLANTS)
     offered = Lake(spark, data_dir).read(POWER_PLANTS).count()
     logger.info("Kept %d plants of %d lake rows.", plants.count(), offered)
     return plants
@@ -100,12 +118,16 @@ def fact_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _build(spark, data_dir, output_dir, tables.TRAFFIC).read(tables.TRAFFIC)
 
 
-def fact_occupancy_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_occupancy_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store sessions, occupied minutes and kWh per charging point and day."""
     return _build(spark, data_dir, output_dir, tables.DAILY_FACT).read(tables.DAILY_FACT)
 
 
-def fact_occupancy_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_occupancy_period(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each charging point's mean sessions, minutes and kWh per day over 28 days."""
     return _build(spark, data_dir, output_dir, tables.PERIOD_FACT).read(tables.PERIOD_FACT)
 
@@ -120,13 +142,17 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return build.build_warehouse(Lake(spark, data_dir), Workspace(spark, output_dir).warehouse)
 
 
-def publish_report_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_report_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the nine dashboard views over stored tables, and show the size of each."""
     views.publish_views(_build(spark, data_dir, output_dir, *views.BASE_TABLES))
     return views.view_sizes(spark)
 
 
-def files_to_canton_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def files_to_canton_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Go all the way from landed files, through lake and warehouse, to charger use per canton."""
     workspace = Workspace(spark, output_dir)
     loads.load(open_landing(spark, data_dir), workspace.lake, ["status", "evse", "postal"])
@@ -137,13 +163,15 @@ def files_to_canton_report(spark: SparkSession, data_dir: str, output_dir: str |
     return usage.canton_totals(mart.daily_fact, mart.evses)
 
 
-def occupancy_day_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def occupancy_day_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge newly landed polls into the stored daily fact, and show what became of each row."""
     workspace = Workspace(spark, output_dir)
     lake = Lake(spark, workspace.lake.root, delivered_root=data_dir)
     incremental.refresh_daily_fact(lake, workspace.warehouse)
     before = workspace.warehouse.read(tables.DAILY_FACT)
-    loads.load(open_landing(spark, data_dir), lake, ["status"])
+    loads.load(open_landing(spark, data_dir), workspace.lake, ["status"])
     incremental.refresh_daily_fact(lake, workspace.warehouse)
     after = workspace.warehouse.read(tables.DAILY_FACT)
     return compare(before, after, tables.DAILY_FACT.key, incremental.COUNTED)
@@ -161,21 +189,27 @@ def register_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return incremental.merge_register(edition, workspace.warehouse)
 
 
-def export_sorted_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_sorted_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the whole status history as sorted CSV files, and read it back."""
     exports = Workspace(spark, output_dir).exports
     extracts.export_sorted_status(Lake(spark, data_dir).read(STATUS_LOG), exports)
     return exports.read(extracts.SORTED_STATUS)
 
 
-def export_usage_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_usage_measures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every charging point's cars and minutes as four CSV data sets, and read them back."""
     exports = Workspace(spark, output_dir).exports
     extracts.export_usage(Lake(spark, data_dir).read(STATUS_LOG), exports)
     return extracts.exported_usage(exports)
 
 
-def publish_facts_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def publish_facts_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Copy the daily fact to a database, and return control totals of the rows read back.
 
     Without a `database`, an embedded one stands in. That works in local mode only.
@@ -185,7 +219,9 @@ def publish_facts_to_database(spark: SparkSession, data_dir: str, database: Data
     return daily_control_totals(database.read(tables.DAILY_FACT))
 
 
-def _build(spark: SparkSession, data_dir: str, output_dir: str | None, *wanted: Table) -> TableStore:
+def _build(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *wanted: Table
+) -> TableStore:
     warehouse = Workspace(spark, output_dir).warehouse
     build.build_tables(Lake(spark, data_dir), warehouse, wanted)
     return warehouse

@@ -59,14 +59,15 @@ def register_against_log(status_log: DataFrame, evse_register: DataFrame) -> Dat
 
 
 def sampling_gaps(status_log: DataFrame, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
-    """Stretches in which an EVSE sent nothing. Minutes are counted from samples, so they are lost."""
+    """Stretches in which an EVSE sent nothing, and whose minutes the facts therefore lack."""
     return gaps(samples(status_log), max_silence)
 
 
 def plants_without_lookup(power_plants: DataFrame, postal_pairs: DataFrame) -> DataFrame:
     """Plant rows whose postal code is not in the directory, or whose category has no key."""
     known = postal_pairs.select(F.col("postal_code").alias("post_code")).distinct()
-    flagged = power_plants.join(known.withColumn("is_known", F.lit(True)), "post_code", "left").select(
+    matched = power_plants.join(known.withColumn("is_known", F.lit(True)), "post_code", "left")
+    flagged = matched.select(
         "xtf_id",
         "post_code",
         "canton",

@@ -86,7 +86,7 @@ def describe(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
 
 
 def complete_part(rows: DataFrame, profile: DataFrame) -> DataFrame:
-    """Drop the columns that the rows' `null_profile` shows to be empty, then all incomplete rows."""
+    """Drop the columns that `null_profile` shows to be empty, then all incomplete rows."""
     empty = profile.where(F.col("any_missing") & (F.col("n_filled") == 0))
     remaining = rows.drop(*(row["column_name"] for row in empty.collect()))
     return remaining.dropna()

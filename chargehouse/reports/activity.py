@@ -81,8 +81,8 @@ def elapsed_occupancy(status_log: DataFrame, max_silence: int = MAX_SILENCE_SECO
     """Occupied and observed time per EVSE and day, by the clock and not by counting samples.
 
     The daily fact takes a sample for a minute, which is right only while polls come every minute.
-    Here a status holds until the EVSE's next sample, unless that is over `max_silence` seconds away:
-    nothing is known about such a gap. Time across midnight is shared between the days.
+    Here a status holds until the EVSE's next sample, unless that is over `max_silence` seconds
+    away: nothing is known about such a gap. Time across midnight is shared between the days.
     """
     start, end = F.col("start"), F.col("end")
     time_line = Window.partitionBy(F.xxhash64("evse_id"), "evse_id").orderBy("sampled_at")
@@ -119,7 +119,11 @@ def daily_peak_load(status_log: DataFrame, evses: DataFrame) -> DataFrame:
 
 def operator_availability(status_log: DataFrame) -> DataFrame:
     """How each operator's samples of a day divide into free, occupied, broken and other."""
-    statuses = {"n_available": AVAILABLE, "n_occupied": OCCUPIED, "n_out_of_service": OUT_OF_SERVICE}
+    statuses = {
+        "n_available": AVAILABLE,
+        "n_occupied": OCCUPIED,
+        "n_out_of_service": OUT_OF_SERVICE,
+    }
     status = F.col("evse_status")
     evse_days = (
         samples(status_log)
@@ -140,8 +144,8 @@ def operator_availability(status_log: DataFrame) -> DataFrame:
 def active_evses(status_log: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimate each operator's EVSEs in use, per day and (with a null date) over the whole period.
 
-    Theta sketches are exact up to 2 ** `sketch_bits` EVSEs and then have a standard error of
-    2 ** (-`sketch_bits` / 2). Only sketches are shuffled, and the period's is the union of the days'.
+    Theta sketches are exact up to 2 ** `sketch_bits` EVSEs and then have a standard error of 2 **
+    (-`sketch_bits` / 2). Only sketches are shuffled, and the period's is the union of the days'.
     """
     # A sketch would skip an empty id, but not its hash.
     sketch = F.theta_sketch_agg(F.xxhash64("evse_id"), sketch_bits)

@@ -63,7 +63,9 @@ def traffic_points(traffic: DataFrame, counters: DataFrame) -> DataFrame:
 
 
 def counter_evse_pairs(
-    counters: DataFrame, evses: DataFrame, locations: DataFrame, radius_km: float = RING_RADII_KM[-1]
+    counters: DataFrame, evses: DataFrame, locations: DataFrame, radius_km: float = RING_RADII_KM[
+        -1
+    ]
 ) -> DataFrame:
     """Every counter and EVSE at most `radius_km` apart. Distances are computed per station."""
     centres = counter_points(counters).select(_COUNTER, "point")

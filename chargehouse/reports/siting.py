@@ -54,7 +54,8 @@ def stations_to_expand(
     )
     candidates = locations.groupBy(*_SPOT).agg(F.min(_STATION).alias("candidate"))
     reach = within_radius(counter_points(demand), station_points(candidates), reach_km)
-    return greedy_cover(reach.select("candidate", "item", "weight", "size"), picks).withColumnsRenamed(
+    chosen = greedy_cover(reach.select("candidate", "item", "weight", "size"), picks)
+    return chosen.withColumnsRenamed(
         {
             "candidate": _STATION,
             "new_size": "new_counters",

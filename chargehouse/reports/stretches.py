@@ -69,8 +69,8 @@ def trace_roads(counters: DataFrame) -> DataFrame:
 def _road_line(waypoints: pd.DataFrame) -> pd.DataFrame:
     """One road's waypoints in driving order, from the western end.
 
-    The line starts as the longest path in their minimum spanning tree. That path cuts across the tip
-    of a sharp bend, so waypoints well off it are then put in where they lengthen it least.
+    The line starts as the longest path in their minimum spanning tree. That path cuts across the
+    tip of a sharp bend, so waypoints well off it are then put in where they lengthen it least.
     """
     waypoints = waypoints.sort_values(_SPOT)
     spots = waypoints[_SPOT].to_numpy()
@@ -111,7 +111,7 @@ def _spanning_tree(spots: np.ndarray, root: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _posts(lines: DataFrame) -> DataFrame:
-    """Evenly spaced points on the lines. Each stands for the piece of road that is centred on it."""
+    """Evenly spaced points on the lines. Each stands for the piece of road around it."""
     following = F.lead(F.struct(*_SPOT, "km")).over(Window.partitionBy("road").orderBy("km"))
     first, beyond = (F.ceil(F.col(km) / POST_SPACING_KM - 0.5) for km in ("km", "next.km"))
     progress = (_km_of(F.col("post_no") + 0.5) - F.col("km")) / (F.col("next.km") - F.col("km"))

@@ -1,4 +1,4 @@
-"""Delivering a table to a relational database over JDBC, for dashboards that cannot read Parquet."""
+"""Delivering a table to a database over JDBC, for dashboards that cannot read Parquet."""
 
 import datetime
 from collections.abc import Iterator, Mapping
@@ -84,7 +84,9 @@ class Database:
         with self._connection() as connection:
             found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
             if not found.next():
-                connection.createStatement().execute(f"CREATE TABLE {_quoted(name)} ({definitions})")
+                connection.createStatement().execute(
+                    f"CREATE TABLE {_quoted(name)} ({definitions})"
+                )
 
     def _execute(self, *statements: str) -> None:
         with self._connection() as connection:

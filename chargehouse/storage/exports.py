@@ -27,7 +27,9 @@ class CsvExports:
 
     def write(self, table: Table, rows: DataFrame) -> str:
         """Write one file per partition, named in partition order, and return their folder."""
-        return self._editions(table).add(table.conform(rows).write.format("csv").options(**_DIALECT))
+        return self._editions(table).add(
+            table.conform(rows).write.format("csv").options(**_DIALECT)
+        )
 
     def folder(self, table: Table) -> str:
         """Where the files of the current export are."""

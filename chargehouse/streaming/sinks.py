@@ -44,7 +44,8 @@ class StreamSink:
     ) -> StreamingQuery:
         """Merge each micro-batch's changes into `table`.
 
-        After a stop Spark repeats the last batch. The table's label tells whether it already has it.
+        After a stop Spark repeats the last batch. The table's label tells whether it already has
+        it.
         """
 
         def merge(batch: DataFrame, label: str) -> None:

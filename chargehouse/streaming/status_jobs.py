@@ -1,8 +1,8 @@
 """Streaming jobs over the status feed. Each returns its running query.
 
 Polls can land days late and still count, so there is no watermark, and a state store could never
-forget a day. Jobs whose result grows with time therefore reduce each micro-batch by itself and merge
-it into their stored table. That also lets a hot EVSE be combined before the shuffle.
+forget a day. Jobs whose result grows with time therefore reduce each micro-batch by itself and
+merge it into their stored table. That also lets a hot EVSE be combined before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,8 @@ DAILY_MINUTES = Table(
 )
 HOURLY_ENERGY = Table(
     "live_canton_hourly_energy",
-    "canton_abbreviation string, date date, hour_start timestamp, occupied_minutes bigint, kwh double",
+    """canton_abbreviation string, date date, hour_start timestamp, occupied_minutes bigint,
+    kwh double""",
     key=("canton_abbreviation", "date", "hour_start"),
     refresh=Refresh.REPLACE_DATES,
 )

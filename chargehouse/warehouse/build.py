@@ -1,7 +1,7 @@
 """Building the warehouse from the lake."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chargehouse.concurrency import for_each
 from chargehouse.lake import tables as lake_tables
 from chargehouse.lake.reader import Lake
-from chargehouse.operators.frames import labelled, union_all
+from chargehouse.operators.frames import row_counts
 from chargehouse.operators.screening import accepted
-from chargehouse.quality.constraints import count_violations
+from chargehouse.quality.constraints import VIOLATIONS, count_violations
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.store import TableStore
 from chargehouse.storage.table import Table
@@ -20,57 +20,47 @@ from chargehouse.warehouse import dimensions, facts, occupancy, tables
 
 logger = logging.getLogger(__name__)
 
-# Tables of one wave are written side by side. Parents, and tables whose work a later one reuses,
-# come in an earlier wave.
-WAVES = (
-    (tables.CANTONS, tables.MAIN_CATEGORIES, tables.OPERATORS),
-    (
-        tables.SUB_CATEGORIES,
-        tables.POSTAL_CODES,
-        tables.LOCATIONS,
-        tables.CARS,
-        tables.COUNTERS,
-        tables.DAILY_FACT,
-    ),
-    (tables.EVSES, tables.PLANTS, tables.COUNTER_COORDINATES, tables.TRAFFIC, tables.PERIOD_FACT),
-)
-
 
 def build_warehouse(lake: Lake, warehouse: TableStore, rebuild: bool = False) -> DataFrame:
     """Write all fourteen tables and `constraint_violations`, and return each table's row count.
 
     Every table is labelled with the state of the lake that it was built from. A table that already
-    has the current label is skipped, so running again after a stop resumes the build. Pass `rebuild`
-    to write everything anyway, for instance after a change to the code.
+    has the current label is skipped, so running again after a stop resumes the build. Pass
+    `rebuild` to write everything anyway, for instance after a change to the code.
     """
     lake.validate()
     label = lake.fingerprint()
     pending = [table for table in tables.ALL if rebuild or not warehouse.has_label(table, label)]
     build_tables(lake, warehouse, pending, label)
 
-    stored = {table: warehouse.read(table) for table in tables.ALL}
-    if pending or not warehouse.has_label(tables.VIOLATIONS, label):
-        warehouse.write(tables.VIOLATIONS, count_violations(tables.ALL, stored), label)
-    for broken in warehouse.read(tables.VIOLATIONS).where(F.col("violations") > 0).collect():
-        logger.warning("%s breaks the %s rule on %s in %d rows.", *broken)
-    return union_all(
-        labelled(rows.agg(F.count("*").alias("row_count")), table_name=table.name)
-        for table, rows in stored.items()
-    )
+    stored = dict(zip(tables.ALL, for_each(lake.spark, warehouse.read, tables.ALL), strict=True))
+    _report_violations(warehouse, stored)
+    return row_counts({table.name: rows for table, rows in stored.items()}, "table_name")
 
 
 def build_tables(
     lake: Lake, warehouse: TableStore, wanted: Collection[Table], label: str = ""
 ) -> None:
-    """Write the wanted tables, parents first. Parents that are not wanted must be stored already."""
+    """Write the wanted tables side by side, parents first. Other parents must exist already."""
     recipes = _Recipes(lake, warehouse, wanted)
 
     def write(table: Table) -> None:
         warehouse.write(table, recipes.rows(table), label)
         logger.info("Wrote %s.", table.name)
 
-    for wave in WAVES:
-        for_each(lake.spark, write, [table for table in wave if table in wanted])
+    in_order = [table for table in tables.ALL if table in wanted]
+    for_each(lake.spark, write, in_order, after=_prerequisites)
+
+
+def _prerequisites(table: Table) -> tuple[Table, ...]:
+    """A table waits for its parents. The period fact waits to reuse the daily fact's work."""
+    return (tables.DAILY_FACT,) if table == tables.PERIOD_FACT else table.parents
+
+
+def _report_violations(warehouse: TableStore, stored: Mapping[Table, DataFrame]) -> None:
+    warehouse.write(VIOLATIONS, count_violations(tables.ALL, stored))
+    for broken in warehouse.read(VIOLATIONS).where(F.col("violations") > 0).collect():
+        logger.warning("%s breaks the %s rule on %s in %d rows.", *broken)
 
 
 class _Recipes:

@@ -63,7 +63,9 @@ def with_postal_key(plant_rows: DataFrame, postal_codes: DataFrame) -> DataFrame
     return plant_rows.join(keys, "postal_code", "left")
 
 
-def traffic(traffic_counts: DataFrame, unlocated: Collection[int] = UNLOCATED_COUNTERS) -> DataFrame:
+def traffic(
+    traffic_counts: DataFrame, unlocated: Collection[int] = UNLOCATED_COUNTERS
+) -> DataFrame:
     """Annual averages of vehicles per day, keyed by their load order."""
     counter = F.col("nr_measuring_point")
     located = traffic_counts.where(counter.isNull() | ~counter.isin(*unlocated))

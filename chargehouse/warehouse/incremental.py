@@ -35,8 +35,8 @@ def refresh_daily_fact(lake: Lake, warehouse: TableStore) -> None:
     and summarised again. The summaries then show how that affects sessions on later days, and only
     dates on which a fact changes are rewritten. The first call summarises the whole history.
 
-    Every step recomputes instead of adding, and polls are marked as merged last. So the job may stop
-    anywhere and simply be run again.
+    Every step recomputes instead of adding, and polls are marked as merged last. So the job may
+    stop anywhere and simply be run again.
     """
     merged = warehouse.read_or_empty(MERGED_POLLS)
     pending = checkpoint(loaded_polls(lake.store).join(merged, "file_name", "left_anti"))
@@ -49,7 +49,9 @@ def refresh_daily_fact(lake: Lake, warehouse: TableStore) -> None:
         warehouse.write(DAY_SUMMARIES, _day_summaries(lake.status_log(dates)))
         usage = _usage_since(warehouse.read(DAY_SUMMARIES), min(dates))
         stored = warehouse.read(DAILY_FACT).where(F.col("date") >= min(dates))
-        compared = compare(stored, occupancy.daily_fact(usage, evse_register), DAILY_FACT.key, COUNTED)
+        compared = compare(
+            stored, occupancy.daily_fact(usage, evse_register), DAILY_FACT.key, COUNTED
+        )
         warehouse.merge(DAILY_FACT, compared.where(F.col(ACTION).isin(INSERTED, UPDATED)), upsert)
     else:
         return
@@ -82,6 +84,9 @@ def _usage_since(summaries: DataFrame, first_date: datetime.date) -> DataFrame:
     lead_in = (
         summaries.where(~is_recent)
         .groupBy("evse_id")
-        .agg(F.max("date").alias("date"), F.max_by("closes_occupied", "date").alias("closes_occupied"))
+        .agg(
+            F.max("date").alias("date"),
+            F.max_by("closes_occupied", "date").alias("closes_occupied"),
+        )
     )
     return sessions.daily_usage(union_all([summaries.where(is_recent), lead_in]))

@@ -2,8 +2,8 @@
 
 1. All EVSEs were read as one sequence. An EVSE that starts out occupied lost that arrival if the
    EVSE sorted before it ends occupied.
-2. Cars and minutes were joined by EVSE alone, so each date with arrivals was repeated for every date
-   with occupied minutes.
+2. Cars and minutes were joined by EVSE alone, so each date with arrivals was repeated for every
+   date with occupied minutes.
 3. An EVSE whose postal code lies in two cantons counted in both.
 4. Station reports labelled the longitude as latitude and the reverse.
 """
@@ -39,12 +39,15 @@ def usage_with_lost_arrivals(status_log: DataFrame) -> DataFrame:
 def repeated_fact(fact: DataFrame) -> DataFrame:
     """Apply the second defect to a daily fact with `legacy_cars`.
 
-    The repetition is the very figure to reproduce. The calendar bounds it, not the number of samples.
+    The repetition is the very figure to reproduce. The calendar bounds it, not the number of
+    samples.
     """
     arrivals = fact.where(F.col("legacy_cars") > 0).select(
         "evse_id", "date", F.col("legacy_cars").alias("day_cars")
     )
-    minutes = fact.select("evse_id", F.col("date").alias("occupied_date"), "day_occupancy", "day_kwh")
+    minutes = fact.select(
+        "evse_id", F.col("date").alias("occupied_date"), "day_occupancy", "day_kwh"
+    )
     paired = arrivals.join(minutes, "evse_id")
     return paired.select("evse_id", "date", "occupied_date", "day_cars", "day_occupancy", "day_kwh")
 
@@ -78,4 +81,6 @@ def canton_comparison(fact: DataFrame, evses: DataFrame, postal_pairs: DataFrame
 
 def with_swapped_labels(station_report: DataFrame) -> DataFrame:
     """Apply the fourth defect, for a dashboard that was built around it."""
-    return station_report.withColumns({"latitude": F.col("longitude"), "longitude": F.col("latitude")})
+    return station_report.withColumns(
+        {"latitude": F.col("longitude"), "longitude": F.col("latitude")}
+    )

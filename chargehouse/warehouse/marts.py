@@ -1,7 +1,7 @@
 """The tables that reports read, taken from a stored warehouse or derived from the lake on the fly.
 
-Both marts offer the same DataFrames. EVSEs come with their postal code and canton, and counters with
-their coordinates, so that no report has to walk the snowflake.
+Both marts offer the same DataFrames. EVSEs come with their postal code and canton, and counters
+with their coordinates, so that no report has to walk the snowflake.
 """
 
 from dataclasses import dataclass

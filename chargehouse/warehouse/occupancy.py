@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargehouse.functions.energy import charging_kwh
@@ -17,7 +17,7 @@ PERIOD_DAYS = 28
 
 
 def usage_per_day(status_log: DataFrame, sample_minutes: int = 1) -> DataFrame:
-    """`day_cars` and `day_occupancy` of every EVSE, registered or not, on each day it was in use."""
+    """`day_cars` and `day_occupancy` of every EVSE, registered or not, on each day of use."""
     summaries = sessions.slice_summaries(sessions.sliced_samples(status_log))
     return sessions.daily_usage(summaries, sample_minutes)
 

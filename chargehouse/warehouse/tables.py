@@ -91,6 +91,7 @@ PERIOD_FACT = Table(
     key=("evse_id",),
 )
 
+# Parents come before their children.
 ALL = (
     CANTONS,
     MAIN_CATEGORIES,
@@ -113,9 +114,6 @@ PLACED_COUNTERS = replace(
     COUNTERS, schema=f"{COUNTERS.schema}, coordinate_east int, coordinate_nord int"
 )
 
-VIOLATIONS = Table(
-    "constraint_violations", "table_name string, rule string, column_name string, violations bigint"
-)
 EVSE_CHANGES = Table("charging_stations_static_changes", f"{EVSES.schema}, merge_action string")
 DAY_SUMMARIES = Table(
     "status_day_summaries",

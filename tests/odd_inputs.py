@@ -174,7 +174,10 @@ def _register_files(dice: _Dice) -> Iterator[tuple]:
         {"id": station, "geometry": dice.mostly({"coordinates": [7.5, 47]}, {"coordinates": [8]})}
         for station in STATIONS
     ]
-    for dataset, document in {"evse": {"EVSEData": senders}, "locations": {"features": features}}.items():
+    for dataset, document in {
+        "evse": {"EVSEData": senders},
+        "locations": {"features": features},
+    }.items():
         yield f"{dataset}.json", dataset, json.dumps(document, indent=1)
         yield f"{dataset}_cut.json", dataset, json.dumps(document)[:-2]
     yield "misfiled.json", "postal", "{}"
@@ -184,7 +187,9 @@ def _csv_files(dice: _Dice) -> Iterator[tuple]:
     def extract(header: str, rows: list[tuple]) -> str:
         lines = [";".join("" if value is None else str(value) for value in row) for row in rows]
         odd = [dice.mostly(line, f"{line};", line.rpartition(";")[0]) or "" for line in lines]
-        return dice.choice(["", "\N{BYTE ORDER MARK}"]) + dice.choice(["\n", "\r\n"]).join([header, *odd])
+        return dice.choice(["", "\N{BYTE ORDER MARK}"]) + dice.choice(["\n", "\r\n"]).join(
+            [header, *odd]
+        )
 
     localities = [('"A;""B"""', code, canton) for code, canton in ZIP_CODES + ODD_ZIP_CODES]
     car_header = "Canton;Vehicle group / type;Year of first registration;Fuel;2021"
@@ -199,7 +204,10 @@ def _csv_files(dice: _Dice) -> Iterator[tuple]:
 def _packed_files(dice: _Dice) -> Iterator[tuple]:
     counters = workbook([list(COUNTER_HEADERS), *_counters(dice)])
     plants = plant_package(
-        [(n, 5082, "Village", "AG", "2020-01-01", "maincat_2", f"subcat_{n}", 1.0, 2.5) for n in range(12)]
+        [
+            (n, 5082, "Village", "AG", "2020-01-01", "maincat_2", f"subcat_{n}", 1.0, 2.5)
+            for n in range(12)
+        ]
     )
     for dataset, payload in {"counters": counters, "plants": plants}.items():
         yield f"{dataset}.zip", dataset, payload

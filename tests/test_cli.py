@@ -11,8 +11,12 @@ def test_landed_files_reach_a_dashboard_view(spark, odd_data, tmp_path):
     main(["load", "--landing", odd_data, "--lake", lake])
     main(["build", "--lake", lake, "--warehouse", warehouse])
     main(["refresh", "--lake", lake, "--warehouse", warehouse])
-    main(["--save", report, "sql", "--warehouse", warehouse, f"SELECT * FROM {views.CANTON_TOTALS}"])
-    assert_matches_sql(spark.read.parquet(report), odd_data, sql.statement("files_to_canton_report"))
+    main(
+        ["--save", report, "sql", "--warehouse", warehouse, f"SELECT * FROM {views.CANTON_TOTALS}"]
+    )
+    assert_matches_sql(
+        spark.read.parquet(report), odd_data, sql.statement("files_to_canton_report")
+    )
 
 
 def test_a_plan_runs_by_name(spark, odd_data, tmp_path, capsys):

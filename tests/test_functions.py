@@ -17,9 +17,18 @@ from tests.comparing import assert_rows
 EDGE_STAMPS = [
     *(f"{year}0229-000000" for year in (1900, 2000, 2022, 2024)),
     *(f"2022{month:02d}{day}-120000" for month in range(14) for day in ("00", 30, 31, 32)),
-    *(f"20221101-{clock}" for clock in ("235959", "240000", "236000", "235960", "12000", "1200000")),
+    *(
+        f"20221101-{clock}"
+        for clock in ("235959", "240000", "236000", "235960", "12000", "1200000")
+    ),
     *("00010101-000000", "00000101-000000", "99991231-235959", "19691231-235959"),
-    *("+0221101-120000", " 0221101-120000", "20221101-12000 ", "20221101--20000", "20221101-1200.0"),
+    *(
+        "+0221101-120000",
+        " 0221101-120000",
+        "20221101-12000 ",
+        "20221101--20000",
+        "20221101-1200.0",
+    ),
     *("20221101T120000", "2022110-1120000", "20221101-12000\n", "２０221101-120000", "", None),
 ]
 NEAR_STAMPS = st.from_regex(r"[0-2][0-9]{3}[01][0-9][0-3][0-9]-[0-2][0-9 +-]{5}", fullmatch=True)
@@ -87,7 +96,9 @@ def test_code_lists_match_exactly(spark):
 
 
 def test_only_renewable_plants_get_a_production_estimate(spark):
-    found = evaluate(spark, "int", range(1, 9), lambda sub: monthly_production_kwh(F.lit(10.0), sub))
+    found = evaluate(
+        spark, "int", range(1, 9), lambda sub: monthly_production_kwh(F.lit(10.0), sub)
+    )
     assert found == pytest.approx([1938.24, None, 2103.84, None, None, 723.6, None, 1350.0])
 
 

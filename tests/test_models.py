@@ -22,10 +22,13 @@ STATION_SAMPLES = f"""
 
 def test_segments_are_a_settled_clustering_of_the_true_profiles(spark, small_data):
     found = learning.station_usage_segments(spark, small_data).collect()
-    shares = (f"coalesce(avg(occupied::INT) FILTER (hour(sampled_at) // 6 = {n}), 0)" for n in range(4))
+    shares = (
+        f"coalesce(avg(occupied::INT) FILTER (hour(sampled_at) // 6 = {n}), 0)" for n in range(4)
+    )
     with connect(small_data) as connection:
-        statement = f"SELECT charging_station_id, {', '.join(shares)} FROM ({STATION_SAMPLES}) GROUP BY 1"
-        assert_rows([row[:5] for row in found], connection.sql(statement).fetchall())
+        columns = ", ".join(["charging_station_id", *shares])
+        profiles = connection.sql(f"SELECT {columns} FROM ({STATION_SAMPLES}) GROUP BY 1")
+        assert_rows([row[:5] for row in found], profiles.fetchall())
 
     rates, labels = np.array([row[1:5] for row in found]), np.array([row[5] for row in found])
     assert set(labels) == {0, 1, 2, 3}
@@ -39,7 +42,9 @@ def test_segments_are_a_settled_clustering_of_the_true_profiles(spark, small_dat
 @pytest.mark.parametrize("distinct", [0, 1, 3, 4])
 def test_few_profiles_get_a_segment_each(spark, distinct):
     rates = [10.0**-n for n in range(distinct) for _ in range(50 if n == 0 else 1)]
-    profiles = frame(spark, PROFILE_SCHEMA, [(f"S{n}", r, 0.0, 0.0, 0.0) for n, r in enumerate(rates)])
+    profiles = frame(
+        spark, PROFILE_SCHEMA, [(f"S{n}", r, 0.0, 0.0, 0.0) for n, r in enumerate(rates)]
+    )
     found = segments.segment_stations(profiles).collect()
     assert len(found) == len(rates)
     assert len({row["segment"] for row in found}) == distinct
@@ -50,7 +55,9 @@ def test_forecast_beats_the_baseline_on_the_held_out_week(spark, small_data, tmp
     week = learning.station_occupancy_forecast(spark, small_data, str(tmp_path))
     with connect(small_data) as connection:
         expected = connection.sql(
-            f"""WITH kept AS (SELECT *, date > max(date) OVER () - 7 AS is_test FROM ({STATION_SAMPLES}))
+            f"""WITH kept AS (
+                SELECT *, date > max(date) OVER () - 7 AS is_test FROM ({STATION_SAMPLES})
+            )
             SELECT charging_station_id, date_trunc('hour', sampled_at), avg(occupied::INT),
                    (SELECT avg(occupied::INT) FROM kept WHERE NOT is_test)
             FROM kept WHERE is_test GROUP BY 1, 2"""
@@ -94,7 +101,9 @@ def test_demand_model_recovers_a_planted_rule_on_held_out_areas(spark):
         traffic, cars, own = dice.randrange(50_000), dice.randrange(100, 9000), code % 4
         nearby = own + dice.randrange(30)
         rule = 0.04 * math.log1p(traffic) + 0.03 * math.log1p(cars) - 0.08 * math.log1p(nearby)
-        return code, traffic, nearby, own, own, 100, cars, rule + dice.gauss(0, 0.01) if own else None
+        return code, traffic, nearby, own, own, 100, cars, rule + dice.gauss(
+            0, 0.01
+        ) if own else None
 
     schema = """postal_code int, traffic_nearby int, evses_nearby bigint, n_evses bigint,
         n_reporting bigint, canton_evses bigint, sum_ecars bigint, observed_occupancy double"""
@@ -119,10 +128,16 @@ def test_areas_without_stations_borrow_a_position(spark):
         frame(spark, f"{EVSE_SCHEMA}, postal_code int, canton_abbreviation string", evses),
         tables.LOCATIONS.of(spark, [("S", 7.44, 46.95), ("lost", 0.0, 0.0)]),
         frame(spark, "canton_abbreviation string, count_2021 int", [("BE", 70)]),
-        frame(spark, "annual_average int, coordinate_east int, coordinate_nord int", [(500, 2600000, 1200000)]),
+        frame(
+            spark,
+            "annual_average int, coordinate_east int, coordinate_nord int",
+            [(500, 2600000, 1200000)],
+        ),
     )
     assert_rows(
-        areas.select("postal_code", "placed_by", "traffic_nearby", "evses_nearby", "observed_occupancy"),
+        areas.select(
+            "postal_code", "placed_by", "traffic_nearby", "evses_nearby", "observed_occupancy"
+        ),
         [
             (3011, "area", 500, 2, 0.5),
             (3012, "district", 500, 2, None),
@@ -136,4 +151,7 @@ def test_every_postal_area_gets_a_score(spark, tiny_data):
     scored = learning.new_site_demand_model(spark, tiny_data)
     with connect(tiny_data) as connection:
         codes = connection.sql(sql.statement("dim_postal_codes")).select("postal_code").distinct()
-        assert_rows(scored.where("new_evse_occupancy BETWEEN 0 AND 1").select("postal_code"), codes.fetchall())
+        assert_rows(
+            scored.where("new_evse_occupancy BETWEEN 0 AND 1").select("postal_code"),
+            codes.fetchall(),
+        )

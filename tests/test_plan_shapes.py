@@ -36,14 +36,18 @@ def explain(capsys):
         checking.check_sampling_gaps,
     ],
 )
-def test_no_plan_needs_a_broadcast_a_single_task_or_python(spark, small_data, settings, explain, plan):
+def test_no_plan_needs_a_broadcast_a_single_task_or_python(
+    spark, small_data, settings, explain, plan
+):
     settings(NO_BROADCASTS)
     text = explain(plan(spark, small_data))
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|Python|Pandas", text)
 
 
 def test_the_canton_report_reads_four_status_columns_once(spark, small_data, explain):
-    scans = re.findall(r"ReadSchema: struct<(.*stamp.*)>", explain(charging.canton_totals(spark, small_data)))
+    scans = re.findall(
+        r"ReadSchema: struct<(.*stamp.*)>", explain(charging.canton_totals(spark, small_data))
+    )
     assert scans == ["seq:bigint,evse_id:string,evse_status:string,stamp:string"]
 
 
@@ -62,7 +66,9 @@ def test_top_stations_are_cut_before_the_shuffle(spark, small_data, explain):
 @pytest.mark.parametrize(
     ("dataset", "parse"), [("status", json_feeds.status_rows), ("cars", csv_extracts.car_rows)]
 )
-def test_text_files_are_parsed_without_shuffle_or_python(spark, small_data, explain, dataset, parse):
+def test_text_files_are_parsed_without_shuffle_or_python(
+    spark, small_data, explain, dataset, parse
+):
     text = explain(parse(open_landing(spark, small_data).files(dataset)))
     assert not re.search("Exchange|Python", text)
     assert text.count("from_json") <= 1
@@ -76,7 +82,11 @@ def test_a_hot_key_s_join_is_split(spark, settings, explain):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(1))
-    joined = join_skewed(rows, rows.groupBy("key").count(), "key").agg(F.sum(F.col("id") * F.col("count")))
+    rows = spark.range(0, 50_000, 1, 8).withColumn(
+        "key", F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(1)
+    )
+    joined = join_skewed(rows, rows.groupBy("key").count(), "key").agg(
+        F.sum(F.col("id") * F.col("count"))
+    )
     joined.collect()
     assert "skew=true" in explain(joined, "simple")

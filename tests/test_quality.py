@@ -21,7 +21,12 @@ def test_constraint_rules_count_rows(spark):
     rows = {parent: parent.of(spark, ["a", "a"]), child: child.of(spark, children)}
     assert_rows(
         count_violations([child], rows).drop("table_name"),
-        [("primary_key", "id", 3), ("not_null", "id", 1), ("not_null", "code", 1), ("foreign_key", "code", 2)],
+        [
+            ("primary_key", "id", 3),
+            ("not_null", "id", 1),
+            ("not_null", "code", 1),
+            ("foreign_key", "code", 2),
+        ],
     )
 
 
@@ -43,12 +48,24 @@ def test_misplaced_production_estimates_are_found(spark):
     estimates = [(6, 1.0), (6, None), (6, math.nan), (7, None), (7, math.nan), (7, 1.0)]
     rows = [(n, 1, "Village", "BE", sub, 1.0, kwh) for n, (sub, kwh) in enumerate(estimates)]
     plants = frame(spark, tables.PLANTS, rows)
-    assert_rows(warehouse_checks.production_summary(plants), [(6, True, 3, 1, 2), (7, False, 3, 1, 2)])
-    assert_rows(warehouse_checks.production_violations(plants).select("xtf_id"), [(1,), (2,), (4,), (5,)])
+    assert_rows(
+        warehouse_checks.production_summary(plants), [(6, True, 3, 1, 2), (7, False, 3, 1, 2)]
+    )
+    assert_rows(
+        warehouse_checks.production_violations(plants).select("xtf_id"), [(1,), (2,), (4,), (5,)]
+    )
 
 
 def test_null_and_nan_are_two_versions_of_a_row(spark):
-    rows = [(1, math.nan), (1, math.nan), (2, math.nan), (2, None), (None, 1.0), (None, 1.0), (3, 1.0)]
+    rows = [
+        (1, math.nan),
+        (1, math.nan),
+        (2, math.nan),
+        (2, None),
+        (None, 1.0),
+        (None, 1.0),
+        (3, 1.0),
+    ]
     found = profiles.duplicate_keys(frame(spark, "id int, power double", rows), "id")
     assert_rows(found, [("1", 2, 1), ("2", 2, 2)])
 

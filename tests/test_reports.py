@@ -40,7 +40,12 @@ def locations(spark):
 
 @pytest.fixture(scope="module")
 def plants(spark):
-    rows = [("BE", 6, 10.5, 200.0), ("BE", 7, 5.0, None), ("JU", 3, 1.5, 100.0), ("ZH", 5, 9.0, None)]
+    rows = [
+        ("BE", 6, 10.5, 200.0),
+        ("BE", 7, 5.0, None),
+        ("JU", 3, 1.5, 100.0),
+        ("ZH", 5, 9.0, None),
+    ]
     return tables.PLANTS.of(spark, [(n, 1, "Village", *row) for n, row in enumerate(rows)])
 
 
@@ -77,8 +82,18 @@ def test_capacity_is_rounded_per_canton_and_needs_a_renewable_plant(plants):
 
 def test_a_region_s_percentage_adds_those_of_its_cantons(fact, evses, plants):
     shares = energy.canton_charging_shares(usage.canton_totals(fact, evses), plants)
-    assert [row["percentage_renewable_energy"] for row in shares.collect()] == [None, None, 4.0, 1.0]
-    assert energy.region_charging_shares(shares).collect()[-1] == (6.0, 300.0, 5.0, "Espace Mitteland")
+    assert [row["percentage_renewable_energy"] for row in shares.collect()] == [
+        None,
+        None,
+        4.0,
+        1.0,
+    ]
+    assert energy.region_charging_shares(shares).collect()[-1] == (
+        6.0,
+        300.0,
+        5.0,
+        "Espace Mitteland",
+    )
 
 
 def test_fleet_need_can_be_set_against_a_year_of_production(spark):
@@ -120,7 +135,9 @@ def test_a_charger_splits_a_bent_road_into_two_stretches(spark):
     found = stretches.stretches_without_charger(
         frame(spark, COUNTER_SCHEMA, rows), register, locations.toDF(*tables.LOCATIONS.columns)
     ).collect()
-    assert_rows([row[:5] for row in found], [("A1", 1, 70.0, 30.0, 100.0), ("A1", 2, 20.0, 0.0, 20.0)])
+    assert_rows(
+        [row[:5] for row in found], [("A1", 1, 70.0, 30.0, 100.0), ("A1", 2, 20.0, 0.0, 20.0)]
+    )
     assert sorted(row["farthest_km"] for row in found) == pytest.approx([25, 31.9], abs=0.2)
 
 
@@ -140,7 +157,9 @@ def test_a_large_estimate_is_close_and_ignores_repeats(spark):
         F.lit("Occupied").alias("evse_status"),
         F.lit(stamp(0)).alias("stamp"),
     )
-    once, twice = (activity.active_evses(rows).first() for rows in (log, log.union(log.repartition(3))))
+    once, twice = (
+        activity.active_evses(rows).first() for rows in (log, log.union(log.repartition(3)))
+    )
     assert once["active_evses"] == twice["active_evses"] == pytest.approx(60_000, rel=0.05)
 
 
@@ -151,7 +170,9 @@ def test_estimated_quantiles_lie_within_half_a_percent_in_rank(spark, small_data
         for canton, kwh in facts.select("canton_abbreviation, day_kwh").order("day_kwh").fetchall():
             values[canton].append(kwh)
     found = charging.approx_daily_kwh_quantiles(spark, small_data).collect()
-    assert {row[0]: row["n_values"] for row in found} == {key: len(own) for key, own in values.items()}
+    assert {row[0]: row["n_values"] for row in found} == {
+        key: len(own) for key, own in values.items()
+    }
     for canton, count, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             lowest = max(math.floor((share - 0.005) * count), 1)

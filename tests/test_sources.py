@@ -7,11 +7,31 @@ import pytest
 from chargehouse.operators.screening import REASON, RECORD, accepted, rejected
 from chargehouse.sources import csv_extracts, json_feeds, packed_files
 from chargehouse.sources.landing import STATUS_POLLS
-from tests.builders import day, frame, moment, plant_package, poll, workbook, workbook_of_xml, zipped
+from tests.builders import (
+    day,
+    frame,
+    moment,
+    plant_package,
+    poll,
+    workbook,
+    workbook_of_xml,
+    zipped,
+)
 from tests.comparing import assert_rows
 
 COUNTER_HEADER = list(packed_files.COUNTER_HEADERS)
-COUNTER = [7, 3, " Tunnel <Ost & West> ", "BE", "A1", 2600000, 1200000, "in Betrieb", "Statistik", 4]
+COUNTER = [
+    7,
+    3,
+    " Tunnel <Ost & West> ",
+    "BE",
+    "A1",
+    2600000,
+    1200000,
+    "in Betrieb",
+    "Statistik",
+    4,
+]
 
 
 def texts(spark, **bodies):
@@ -32,10 +52,20 @@ def test_polls_are_flattened_in_file_order(spark):
     ]
     files = texts(spark, **{"status_20221102-000100_0.json": json.dumps({"EVSEStatuses": senders})})
     rows = accepted(json_feeds.status_rows(files))
-    assert_rows(rows.select("stamp", "captured_at", "date").distinct(), [("20221102-000100", moment(1441), day(2))])
+    assert_rows(
+        rows.select("stamp", "captured_at", "date").distinct(),
+        [("20221102-000100", moment(1441), day(2))],
+    )
     assert_rows(
         rows.select("seq", "operator_id", "evse_id"),
-        [(0, "A", "E"), (1, "A", "E"), (2, "A", None), (3, "B", None), (4, "C", None), (5, "D", None)],
+        [
+            (0, "A", "E"),
+            (1, "A", "E"),
+            (2, "A", None),
+            (3, "B", None),
+            (4, "C", None),
+            (5, "D", None),
+        ],
     )
 
 
@@ -74,7 +104,9 @@ def test_register_takes_the_first_facility_s_power_if_it_is_a_number(spark):
         "later": [{}, {"power": 11}],
         "none": [],
     }
-    records = [{"EvseID": name, "ChargingFacilities": listed} for name, listed in facilities.items()]
+    records = [
+        {"EvseID": name, "ChargingFacilities": listed} for name, listed in facilities.items()
+    ]
     records.append({"EvseID": "placed", "Address": {"PostalCode": 8000}})
     records.append({"EvseID": "padded", "Address": {"PostalCode": " 08000"}})
     files = texts(spark, page=json.dumps({"EVSEData": [{"EVSEDataRecord": records}]}))
@@ -111,7 +143,9 @@ def test_csv_lines_are_judged_by_their_own_header(spark):
         ";;",
         " ",
     ]
-    files = texts(spark, windows="\r\n".join(lines) + "\r", other="2021;x;y;Canton\n1;;;Uri\n", empty="")
+    files = texts(
+        spark, windows="\r\n".join(lines) + "\r", other="2021;x;y;Canton\n1;;;Uri\n", empty=""
+    )
     rows = csv_extracts.car_rows(files)
     assert_rows(
         accepted(rows).select("file_name", "row_index", "canton", "fuel", "count_2021"),
@@ -169,9 +203,13 @@ def test_damaged_or_incomplete_workbooks_are_rejected_whole(spark):
         "broken_xml": workbook_of_xml("<row>"),
         "no_rows": workbook([]),
     }
-    rows = packed_files.counter_rows(archives(spark, narrow=workbook([COUNTER_HEADER[1:], COUNTER]), **damaged))
+    rows = packed_files.counter_rows(
+        archives(spark, narrow=workbook([COUNTER_HEADER[1:], COUNTER]), **damaged)
+    )
     expected = [(name, packed_files.UNREADABLE) for name in damaged]
-    assert_rows(rows.select("file_name", REASON), [*expected, ("narrow", packed_files.MISSING_COLUMNS)])
+    assert_rows(
+        rows.select("file_name", REASON), [*expected, ("narrow", packed_files.MISSING_COLUMNS)]
+    )
 
 
 def test_plants_are_decoded_and_bad_packages_rejected(spark):

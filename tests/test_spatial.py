@@ -88,7 +88,12 @@ def test_clusters_equal_those_of_all_linked_pairs(spark, thresholds):
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
-    edges = [*pairwise(range(120)), *((200, leaf) for leaf in range(201, 260)), (300, 301), (301, 300)]
+    edges = [
+        *pairwise(range(120)),
+        *((200, leaf) for leaf in range(201, 260)),
+        (300, 301),
+        (301, 300),
+    ]
     found = connected_components(frame(spark, "a int, b int", [*edges, (400, 400)]))
     members = found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
     nodes = {node for edge in edges for node in edge}
@@ -100,7 +105,9 @@ def test_greedy_cover_equals_picking_one_at_a_time(spark, seed, picks):
     dice = random.Random(seed)
     weights = {item: dice.choice([1, 1, 2, 3]) for item in range(60)}
     starts = {f"C{n}": dice.randrange(55) for n in range(70)}
-    reach = {name: set(range(start, start + dice.randrange(1, 6))) for name, start in starts.items()}
+    reach = {
+        name: set(range(start, start + dice.randrange(1, 6))) for name, start in starts.items()
+    }
     rows = [(name, item, weights[item], 1) for name, items in reach.items() for item in items]
     table = frame(spark, "candidate string, item int, weight bigint, size bigint", rows)
     assert greedy_cover(table, picks).collect() == greedy_picks(reach, weights, picks)

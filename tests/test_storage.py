@@ -39,7 +39,10 @@ def test_a_second_write_follows_the_table_s_refresh_rule(spark, store, table, ex
 
 
 def test_rows_are_stored_by_column_name_with_declared_types(spark, store):
-    store.write(SNAPSHOT, frame(spark, "amount int, extra int, date date, name string", [(1, 0, day(1), "a")]))
+    store.write(
+        SNAPSHOT,
+        frame(spark, "amount int, extra int, date date, name string", [(1, 0, day(1), "a")]),
+    )
     assert dict(store.read(SNAPSHOT).dtypes) == SNAPSHOT.types
     assert_rows(store.read(SNAPSHOT), [("a", day(1), 1)])
 
@@ -55,7 +58,9 @@ def test_an_empty_table_exists_and_a_missing_one_is_an_error(spark, store):
 def test_a_failed_write_is_loud_and_leaves_the_table_as_it_was(spark, store):
     store.write(SNAPSHOT, SNAPSHOT.of(spark, FIRST), "good")
     failing = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk full"))
-    rows = spark.range(0, 8, 1, 8).select(F.lit("x").alias("name"), F.lit(day(1)).alias("date"), failing.alias("amount"))
+    rows = spark.range(0, 8, 1, 8).select(
+        F.lit("x").alias("name"), F.lit(day(1)).alias("date"), failing.alias("amount")
+    )
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
         store.write(SNAPSHOT, rows, "bad")
     assert_rows(store.read(SNAPSHOT), FIRST)
@@ -96,14 +101,32 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_sorted_export_keeps_every_text_and_the_order_across_files(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    odd = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "a\nb", "a\r\nb", "a\r", "\\", "\\N", "#é", "null"]
+    odd = [
+        None,
+        "",
+        " ",
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        'a"b',
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "\\",
+        "\\N",
+        "#é",
+        "null",
+    ]
     rows = status_rows(*((evse, at, evse) for evse in odd for at in odd))
     exports = CsvExports(spark, str(tmp_path))
     export_sorted_status(frame(spark, STATUS_LOG, rows[:3]), exports)
     export_sorted_status(frame(spark, STATUS_LOG, rows), exports)
 
     rows.sort(key=lambda row: [(row[name] is None, row[name]) for name in ("evse_id", "stamp")])
-    expected = [(n, *(row[name] for name in SORTED_STATUS.columns[1:])) for n, row in enumerate(rows)]
+    expected = [
+        (n, *(row[name] for name in SORTED_STATUS.columns[1:])) for n, row in enumerate(rows)
+    ]
     assert_rows(exports.read(SORTED_STATUS), expected)
 
     files = sorted(Path(exports.folder(SORTED_STATUS).removeprefix("file:")).glob("*.csv"))

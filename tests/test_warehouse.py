@@ -6,6 +6,7 @@ from chargehouse.lake.loads import append_status_polls
 from chargehouse.lake.reader import Lake
 from chargehouse.operators.screening import accepted, count_reasons
 from chargehouse.plans import checking
+from chargehouse.quality.constraints import VIOLATIONS
 from chargehouse.reports import views
 from chargehouse.sources.landing import STATUS_POLLS
 from chargehouse.storage.store import TableStore
@@ -20,30 +21,35 @@ MART_TABLES = ["daily_fact", "evses", "locations", "cars", "plants", "counters",
 
 @pytest.fixture(scope="module")
 def resumed(spark, odd_data, tmp_path_factory):
-    """A warehouse whose first build stopped halfway, and the folders that this first build wrote."""
-    lake, warehouse = Lake(spark, odd_data), TableStore(spark, str(tmp_path_factory.mktemp("built")))
+    """A warehouse whose first build stopped halfway, and the folders written until then."""
+    lake, warehouse = Lake(spark, odd_data), TableStore(
+        spark, str(tmp_path_factory.mktemp("built"))
+    )
     with pytest.raises(Stopped):
         build.build_warehouse(lake, StoppingStore(warehouse, tables.POSTAL_CODES))
-    early = {table: warehouse.live_folders(table) for table in tables.ALL if warehouse.exists(table)}
+    early = {
+        table: warehouse.live_folders(table) for table in tables.ALL if warehouse.exists(table)
+    }
     build.build_warehouse(lake, warehouse)
     return warehouse, early
 
 
 def test_every_table_is_built_after_its_parents():
-    wave_of = {table: number for number, wave in enumerate(build.WAVES) for table in wave}
-    assert set(wave_of) == set(tables.ALL)
-    assert all(wave_of[parent] < wave_of[table] for table in tables.ALL for parent in table.parents)
+    for place, table in enumerate(tables.ALL):
+        assert set(table.parents) <= set(tables.ALL[:place])
 
 
 def test_a_resumed_build_keeps_what_was_finished(resumed):
     warehouse, early = resumed
-    assert tables.DAILY_FACT in early and tables.EVSES not in early
+    assert set(tables.ALL) - set(early) == {tables.POSTAL_CODES, tables.EVSES, tables.PLANTS}
     assert {table: warehouse.live_folders(table) for table in early} == early
 
 
 @pytest.mark.parametrize("name", MART_TABLES)
 def test_a_resumed_build_stores_what_the_lake_gives(spark, odd_data, resumed, name):
-    derived, stored = getattr(LakeMart(Lake(spark, odd_data)), name), getattr(StoredMart(resumed[0]), name)
+    derived, stored = getattr(LakeMart(Lake(spark, odd_data)), name), getattr(
+        StoredMart(resumed[0]), name
+    )
     assert sorted(stored.dtypes) == sorted(derived.dtypes)
     assert_rows(stored.select(*derived.columns), derived)
 
@@ -57,7 +63,7 @@ def test_a_build_stores_its_rejects_and_violations(spark, odd_data, resumed):
         for row in count_reasons(warehouse.read_rejected(table)).collect()
     ]
     assert_rows(stored, checking.rejection_reasons(spark, odd_data))
-    broken = warehouse.read(tables.VIOLATIONS).where(F.col("violations") > 0).drop("violations")
+    broken = warehouse.read(VIOLATIONS).where(F.col("violations") > 0).drop("violations")
     assert (tables.PLANTS.name, "foreign_key", "canton_abbreviation") in broken.collect()
 
 
@@ -73,8 +79,18 @@ def test_views_follow_the_warehouse(spark, resumed, store):
 
 
 def test_backfill_keeps_keys_and_adds_each_pair_once(spark):
-    known = dimensions.postal_codes(frame(spark, lake_tables.ZIP_CODES, [(8000, "ZH"), (1000, "VD")]))
-    used = [(5082, "AG"), (5082, "AG"), (5082, "ag"), (500, "FL"), (8000, "AG"), (None, "AG"), (1, None)]
+    known = dimensions.postal_codes(
+        frame(spark, lake_tables.ZIP_CODES, [(8000, "ZH"), (1000, "VD")])
+    )
+    used = [
+        (5082, "AG"),
+        (5082, "AG"),
+        (5082, "ag"),
+        (500, "FL"),
+        (8000, "AG"),
+        (None, "AG"),
+        (1, None),
+    ]
     plants = frame(spark, "post_code int, canton string", used)
     merged = dimensions.backfill_postal_codes(known, plants)
     expected = [
@@ -89,7 +105,11 @@ def test_backfill_keeps_keys_and_adds_each_pair_once(spark):
 
 
 def test_counters_out_of_service_are_left_out_on_request(spark):
-    rows = [{"nr": 1, "site_status": "in Betrieb"}, {"nr": 2}, {"nr": 3, "type_measuring_point": "nur Online"}]
+    rows = [
+        {"nr": 1, "site_status": "in Betrieb"},
+        {"nr": 2},
+        {"nr": 3, "type_measuring_point": "nur Online"},
+    ]
     sites = frame(spark, lake_tables.COUNTER_SITES, rows)
     for active_only, numbers in [(False, [(1,), (2,)]), (True, [(1,)])]:
         counters = accepted(dimensions.counters(sites, active_only))
@@ -97,7 +117,9 @@ def test_counters_out_of_service_are_left_out_on_request(spark):
 
 
 @pytest.mark.parametrize("stop_after", [tables.DAY_SUMMARIES, tables.DAILY_FACT])
-def test_late_polls_move_arrivals_on_later_days_even_across_a_stop(spark, tmp_path, store, stop_after):
+def test_late_polls_move_arrivals_on_later_days_even_across_a_stop(
+    spark, tmp_path, store, stop_after
+):
     noon = {number: stamp((number - 1) * 1440 + 720) for number in range(1, 9)}
     logged = status_rows(
         ("A", noon[1], "Occupied"),
@@ -127,7 +149,9 @@ def test_late_polls_move_arrivals_on_later_days_even_across_a_stop(spark, tmp_pa
 
 def test_a_stopped_register_merge_leaves_the_old_edition(spark, store):
     def register(**powers):
-        rows = [{"evse_id": evse, "postal_code": "8000", "power_kw": kw} for evse, kw in powers.items()]
+        rows = [
+            {"evse_id": evse, "postal_code": "8000", "power_kw": kw} for evse, kw in powers.items()
+        ]
         return frame(spark, lake_tables.EVSE_REGISTER, rows)
 
     def stored():
@@ -141,7 +165,10 @@ def test_a_stopped_register_merge_leaves_the_old_edition(spark, store):
     assert_rows(stored(), [("kept", 11), ("changed", 11), ("gone", 11)])
 
     actions = incremental.merge_register(edition, store).select("evse_id", "merge_action")
-    assert_rows(actions, [("kept", "unchanged"), ("changed", "updated"), ("gone", "deleted"), ("new", "inserted")])
+    assert_rows(
+        actions,
+        [("kept", "unchanged"), ("changed", "updated"), ("gone", "deleted"), ("new", "inserted")],
+    )
     assert_rows(stored(), [("kept", 11), ("changed", 22), ("new", None)])
     again = incremental.merge_register(edition, store)
     assert_rows(again.select("merge_action").distinct(), [("unchanged",)])
