@@ -48,6 +48,10 @@ def time_bucket(time: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def date_of(time: Column) -> Column:
+    return F.date_from_unix_date(time_bucket(time, SECONDS_PER_DAY).cast("int"))
+
+
 def hour_start(time: Column) -> Column:
     return F.timestamp_seconds(time_bucket(time, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 

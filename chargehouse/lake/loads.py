@@ -14,7 +14,7 @@ from chargehouse.operators.frames import labelled, union_all
 from chargehouse.operators.skew import spread
 from chargehouse.sources import csv_extracts, json_feeds, packed_files
 from chargehouse.sources.landing import BUNDLES, Landing
-from chargehouse.storage.store import TableStore
+from chargehouse.storage.store import TableStore, dates_of
 from chargehouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -45,22 +45,18 @@ def load(landing: Landing, lake: TableStore, datasets: Sequence[str] = tuple(ROU
 def append_status_polls(files: DataFrame, lake: TableStore) -> None:
     """Append the polls that the history has neither loaded nor quarantined before.
 
-    The history is its own record of what is loaded, so no stop can bring the two out of step.
+    The history is its own record of what is loaded, so no stop can bring the two out of step. Only
+    the dates of the offered files are looked at.
     """
     parse, table = ROUTES["status"]
     if lake.exists(table):
-        quarantined = lake.read_rejected(table).select("file_name")
-        known = loaded_polls(lake).select("file_name").unionByName(quarantined)
+        dates = dates_of(json_feeds.with_capture_time(files))
+        first_rows = lake.read(table).where(F.col("date").isin(*dates) & (F.col("seq") == 0))
+        known = union_all([first_rows, lake.read_rejected(table)]).select("file_name")
         files = files.join(known, "file_name", "left_anti")
     lake.write(table, parse(files))
 
 
-def loaded_polls(lake: TableStore) -> DataFrame:
-    """`file_name` and `date` of every status file with rows in the history, from its first row."""
-    history = lake.read_or_empty(ROUTES["status"].table)
-    return history.where(F.col("seq") == 0).select("file_name", "date")
-
-
 def loaded_rows(lake: TableStore, dataset: str) -> DataFrame:
     """The stored rows of a data set, each with its `file_name`."""
     return lake.read(ROUTES[dataset].table)

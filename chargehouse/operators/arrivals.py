@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chargehouse.operators.frames import union_all
 from chargehouse.operators.samples import is_occupied, samples
-from chargehouse.operators.sessions import HOT_SAMPLES, SLICE_WIDTH
-from chargehouse.operators.skew import hot_keys
+from chargehouse.operators.skew import HOT_ROWS, hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
 _SAMPLE = ["sampled_at", "seq", "occupied"]
@@ -25,35 +25,15 @@ class Step(NamedTuple):
     newest: DataFrame
 
 
-def advance(
-    newest: DataFrame,
-    status_rows: DataFrame,
-    hot_samples: int = HOT_SAMPLES,
-    slice_width: int = SLICE_WIDTH,
-) -> Step:
+def advance(newest: DataFrame, status_rows: DataFrame, hot_rows: int = HOT_ROWS) -> Step:
     """Find the starts in `status_rows`, given each EVSE's `newest` sample of all earlier rows.
 
     `newest` has `evse_id`, `sampled_at`, `seq` and `occupied`. A hot EVSE is cut into slices of
     `seq`, which are scanned apart and then told the newest sample of the slices before them.
     """
-    arrived = samples(status_rows).select(
-        "evse_id", "sampled_at", "seq", is_occupied().alias("occupied"), F.lit(True).alias("is_new")
-    )
-    is_hot = F.col("evse_id").isin(hot_keys(status_rows, "evse_id", hot_samples))
-    part = F.call_function("div", F.col("seq"), F.lit(slice_width))
-    in_slice = Window.partitionBy(F.xxhash64("evse_id", "slice"), "evse_id", "slice").orderBy("seq")
-    may_start = F.col("is_new") & F.when(is_hot, F.col("occupied")).otherwise(_is_start())
-    scanned = checkpoint(
-        arrived.unionByName(newest.withColumn("is_new", F.lit(False)))
-        .withColumn("slice", F.when(is_hot, part).otherwise(0))
-        .withColumns(
-            {
-                "before": F.max(F.struct(*_SAMPLE)).over(_preceding(in_slice)),
-                "ends_slice": F.lead("seq").over(in_slice).isNull(),
-            }
-        )
-        .where(may_start | F.col("ends_slice"))
-    )
+    arrived = samples(status_rows).withColumn("occupied", is_occupied()).select(*newest.columns)
+    rows = union_all([arrived.withColumn("is_new", F.lit(True)), newest])
+    scanned = checkpoint(_scan_slices(rows, hot_key_part(status_rows, "evse_id", "seq", hot_rows)))
 
     slices = scanned.where("ends_slice").select(
         "evse_id", "slice", F.greatest("before", F.struct(*_SAMPLE)).alias("newest")
@@ -70,6 +50,22 @@ def advance(
     return Step(starts, latest.select("evse_id", "newest.*"))
 
 
+def _scan_slices(rows: DataFrame, part: Column) -> DataFrame:
+    """Add the newest sample `before` each in its slice; keep possible starts and the last row."""
+    in_slice = Window.partitionBy("slice_hash", "evse_id", "slice").orderBy("seq")
+    neighbours = {
+        "before": F.max(F.struct(*_SAMPLE)).over(_preceding(in_slice)),
+        "ends_slice": F.lead("seq").over(in_slice).isNull(),
+    }
+    may_start = F.when(part.isNull(), _is_start()).otherwise(F.col("occupied"))
+    return (
+        rows.withColumn("slice", F.coalesce(part, F.lit(0)))
+        .withColumn("slice_hash", F.xxhash64("evse_id", "slice"))
+        .withColumns(neighbours)
+        .where(may_start | F.col("ends_slice"))
+    )
+
+
 def _is_start() -> Column:
     before = F.col("before")
     follows_idle = (before["sampled_at"] <= F.col("sampled_at")) & ~before["occupied"]

@@ -42,6 +42,11 @@ def with_record(source: DataFrame) -> DataFrame:
     return source.withColumn(RECORD, F.to_json(F.struct("*")))
 
 
+def reject(rows: DataFrame, reason: str) -> DataFrame:
+    """Mark all rows as rejected."""
+    return with_record(rows).withColumn(REASON, F.lit(reason))
+
+
 def one_row_per_key(
     rows: DataFrame, key: str, columns: Sequence[str], requirements: Mapping[str, Column]
 ) -> DataFrame:

@@ -16,31 +16,24 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargehouse.operators.samples import arrival_columns, is_occupied, samples
-from chargehouse.operators.skew import hot_keys
+from chargehouse.operators.skew import HOT_ROWS, hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
-HOT_SAMPLES = 1_000_000
-SLICE_WIDTH = 2**22
-
 # EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares
 # whole rows. A hash in front settles most comparisons at once.
 _SLICE = ["slice_hash", "evse_id", "date", "slice"]
 
 
-def sliced_samples(
-    status_log: DataFrame, hot_samples: int = HOT_SAMPLES, slice_width: int = SLICE_WIDTH
-) -> DataFrame:
+def sliced_samples(status_log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Samples with a `slice` column: the input of the other functions in this module.
 
-    `slice` is null unless the EVSE has about `hot_samples` rows or more. Then it sorts like the
-    samples do, and covers `slice_width` values of `seq` at most. Neither parameter changes a
-    result.
+    `slice` is null unless the EVSE has about `hot_rows` rows or more, and then sorts like the
+    samples do. The threshold changes no result.
     """
     rows = samples(status_log)
     *poll, seq = _order(rows)
-    part = F.call_function("div", F.col(seq), F.lit(slice_width)).alias("part")
-    is_hot = F.col("evse_id").isin(hot_keys(status_log, "evse_id", hot_samples))
-    sliced = rows.withColumn("slice", F.when(is_hot, F.struct(*poll, part)))
+    part = hot_key_part(status_log, "evse_id", seq, hot_rows)
+    sliced = rows.withColumn("slice", F.when(part.isNotNull(), F.struct(*poll, part.alias("part"))))
     return sliced.withColumn("slice_hash", F.xxhash64("evse_id", "date", "slice"))
 
 

@@ -1,23 +1,43 @@
 """Help with keys that hold a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with this many rows is worth splitting.
+HOT_ROWS = 1_000_000
+
 _MOST_HOT_KEYS = 1000
 _HITS_PER_HOT_KEY = 100
+_PARTS_PER_HOT_KEY = 4
+_WIDEST_PART = 2**26
+
 
+def hot_key_part(rows: DataFrame, key: str, sequence: str, hot_rows: int = HOT_ROWS) -> Column:
+    """A number that cuts the rows of hot keys into ranges of the unique integer `sequence`.
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
-    """Estimate which values of `key` occur about `hot_rows` times or more.
+    It is null for all other keys. Unlike a random salt it keeps the order, so that windows can use
+    it. A part holds about a quarter of `hot_rows`, however densely `sequence` is numbered.
 
-    The answer only decides which groups are split, never which rows count, so an estimate is
-    enough. It lists the thousand heaviest at most; any other key holds under a thousandth of the
-    rows.
+    Hot keys are estimated from a small share of the two columns. The estimate only decides how work
+    is divided; every row is processed either way. At most the thousand heaviest keys are split, so
+    any other key holds under a thousandth of the rows.
     """
     fraction = min(1.0, _HITS_PER_HOT_KEY / hot_rows)
-    hits = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    hot = hits.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in hot.take(_MOST_HOT_KEYS)]
+    hot_hits = hot_rows * fraction
+    hot = (
+        rows.select(key, sequence)
+        .sample(fraction, seed=0)
+        .dropna()
+        .groupBy(key)
+        .agg(F.count("*").alias("hits"), F.min(sequence), F.max(sequence))
+        .where(F.col("hits") >= hot_hits)
+        .orderBy(F.desc("hits"))
+        .take(_MOST_HOT_KEYS)
+    )
+    widths = [(last - first) / hits * hot_hits / _PARTS_PER_HOT_KEY for _, hits, first, last in hot]
+    width = max(1, int(min([*widths, _WIDEST_PART])))
+    is_hot = F.col(key).isin([row[key] for row in hot])
+    return F.when(is_hot, F.call_function("div", F.col(sequence), F.lit(width)))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

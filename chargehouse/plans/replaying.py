@@ -55,7 +55,7 @@ def stream_canton_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the periods in which a charging point keeps reporting that it is out of service."""
-    return _replay_status(spark, data_dir, jobs.outage_periods, jobs.OUTAGES)
+    return _replay_status(spark, data_dir, jobs.outage_periods, jobs.OUTAGES).drop("date")
 
 
 def _replay_status(

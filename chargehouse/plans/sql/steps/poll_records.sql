@@ -1,6 +1,6 @@
 -- The records of all usable status polls, with their place in the file.
 WITH named AS (
-    SELECT file_name, body, regexp_extract(file_name, '^[^_]*_([^_]*)_[^_]*$', 1) AS stamp,
+    SELECT file_name, body, regexp_extract(file_name, '^[^_]*_([^_]*)_', 1) AS stamp,
            try_strptime(stamp, '%Y%m%d-%H%M%S') AS captured_at
     FROM status_polls
 ), polls AS (

@@ -1,7 +1,6 @@
 """Plans that store warehouse tables, keep them current and hand them on."""
 
-import logging
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +9,18 @@ from chargehouse.lake import loads
 from chargehouse.lake.reader import Lake
 from chargehouse.lake.tables import EVSE_REGISTER, POWER_PLANTS, STATUS_LOG, ZIP_CODES
 from chargehouse.operators.changes import compare
+from chargehouse.operators.frames import row_counts
 from chargehouse.plans.workspace import Workspace, lake_mart
 from chargehouse.quality.warehouse_checks import daily_control_totals
 from chargehouse.reports import extracts, usage, views
 from chargehouse.sources.landing import open_landing
-from chargehouse.storage.database import Database, embedded_database
+from chargehouse.storage.database import Database, default_database
+from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.store import TableStore
 from chargehouse.storage.table import Table
 from chargehouse.warehouse import build, dimensions, incremental, legacy, tables
 from chargehouse.warehouse.marts import StoredMart
 
-logger = logging.getLogger(__name__)
-
 
 def dim_regions_cantons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -104,13 +103,15 @@ def fact_electric_cars(
 
 
 def fact_plants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the power plants with their keys and their estimated monthly renewable production."""
-    plants = _build(
-        spark, data_dir, output_dir, tables.POSTAL_CODES, tables.PLANTS
-    ).read(tables.PLANTS)
-    offered = Lake(spark, data_dir).read(POWER_PLANTS).count()
-    logger.info("Kept %d plants of %d lake rows.", plants.count(), offered)
-    return plants
+    """Store the power plants with keys and monthly production, and the row counts of the load."""
+    warehouse = _build(spark, data_dir, output_dir, tables.POSTAL_CODES, tables.PLANTS)
+    stages = {
+        "offered": Lake(spark, data_dir).read(POWER_PLANTS),
+        "rejected": warehouse.read_rejected(tables.PLANTS),
+        "stored": warehouse.read(tables.PLANTS),
+    }
+    warehouse.write(tables.PLANT_LOAD_COUNTS, row_counts(stages, "stage"))
+    return stages["stored"]
 
 
 def fact_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -210,13 +211,10 @@ def export_usage_measures(
 def publish_facts_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Copy the daily fact to a database, and return control totals of the rows read back.
-
-    Without a `database`, an embedded one stands in. That works in local mode only.
-    """
-    database = database or embedded_database(spark, f"dashboard_{uuid.uuid4().hex}")
-    database.replace_dates(tables.DAILY_FACT, lake_mart(spark, data_dir).daily_fact)
-    return daily_control_totals(database.read(tables.DAILY_FACT))
+    """Copy the daily fact to a database, and return control totals of the rows read back."""
+    with nullcontext(database) if database else default_database(spark) as target:
+        target.replace_dates(tables.DAILY_FACT, lake_mart(spark, data_dir).daily_fact)
+        return checkpoint(daily_control_totals(target.read(tables.DAILY_FACT)))
 
 
 def _build(

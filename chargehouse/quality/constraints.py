@@ -1,14 +1,14 @@
 """Counting violations of the rules that a `Table` declares and Parquet cannot enforce."""
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargehouse.concurrency import for_each
 from chargehouse.functions.numbers import total
 from chargehouse.operators.frames import aggregate_rows, labelled, union_all
+from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.table import Table
 
 VIOLATIONS = Table(
@@ -19,17 +19,15 @@ VIOLATIONS = Table(
 def count_violations(checked: Sequence[Table], rows: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per `table_name`, `rule` and `column_name` with the number of rows that break it.
 
-    `rows` holds the checked tables and their parents. The tables are checked side by side, and only
-    the counts come together.
+    `rows` holds the checked tables and their parents. The tables are checked side by side.
     """
-    spark = rows[checked[0]].sparkSession
 
-    def count(table: Table) -> list[Row]:
+    def count(table: Table) -> DataFrame:
         rules = [_key_and_null_rules(table, rows[table])]
         rules += [_foreign_key_rule(rows[table], parent, rows[parent]) for parent in table.parents]
-        return labelled(union_all(rules), table_name=table.name).collect()
+        return checkpoint(labelled(union_all(rules), table_name=table.name))
 
-    return VIOLATIONS.of(spark, chain.from_iterable(for_each(spark, count, checked)))
+    return union_all(for_each(rows[checked[0]].sparkSession, count, checked))
 
 
 def _key_and_null_rules(table: Table, rows: DataFrame) -> DataFrame:

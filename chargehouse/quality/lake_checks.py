@@ -8,6 +8,7 @@ from chargehouse.functions.numbers import without_nan
 from chargehouse.operators.frames import summed
 from chargehouse.operators.periods import MAX_SILENCE_SECONDS, gaps
 from chargehouse.operators.samples import is_occupied, sample_counts, samples, with_sample_time
+from chargehouse.operators.skew import join_skewed
 from chargehouse.warehouse.dimensions import postal_number
 
 LAST_HISTORIC_YEAR = 1920
@@ -65,14 +66,13 @@ def sampling_gaps(status_log: DataFrame, max_silence: int = MAX_SILENCE_SECONDS)
 
 def plants_without_lookup(power_plants: DataFrame, postal_pairs: DataFrame) -> DataFrame:
     """Plant rows whose postal code is not in the directory, or whose category has no key."""
-    known = postal_pairs.select(F.col("postal_code").alias("post_code")).distinct()
-    matched = power_plants.join(known.withColumn("is_known", F.lit(True)), "post_code", "left")
-    flagged = matched.select(
+    known = postal_pairs.groupBy(F.col("postal_code").alias("post_code")).count()
+    flagged = join_skewed(power_plants, known, "post_code", "left").select(
         "xtf_id",
         "post_code",
         "canton",
         "sub_category",
-        F.col("is_known").isNull().alias("unknown_postal_code"),
+        F.col("count").isNull().alias("unknown_postal_code"),
         sub_category_id(F.col("sub_category")).isNull().alias("unknown_category"),
     )
     return flagged.where(F.col("unknown_postal_code") | F.col("unknown_category"))
@@ -81,12 +81,11 @@ def plants_without_lookup(power_plants: DataFrame, postal_pairs: DataFrame) -> D
 def evse_postal_matches(evse_register: DataFrame, postal_codes: DataFrame) -> DataFrame:
     """Every register row with each canton that its postal code lies in, and their number."""
     cantons = postal_codes.groupBy("postal_code").agg(F.count("*").alias("n_cantons"))
-    return (
-        evse_register.dropna(subset=["evse_id"])
-        .withColumn("postal_code", postal_number(F.col("postal_code")))
-        .join(postal_codes.join(cantons, "postal_code"), "postal_code")
-        .select("evse_id", "postal_code", "id_postal_code", "canton_abbreviation", "n_cantons")
+    coded = evse_register.dropna(subset=["evse_id"]).select(
+        "evse_id", postal_number(F.col("postal_code")).alias("postal_code")
     )
+    matches = join_skewed(coded, postal_codes.join(cantons, "postal_code"), "postal_code")
+    return matches.select(*coded.columns, "id_postal_code", "canton_abbreviation", "n_cantons")
 
 
 def historic_plants(power_plants: DataFrame, last_year: int = LAST_HISTORIC_YEAR) -> DataFrame:

@@ -7,20 +7,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints unless a side is bounded: Spark broadcasts or splits by measured size.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A status row takes under three bytes in Parquet, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These apply only where the cluster or the caller has not chosen a value.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A status row takes only a few bytes in Parquet, so a split should be smaller than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(
@@ -30,4 +30,8 @@ def build_session(
     builder = SparkSession.builder.appName("chargehouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -35,20 +35,29 @@ NOT_JSON = "not a complete JSON document"
 NO_STAMP = "no valid stamp in the file name"
 
 
-def status_rows(files: DataFrame) -> DataFrame:
-    """One row per status record, with `seq` as its position in the file.
+def with_capture_time(files: DataFrame) -> DataFrame:
+    """Add `stamp`, `captured_at` and `date` from file names like `status_<stamp>_<page>.json`.
 
-    An operator without records gives one row without an EVSE. The capture time comes from the file
-    name, `status_<stamp>_<page>.json`, so a late or repeated load gives the same rows.
+    The time comes from the name, not the clock, so a late or repeated load gives the same rows. It
+    is null unless the stamp is valid.
     """
     stamp = Stamp(F.col("stamp_number"))
-    stamped = (
-        files.withColumn("stamp", F.regexp_extract("file_name", r"\A[^_]*_([^_]*)_[^_]*\z", 1))
+    return (
+        files.withColumn("stamp", F.regexp_extract("file_name", r"\A[^_]*_([^_]*)_", 1))
         .withColumn("stamp_number", stamp_number(F.col("stamp")))
         .withColumn("captured_at", F.when(stamp.is_valid, stamp.time))
         .withColumn("date", F.when(stamp.is_valid, stamp.date))
+        .drop("stamp_number")
     )
-    polls = _parse(stamped, "EVSEStatuses", STATUS_OPERATOR, {NO_STAMP: F.col("date").isNotNull()})
+
+
+def status_rows(files: DataFrame) -> DataFrame:
+    """One row per status record, with its capture time and `seq` as its position in the file.
+
+    An operator without records gives one row without an EVSE.
+    """
+    is_stamped = {NO_STAMP: F.col("date").isNotNull()}
+    polls = _parse(with_capture_time(files), "EVSEStatuses", STATUS_OPERATOR, is_stamped)
     return _explode(polls, _records("EVSEStatusRecord")).select(
         "file_name",
         F.col("position").alias("seq"),

@@ -1,15 +1,19 @@
 """Delivering a table to a database over JDBC, for dashboards that cannot read Parquet."""
 
 import datetime
+import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargehouse.storage.table import Table
 
+URL_SETTING = "spark.chargehouse.jdbc.url"
+
 _SQL_TYPES = {
     "string": "VARCHAR(1024)",
     "int": "INTEGER",
@@ -110,14 +114,27 @@ class Database:
             connection.close()
 
 
-def embedded_database(spark: SparkSession, name: str) -> Database:
-    """An in-memory Derby database inside this JVM, for trials in local mode. No server starts."""
+@contextmanager
+def default_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the session's setting `spark.chargehouse.jdbc.url` names.
+
+    Without the setting, trials in local mode get an in-memory Derby database inside the JVM, which
+    lasts as long as the context. No server starts.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(spark, url)
+        return
     if not spark.sparkContext._jsc.isLocal():
-        raise RuntimeError("Executors cannot reach an embedded database; pass a JDBC URL instead.")
-    spark._jvm.java.lang.System.setProperty(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    return Database(spark, f"jdbc:derby:memory:{name};create=true")
+        raise RuntimeError(f"Executors cannot reach an embedded database; set {URL_SETTING}.")
+    java = spark._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby reports a successful drop as an error.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
 def _quoted(*names: str) -> str:

@@ -30,19 +30,18 @@ class Editions:
 
     def latest_label(self) -> str | None:
         complete = self.complete()
-        return _number_and_label(complete[-1])[1] if complete else None
+        return base_name(complete[-1]).partition("-")[2] if complete else None
 
     def add(self, writer: DataFrameWriter, label: str = "") -> str:
         """Let `writer` save the next edition, and return its folder."""
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"The label {label!r} cannot be part of a folder name.")
         started = self.started()
-        number = _number_and_label(started[-1])[0] + 1 if started else 1
+        number = edition_number(started[-1]) + 1 if started else 1
         folder = f"{self.folder}/edition={number:09d}" + (f"-{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
         return folder
 
 
-def _number_and_label(edition: str) -> tuple[int, str]:
-    number, _, label = base_name(edition).removeprefix("edition=").partition("-")
-    return int(number), label
+def edition_number(folder: str) -> int:
+    return int(base_name(folder).removeprefix("edition=").partition("-")[0])

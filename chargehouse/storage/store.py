@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargehouse.operators.screening import REASON, RECORD
-from chargehouse.storage.editions import Editions
+from chargehouse.storage.editions import Editions, edition_number
 from chargehouse.storage.files import base_name, glob
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.table import Refresh, Table
@@ -83,31 +83,41 @@ class TableStore:
 
     def live_folders(self, table: Table, rejected: bool = False) -> list[str]:
         """The folders that hold the table's current rows, for any tool that reads Parquet."""
-        editions = self._editions(table)
-        complete = editions.complete()
-        current = set(complete[-1:] if table.refresh is Refresh.REPLACE else complete)
-        leaf = f"rejected={str(rejected).lower()}" + ("/date=*" if table.is_partitioned else "")
-        folders = [
-            folder
-            for folder in glob(self.spark, f"{editions.folder}/edition=*/{leaf}")
-            if _edition_of(folder) in current
-        ]
-        if table.refresh is Refresh.REPLACE_DATES:
-            newest_per_date = {base_name(folder): folder for folder in folders}
-            return list(newest_per_date.values())
-        return folders
+        side = f"/rejected={str(rejected).lower()}"
+        return [folder for folder in self._live_folders(table) if side in folder]
+
+    def last_edition(self, table: Table) -> int:
+        """The number of the table's latest complete write; 0 if there is none."""
+        return max(map(edition_number, self._editions(table).complete()), default=0)
+
+    def dates_written_after(self, table: Table, edition: int) -> list[datetime.date]:
+        """The dates that have gained rows since `edition`, known from the folder names alone."""
+        later = (f for f in self.live_folders(table) if edition_number(_edition_of(f)) > edition)
+        return sorted({datetime.date.fromisoformat(f.rpartition("date=")[2]) for f in later})
 
     def obsolete_editions(self, table: Table) -> list[str]:
         """Superseded and abandoned folders, which a retention job may delete."""
         editions = self._editions(table)
         latest = max(editions.complete(), default="")
-        live = self.live_folders(table) + self.live_folders(table, rejected=True)
-        needed = {_edition_of(folder) for folder in live}
+        needed = {_edition_of(folder) for folder in self._live_folders(table)}
         return [old for old in editions.started() if old < latest and old not in needed]
 
     def _editions(self, table: Table) -> Editions:
         return Editions(self.spark, f"{self.root}/{table.name}")
 
+    def _live_folders(self, table: Table) -> list[str]:
+        editions = self._editions(table)
+        complete = editions.complete()
+        current = set(complete[-1:] if table.refresh is Refresh.REPLACE else complete)
+        leaves = "edition=*/rejected=*" + ("/date=*" if table.is_partitioned else "")
+        found = glob(self.spark, f"{editions.folder}/{leaves}")
+        folders = [folder for folder in found if _edition_of(folder) in current]
+        if table.refresh is not Refresh.REPLACE_DATES:
+            return folders
+        # A date belongs to the newest edition with any row on it, even if that row is rejected.
+        owners = {base_name(folder): _edition_of(folder) for folder in folders}
+        return [folder for folder in folders if owners[base_name(folder)] == _edition_of(folder)]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.of(self.spark).limit(0)
@@ -118,7 +128,7 @@ class TableStore:
 
 def dates_of(rows: DataFrame) -> list[datetime.date]:
     """The distinct values of `date`, for pruning partitions. The calendar keeps the list short."""
-    return sorted(row["date"] for row in rows.select("date").distinct().collect())
+    return sorted(date for (date,) in rows.select("date").distinct().collect() if date)
 
 
 def _edition_of(folder: str) -> str:

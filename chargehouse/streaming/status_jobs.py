@@ -5,21 +5,20 @@ forget a day. Jobs whose result grows with time therefore reduce each micro-batc
 merge it into their stored table. That also lets a hot EVSE be combined before the shuffle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargehouse.codes import OUT_OF_SERVICE
 from chargehouse.functions.energy import charging_kwh
-from chargehouse.functions.stamps import hour_start
+from chargehouse.functions.stamps import date_of, hour_start
 from chargehouse.lake.loads import append_status_polls
 from chargehouse.operators import arrivals
 from chargehouse.operators.changes import add_up, upsert
-from chargehouse.operators.frames import summed
+from chargehouse.operators.frames import summed, union_all
 from chargehouse.operators.periods import MAX_SILENCE_SECONDS, bucket_periods, merge_periods
 from chargehouse.operators.samples import is_occupied, occupied_samples, samples
+from chargehouse.operators.screening import reject
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.table import Refresh, Table
 from chargehouse.streaming.sinks import StreamSink
@@ -46,8 +45,9 @@ LATEST_STATUS = Table(
 )
 OUTAGES = Table(
     "live_outage_periods",
-    "evse_id string, first_seen_at timestamp, last_seen_at timestamp, n_samples bigint",
+    "evse_id string, first_seen_at timestamp, last_seen_at timestamp, n_samples bigint, date date",
     key=("evse_id", "first_seen_at"),
+    refresh=Refresh.REPLACE_DATES,
 )
 SESSION_STARTS = Table(
     "live_session_starts",
@@ -126,16 +126,27 @@ def latest_status(status: DataFrame, sink: StreamSink) -> StreamingQuery:
 def outage_periods(
     status: DataFrame, sink: StreamSink, gap_seconds: int = MAX_SILENCE_SECONDS
 ) -> StreamingQuery:
-    """Keep the periods in which an EVSE reports being out of service. Late samples can join two."""
+    """Keep the periods in which an EVSE reports being out of service. Late samples can join two.
 
-    def periods(batch: DataFrame) -> DataFrame:
-        broken = batch.where(F.col("evse_status") == OUT_OF_SERVICE)
-        return bucket_periods(samples(broken), gap_seconds)
+    A period is stored under the `date` on which it ends, so a micro-batch rewrites only the dates
+    that its earliest sample can reach. Superseded periods move to the table's quarantine.
+    """
 
-    def merge(stored: DataFrame, new: DataFrame, _: Sequence[str]) -> DataFrame:
-        return merge_periods(stored.unionByName(new), gap_seconds)
+    def handle(batch: DataFrame, label: str) -> None:
+        if sink.store.has_label(OUTAGES, label):
+            return
+        broken = samples(batch.where(F.col("evse_status") == OUT_OF_SERVICE))
+        new = checkpoint(bucket_periods(broken, gap_seconds))
+        earliest_end = F.timestamp_seconds(F.min(F.unix_seconds("first_seen_at")) - gap_seconds)
+        since = new.agg(date_of(earliest_end)).first()[0]
+        stored = sink.store.read_or_empty(OUTAGES).where(F.col("date") >= F.lit(since))
+
+        merged = merge_periods(union_all([stored, new]), gap_seconds)
+        merged = merged.withColumn("date", date_of(F.col("last_seen_at")))
+        superseded = stored.join(merged, [*OUTAGES.key, "date"], "left_anti")
+        sink.store.write(OUTAGES, union_all([merged, reject(superseded, "superseded")]), label)
 
-    return sink.merge_into(OUTAGES, status, periods, merge)
+    return sink.start(status, handle)
 
 
 def session_starts(status: DataFrame, sink: StreamSink) -> StreamingQuery:

@@ -58,7 +58,7 @@ def _prerequisites(table: Table) -> tuple[Table, ...]:
 
 
 def _report_violations(warehouse: TableStore, stored: Mapping[Table, DataFrame]) -> None:
-    warehouse.write(VIOLATIONS, count_violations(tables.ALL, stored))
+    warehouse.write(VIOLATIONS, count_violations(tables.ALL, stored).hint("rebalance"))
     for broken in warehouse.read(VIOLATIONS).where(F.col("violations") > 0).collect():
         logger.warning("%s breaks the %s rule on %s in %d rows.", *broken)
 

@@ -7,6 +7,7 @@ from chargehouse import codes
 from chargehouse.functions.numbers import PADDED_DIGITS, parse_number
 from chargehouse.operators.ordering import with_position
 from chargehouse.operators.screening import one_row_per_key, with_record
+from chargehouse.operators.skew import join_skewed
 from chargehouse.warehouse import tables
 
 # Counters of this type only feed live traffic displays and have no yearly figures.
@@ -70,12 +71,13 @@ def evses(evse_register: DataFrame, directory: DataFrame) -> DataFrame:
         directory = directory.where(~F.col("backfilled")).drop("backfilled")
     attributes = [name for name in directory.columns if name != "postal_code"]
     last_pairs = directory.groupBy("postal_code").agg(*(F.max(a).alias(a) for a in attributes))
-    rows = (
-        with_record(evse_register)
-        .withColumn("postal_code", postal_number(F.col("postal_code")))
-        .withColumn("power", F.col("power_kw").try_cast("int"))
-        .join(last_pairs, "postal_code", "left")
+    typed = with_record(evse_register).withColumns(
+        {
+            "postal_code": postal_number(F.col("postal_code")),
+            "power": F.col("power_kw").try_cast("int"),
+        }
     )
+    rows = join_skewed(typed, last_pairs, "postal_code", "left")
     own = ["evse_id", "charging_station_id", "operator_id", "city", "street", "power"]
     requirements = {
         "no EVSE id": F.col("evse_id").isNotNull(),

@@ -9,6 +9,7 @@ from chargehouse.functions.energy import monthly_production_kwh
 from chargehouse.functions.lookups import abbreviation_of, sub_category_id
 from chargehouse.functions.numbers import finite
 from chargehouse.operators.screening import one_row_per_key, with_record
+from chargehouse.operators.skew import join_skewed
 
 # Lines of the vehicle statistics that belong to no canton.
 SUBTOTALS = ("Switzerland", "Confederation")
@@ -60,7 +61,7 @@ def plants(power_plants: DataFrame) -> DataFrame:
 def with_postal_key(plant_rows: DataFrame, postal_codes: DataFrame) -> DataFrame:
     """Add `id_postal_code`: the greatest key of the row's `postal_code`."""
     keys = postal_codes.groupBy("postal_code").agg(F.max("id_postal_code").alias("id_postal_code"))
-    return plant_rows.join(keys, "postal_code", "left")
+    return join_skewed(plant_rows, keys, "postal_code", "left")
 
 
 def traffic(

@@ -5,22 +5,21 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargehouse.lake import tables as lake_tables
-from chargehouse.lake.loads import loaded_polls
 from chargehouse.lake.reader import Lake
+from chargehouse.lake.tables import EVSE_REGISTER, STATUS_LOG, as_loaded
 from chargehouse.operators import sessions
 from chargehouse.operators.changes import ACTION, INSERTED, UPDATED, apply_changes, compare, upsert
 from chargehouse.operators.frames import union_all
 from chargehouse.operators.screening import accepted, rejected
 from chargehouse.storage.scratch import checkpoint
-from chargehouse.storage.store import TableStore, dates_of
+from chargehouse.storage.store import TableStore
 from chargehouse.warehouse import dimensions, occupancy
 from chargehouse.warehouse.tables import (
     DAILY_FACT,
     DAY_SUMMARIES,
     EVSE_CHANGES,
     EVSES,
-    MERGED_POLLS,
+    MERGE_PROGRESS,
     POSTAL_CODES,
 )
 
@@ -38,14 +37,15 @@ def refresh_daily_fact(lake: Lake, warehouse: TableStore) -> None:
     Every step recomputes instead of adding, and polls are marked as merged last. So the job may
     stop anywhere and simply be run again.
     """
-    merged = warehouse.read_or_empty(MERGED_POLLS)
-    pending = checkpoint(loaded_polls(lake.store).join(merged, "file_name", "left_anti"))
-    evse_register = lake.read(lake_tables.EVSE_REGISTER)
-    if not warehouse.exists(MERGED_POLLS):
+    history = as_loaded(STATUS_LOG)
+    last_edition = lake.store.last_edition(history)
+    merged = warehouse.read_or_empty(MERGE_PROGRESS).first()
+    evse_register = lake.read(EVSE_REGISTER)
+    if merged is None:
         warehouse.write(DAY_SUMMARIES, _day_summaries(lake.status_log()))
         usage = sessions.daily_usage(warehouse.read(DAY_SUMMARIES))
         warehouse.write(DAILY_FACT, occupancy.daily_fact(usage, evse_register))
-    elif dates := dates_of(pending):
+    elif dates := lake.store.dates_written_after(history, merged["last_edition"]):
         warehouse.write(DAY_SUMMARIES, _day_summaries(lake.status_log(dates)))
         usage = _usage_since(warehouse.read(DAY_SUMMARIES), min(dates))
         stored = warehouse.read(DAILY_FACT).where(F.col("date") >= min(dates))
@@ -55,7 +55,7 @@ def refresh_daily_fact(lake: Lake, warehouse: TableStore) -> None:
         warehouse.merge(DAILY_FACT, compared.where(F.col(ACTION).isin(INSERTED, UPDATED)), upsert)
     else:
         return
-    warehouse.write(MERGED_POLLS, pending)
+    warehouse.write(MERGE_PROGRESS, MERGE_PROGRESS.of(lake.spark, [(last_edition,)]))
 
 
 def merge_register(evse_register: DataFrame, warehouse: TableStore) -> DataFrame:

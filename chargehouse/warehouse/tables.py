@@ -114,6 +114,7 @@ PLACED_COUNTERS = replace(
     COUNTERS, schema=f"{COUNTERS.schema}, coordinate_east int, coordinate_nord int"
 )
 
+PLANT_LOAD_COUNTS = Table("electricity_production_plants_counts", "stage string, row_count bigint")
 EVSE_CHANGES = Table("charging_stations_static_changes", f"{EVSES.schema}, merge_action string")
 DAY_SUMMARIES = Table(
     "status_day_summaries",
@@ -122,4 +123,5 @@ DAY_SUMMARIES = Table(
     key=("evse_id", "date"),
     refresh=Refresh.REPLACE_DATES,
 )
-MERGED_POLLS = Table("merged_status_polls", "file_name string", refresh=Refresh.APPEND)
+# The last edition of the lake's status history that the daily fact has taken in.
+MERGE_PROGRESS = Table("status_merge_progress", "last_edition bigint")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chargehouse.lake.tables import EVSE_REGISTER, STATUS_LOG
 from chargehouse.operators import arrivals, periods, sessions
 from chargehouse.operators.samples import samples
-from chargehouse.operators.skew import hot_keys
 from chargehouse.streaming.status_jobs import NEWEST_SAMPLES
 from chargehouse.warehouse import legacy, occupancy
 from tests.builders import day, frame, moment, stamp, status_rows
@@ -28,8 +27,8 @@ WORKED_EXAMPLE = status_rows(
     ("B", "20221101-100300", "Available"),
     ("B", "20221101-100400", "Occupied"),
 )
-# (hot_samples, slice_width): no EVSE is split, one is, or all are split into single samples.
-SLICINGS = [(10**6, 2**22), (150, 50), (1, 1)]
+# Thresholds at which no EVSE is split, one is, or all are split into single samples.
+HOT_ROWS = [10**6, 100, 1]
 
 
 @pytest.fixture(scope="module")
@@ -95,9 +94,9 @@ def test_legacy_fact_of_the_worked_example_is_inflated(spark, register):
     assert_rows(totals, [(7, 7, 13, 8.0)])
 
 
-@pytest.mark.parametrize("slicing", SLICINGS)
-def test_slicing_changes_no_result(spark, history, slicing):
-    sliced = sessions.sliced_samples(log_of(spark, history), *slicing)
+@pytest.mark.parametrize("hot_rows", HOT_ROWS)
+def test_slicing_changes_no_result(spark, history, hot_rows):
+    sliced = sessions.sliced_samples(log_of(spark, history), hot_rows)
     walked = list(walked_sessions(history))
     cars = Counter((evse, moment(run[0][2]).date()) for evse, _, run, _, _ in walked)
     minutes = Counter((row[1], moment(row[2]).date()) for row in history if row[3] == "Occupied")
@@ -120,20 +119,22 @@ def test_slicing_changes_no_result(spark, history, slicing):
 
 
 def test_summaries_of_days_serve_like_those_of_slices(spark, history):
-    slices = sessions.slice_summaries(sessions.sliced_samples(log_of(spark, history), 150, 10))
+    slices = sessions.slice_summaries(sessions.sliced_samples(log_of(spark, history), 20))
     days = sessions.combine_summaries(slices, ["evse_id", "date"])
     assert_rows(sessions.daily_usage(days), sessions.daily_usage(slices))
 
 
-def test_a_hot_evse_is_found_and_cut_into_bounded_slices(spark, history):
-    log = log_of(spark, history)
-    assert hot_keys(log, "evse_id", 150) == ["hot"]
-    hot = sessions.sliced_samples(log, 150, 10).where("evse_id = 'hot'")
-    assert hot.groupBy("slice").count().agg(F.max("count")).first()[0] <= 20
+@pytest.mark.parametrize("seq_step", [1, 1000])
+def test_a_flood_of_one_evse_in_one_poll_is_cut_into_even_slices(spark, seq_step):
+    flood = [(n * seq_step, "hot" if n % 3 else f"E{n}", 0, "Occupied") for n in range(3000)]
+    sliced = sessions.sliced_samples(log_of(spark, flood), hot_rows=100)
+    slices = sliced.dropna(subset=["slice"]).groupBy("evse_id", "slice").count().collect()
+    assert {row["evse_id"] for row in slices} == {"hot"}
+    assert len(slices) < 100 and max(row["count"] for row in slices) < 30
 
 
-@pytest.mark.parametrize("slicing", [(10**6, 2**22), (100, 20), (1, 1)])
-def test_starts_in_arrival_order_ignore_late_samples(spark, history, slicing):
+@pytest.mark.parametrize("hot_rows", HOT_ROWS)
+def test_starts_in_arrival_order_ignore_late_samples(spark, history, hot_rows):
     expected, state = [], {}
     for seq, evse, at, status in history:
         newest, before = state.get(evse, (at, None))
@@ -144,7 +145,7 @@ def test_starts_in_arrival_order_ignore_late_samples(spark, history, slicing):
 
     found, carried = [], NEWEST_SAMPLES.of(spark)
     for batch in (history[:310], history[310:]):
-        starts, carried = arrivals.advance(carried, log_of(spark, batch), *slicing)
+        starts, carried = arrivals.advance(carried, log_of(spark, batch), hot_rows)
         found += starts.collect()
     assert_rows(found, expected)
 

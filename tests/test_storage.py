@@ -1,5 +1,4 @@
 import csv
-import uuid
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +12,7 @@ from chargehouse.lake.tables import STATUS_LOG
 from chargehouse.operators.changes import add_up
 from chargehouse.reports.extracts import SORTED_STATUS, export_sorted_status
 from chargehouse.storage import scratch
-from chargehouse.storage.database import embedded_database
+from chargehouse.storage.database import default_database
 from chargehouse.storage.exports import CsvExports
 from chargehouse.storage.store import MissingTableError
 from chargehouse.storage.table import Refresh, Table
@@ -140,7 +139,8 @@ def test_sorted_export_keeps_every_text_and_the_order_across_files(spark, settin
 
 @pytest.fixture
 def database(spark):
-    return embedded_database(spark, f"test_{uuid.uuid4().hex}")
+    with default_database(spark) as embedded:
+        yield embedded
 
 
 def test_database_delivery_replaces_its_dates_and_survives_repeated_rows(spark, database):
