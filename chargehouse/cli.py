@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chargehouse.lake import loads
-from chargehouse.lake.reader import Lake
+from chargehouse.lake.reader import Lake, SchemaError
 from chargehouse.lake.tables import EVSE_REGISTER
 from chargehouse.plans.catalogue import PLANS
 from chargehouse.reports.views import publish_views
 from chargehouse.session import build_session
 from chargehouse.sources.landing import FolderLanding, open_landing
-from chargehouse.storage.store import TableStore
+from chargehouse.storage.store import MissingTableError, TableStore
 from chargehouse.streaming.sinks import StreamSink
 from chargehouse.streaming.status_jobs import ingest_polls
 from chargehouse.warehouse.build import build_warehouse
@@ -33,7 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chargehouse").setLevel(logging.INFO)
-    result = options.action(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        result = options.action(SparkSession.getActiveSession() or build_session(), options)
+    except (MissingTableError, SchemaError) as problem:
+        raise SystemExit(str(problem)) from problem
     if result is None:
         return
     if options.save:
@@ -43,10 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load all landed files into the lake."""
+    """Load landed files into the lake."""
     landing, lake = open_landing(spark, options.landing), TableStore(spark, options.lake)
-    loads.load(landing, lake)
-    return loads.ledger(landing, lake)
+    loads.load(landing, lake, options.only)
+    return loads.ledger(landing, lake, options.only)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("load", _load, "landing", "lake")
+    load = command("load", _load, "landing", "lake")
+    datasets = list(loads.ROUTES)
+    load.add_argument("--only", nargs="+", choices=datasets, default=datasets, help="data sets")
     ingest = command("ingest", _ingest, "landing", "lake", "checkpoint")
     ingest.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
     build = command("build", _build, "lake", "warehouse")

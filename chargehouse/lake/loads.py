@@ -62,16 +62,18 @@ def loaded_rows(lake: TableStore, dataset: str) -> DataFrame:
     return lake.read(ROUTES[dataset].table)
 
 
-def ledger(landing: Landing, lake: TableStore) -> DataFrame:
-    """Every landed file with the number of rows that the lake holds from it."""
-    rows = union_all(
-        labelled(
-            loaded_rows(lake, name).select("file_name"), source_table=bundle.name, dataset=name
-        )
-        for name, bundle in BUNDLES.items()
-    )
+def ledger(
+    landing: Landing, lake: TableStore, datasets: Sequence[str] = tuple(ROUTES)
+) -> DataFrame:
+    """Every file that landed with the data sets, and the number of rows that their loads took."""
+
+    def sources(dataset: str) -> DataFrame:
+        names = loaded_rows(lake, dataset).select("file_name")
+        return labelled(names, source_table=BUNDLES[dataset].name, dataset=dataset)
+
     file = ["source_table", "file_name", "dataset"]
-    counted = landing.inventory().join(rows.groupBy(*file).count(), file, "left")
+    counts = union_all(map(sources, datasets)).groupBy(*file).count()
+    counted = landing.inventory(datasets).join(counts, file, "left")
     return counted.select(*file, F.coalesce("count", F.lit(0)).alias("rows_loaded"))
 
 

@@ -29,7 +29,7 @@ class StreamSink:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, batch_id: handle(batch, f"batch{batch_id}"))
+            .foreachBatch(lambda batch, batch_id: handle(batch, _label(batch, batch_id)))
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
             .start()
@@ -53,3 +53,9 @@ class StreamSink:
                 self.store.merge(table, changes_of(batch), combine, label)
 
         return self.start(stream, merge)
+
+
+def _label(batch: DataFrame, batch_id: int) -> str:
+    """Batch numbers start over with a new checkpoint, so the label names the query as well."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"batch{batch_id}-{query_id}"

@@ -25,3 +25,13 @@ def test_a_plan_runs_by_name(spark, odd_data, tmp_path, capsys):
     assert (tmp_path / "warehouse" / "regions_and_cantons").is_dir()
     with pytest.raises(SystemExit, match="takes no --output"):
         main(["run", "historic_plants", "--data", odd_data, "--output", str(tmp_path)])
+
+
+def test_one_data_set_loads_alone_but_is_too_little_for_a_build(spark, tmp_path, capsys):
+    (tmp_path / "postal").mkdir()
+    (tmp_path / "postal" / "codes.csv").write_text("postleitzahl;kanton\n8000;ZH")
+    lake = str(tmp_path / "lake")
+    main(["load", "--landing", str(tmp_path), "--lake", lake, "--only", "postal"])
+    assert "codes.csv" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="status_log is missing"):
+        main(["build", "--lake", lake, "--warehouse", str(tmp_path / "warehouse")])
