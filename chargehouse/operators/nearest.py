@@ -17,12 +17,15 @@ _TIE_DECIMALS = 9
 
 
 def nearest(
-    seekers: DataFrame, targets: DataFrame, thresholds: Thresholds = Thresholds()
+    seekers: DataFrame,
+    targets: DataFrame,
+    skip_own_id: bool = False,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """For each seeker, the closest target with another id: `id`, `nearest_id`, `distance_km`.
+    """For each seeker, the closest target: `id`, `nearest_id` and `distance_km`.
 
-    Both sides have a unique `id` and a `point`. Ties go to the smallest id, and a seeker without
-    any other target has no row.
+    Both sides have a unique `id` and a `point`. With `skip_own_id`, a seeker that is also a target
+    does not find itself. Ties go to the smallest id, and a seeker that finds nothing has no row.
 
     The cells around a seeker give an upper bound on the answer. Only cells within that bound are
     searched, and crowded ones are opened level by level while the bound tightens. So a seeker is
@@ -39,7 +42,7 @@ def nearest(
         promising = materialize(_within_best_bound(candidates))
         crowded = promising.where(~F.col("box.is_leaf"))
         if crowded.agg(total("box.size")).first()[0] <= thresholds.direct_comparisons:
-            return _closest(union_all([*settled, promising]), members)
+            return _closest(union_all([*settled, promising]), members, skip_own_id)
         settled.append(promising.where("box.is_leaf"))
         parents = crowded.select("id", "point", F.col("box.cell").alias("parent"))
         candidates = parents.join(boxes, "parent")
@@ -79,14 +82,14 @@ def _with_bounds(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _closest(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _closest(candidates: DataFrame, members: DataFrame, skip_own_id: bool) -> DataFrame:
     targets = members.withColumnsRenamed({"id": "nearest_id", "point": "target"})
+    pairs = candidates.select("id", "point", "box.cell").join(targets, "cell")
+    if skip_own_id:
+        pairs = pairs.where(F.col("id") != F.col("nearest_id"))
     order = F.struct(F.rint(F.col("distance_km") * 10**_TIE_DECIMALS), "nearest_id", "distance_km")
     return (
-        candidates.select("id", "point", "box.cell")
-        .join(targets, "cell")
-        .where(F.col("id") != F.col("nearest_id"))
-        .withColumn("distance_km", haversine_km(F.col("point"), F.col("target")))
+        pairs.withColumn("distance_km", haversine_km(F.col("point"), F.col("target")))
         .groupBy("id")
         .agg(F.min(order).alias("best"))
         .select("id", "best.nearest_id", "best.distance_km")

@@ -23,7 +23,7 @@ def nearest_fast_charger(
     """For every station, the closest other station with an EVSE of at least `fast_kw`."""
     stations = station_points(locations).withColumnRenamed(_STATION, "id")
     fast_ids = evses.where(F.col("power") >= fast_kw).select(F.col(_STATION).alias("id")).distinct()
-    found = nearest(stations, stations.join(fast_ids, "id"))
+    found = nearest(stations, stations.join(fast_ids, "id"), skip_own_id=True)
     answered = stations.select("id").join(found, "id", "left")
     return answered.withColumnsRenamed({"id": _STATION, "nearest_id": "nearest_station_id"})
 

@@ -43,12 +43,8 @@ def stretches_without_charger(
     equipped = evse_register.dropna(subset=["evse_id"]).select("charging_station_id").distinct()
     stations = station_points(locations.join(equipped, "charging_station_id"))
     posts = materialize(_posts(trace_roads(counters)))
-    distances = nearest(
-        posts.withColumn("id", F.struct("road", "post_no")),
-        # Posts are numbered from 0, so a station's id never equals that of a post.
-        stations.withColumn("id", _post_id(F.col("charging_station_id"), F.lit(-1))),
-    )
-    measured = posts.join(distances.select("id.*", "distance_km"), ["road", "post_no"], "left")
+    distances = nearest(posts, stations.withColumnRenamed("charging_station_id", "id"))
+    measured = posts.join(distances, "id", "left")
     return _ranked_runs(measured.where(~(F.col("distance_km") <= reach_km).eqNullSafe(True)))
 
 
@@ -122,7 +118,9 @@ def _posts(lines: DataFrame) -> DataFrame:
         .withColumn("post_no", F.explode(F.sequence(first, beyond - 1)))
         .withColumns(between)
     )
-    return counter_points(posts).select("road", "post_no", "point")
+    return counter_points(posts).select(
+        F.struct("road", "post_no").alias("id"), "road", "post_no", "point"
+    )
 
 
 def _ranked_runs(lonely_posts: DataFrame) -> DataFrame:
@@ -146,9 +144,5 @@ def _ranked_runs(lonely_posts: DataFrame) -> DataFrame:
     return runs.select("road", rank, *runs.drop("road", "run").columns)
 
 
-def _post_id(road: Column, post_no: Column) -> Column:
-    return F.struct(road.alias("road"), post_no.cast("bigint").alias("post_no"))
-
-
 def _km_of(posts: Column) -> Column:
     return posts * POST_SPACING_KM

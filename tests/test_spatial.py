@@ -69,13 +69,15 @@ def test_nearest_equals_a_search_of_all_targets(spark, thresholds):
         best = min(distances, key=lambda target: (round(distances[target], 9), target))
         return name, best, distances[best]
 
-    found = nearest(points(spark, seekers), points(spark, targets), thresholds)
+    found = nearest(
+        points(spark, seekers), points(spark, targets), skip_own_id=True, thresholds=thresholds
+    )
     assert_rows(found, map(closest, seekers))
 
 
 def test_the_only_target_finds_nothing_but_serves_its_neighbour(spark):
     seekers = {"fast": (8.0, 47.0), "beside": (8.0, 47.0)}
-    found = nearest(points(spark, seekers), points(spark, {"fast": (8.0, 47.0)}))
+    found = nearest(points(spark, seekers), points(spark, {"fast": (8.0, 47.0)}), skip_own_id=True)
     assert_rows(found, [("beside", "fast", 0.0)])
 
 
