@@ -110,6 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "lake", "warehouse")
     command("sql", _sql, "warehouse").add_argument("statement")
     run = command("run", _run, "data")
-    run.add_argument("plan", choices=PLANS, metavar="plan", help=f"one of: {', '.join(PLANS)}")
+    run.formatter_class, run.epilog = argparse.RawDescriptionHelpFormatter, _plan_list()
+    run.add_argument("plan", choices=PLANS, metavar="plan", help="one of the plans listed below")
     run.add_argument("--output", help="folder for the tables that the plan stores")
     return parser
+
+
+def _plan_list() -> str:
+    entries = (f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in PLANS.items())
+    return "\n".join(["plans:", *entries])

@@ -14,6 +14,7 @@ from chargehouse.operators.frames import labelled, union_all
 from chargehouse.operators.skew import spread
 from chargehouse.sources import csv_extracts, json_feeds, packed_files
 from chargehouse.sources.landing import BUNDLES, Landing
+from chargehouse.storage.scratch import materialize
 from chargehouse.storage.store import TableStore, dates_of
 from chargehouse.storage.table import Table
 
@@ -50,10 +51,11 @@ def append_status_polls(files: DataFrame, lake: TableStore) -> None:
     """
     parse, table = ROUTES["status"]
     if lake.exists(table):
-        dates = dates_of(json_feeds.with_capture_time(files))
-        first_rows = lake.read(table).where(F.col("date").isin(*dates) & (F.col("seq") == 0))
-        known = union_all([first_rows, lake.read_rejected(table)]).select("file_name")
-        files = files.join(known, "file_name", "left_anti")
+        # Names are compared first. Their true size lets Spark pick the new files without a shuffle.
+        new_names = materialize(_unknown_polls(files.select("file_name"), lake))
+        if new_names.isEmpty():
+            return
+        files = files.join(new_names, "file_name", "left_semi")
     lake.write(table, parse(files))
 
 
@@ -77,6 +79,14 @@ def ledger(
     return counted.select(*file, F.coalesce("count", F.lit(0)).alias("rows_loaded"))
 
 
+def _unknown_polls(names: DataFrame, lake: TableStore) -> DataFrame:
+    history = ROUTES["status"].table
+    dates = dates_of(json_feeds.with_capture_time(names))
+    first_rows = lake.read(history).where(F.col("date").isin(*dates) & (F.col("seq") == 0))
+    known = union_all([first_rows, lake.read_rejected(history)])
+    return names.join(known, "file_name", "left_anti")
+
+
 def _load_dataset(landing: Landing, lake: TableStore, dataset: str) -> None:
     files = spread(landing.files(dataset), "file_name")
     if dataset == "status":

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargehouse.functions.stamps import hour_of_day
@@ -20,11 +20,12 @@ _MOST_SEEDS = 10
 def usage_profiles(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     """Each station's four rates. A quarter of the day without samples has the rate 0."""
 
-    def rate(index: int):
-        def in_quarter(count: str):
-            return F.sum(F.when(F.col("quarter") == index, F.col(count)))
-
-        return F.coalesce(in_quarter("n_occupied") / in_quarter("n_samples"), F.lit(0.0))
+    def rate(index: int) -> Column:
+        occupied, sampled = (
+            F.sum(F.when(F.col("quarter") == index, F.col(count)))
+            for count in ("n_occupied", "n_samples")
+        )
+        return F.coalesce(occupied / sampled, F.lit(0.0))
 
     quarter = F.floor(hour_of_day(F.col("sampled_at")) / 6).alias("quarter")
     return (

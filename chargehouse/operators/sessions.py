@@ -22,6 +22,8 @@ from chargehouse.storage.scratch import checkpoint
 # EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares
 # whole rows. A hash in front settles most comparisons at once.
 _SLICE = ["slice_hash", "evse_id", "date", "slice"]
+# File names that agree up to here belong to one range of pages.
+_PAGE_RANGE_LENGTH = len("status_yyyyMMdd-HHmmss_0000")
 
 
 def sliced_samples(status_log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -30,11 +32,17 @@ def sliced_samples(status_log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame
     `slice` is null unless the EVSE has about `hot_rows` rows or more, and then sorts like the
     samples do. The threshold changes no result.
     """
-    rows = samples(status_log)
-    *poll, seq = _order(rows)
-    part = hot_key_part(status_log, "evse_id", seq, hot_rows)
-    sliced = rows.withColumn("slice", F.when(part.isNotNull(), F.struct(*poll, part.alias("part"))))
-    return sliced.withColumn("slice_hash", F.xxhash64("evse_id", "date", "slice"))
+    part = hot_key_part(status_log, "evse_id", "seq", hot_rows)
+    within_poll = [part.alias("part")]
+    if "file_name" in status_log.columns:
+        # Loaded rows arrive in small files, so for them a slice is a range of pages.
+        pages = F.substring("file_name", 1, _PAGE_RANGE_LENGTH)
+        within_poll = [pages.alias("pages"), F.when(pages.isNull(), part).alias("part")]
+    return (
+        samples(status_log)
+        .withColumn("slice", F.when(part.isNotNull(), F.struct("sampled_at", *within_poll)))
+        .withColumn("slice_hash", F.xxhash64("evse_id", "date", "slice"))
+    )
 
 
 def slice_summaries(sliced: DataFrame) -> DataFrame:

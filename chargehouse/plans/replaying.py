@@ -26,7 +26,8 @@ def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     sink = StreamSink(workspace.lake, f"{workspace.root}/checkpoints/status_log")
     polls = open_landing(spark, data_dir).files("status")
-    replay(polls, F.unix_micros("landed_at"), partial(jobs.ingest_polls, sink=sink))
+    job = partial(jobs.ingest_polls, sink=sink)
+    replay(polls, F.unix_micros("landed_at"), ["file_name", "body"], job)
     return loaded_rows(workspace.lake, "status").drop("seq", "stamp")
 
 
@@ -37,12 +38,14 @@ def stream_daily_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a car arrives at a charging point."""
-    return _replay_status(spark, data_dir, jobs.session_starts, jobs.SESSION_STARTS)
+    return _replay_status(spark, data_dir, jobs.session_starts, jobs.SESSION_STARTS, "seq")
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each charging point's current status."""
-    return _replay_status(spark, data_dir, jobs.latest_status, jobs.LATEST_STATUS)
+    return _replay_status(
+        spark, data_dir, jobs.latest_status, jobs.LATEST_STATUS, "seq", "operator_id"
+    )
 
 
 def stream_canton_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +62,14 @@ def stream_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_status(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], table: Table
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamingQuery],
+    table: Table,
+    *further_columns: str,
 ) -> DataFrame:
     workspace = Workspace(spark)
     sink = StreamSink(workspace.warehouse, f"{workspace.root}/checkpoints/{table.name}")
-    history = lake_mart(spark, data_dir).status_log.drop("operator_name")
-    replay(history, F.col("seq"), partial(job, sink=sink))
+    columns = ["evse_id", "evse_status", "stamp", *further_columns]
+    replay(lake_mart(spark, data_dir).status_log, F.col("seq"), columns, partial(job, sink=sink))
     return workspace.warehouse.read_or_empty(table)

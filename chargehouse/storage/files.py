@@ -1,16 +1,23 @@
-"""Listings on any file system that Spark can read: local, HDFS or object storage."""
+"""Folders on any file system that Spark can read: local, HDFS or object storage."""
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match `pattern`, in name order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())
+    file_system, path = _resolve(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must not exist yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 def base_name(path: str) -> str:
@@ -27,3 +34,9 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     return digest.first()[0] or "empty"
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `location`."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

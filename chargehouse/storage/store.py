@@ -26,6 +26,8 @@ class MissingTableError(LookupError):
 
 
 class TableStore:
+    """Reads and writes declared tables under `root`, which may be any Hadoop location."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -58,11 +60,13 @@ class TableStore:
         self.write(table, combine(stored, changes, table.key), label)
 
     def read(self, table: Table) -> DataFrame:
+        """The table as it is now. Later writes do not change what the DataFrame returns."""
         if not self.exists(table):
             raise MissingTableError(f"There is no table {table.name} in {self.root}.")
         return self.read_or_empty(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that has never been written counts as empty."""
         return self._scan(table, self.live_folders(table))
 
     def read_rejected(self, table: Table) -> DataFrame:
@@ -92,8 +96,12 @@ class TableStore:
 
     def dates_written_after(self, table: Table, edition: int) -> list[datetime.date]:
         """The dates that have gained rows since `edition`, known from the folder names alone."""
-        later = (f for f in self.live_folders(table) if edition_number(_edition_of(f)) > edition)
-        return sorted({datetime.date.fromisoformat(f.rpartition("date=")[2]) for f in later})
+        dates = {
+            datetime.date.fromisoformat(base_name(folder).removeprefix("date="))
+            for folder in self.live_folders(table)
+            if edition_number(_edition_of(folder)) > edition
+        }
+        return sorted(dates)
 
     def obsolete_editions(self, table: Table) -> list[str]:
         """Superseded and abandoned folders, which a retention job may delete."""

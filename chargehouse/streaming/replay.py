@@ -1,30 +1,45 @@
-"""Replaying stored history through a streaming job, to fill its tables before it goes live."""
+"""Replaying stored history through a streaming job, for instance to try a change on real data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chargehouse.concurrency import for_each
+from chargehouse.storage.files import base_name, move
 from chargehouse.storage.scratch import new_folder
 
 
 def replay(
     history: DataFrame,
     arrival: Column,
+    columns: Sequence[str],
     start_job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 3,
 ) -> None:
-    """Feed `history` to a job in the order of the integer `arrival`, in equal ranges of it.
+    """Feed the `columns` of `history` to a job, in equal ranges of the integer `arrival`.
 
-    Each range is landed whole in an inbox folder before the job is started, from its checkpoint, to
+    Each range appears whole in an inbox folder before the job is started, from its checkpoint, to
     take it in. So the order holds however many files a range has. The job must stop by itself.
     """
     spark = history.sparkSession
+
+    def prepare(bounds: tuple[int, int]) -> str:
+        folder = new_folder(spark, "delivery")
+        history.where(arrival.between(*bounds)).select(*columns).write.parquet(folder)
+        return folder
+
     inbox = new_folder(spark, "inbox")
+    reader = spark.readStream.schema(history.select(*columns).schema)
+    for folder in for_each(spark, prepare, _ranges(history, arrival, deliveries)):
+        move(spark, folder, f"{inbox}/{base_name(folder)}")
+        start_job(reader.parquet(inbox, recursiveFileLookup=True)).awaitTermination()
+
+
+def _ranges(history: DataFrame, arrival: Column, parts: int) -> list[tuple[int, int]]:
+    """Up to `parts` ranges, both ends included, that cover all values of `arrival`."""
     first, last = (bound or 0 for bound in history.agg(F.min(arrival), F.max(arrival)).first())
-    ends = [first - 1 + (last - first + 1) * part // deliveries for part in range(deliveries + 1)]
-    for previous_end, end in pairwise(sorted(set(ends))):
-        history.where(arrival.between(previous_end + 1, end)).write.parquet(inbox, mode="append")
-        start_job(spark.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
+    starts = {first + (last - first + 1) * part // parts for part in range(parts + 1)}
+    return [(start, following - 1) for start, following in pairwise(sorted(starts))]

@@ -152,6 +152,8 @@ def outage_periods(
 def session_starts(status: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append an event whenever a car arrives. Events are final, so late samples are ignored.
 
+    `seq` must rise over the whole stream, as the append order of a log does.
+
     The state is a table of each EVSE's newest sample. Events are written before the state, so a
     repeat of the batch always finds the state that it needs.
     """

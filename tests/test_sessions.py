@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, starmap
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +124,21 @@ def test_summaries_of_days_serve_like_those_of_slices(spark, history):
     assert_rows(sessions.daily_usage(days), sessions.daily_usage(slices))
 
 
+def test_loaded_rows_follow_logged_ones_and_are_sliced_by_ranges_of_pages(spark, history):
+    def row(number, evse, at, status):
+        page, position = divmod(number, 2)
+        file_name = f"status_{stamp(at)}_{page * 20:06d}.json"
+        origin = (file_name, position) if number >= 10 else (None, number)
+        return *origin, evse, status, stamp(at)
+
+    schema = "file_name string, seq bigint, evse_id string, evse_status string, stamp string"
+    mixed = sessions.sliced_samples(frame(spark, schema, starmap(row, history)), hot_rows=100)
+    logged = sessions.sliced_samples(log_of(spark, history))
+    assert_rows(sessions.sessions(mixed), sessions.sessions(logged))
+    hot_slices = mixed.select("slice").dropna()
+    assert 0 < hot_slices.distinct().count() < hot_slices.count() / 2
+
+
 @pytest.mark.parametrize("seq_step", [1, 1000])
 def test_a_flood_of_one_evse_in_one_poll_is_cut_into_even_slices(spark, seq_step):
     flood = [(n * seq_step, "hot" if n % 3 else f"E{n}", 0, "Occupied") for n in range(3000)]
