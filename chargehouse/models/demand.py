@@ -8,6 +8,7 @@ of the postal directory, with one EVSE added.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargehouse.columns import CANTON, STATION
 from chargehouse.functions.geo import is_in_country, point
 from chargehouse.models.linear import as_share, fit_ridge
 from chargehouse.operators.frames import aggregate_rows, summed
@@ -26,10 +27,10 @@ HOLD_OUT_EVERY = 5
 ERRORS = Table("site_demand_errors", "method string, n_areas bigint, mean_squared_error double")
 
 _AREA = "postal_code"
-_CANTON = "canton_abbreviation"
-_STATION = "charging_station_id"
 _DEGREES = ["longitude", "latitude"]
-_FEATURES = ["log_traffic", "log_fleet", "log_canton_supply", "log_nearby_supply", "log_own_supply"]
+_SUPPLY = ["n_evses", "evses_nearby", "canton_evses"]
+_AMOUNTS = [*_SUPPLY, "traffic_nearby", "sum_ecars"]
+_FEATURES = [f"log_{amount}" for amount in _AMOUNTS]
 _PENALTY = 0.02
 
 
@@ -52,23 +53,16 @@ def describe_areas(
         *summed("n_evses", "n_reporting"),
         F.try_divide(F.sum("occupancy_sum"), F.sum("n_reporting")).alias("observed_occupancy"),
     )
-    canton_supply = sites.groupBy(_CANTON).agg(F.sum("n_evses").alias("canton_evses"))
-    areas = postal_pairs.groupBy(_AREA).agg(F.max(_CANTON).alias(_CANTON))
+    canton_supply = sites.groupBy(CANTON).agg(F.sum("n_evses").alias("canton_evses"))
+    areas = postal_pairs.groupBy(_AREA).agg(F.max(CANTON).alias(CANTON))
     located_sites = sites.where(is_in_country(*map(F.col, _DEGREES)))
     placed = checkpoint(_with_positions(areas, located_sites))
-    counts = [
-        "traffic_nearby",
-        "evses_nearby",
-        "n_evses",
-        "n_reporting",
-        "canton_evses",
-        "sum_ecars",
-    ]
+    counts = ["n_reporting", *_AMOUNTS]
     return (
         placed.join(_surroundings(placed, located_sites, measured, reach_km), _AREA, "left")
         .join(own, _AREA, "left")
-        .join(canton_supply, _CANTON, "left")
-        .join(fleet_per_canton(cars), _CANTON, "left")
+        .join(canton_supply, CANTON, "left")
+        .join(fleet_per_canton(cars), CANTON, "left")
         .select(*placed.columns, *counts, "observed_occupancy")
         .fillna(0, counts)
     )
@@ -82,9 +76,8 @@ def score_areas(areas: DataFrame) -> DataFrame:
     the latter, the most promising first.
     """
     is_held_out = F.pmod(F.xxhash64(_AREA), HOLD_OUT_EVERY) == 0
-    role = F.when(
-        F.col("n_reporting") == 0, "unobserved"
-    ).when(is_held_out, "test").otherwise("train")
+    example_role = F.when(is_held_out, "test").otherwise("train")
+    role = F.when(F.col("n_reporting") > 0, example_role).otherwise("unobserved")
     areas = checkpoint(areas.withColumn("role", role))
     examples = areas.where(F.col("role") == "train").withColumns(_features(added_evses=0))
     learned = fit_ridge(
@@ -121,13 +114,13 @@ def _sites(status_log: DataFrame, evses: DataFrame, locations: DataFrame) -> Dat
     occupancy = F.col("n_occupied") / F.col("n_samples")
     return (
         evses.join(sample_counts(status_log), "evse_id", "left")
-        .groupBy(_STATION, _AREA, _CANTON)
+        .groupBy(STATION, _AREA, CANTON)
         .agg(
             F.count("*").alias("n_evses"),
             F.count(occupancy).alias("n_reporting"),
             F.sum(occupancy).alias("occupancy_sum"),
         )
-        .join(locations.toDF(_STATION, *_DEGREES), _STATION, "left")
+        .join(locations.toDF(STATION, *_DEGREES), STATION, "left")
     )
 
 
@@ -138,7 +131,7 @@ def _with_positions(areas: DataFrame, sites: DataFrame) -> DataFrame:
     district.
     """
     district = F.floor(F.col(_AREA) / 100)
-    levels = {"area": [_AREA], "district": [_CANTON, "district"], "canton": [_CANTON]}
+    levels = {"area": [_AREA], "district": [CANTON, "district"], "canton": [CANTON]}
     placed, sites = areas.withColumn("district", district), sites.withColumn("district", district)
     for level, keys in levels.items():
         medians = (F.percentile_approx(name, 0.5).alias(name) for name in _DEGREES)
@@ -163,17 +156,13 @@ def _surroundings(
         within_radius(centres, things, reach_km)
         .groupBy(_AREA)
         .agg(
-            F.max("annual_average").alias("traffic_nearby"), F.sum("n_evses").alias("evses_nearby")
+            F.max("annual_average").alias("traffic_nearby"),
+            F.sum("n_evses").alias("evses_nearby"),
         )
     )
 
 
 def _features(added_evses: int) -> dict[str, Column]:
-    amounts = [
-        F.col("traffic_nearby"),
-        F.greatest("sum_ecars", F.lit(0)),
-        F.col("canton_evses") + added_evses,
-        F.col("evses_nearby") + added_evses,
-        F.col("n_evses") + added_evses,
-    ]
-    return {name: F.log1p(amount) for name, amount in zip(_FEATURES, amounts, strict=True)}
+    """The logarithms of the amounts, as they would be with `added_evses` more in the area."""
+    amounts = {name: F.col(name) + (added_evses if name in _SUPPLY else 0) for name in _AMOUNTS}
+    return {f"log_{name}": F.log1p(F.greatest(value, F.lit(0))) for name, value in amounts.items()}

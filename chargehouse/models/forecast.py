@@ -9,11 +9,12 @@ are measured on earlier days only, in training just as for the unseen week.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargehouse.columns import STATION
 from chargehouse.functions.stamps import hour_of_day, hour_start
 from chargehouse.models.linear import as_share, fit_ridge
 from chargehouse.operators.frames import aggregate_rows, summed
 from chargehouse.operators.samples import sample_counts
-from chargehouse.storage.scratch import checkpoint
+from chargehouse.storage.scratch import materialize
 from chargehouse.storage.table import Table
 
 TEST_DAYS = 7
@@ -28,12 +29,12 @@ FORECAST_ERRORS = Table(
     "method string, n_hours bigint, mean_squared_error double, mean_absolute_error double",
 )
 
-_STATION = "charging_station_id"
-# The hours over which each habit is measured. A shift is three hours of the day.
+# A shift is three hours of a day. Each habit is measured over the shifts that share its keys.
+_SHIFT = [STATION, "date", "is_weekend", "shift"]
 _HABITS = {
-    "station_habit": [_STATION],
-    "shift_habit": [_STATION, "shift"],
-    "day_type_habit": [_STATION, "shift", "is_weekend"],
+    "station_habit": [STATION],
+    "shift_habit": [STATION, "shift"],
+    "day_type_habit": [STATION, "shift", "is_weekend"],
 }
 # A habit is shrunk towards zero as if this many more hours had shown none.
 _PRIOR_HOURS = 5
@@ -46,26 +47,25 @@ def forecast_last_week(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     The baseline is the occupied share of all earlier samples. Statuses of the test week are blanked
     before anything is learned, so they cannot leak into a prediction.
     """
-    hours = checkpoint(_station_hours(status_log, evses))
+    hours = materialize(_station_hours(status_log, evses))
     last_date = F.lit(hours.agg(F.max("date")).first()[0]).cast("date")
     is_past = F.datediff(last_date, "date") >= TEST_DAYS
     past = hours.where(is_past)
     baseline = F.lit(past.agg(F.sum("n_occupied") / F.sum("n_samples")).first()[0] or 0.0)
 
+    # At most 48 rows: the hours of a working day and of a weekend day.
     network = past.groupBy("is_weekend", "hour").agg(F.avg("actual_rate").alias("network_rate"))
-    deviations = (
-        hours.join(F.broadcast(network), ["is_weekend", "hour"], "left")
-        .withColumn("network_rate", F.coalesce("network_rate", baseline))
-        .withColumn("deviation", F.when(is_past, F.col("actual_rate") - F.col("network_rate")))
+    expected = hours.join(F.broadcast(network), ["is_weekend", "hour"], "left")
+    deviation = F.when(is_past, F.col("actual_rate") - F.col("network_rate"))
+    shifts = materialize(_shift_habits(expected.withColumn("deviation", deviation)))
+
+    examples, n_hours = shifts.where(is_past), F.col("n_hours")
+    learned = fit_ridge(examples, list(_HABITS), F.col("deviations") / n_hours, n_hours, _PENALTY)
+    predicted = as_share(F.coalesce("network_rate", baseline) + F.coalesce(learned, F.lit(0.0)))
+    week = expected.where(~is_past).join(shifts, _SHIFT)
+    return FORECAST.conform(
+        week.withColumns({"baseline_rate": baseline, "predicted_rate": predicted})
     )
-    featured = checkpoint(_with_habits(deviations))
-
-    learned = fit_ridge(
-        featured.where(is_past), list(_HABITS), F.col("deviation"), F.lit(1), _PENALTY
-    )
-    predicted = as_share(F.col("network_rate") + F.coalesce(learned, F.lit(0.0)))
-    rates = {"baseline_rate": baseline, "predicted_rate": predicted}
-    return FORECAST.conform(featured.where(~is_past).withColumns(rates))
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def _station_hours(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     hour = hour_of_day(F.col("hour_start"))
     return (
         sample_counts(status_log, "date", hour_start(F.col("sampled_at")).alias("hour_start"))
-        .join(evses.dropna(subset=[_STATION]), "evse_id")
-        .groupBy(_STATION, "date", "hour_start")
+        .join(evses.dropna(subset=[STATION]), "evse_id")
+        .groupBy(STATION, "date", "hour_start")
         .agg(*summed("n_samples", "n_occupied"))
         .withColumns(
             {
@@ -102,16 +102,17 @@ def _station_hours(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     )
 
 
-def _with_habits(hours: DataFrame) -> DataFrame:
-    """Add each habit: the mean `deviation` of the hours that it covers, on earlier days."""
+def _shift_habits(hours: DataFrame) -> DataFrame:
+    """One row per station and shift, with each habit: a mean `deviation` on earlier days."""
 
     def habit(keys: list[str]) -> Column:
         by_day = Window.partitionBy(*keys).orderBy(F.unix_date("date"))
         earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
-        hours_seen = F.count("deviation").over(earlier)
-        return F.coalesce(
-            F.sum("deviation").over(earlier) / (hours_seen + _PRIOR_HOURS), F.lit(0.0)
-        )
+        shrunk = F.sum("deviations").over(earlier) / (F.sum("n_hours").over(earlier) + _PRIOR_HOURS)
+        return F.coalesce(shrunk, F.lit(0.0))
 
-    needed = hours.drop("n_samples", "n_occupied", "hour").repartition(_STATION)
-    return needed.withColumns({name: habit(keys) for name, keys in _HABITS.items()})
+    shifts = hours.groupBy(*_SHIFT).agg(
+        F.sum("deviation").alias("deviations"), F.count("deviation").alias("n_hours")
+    )
+    habits = {name: habit(keys) for name, keys in _HABITS.items()}
+    return shifts.repartition(STATION).withColumns(habits)

@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargehouse.columns import STATION
 from chargehouse.functions.stamps import hour_of_day
 from chargehouse.operators.samples import sample_counts
 from chargehouse.storage.scratch import checkpoint
@@ -12,7 +13,6 @@ from chargehouse.storage.scratch import checkpoint
 # Occupied shares in the hours 0-5, 6-11, 12-17 and 18-23.
 RATES = ("night_rate", "morning_rate", "afternoon_rate", "evening_rate")
 
-_STATION = "charging_station_id"
 _MOST_ITERATIONS = 100
 _MOST_SEEDS = 10
 
@@ -30,8 +30,8 @@ def usage_profiles(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     quarter = F.floor(hour_of_day(F.col("sampled_at")) / 6).alias("quarter")
     return (
         sample_counts(status_log, quarter)
-        .join(evses.dropna(subset=[_STATION]), "evse_id")
-        .groupBy(_STATION)
+        .join(evses.dropna(subset=[STATION]), "evse_id")
+        .groupBy(STATION)
         .agg(*(rate(index).alias(name) for index, name in enumerate(RATES)))
     )
 
@@ -50,6 +50,7 @@ def segment_stations(profiles: DataFrame, segments: int = 4) -> DataFrame:
         *(F.avg(name).alias(f"mean_{name}") for name in RATES)
     )
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in RATES))
+    # There is one centre per segment.
     return assigned.join(F.broadcast(centres), "segment").select(
         *profiles.columns, "segment", distance.alias("centre_distance")
     )

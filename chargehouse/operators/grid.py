@@ -79,9 +79,8 @@ class Grid:
         """Each row once per `cell` that may hold points within reach of the corners' box."""
         edge, margin = self._edge(level), reach_km + SLACK_KM
         for axis in AXES:
-            first, last = F.floor((low[axis] - margin) / edge), F.floor(
-                (high[axis] + margin) / edge
-            )
+            first = F.floor((low[axis] - margin) / edge)
+            last = F.floor((high[axis] + margin) / edge)
             rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
         cell = _cell(level, lambda axis: F.col(f"_{axis}"))
         return rows.withColumn("cell", cell).drop(*(f"_{axis}" for axis in AXES))

@@ -1,14 +1,14 @@
 """Help with keys that hold a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A key with this many rows is worth splitting.
-HOT_ROWS = 1_000_000
+# A key is hot if it has at least this many rows and at least this share of all rows.
+HOT_ROWS = 100_000
+HOT_SHARE = 0.001
 
-_MOST_HOT_KEYS = 1000
-_HITS_PER_HOT_KEY = 100
-_PARTS_PER_HOT_KEY = 4
+_HITS_PER_HOT_KEY = 50
+_MOST_PARTS = 1_000_000
 _WIDEST_PART = 2**26
 
 
@@ -16,27 +16,13 @@ def hot_key_part(rows: DataFrame, key: str, sequence: str, hot_rows: int = HOT_R
     """A number that cuts the rows of hot keys into ranges of the unique integer `sequence`.
 
     It is null for all other keys. Unlike a random salt it keeps the order, so that windows can use
-    it. A part holds about a quarter of `hot_rows`, however densely `sequence` is numbered.
-
-    Hot keys are estimated from a small share of the two columns. The estimate only decides how work
-    is divided; every row is processed either way. At most the thousand heaviest keys are split, so
-    any other key holds under a thousandth of the rows.
+    it. However densely `sequence` is numbered, a part holds about a quarter of `hot_rows`, unless
+    that would give more parts than one task can chain together.
     """
-    fraction = min(1.0, _HITS_PER_HOT_KEY / hot_rows)
-    hot_hits = hot_rows * fraction
-    hot = (
-        rows.select(key, sequence)
-        .sample(fraction, seed=0)
-        .dropna()
-        .groupBy(key)
-        .agg(F.count("*").alias("hits"), F.min(sequence), F.max(sequence))
-        .where(F.col("hits") >= hot_hits)
-        .orderBy(F.desc("hits"))
-        .take(_MOST_HOT_KEYS)
-    )
-    widths = [(last - first) / hits * hot_hits / _PARTS_PER_HOT_KEY for _, hits, first, last in hot]
+    hot = _estimate_hot_keys(rows, key, sequence, hot_rows)
+    widths = [found.span / min(4 * found.rows / hot_rows, _MOST_PARTS) for found in hot]
     width = max(1, int(min([*widths, _WIDEST_PART])))
-    is_hot = F.col(key).isin([row[key] for row in hot])
+    is_hot = F.col(key).isin([found[key] for found in hot])
     return F.when(is_hot, F.call_function("div", F.col(sequence), F.lit(width)))
 
 
@@ -55,3 +41,26 @@ def join_skewed(
     an aggregate would reuse its own partitioning instead. Rebalancing it restores that choice.
     """
     return rows.join(per_key.hint("rebalance"), on, how)
+
+
+def _estimate_hot_keys(rows: DataFrame, key: str, sequence: str, hot_rows: int) -> list[Row]:
+    """The hot keys with their number of `rows` and the `span` of `sequence` that those cover.
+
+    They are estimated from a small share of two columns. The estimate only decides how work is
+    divided; every row is processed either way. `HOT_SHARE` bounds the length of the list.
+    """
+    fraction = min(1.0, _HITS_PER_HOT_KEY / hot_rows)
+    span = F.max(sequence).cast("double") - F.min(sequence)
+    largest = (
+        rows.select(key, sequence)
+        .sample(fraction, seed=0)
+        .dropna()
+        .rollup(key)
+        .agg((F.count("*") / fraction).alias("rows"), span.alias("span"))
+        .where(F.col("rows") >= hot_rows)
+        .orderBy(F.desc("rows"))
+        .take(round(1 / HOT_SHARE) + 1)
+    )
+    # The rollup's grand total is the largest count, and has no key.
+    keys = (found for found in largest if found[key] is not None)
+    return [found for found in keys if found.rows >= HOT_SHARE * largest[0].rows]

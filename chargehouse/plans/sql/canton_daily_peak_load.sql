@@ -7,4 +7,5 @@ WITH loads AS (
 )
 SELECT *
 FROM loads
-QUALIFY row_number() OVER (PARTITION BY canton_abbreviation, date ORDER BY peak_kw DESC, peak_at) = 1
+QUALIFY row_number() OVER (PARTITION BY canton_abbreviation, date
+    ORDER BY peak_kw DESC, peak_at) = 1

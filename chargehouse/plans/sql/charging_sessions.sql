@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY evse_id ORDER BY sampled_at, seq) AS session_no
+    SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY evse_id ORDER BY sampled_at, seq)
+        AS session_no
     FROM ordered_samples
     WHERE occupied
 )

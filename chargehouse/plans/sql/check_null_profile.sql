@@ -6,7 +6,8 @@ WITH counts AS (
     UNION ALL BY NAME
     SELECT 'station_locations' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
     FROM (
-        SELECT * REPLACE (nullif(longitude, 'NaN') AS longitude, nullif(latitude, 'NaN') AS latitude)
+        SELECT * REPLACE (nullif(longitude, 'NaN') AS longitude,
+               nullif(latitude, 'NaN') AS latitude)
         FROM station_locations
     )
     UNION ALL BY NAME
@@ -18,7 +19,8 @@ WITH counts AS (
     UNION ALL BY NAME
     SELECT 'traffic_counts' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM traffic_counts
     UNION ALL BY NAME
-    SELECT 'power_plants' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM plants_without_nan
+    SELECT 'power_plants' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
+    FROM plants_without_nan
 )
 SELECT table_name, column_name, n_rows, n_filled, n_filled < n_rows AS any_missing
 FROM counts UNPIVOT (n_filled FOR column_name IN (COLUMNS(* EXCLUDE (table_name, n_rows))))

@@ -3,11 +3,14 @@ WITH report_rows (report, is_mean, amounts) AS (
     FROM station_daily_averages
     UNION ALL SELECT 'sum_charging_stations_occupancy', false, [sum_occupancy, sum_kwh, sum_cars]
     FROM station_totals
-    UNION ALL SELECT 'daily_sum_charging_stations_occupancy', false, [sum_occupancy, sum_kwh, sum_cars]
+    UNION ALL SELECT 'daily_sum_charging_stations_occupancy', false,
+        [sum_occupancy, sum_kwh, sum_cars]
     FROM station_daily_totals
-    UNION ALL SELECT 'canton_sum_charging_stations_occupancy', false, [sum_occupancy, sum_kwh, sum_cars]
+    UNION ALL SELECT 'canton_sum_charging_stations_occupancy', false,
+        [sum_occupancy, sum_kwh, sum_cars]
     FROM canton_totals
-    UNION ALL SELECT 'region_sum_charging_stations_occupancy', false, [sum_occupancy, sum_kwh, sum_cars]
+    UNION ALL SELECT 'region_sum_charging_stations_occupancy', false,
+        [sum_occupancy, sum_kwh, sum_cars]
     FROM region_totals
 ), base_rows (is_mean, amounts) AS (
     SELECT false, [day_occupancy, day_kwh, day_cars] FROM fact_occupancy_day

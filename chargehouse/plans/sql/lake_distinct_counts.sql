@@ -8,7 +8,8 @@ WITH counts AS (
            count(DISTINCT COLUMNS(['nr', 'canton', 'measuring_point', 'street']))
     FROM counter_sites
     UNION ALL BY NAME
-    SELECT 'status_log' AS table_name, count(*) AS n_rows, count(DISTINCT COLUMNS(['evse_id', 'stamp']))
+    SELECT 'status_log' AS table_name, count(*) AS n_rows,
+           count(DISTINCT COLUMNS(['evse_id', 'stamp']))
     FROM status_log
 )
 SELECT table_name, column_name, n_rows, n_distinct, n_rows = n_distinct AS is_unique

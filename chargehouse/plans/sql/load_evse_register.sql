@@ -4,7 +4,8 @@ WITH operators AS (
     WHERE dataset = 'evse'
 ), records AS (
     SELECT sender,
-           unnest(coalesce(nullif(json_extract(sender, '$.EVSEDataRecord[*]'), []), [NULL])) AS record
+           unnest(coalesce(nullif(json_extract(sender, '$.EVSEDataRecord[*]'), []), [NULL]))
+               AS record
     FROM operators
 ), powered AS (
     SELECT *, record ->> '$.ChargingFacilities[0].power' AS power FROM records

@@ -1,5 +1,6 @@
 WITH features AS (
-    SELECT unnest(CASE WHEN json_valid(body) THEN json_extract(body, '$.features[*]') END) AS feature
+    SELECT unnest(CASE WHEN json_valid(body) THEN json_extract(body, '$.features[*]') END)
+        AS feature
     FROM register_files
     WHERE dataset = 'locations'
 )

@@ -1,5 +1,7 @@
-SELECT measure_name, count(*) AS n_values, avg(value) AS mean_value, stddev_samp(value) AS std_value,
+SELECT measure_name, count(*) AS n_values, avg(value) AS mean_value,
+       stddev_samp(value) AS std_value,
        min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
        quantile_cont(value, 0.75) AS p75, max(value) AS max_value
-FROM fact_occupancy_period UNPIVOT (value FOR measure_name IN (daily_cars, daily_occupancy, daily_kwh))
+FROM fact_occupancy_period
+UNPIVOT (value FOR measure_name IN (daily_cars, daily_occupancy, daily_kwh))
 GROUP BY measure_name

@@ -1,4 +1,5 @@
-SELECT 'daily_average_charging_stations_occupancy' AS view_name, count(*) AS row_count, 8 AS column_count
+SELECT 'daily_average_charging_stations_occupancy' AS view_name, count(*) AS row_count,
+       8 AS column_count
     FROM station_daily_averages
 UNION ALL SELECT 'sum_charging_stations_occupancy', count(*), 8 FROM station_totals
 UNION ALL SELECT 'daily_sum_charging_stations_occupancy', count(*), 9 FROM station_daily_totals

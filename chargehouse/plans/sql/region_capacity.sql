@@ -1,6 +1,7 @@
 WITH cantons AS (
     SELECT canton_abbreviation,
-           round_even(round(sum(total_power) FILTER (id_sub_category IN (1, 3, 6, 8)), 6), 0) AS renewable,
+           round_even(round(sum(total_power) FILTER (id_sub_category IN (1, 3, 6, 8)), 6), 0)
+               AS renewable,
            round_even(round(sum(total_power), 6), 0) AS overall
     FROM fact_plants
     GROUP BY canton_abbreviation

@@ -1,5 +1,6 @@
 WITH domains (table_name, column_name, value_text, year) AS (
-    SELECT 'power_plants', 'beginning_of_operation', beginning_of_operation::VARCHAR, beginning_of_operation
+    SELECT 'power_plants', 'beginning_of_operation', beginning_of_operation::VARCHAR,
+           beginning_of_operation
     FROM power_plants
     UNION SELECT 'power_plants', 'main_category', main_category, NULL FROM power_plants
     UNION SELECT 'power_plants', 'sub_category', sub_category, NULL FROM power_plants

@@ -1,6 +1,7 @@
 -- The data lines of all CSV extracts that are no wider than their header, as texts and as integers.
 WITH files AS (
-    SELECT file_name, dataset, string_split(ltrim(body, chr(65279)), chr(10)) AS lines FROM csv_files
+    SELECT file_name, dataset, string_split(ltrim(body, chr(65279)), chr(10)) AS lines
+    FROM csv_files
 ), numbered AS (
     SELECT file_name, dataset,
            rtrim(unnest(lines), chr(13)) AS line, generate_subscripts(lines, 1) AS line_no
@@ -18,7 +19,8 @@ WITH files AS (
     WINDOW file AS (PARTITION BY file_name ORDER BY line_no)
 )
 SELECT file_name, dataset, header, fields,
-       [if(regexp_full_match(f, ' *[+-]?[0-9]+ *'), try_cast(f AS BIGINT), NULL) FOR f IN fields] AS numbers,
+       [if(regexp_full_match(f, ' *[+-]?[0-9]+ *'), try_cast(f AS BIGINT), NULL) FOR f IN fields]
+           AS numbers,
        row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_index
 FROM headed
 WHERE place > 1 AND len(fields) <= len(header)

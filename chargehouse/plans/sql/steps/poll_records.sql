@@ -17,7 +17,8 @@ WITH named AS (
 ), flat AS (
     SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS record_no FROM lists
 )
-SELECT file_name, sender ->> 'OperatorID' AS operator_id, sender ->> 'OperatorName' AS operator_name,
+SELECT file_name, sender ->> 'OperatorID' AS operator_id,
+       sender ->> 'OperatorName' AS operator_name,
        record ->> 'EvseID' AS evse_id, record ->> 'EVSEStatus' AS evse_status,
        stamp, captured_at, captured_at::DATE AS date,
        row_number() OVER (ORDER BY file_name, sender_no, record_no) AS seq

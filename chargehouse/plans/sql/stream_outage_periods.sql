@@ -5,7 +5,8 @@ WITH steps AS (
     WHERE evse_status = 'OutOfService'
     WINDOW history AS (PARTITION BY evse_id ORDER BY sampled_at, seq)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY evse_id ORDER BY sampled_at, seq) AS period_no
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY evse_id ORDER BY sampled_at, seq)
+        AS period_no
     FROM steps
 )
 SELECT evse_id, min(sampled_at) AS first_seen_at, max(sampled_at) AS last_seen_at,

@@ -5,7 +5,8 @@ WITH stations AS (
     GROUP BY ALL
 )
 SELECT canton_abbreviation,
-       (row_number() OVER (canton ORDER BY total_kwh DESC, charging_station_id))::INT AS station_rank,
+       (row_number() OVER (canton ORDER BY total_kwh DESC, charging_station_id))::INT
+           AS station_rank,
        charging_station_id, total_kwh,
        total_kwh / nullif(sum(total_kwh) OVER canton, 0) AS canton_share
 FROM stations

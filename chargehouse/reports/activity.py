@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargehouse.codes import AVAILABLE, OCCUPIED, OUT_OF_SERVICE
+from chargehouse.columns import CANTON, STATION
 from chargehouse.functions.lookups import region_of
 from chargehouse.functions.numbers import total
 from chargehouse.functions.stamps import SECONDS_PER_DAY, hour_of_day
@@ -17,9 +18,6 @@ from chargehouse.operators.samples import (
     samples,
 )
 
-_STATION = "charging_station_id"
-_CANTON = "canton_abbreviation"
-
 
 def occupancy_by_area(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     """The share of samples in which chargers were occupied, per canton, region and country."""
@@ -27,8 +25,8 @@ def occupancy_by_area(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     areas = (
         sample_counts(status_log)
         .join(evses, "evse_id")
-        .withColumn("region_name", F.coalesce(region_of(F.col(_CANTON)), F.lit("unknown")))
-        .rollup("region_name", _CANTON)
+        .withColumn("region_name", F.coalesce(region_of(F.col(CANTON)), F.lit("unknown")))
+        .rollup("region_name", CANTON)
         .agg(
             F.when(level == 0, "canton")
             .when(level == 1, "region")
@@ -38,7 +36,7 @@ def occupancy_by_area(status_log: DataFrame, evses: DataFrame) -> DataFrame:
             *summed("n_samples", "n_occupied"),
         )
     )
-    area = F.coalesce(_CANTON, "region_name", F.lit("CH")).alias("area")
+    area = F.coalesce(CANTON, "region_name", F.lit("CH")).alias("area")
     return areas.select("area_level", area, "n_evses", "n_samples", "n_occupied", _rate())
 
 
@@ -49,7 +47,7 @@ def hourly_profile(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     return (
         sample_counts(status_log, weekday, hour)
         .join(evses, "evse_id", "left")
-        .groupBy(_CANTON, "weekday", "hour_of_day")
+        .groupBy(CANTON, "weekday", "hour_of_day")
         .agg(*summed("n_samples", "n_occupied"))
         .select("*", _rate())
     )
@@ -60,21 +58,21 @@ def station_saturation(status_log: DataFrame, evses: DataFrame) -> DataFrame:
 
     Where a poll holds several samples of an EVSE, the one that arrived last counts.
     """
-    members = evses.dropna(subset=[_STATION]).select("evse_id", _STATION)
+    members = evses.dropna(subset=[STATION]).select("evse_id", STATION)
     polls = (
         _states(status_log)
         .join(members, "evse_id")
-        .groupBy(_STATION, "sampled_at")
+        .groupBy(STATION, "sampled_at")
         .agg(F.count_if("occupied").alias("n_occupied"), F.bool_and("occupied").alias("is_full"))
     )
-    stations = polls.groupBy(_STATION).agg(
+    stations = polls.groupBy(STATION).agg(
         F.count("*").alias("n_polls"),
         F.max("n_occupied").alias("peak_occupied"),
         F.count_if("is_full").alias("full_polls"),
     )
-    sizes = members.groupBy(_STATION).agg(F.count("*").alias("n_evses"))
+    sizes = members.groupBy(STATION).agg(F.count("*").alias("n_evses"))
     full_share = F.col("full_polls") / F.col("n_polls")
-    return sizes.join(stations, _STATION).withColumn("full_share", full_share)
+    return sizes.join(stations, STATION).withColumn("full_share", full_share)
 
 
 def elapsed_occupancy(status_log: DataFrame, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
@@ -109,12 +107,12 @@ def daily_peak_load(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     charging = occupied_samples(status_log).select("evse_id", "date", "sampled_at").distinct()
     loads = (
         charging.join(evses, "evse_id")
-        .groupBy(_CANTON, "date", F.col("sampled_at").alias("peak_at"))
+        .groupBy(CANTON, "date", F.col("sampled_at").alias("peak_at"))
         .agg(total("power").alias("peak_kw"), F.count("*").alias("n_charging"))
     )
     highest_first = F.struct(-F.col("peak_kw"), "peak_at", "peak_kw", "n_charging")
-    peaks = loads.groupBy(_CANTON, "date").agg(F.min(highest_first).alias("peak"))
-    return peaks.select(_CANTON, "date", "peak.peak_at", "peak.peak_kw", "peak.n_charging")
+    peaks = loads.groupBy(CANTON, "date").agg(F.min(highest_first).alias("peak"))
+    return peaks.select(CANTON, "date", "peak.peak_at", "peak.peak_kw", "peak.n_charging")
 
 
 def operator_availability(status_log: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargehouse.columns import CANTON
 from chargehouse.functions.energy import is_renewable
 from chargehouse.functions.lookups import region_of
 from chargehouse.functions.numbers import settled, total, whole_even, without_nan
@@ -18,7 +19,6 @@ from chargehouse.operators.frames import summed
 # A low and a high estimate of what an electric car needs in a year.
 KWH_PER_CAR_YEAR = (2000, 2500)
 
-_CANTON = "canton_abbreviation"
 _CHARGED = "sum_kwh_at_charging_stations"
 _PRODUCED = "renewable_power_kwh"
 _PERCENTAGE = "percentage_renewable_energy"
@@ -31,7 +31,7 @@ def region_capacity(plants: DataFrame) -> DataFrame:
     """
     renewable, overall = "renewable_power_region_kw", "total_power_region_kw"
     renewable_power = F.when(is_renewable(F.col("id_sub_category")), F.col("total_power"))
-    cantons = plants.groupBy(_CANTON).agg(
+    cantons = plants.groupBy(CANTON).agg(
         whole_even(F.sum(renewable_power)).alias(renewable),
         whole_even(F.sum("total_power")).alias(overall),
     )
@@ -45,14 +45,14 @@ def canton_charging_shares(canton_usage: DataFrame, plants: DataFrame) -> DataFr
     """The charged energy of `usage.canton_totals` in percent of monthly renewable production."""
     production = (
         plants.where(is_renewable(F.col("id_sub_category")))
-        .groupBy(_CANTON)
+        .groupBy(CANTON)
         .agg(whole_even(F.sum("avg_monthly_production_kwh")).alias(_PRODUCED))
     )
     percentage = F.round(_percent(F.col(_CHARGED), F.col(_PRODUCED)), 4).alias(_PERCENTAGE)
     return (
         canton_usage.withColumnRenamed("sum_kwh", _CHARGED)
-        .join(production, _CANTON, "left")
-        .select(_CHARGED, _PRODUCED, percentage, _CANTON)
+        .join(production, CANTON, "left")
+        .select(_CHARGED, _PRODUCED, percentage, CANTON)
         .orderBy(F.desc_nulls_first(_PERCENTAGE))
     )
 
@@ -86,28 +86,28 @@ def fleet_need_shares(
         for kwh in kwh_per_car_year
     }
     return (
-        canton_shares.join(fleet_per_canton(cars), _CANTON, "left")
+        canton_shares.join(fleet_per_canton(cars), CANTON, "left")
         .withColumns(percentages)
-        .select("sum_ecars", *percentages, _PRODUCED, _CANTON)
+        .select("sum_ecars", *percentages, _PRODUCED, CANTON)
         .orderBy(F.desc_nulls_first(list(percentages)[-1]))
     )
 
 
 def fleet_per_canton(cars: DataFrame) -> DataFrame:
-    return cars.groupBy(_CANTON).agg(F.sum("count_2021").alias("sum_ecars"))
+    return cars.groupBy(CANTON).agg(F.sum("count_2021").alias("sum_ecars"))
 
 
 def supply_per_car(cantons: DataFrame, evses: DataFrame, cars: DataFrame) -> DataFrame:
     """Stations, EVSEs and installed power of every canton, beside its electric fleet."""
-    supply = evses.groupBy(_CANTON).agg(
+    supply = evses.groupBy(CANTON).agg(
         F.count_distinct("charging_station_id").alias("n_stations"),
         F.count("*").alias("n_evses"),
         F.sum("power").alias("installed_kw"),
     )
     return (
-        cantons.select(_CANTON, "region_name")
-        .join(supply, _CANTON, "left")
-        .join(fleet_per_canton(cars), _CANTON, "left")
+        cantons.select(CANTON, "region_name")
+        .join(supply, CANTON, "left")
+        .join(fleet_per_canton(cars), CANTON, "left")
         .fillna(0)
         .withColumn("cars_per_evse", F.try_divide("sum_ecars", "n_evses"))
         .withColumn("kw_per_car", F.try_divide("installed_kw", "sum_ecars"))
@@ -134,4 +134,4 @@ def _percent(part: Column, base: Column) -> Column:
 
 
 def _region() -> Column:
-    return region_of(F.col(_CANTON)).alias("region_name")
+    return region_of(F.col(CANTON)).alias("region_name")

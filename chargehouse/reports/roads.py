@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargehouse.columns import COORDINATES, COUNTER, STATION
 from chargehouse.functions.geo import lv95_to_wgs84, point
 from chargehouse.functions.numbers import total
 from chargehouse.operators.frames import labelled, summed
@@ -16,10 +17,6 @@ from chargehouse.storage.table import Table
 # The outer radii of the distance rings around a counter.
 RING_RADII_KM = (1, 2, 5, 10)
 
-_COUNTER = "nr_measuring_point"
-_STATION = "charging_station_id"
-_SPOT = ["coordinate_east", "coordinate_nord"]
-
 
 def ring_columns(radii_km: Sequence[int] = RING_RADII_KM) -> list[str]:
     """The rings' column names. They speak of stations, as dashboards do, but count EVSEs."""
@@ -37,29 +34,29 @@ UNLOCATED = Table("points_without_coordinates", "kind string, id string")
 
 def with_degrees(counters: DataFrame) -> DataFrame:
     """Add `longitude` and `latitude` to rows with LV95 coordinates."""
-    return counters.withColumns(lv95_to_wgs84(*map(F.col, _SPOT)))
+    return counters.withColumns(lv95_to_wgs84(*map(F.col, COORDINATES)))
 
 
 def counter_points(counters: DataFrame) -> DataFrame:
     """The rows that have both LV95 coordinates, with their `point`."""
     position = point(F.col("longitude"), F.col("latitude")).alias("point")
-    return with_degrees(counters.dropna(subset=_SPOT)).select(*counters.columns, position)
+    return with_degrees(counters.dropna(subset=COORDINATES)).select(*counters.columns, position)
 
 
 def station_points(locations: DataFrame) -> DataFrame:
     """Rows of the location dimension with a `point` in place of their two coordinates."""
-    return locations.withColumn("point", point(*map(F.col, _SPOT))).drop(*_SPOT)
+    return locations.withColumn("point", point(*map(F.col, COORDINATES))).drop(*COORDINATES)
 
 
 def traffic_points(traffic: DataFrame, counters: DataFrame) -> DataFrame:
     """Each measured counter with its first traffic figure and, if known, its road and position."""
     first_figures = (
-        traffic.dropna(subset=[_COUNTER])
-        .groupBy(_COUNTER)
+        traffic.dropna(subset=[COUNTER])
+        .groupBy(COUNTER)
         .agg(F.min_by("annual_average", "nr").alias("annual_average"))
     )
-    attributes = counters.select(_COUNTER, "point_name", "road", "canton_abbreviation", *_SPOT)
-    return first_figures.join(attributes, _COUNTER, "left")
+    attributes = counters.select(COUNTER, "point_name", "road", "canton_abbreviation", *COORDINATES)
+    return first_figures.join(attributes, COUNTER, "left")
 
 
 def counter_evse_pairs(
@@ -68,9 +65,9 @@ def counter_evse_pairs(
     ]
 ) -> DataFrame:
     """Every counter and EVSE at most `radius_km` apart. Distances are computed per station."""
-    centres = counter_points(counters).select(_COUNTER, "point")
+    centres = counter_points(counters).select(COUNTER, "point")
     near = within_radius(centres, station_points(locations), radius_km)
-    return join_skewed(evses, near, _STATION).select(_COUNTER, "evse_id", "distance_km")
+    return join_skewed(evses, near, STATION).select(COUNTER, "evse_id", "distance_km")
 
 
 def distance_rings(
@@ -83,9 +80,9 @@ def distance_rings(
 
     Both sides are reduced to distinct positions before the spatial join.
     """
-    station_sizes = evses.groupBy(_STATION).agg(F.count("*").alias("n_evses"))
-    supply = station_sizes.join(locations, _STATION).groupBy(*_SPOT).agg(*summed("n_evses"))
-    centres = counter_points(measured.select(*_SPOT).distinct())
+    station_sizes = evses.groupBy(STATION).agg(F.count("*").alias("n_evses"))
+    supply = station_sizes.join(locations, STATION).groupBy(*COORDINATES).agg(*summed("n_evses"))
+    centres = counter_points(measured.select(*COORDINATES).distinct())
     near = within_radius(centres, station_points(supply), radii_km[-1])
 
     distance, names = F.col("distance_km"), ring_columns(radii_km)
@@ -93,13 +90,13 @@ def distance_rings(
         F.sum(F.when((distance > inner) & (distance <= outer), F.col("n_evses"))).alias(name)
         for name, inner, outer in zip(names, [-1, *radii_km], radii_km)
     ]
-    ringed = measured.join(near.groupBy(*_SPOT).agg(*counts), _SPOT, "left")
+    ringed = measured.join(near.groupBy(*COORDINATES).agg(*counts), COORDINATES, "left")
     return ringed.select(*measured.columns, *names).fillna(0, names)
 
 
 def served_rings(rings: DataFrame) -> DataFrame:
     """One row per counter and `ring` that holds any EVSE, with their number."""
-    counter = [_COUNTER, "point_name", "road", "canton_abbreviation", "annual_average"]
+    counter = [COUNTER, "point_name", "road", "canton_abbreviation", "annual_average"]
     return rings.unpivot(counter, _rings_in(rings), "ring", "n_evses").where(F.col("n_evses") > 0)
 
 
@@ -127,9 +124,9 @@ def busiest_first(coverage: DataFrame) -> DataFrame:
 
 def unlocated(measured: DataFrame, evses: DataFrame, locations: DataFrame) -> DataFrame:
     """The counters and EVSEs that no ring can count, because their position is unknown."""
-    has_spot = F.col(_SPOT[0]).isNotNull() & F.col(_SPOT[1]).isNotNull()
-    lost_counters = measured.where(~has_spot).select(F.col(_COUNTER).cast("string").alias("id"))
-    lost_evses = join_skewed(evses, locations, _STATION, "left_anti").select("evse_id").toDF("id")
+    has_spot = F.col(COORDINATES[0]).isNotNull() & F.col(COORDINATES[1]).isNotNull()
+    lost_counters = measured.where(~has_spot).select(F.col(COUNTER).cast("string").alias("id"))
+    lost_evses = join_skewed(evses, locations, STATION, "left_anti").select("evse_id").toDF("id")
     return labelled(lost_counters, kind="counter").unionByName(labelled(lost_evses, kind="evse"))
 
 
@@ -137,13 +134,13 @@ def underserved_counters(rings: DataFrame) -> DataFrame:
     """Rank each road's counters by traffic per EVSE within 5 km. Those without any come first."""
     traffic = F.col("annual_average")
     needs = (
-        rings.dropna(subset=["road", *_SPOT])
+        rings.dropna(subset=["road", *COORDINATES])
         .where(traffic > 0)
         .withColumn("evses_within_5km", sum(map(F.col, ring_columns((1, 2, 5)))))
         .withColumn("vehicles_per_evse", F.try_divide(traffic, "evses_within_5km"))
-        .select(_COUNTER, "road", traffic, "evses_within_5km", "vehicles_per_evse")
+        .select(COUNTER, "road", traffic, "evses_within_5km", "vehicles_per_evse")
     )
-    order = [F.desc_nulls_first("vehicles_per_evse"), traffic.desc(), _COUNTER]
+    order = [F.desc_nulls_first("vehicles_per_evse"), traffic.desc(), COUNTER]
     return with_rank(needs, "need_rank", ["road"], order)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargehouse.columns import COORDINATES, STATION
 from chargehouse.operators.clusters import linked_clusters
 from chargehouse.operators.coverage import greedy_cover
 from chargehouse.operators.grid import within_radius
@@ -13,25 +14,22 @@ FAST_KW = 50
 SITE_LINK_KM = 0.05
 DETOUR_KM = 5.0
 
-_STATION = "charging_station_id"
-_SPOT = ["coordinate_east", "coordinate_nord"]
-
 
 def nearest_fast_charger(
     evses: DataFrame, locations: DataFrame, fast_kw: int = FAST_KW
 ) -> DataFrame:
     """For every station, the closest other station with an EVSE of at least `fast_kw`."""
-    stations = station_points(locations).withColumnRenamed(_STATION, "id")
-    fast_ids = evses.where(F.col("power") >= fast_kw).select(F.col(_STATION).alias("id")).distinct()
+    stations = station_points(locations).withColumnRenamed(STATION, "id")
+    fast_ids = evses.where(F.col("power") >= fast_kw).select(F.col(STATION).alias("id")).distinct()
     found = nearest(stations, stations.join(fast_ids, "id"), skip_own_id=True)
     answered = stations.select("id").join(found, "id", "left")
-    return answered.withColumnsRenamed({"id": _STATION, "nearest_id": "nearest_station_id"})
+    return answered.withColumnsRenamed({"id": STATION, "nearest_id": "nearest_station_id"})
 
 
 def charging_sites(locations: DataFrame, link_km: float = SITE_LINK_KM) -> DataFrame:
     """Group neighbouring stations into sites, so that one car park counts as one location."""
-    clusters = linked_clusters(station_points(locations).withColumnRenamed(_STATION, "id"), link_km)
-    names = {"id": _STATION, "cluster_id": "site_id", "cluster_size": "site_size"}
+    clusters = linked_clusters(station_points(locations).withColumnRenamed(STATION, "id"), link_km)
+    names = {"id": STATION, "cluster_id": "site_id", "cluster_size": "site_size"}
     return clusters.withColumnsRenamed(names)
 
 
@@ -45,19 +43,19 @@ def stations_to_expand(
     """
     demand = (
         measured.where(F.col("annual_average") > 0)
-        .groupBy(*_SPOT)
+        .groupBy(*COORDINATES)
         .agg(
             F.min("nr_measuring_point").alias("item"),
             F.sum("annual_average").alias("weight"),
             F.count("*").alias("size"),
         )
     )
-    candidates = locations.groupBy(*_SPOT).agg(F.min(_STATION).alias("candidate"))
+    candidates = locations.groupBy(*COORDINATES).agg(F.min(STATION).alias("candidate"))
     reach = within_radius(counter_points(demand), station_points(candidates), reach_km)
     chosen = greedy_cover(reach.select("candidate", "item", "weight", "size"), picks)
     return chosen.withColumnsRenamed(
         {
-            "candidate": _STATION,
+            "candidate": STATION,
             "new_size": "new_counters",
             "new_weight": "new_traffic",
             "total_weight": "served_traffic",

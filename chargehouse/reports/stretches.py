@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargehouse.columns import COORDINATES
 from chargehouse.operators.nearest import nearest
 from chargehouse.reports.roads import counter_points, station_points
 from chargehouse.reports.siting import DETOUR_KM
@@ -26,8 +27,6 @@ NORTH_RANGE = (1_070_000, 1_300_000)
 WAYPOINT_METRES = 3000
 POST_SPACING_KM = 0.25
 
-_SPOT = ["coordinate_east", "coordinate_nord"]
-
 
 def stretches_without_charger(
     counters: DataFrame,
@@ -50,13 +49,13 @@ def stretches_without_charger(
 
 def trace_roads(counters: DataFrame) -> DataFrame:
     """Each road's waypoints with their distance `km` along it. `a 1` and `A1` are the same road."""
-    east, north = map(F.col, _SPOT)
+    east, north = map(F.col, COORDINATES)
     waypoints = (
         counters.withColumn("road", F.upper(F.regexp_replace("road", r"\s", "")))
         .where((F.col("road") != "") & east.between(*EAST_RANGE) & north.between(*NORTH_RANGE))
         .groupBy("road", F.floor(east / WAYPOINT_METRES), F.floor(north / WAYPOINT_METRES))
-        .agg(*(F.avg(name).alias(name) for name in _SPOT))
-        .select("road", *_SPOT)
+        .agg(*(F.avg(name).alias(name) for name in COORDINATES))
+        .select("road", *COORDINATES)
     )
     schema = "road string, coordinate_east double, coordinate_nord double, km double"
     return waypoints.groupBy("road").applyInPandas(_road_line, schema)
@@ -68,8 +67,8 @@ def _road_line(waypoints: pd.DataFrame) -> pd.DataFrame:
     The line starts as the longest path in their minimum spanning tree. That path cuts across the
     tip of a sharp bend, so waypoints well off it are then put in where they lengthen it least.
     """
-    waypoints = waypoints.sort_values(_SPOT)
-    spots = waypoints[_SPOT].to_numpy()
+    waypoints = waypoints.sort_values(COORDINATES)
+    spots = waypoints[COORDINATES].to_numpy()
     one_end = int(_spanning_tree(spots, 0)[1].argmax())
     parents, depths = _spanning_tree(spots, one_end)
     path = [int(depths.argmax())]
@@ -108,19 +107,20 @@ def _spanning_tree(spots: np.ndarray, root: int) -> tuple[np.ndarray, np.ndarray
 
 def _posts(lines: DataFrame) -> DataFrame:
     """Evenly spaced points on the lines. Each stands for the piece of road around it."""
-    following = F.lead(F.struct(*_SPOT, "km")).over(Window.partitionBy("road").orderBy("km"))
+    following = F.lead(F.struct(*COORDINATES, "km")).over(Window.partitionBy("road").orderBy("km"))
     first, beyond = (F.ceil(F.col(km) / POST_SPACING_KM - 0.5) for km in ("km", "next.km"))
     progress = (_km_of(F.col("post_no") + 0.5) - F.col("km")) / (F.col("next.km") - F.col("km"))
-    between = {name: F.col(name) + progress * (F.col("next")[name] - F.col(name)) for name in _SPOT}
+    between = {
+        name: F.col(name) + progress * (F.col("next")[name] - F.col(name)) for name in COORDINATES
+    }
     posts = (
         lines.withColumn("next", following)
         .where(first < beyond)
         .withColumn("post_no", F.explode(F.sequence(first, beyond - 1)))
         .withColumns(between)
     )
-    return counter_points(posts).select(
-        F.struct("road", "post_no").alias("id"), "road", "post_no", "point"
-    )
+    post_id = F.struct("road", "post_no").alias("id")
+    return counter_points(posts).select(post_id, "road", "post_no", "point")
 
 
 def _ranked_runs(lonely_posts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargehouse.columns import CANTON, STATION
 from chargehouse.functions.lookups import region_of
 from chargehouse.functions.numbers import settled, whole, whole_even
 from chargehouse.operators.frames import summed
@@ -18,43 +19,41 @@ MEASURES = ("occupancy", "kwh", "cars")
 WEEK_DAYS = 7
 
 _FACTS = [f"day_{measure}" for measure in MEASURES]
-_STATION = "charging_station_id"
-_CANTON = "canton_abbreviation"
 
 
 def station_daily_averages(fact: DataFrame, evses: DataFrame, locations: DataFrame) -> DataFrame:
     """A station's typical day: the sum of its EVSEs' means over the days on which each was used."""
-    totals = _per_evse(fact, evses, F.avg).groupBy(_STATION).agg(*summed(*_FACTS))
+    totals = _per_evse(fact, evses, F.avg).groupBy(STATION).agg(*summed(*_FACTS))
     report = totals.select(
         whole(F.col("day_occupancy")).alias("avg_occupancy"),
         whole_even(F.col("day_kwh")).alias("avg_kwh"),
         whole(F.col("day_cars")).alias("avg_cars"),
         *_per_car(),
-        _STATION,
+        STATION,
     )
     return _on_map(report, locations).orderBy(F.desc_nulls_first("avg_kwh"))
 
 
 def station_totals(fact: DataFrame, evses: DataFrame, locations: DataFrame) -> DataFrame:
     """Each station's use over the whole period, the most energy first."""
-    return _by_energy(_on_map(_totals(_per_evse(fact, evses), _STATION), locations))
+    return _by_energy(_on_map(_totals(_per_evse(fact, evses), STATION), locations))
 
 
 def station_daily_totals(fact: DataFrame, evses: DataFrame, locations: DataFrame) -> DataFrame:
     """Each station's use per day, in the order of station and date."""
-    totals = _totals(fact.join(evses, "evse_id", "left"), _STATION, "date")
+    totals = _totals(fact.join(evses, "evse_id", "left"), STATION, "date")
     report = totals.select("date", *totals.drop("date").columns)
-    return _on_map(report, locations).orderBy(F.asc_nulls_last(_STATION), "date")
+    return _on_map(report, locations).orderBy(F.asc_nulls_last(STATION), "date")
 
 
 def canton_totals(fact: DataFrame, evses: DataFrame) -> DataFrame:
     """Each canton's use over the whole period, the most energy first."""
-    return _by_energy(_totals(_per_evse(fact, evses), _CANTON))
+    return _by_energy(_totals(_per_evse(fact, evses), CANTON))
 
 
 def region_totals(fact: DataFrame, evses: DataFrame) -> DataFrame:
     """Each region's use over the whole period, from the facts and not from rounded cantons."""
-    placed = _per_evse(fact, evses).withColumn("region_name", region_of(F.col(_CANTON)))
+    placed = _per_evse(fact, evses).withColumn("region_name", region_of(F.col(CANTON)))
     return _by_energy(_totals(placed, "region_name"))
 
 
@@ -65,21 +64,21 @@ def top_stations(fact: DataFrame, evses: DataFrame, per_canton: int = 5) -> Data
     """
     stations = (
         _per_evse(fact, evses)
-        .dropna(subset=[_STATION, "day_kwh"])
-        .groupBy(_CANTON, _STATION)
+        .dropna(subset=[STATION, "day_kwh"])
+        .groupBy(CANTON, STATION)
         .agg(F.round(settled(F.sum("day_kwh"), 8), 4).alias("total_kwh"))
     )
     # Spark applies a filter on `row_number` before the shuffle, so a large canton is no hot spot.
-    ranking = Window.partitionBy(_CANTON).orderBy(F.desc("total_kwh"), _STATION)
+    ranking = Window.partitionBy(CANTON).orderBy(F.desc("total_kwh"), STATION)
     ranked = stations.withColumn("station_rank", F.row_number().over(ranking))
-    cantons = stations.groupBy(_CANTON).agg(F.sum("total_kwh").alias("canton_kwh"))
+    cantons = stations.groupBy(CANTON).agg(F.sum("total_kwh").alias("canton_kwh"))
     return (
         ranked.where(F.col("station_rank") <= per_canton)
-        .join(cantons, _CANTON)
+        .join(cantons, CANTON)
         .select(
-            _CANTON,
+            CANTON,
             "station_rank",
-            _STATION,
+            STATION,
             "total_kwh",
             F.try_divide("total_kwh", "canton_kwh").alias("canton_share"),
         )
@@ -88,20 +87,20 @@ def top_stations(fact: DataFrame, evses: DataFrame, per_canton: int = 5) -> Data
 
 def rolling_week(fact: DataFrame, evses: DataFrame) -> DataFrame:
     """An unbroken daily series per station, with seven-day totals and their weekly change."""
-    placed = fact.join(evses.dropna(subset=[_STATION]), "evse_id")
-    active = checkpoint(placed.groupBy(_STATION, "date").agg(*summed("day_occupancy", "day_cars")))
+    placed = fact.join(evses.dropna(subset=[STATION]), "evse_id")
+    active = checkpoint(placed.groupBy(STATION, "date").agg(*summed("day_occupancy", "day_cars")))
     first, last = (
         F.lit(day).cast("date") for day in active.agg(F.min("date"), F.max("date")).first()
     )
-    stations = active.select(_STATION).distinct()
+    stations = active.select(STATION).distinct()
     calendar = stations.withColumn("date", F.explode(F.sequence(first, last)))
 
-    series = Window.partitionBy(_STATION).orderBy("date")
+    series = Window.partitionBy(STATION).orderBy("date")
     week = series.rowsBetween(1 - WEEK_DAYS, Window.currentRow)
     is_full_week = F.datediff("date", first) >= WEEK_DAYS - 1
     week_before = F.lag("week_occupancy", WEEK_DAYS).over(series)
     return (
-        calendar.join(active, [_STATION, "date"], "left")
+        calendar.join(active, [STATION, "date"], "left")
         .fillna(0)
         .withColumn("week_occupancy", F.when(is_full_week, F.sum("day_occupancy").over(week)))
         .withColumn("week_cars", F.when(is_full_week, F.sum("day_cars").over(week)))
@@ -117,7 +116,7 @@ def daily_kwh_quantiles(fact: DataFrame, evses: DataFrame, accuracy: int = 10_00
     return (
         fact.dropna(subset=["day_kwh"])
         .join(evses, "evse_id", "left")
-        .groupBy(_CANTON)
+        .groupBy(CANTON)
         .agg(
             F.count("*").alias("n_values"),
             *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
@@ -155,7 +154,7 @@ def _per_car() -> list[Column]:
 
 
 def _on_map(report: DataFrame, locations: DataFrame) -> DataFrame:
-    return report.join(locations, _STATION, "left").select(
+    return report.join(locations, STATION, "left").select(
         *report.columns,
         F.col("coordinate_nord").alias("latitude"),
         F.col("coordinate_east").alias("longitude"),

@@ -8,16 +8,15 @@
 4. Station reports labelled the longitude as latitude and the reverse.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargehouse.columns import CANTON
 from chargehouse.functions.numbers import total, whole_even
 from chargehouse.operators import sessions
 from chargehouse.operators.ordering import with_position
 from chargehouse.storage.scratch import checkpoint
 
-_CANTON = "canton_abbreviation"
-
 
 def usage_with_lost_arrivals(status_log: DataFrame) -> DataFrame:
     """The correct daily usage, with the cars that the first defect leaves as `legacy_cars`."""
@@ -67,16 +66,19 @@ def canton_comparison(fact: DataFrame, evses: DataFrame, postal_pairs: DataFrame
         (F.sum("day_kwh") * arrival_days).alias("legacy_kwh"),
         (F.sum("legacy_cars") * occupied_days).alias("legacy_cars"),
     )
-    homes = evses.select("evse_id", "postal_code", F.col(_CANTON).alias("home"))
+    homes = evses.select("evse_id", "postal_code", F.col(CANTON).alias("home"))
     placed = per_evse.join(homes, "evse_id", "left").join(postal_pairs, "postal_code", "left")
-
-    def canton_total(name: str) -> Column:
-        counts_here = F.col(_CANTON).eqNullSafe(F.col("home")) | F.lit(name.startswith("legacy"))
-        amount = total(F.when(counts_here, F.col(name)))
-        return (whole_even(amount) if name.endswith("kwh") else amount).alias(name)
-
-    totals = placed.groupBy(_CANTON).agg(*map(canton_total, per_evse.columns[1:]))
-    return totals.withColumn("kwh_inflation", F.try_divide("legacy_kwh", "sum_kwh"))
+    is_home = F.col(CANTON).eqNullSafe(F.col("home"))
+    at_home = {
+        name: F.when(is_home, F.col(name)) for name in ("sum_occupancy", "sum_kwh", "sum_cars")
+    }
+    return (
+        placed.withColumns(at_home)
+        .groupBy(CANTON)
+        .agg(*(total(name).alias(name) for name in per_evse.drop("evse_id").columns))
+        .withColumns({name: whole_even(F.col(name)) for name in ("sum_kwh", "legacy_kwh")})
+        .withColumn("kwh_inflation", F.try_divide("legacy_kwh", "sum_kwh"))
+    )
 
 
 def with_swapped_labels(station_report: DataFrame) -> DataFrame:

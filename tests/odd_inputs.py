@@ -174,10 +174,8 @@ def _register_files(dice: _Dice) -> Iterator[tuple]:
         {"id": station, "geometry": dice.mostly({"coordinates": [7.5, 47]}, {"coordinates": [8]})}
         for station in STATIONS
     ]
-    for dataset, document in {
-        "evse": {"EVSEData": senders},
-        "locations": {"features": features},
-    }.items():
+    documents = {"evse": {"EVSEData": senders}, "locations": {"features": features}}
+    for dataset, document in documents.items():
         yield f"{dataset}.json", dataset, json.dumps(document, indent=1)
         yield f"{dataset}_cut.json", dataset, json.dumps(document)[:-2]
     yield "misfiled.json", "postal", "{}"

@@ -101,9 +101,8 @@ def test_demand_model_recovers_a_planted_rule_on_held_out_areas(spark):
         traffic, cars, own = dice.randrange(50_000), dice.randrange(100, 9000), code % 4
         nearby = own + dice.randrange(30)
         rule = 0.04 * math.log1p(traffic) + 0.03 * math.log1p(cars) - 0.08 * math.log1p(nearby)
-        return code, traffic, nearby, own, own, 100, cars, rule + dice.gauss(
-            0, 0.01
-        ) if own else None
+        observed = rule + dice.gauss(0, 0.01) if own else None
+        return code, traffic, nearby, own, own, 100, cars, observed
 
     schema = """postal_code int, traffic_nearby int, evses_nearby bigint, n_evses bigint,
         n_reporting bigint, canton_evses bigint, sum_ecars bigint, observed_occupancy double"""

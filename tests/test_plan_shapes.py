@@ -10,6 +10,7 @@ from chargehouse.operators.skew import join_skewed
 from chargehouse.plans import charging, checking, geography
 from chargehouse.sources import csv_extracts, json_feeds
 from chargehouse.sources.landing import open_landing
+from chargehouse.warehouse.tables import DAILY_FACT
 from tests.builders import day
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,6 +59,12 @@ def test_filters_reach_the_status_scan(spark, small_data, explain):
     assert re.search(r"PushedFilters:.*StringStartsWith\(stamp,20221103\)", one_day)
 
 
+def test_a_date_filter_prunes_the_folders_of_the_daily_fact(spark, store, explain):
+    store.write(DAILY_FACT, DAILY_FACT.of(spark, [("A", day(n), 1, 1, 1.0) for n in (1, 2)]))
+    one_day = store.read(DAILY_FACT).where(F.col("date") == day(2))
+    assert re.search(r"PartitionFilters:.*2022-11-02", explain(one_day))
+
+
 def test_top_stations_are_cut_before_the_shuffle(spark, small_data, explain):
     text = explain(charging.top_stations_per_canton(spark, small_data), "simple")
     assert re.search(r"WindowGroupLimit.*Partial", text)

@@ -5,7 +5,8 @@ from chargehouse.lake import tables as lake_tables
 from chargehouse.lake.loads import append_status_polls
 from chargehouse.lake.reader import Lake
 from chargehouse.operators.screening import accepted, count_reasons
-from chargehouse.plans import checking
+from chargehouse.plans import checking, warehousing
+from chargehouse.plans.workspace import Workspace
 from chargehouse.quality.constraints import VIOLATIONS
 from chargehouse.reports import views
 from chargehouse.sources.landing import STATUS_POLLS
@@ -104,6 +105,17 @@ def test_backfill_keeps_keys_and_adds_each_pair_once(spark):
     assert_rows(dimensions.backfill_postal_codes(merged, plants), expected)
 
 
+def test_the_plant_load_reports_its_row_counts_and_can_be_repeated(spark, tmp_path):
+    solar = (1, 5082, "Village", "AG", 2020, None, "Photovoltaic", None, 10.0)
+    coal = (2, 5082, "Village", "AG", 1950, None, "Coal", None, 10.0)
+    data_dir = write_inputs(tmp_path / "lake", {lake_tables.POWER_PLANTS: [solar, solar, coal]})
+    for _ in range(2):
+        plants = warehousing.fact_plants(spark, data_dir, str(tmp_path))
+        assert_rows(plants, [(1, 1, "Village", "AG", 6, 10.0, 723.6)])
+    counts = Workspace(spark, str(tmp_path)).warehouse.read(tables.PLANT_LOAD_COUNTS)
+    assert_rows(counts, [("offered", 3), ("rejected", 1), ("stored", 1)])
+
+
 def test_counters_out_of_service_are_left_out_on_request(spark):
     rows = [
         {"nr": 1, "site_status": "in Betrieb"},
