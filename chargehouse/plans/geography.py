@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargehouse.concurrency import for_each
 from chargehouse.lake.reader import Lake
 from chargehouse.lake.tables import COUNTER_SITES
 from chargehouse.plans.workspace import Workspace, lake_mart
@@ -39,10 +40,13 @@ def counters_with_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each road's traffic and nearby charging points, and the points without a position."""
-    mart, workspace = lake_mart(spark, data_dir), Workspace(spark, output_dir)
-    unlocated = roads.unlocated(_measured(mart), mart.evses, mart.locations)
-    workspace.warehouse.write(roads.UNLOCATED, unlocated)
-    return roads.busiest_first(workspace.stored(roads.ROADS, roads.road_coverage(_rings(mart))))
+    mart, warehouse = lake_mart(spark, data_dir), Workspace(spark, output_dir).warehouse
+    results = {
+        roads.ROADS: roads.road_coverage(_rings(mart)),
+        roads.UNLOCATED: roads.unlocated(_measured(mart), mart.evses, mart.locations),
+    }
+    for_each(spark, lambda table: warehouse.write(table, results[table]), list(results))
+    return roads.busiest_first(warehouse.read(roads.ROADS))
 
 
 def detour_roads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

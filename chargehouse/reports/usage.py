@@ -89,9 +89,8 @@ def rolling_week(fact: DataFrame, evses: DataFrame) -> DataFrame:
     """An unbroken daily series per station, with seven-day totals and their weekly change."""
     placed = fact.join(evses.dropna(subset=[STATION]), "evse_id")
     active = checkpoint(placed.groupBy(STATION, "date").agg(*summed("day_occupancy", "day_cars")))
-    first, last = (
-        F.lit(day).cast("date") for day in active.agg(F.min("date"), F.max("date")).first()
-    )
+    bounds = active.agg(F.min("date"), F.max("date")).first()
+    first, last = (F.lit(day).cast("date") for day in bounds)
     stations = active.select(STATION).distinct()
     calendar = stations.withColumn("date", F.explode(F.sequence(first, last)))
 

@@ -109,7 +109,7 @@ def location_rows(files: DataFrame) -> DataFrame:
 def _parse(
     files: DataFrame, field: str, element_type: str, requirements: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Replace each body by the `elements` of its top-level array `field`, and judge the file."""
+    """Replace each body by the `elements` of its top-level array `field`, and check the file."""
     schema = f"{field} array<{element_type}>"
     elements = F.from_json("body", schema, {"allowSingleQuotes": "false"})[field]
     # `from_json` salvages what it can and overlooks trailing text, so syntax is tested separately.
