@@ -22,6 +22,8 @@ THRESHOLD = 0.3
 
 _BUCKET_BITS = 18
 _CHARACTER_WIDTHS = range(1, 4)
+# The weights of n-grams, words and word pairs in the mean. There are far fewer of the latter.
+_WEIGHTS = (*(1 for _ in _CHARACTER_WIDTHS), 2, 10)
 # Every pair of two equal words is one feature, so that stuttering is known for any word.
 _STUTTER_BUCKET = 0
 _RAREST_FEATURE = 1e-3
@@ -30,10 +32,14 @@ _OUTPUT_RATE = 0.1
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of stochastic gradient descent. The rate falls linearly to zero."""
+    """Settings of stochastic gradient descent.
+
+    The rate falls linearly to zero. A small sample gets more `epochs`, to reach `min_steps`.
+    """
 
     dimensions: int = 8
     epochs: int = 6
+    min_steps: int = 4000
     learning_rate: float = 4.0
     seed: int = 0
 
@@ -49,9 +55,9 @@ class QualityModel:
         # The layer is linear, so each vector can be projected before the mean is taken.
         log_odds = (self.embeddings @ (self.output[:, 1] - self.output[:, 0])).astype(np.float64)
         sums, counts = np.zeros(len(texts)), np.zeros(len(texts))
-        for buckets, bounds in _features(texts):
-            sums += np.bincount(owners_of(bounds), log_odds.take(buckets), len(texts))
-            counts += np.diff(bounds)
+        for weight, (buckets, bounds) in zip(_WEIGHTS, _features(texts), strict=True):
+            sums += weight * np.bincount(owners_of(bounds), log_odds.take(buckets), len(texts))
+            counts += weight * np.diff(bounds)
         return {"score": 0.5 + 0.5 * np.tanh(sums / counts / 2)}
 
 
@@ -98,7 +104,8 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and the share of its features that falls into each."""
     kinds = [np.split(buckets, bounds[1:-1]) for buckets, bounds in _features(texts)]
     for parts in zip(*kinds):
-        buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
+        buckets, places = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.bincount(places, np.repeat(_WEIGHTS, [len(part) for part in parts]))
         yield buckets, (counts / counts.sum()).astype(np.float32)
 
 
@@ -114,7 +121,8 @@ def _descend(
     for buckets, shares in bags:
         frequencies[buckets] += shares / len(bags)
 
-    steps = [row for _ in range(training.epochs) for row in random.permutation(len(bags))]
+    epochs = max(training.epochs, training.min_steps // max(len(bags), 1))
+    steps = [row for _ in range(epochs) for row in random.permutation(len(bags))]
     for step, row in enumerate(steps):
         buckets, shares = bags[row]
         vectors = embeddings.take(buckets, axis=0)
