@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargehouse.lake import loads
 from chargehouse.lake.reader import Lake, SchemaError
-from chargehouse.lake.tables import EVSE_REGISTER
 from chargehouse.plans.catalogue import PLANS
 from chargehouse.reports.views import publish_views
 from chargehouse.session import build_session
 from chargehouse.sources.landing import FolderLanding, open_landing
+from chargehouse.storage.compaction import compact
 from chargehouse.storage.store import MissingTableError, TableStore
 from chargehouse.streaming.sinks import StreamSink
 from chargehouse.streaming.status_jobs import ingest_polls
 from chargehouse.warehouse.build import build_warehouse
-from chargehouse.warehouse.incremental import merge_register, refresh_daily_fact
+from chargehouse.warehouse.incremental import refresh_warehouse
 
 _FOLDERS = {
     "landing": "folder with the landed files",
@@ -65,10 +65,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the lake's register and its new polls into the warehouse."""
-    lake, warehouse = Lake(spark, options.lake), TableStore(spark, options.warehouse)
-    merge_register(lake.read(EVSE_REGISTER), warehouse)
-    refresh_daily_fact(lake, warehouse)
+    """Merge the lake's register, locations and new polls into the warehouse."""
+    refresh_warehouse(Lake(spark, options.lake), TableStore(spark, options.warehouse))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of the status history's closed dates."""
+    compact(TableStore(spark, options.lake), loads.HISTORY)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -108,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "lake", "warehouse")
     build.add_argument("--rebuild", action="store_true", help="also write tables that are current")
     command("refresh", _refresh, "lake", "warehouse")
+    command("compact", _compact, "lake")
     command("sql", _sql, "warehouse").add_argument("statement")
     run = command("run", _run, "data")
     run.formatter_class, run.epilog = argparse.RawDescriptionHelpFormatter, _plan_list()

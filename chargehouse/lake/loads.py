@@ -11,11 +11,13 @@ from chargehouse.concurrency import for_each
 from chargehouse.lake import tables
 from chargehouse.lake.tables import as_loaded
 from chargehouse.operators.frames import labelled, union_all
+from chargehouse.operators.ordering import even_ranges
 from chargehouse.operators.skew import spread
 from chargehouse.sources import csv_extracts, json_feeds, packed_files
 from chargehouse.sources.landing import BUNDLES, Landing
+from chargehouse.storage.compaction import STREAM_FOLDERS, compact
 from chargehouse.storage.scratch import materialize
-from chargehouse.storage.store import TableStore, dates_of
+from chargehouse.storage.store import TableStore, distinct_values
 from chargehouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -26,8 +28,9 @@ class Route(NamedTuple):
     table: Table
 
 
+HISTORY = as_loaded(tables.STATUS_LOG)
 ROUTES = {
-    "status": Route(json_feeds.status_rows, as_loaded(tables.STATUS_LOG)),
+    "status": Route(json_feeds.status_rows, HISTORY),
     "evse": Route(json_feeds.register_rows, as_loaded(tables.EVSE_REGISTER)),
     "locations": Route(json_feeds.location_rows, as_loaded(tables.STATION_LOCATIONS)),
     "postal": Route(csv_extracts.postal_rows, as_loaded(tables.ZIP_CODES)),
@@ -47,16 +50,28 @@ def append_status_polls(files: DataFrame, lake: TableStore) -> None:
     """Append the polls that the history has neither loaded nor quarantined before.
 
     The history is its own record of what is loaded, so no stop can bring the two out of step. Only
-    the dates of the offered files are looked at.
+    the dates of the offered files are looked at, and closed dates are compacted along the way.
     """
-    parse, table = ROUTES["status"]
-    if lake.exists(table):
+    if lake.exists(HISTORY):
         # Names are compared first. Their true size lets Spark pick the new files without a shuffle.
         new_names = materialize(_unknown_polls(files.select("file_name"), lake))
         if new_names.isEmpty():
             return
         files = files.join(new_names, "file_name", "left_semi")
-    lake.write(table, parse(files))
+    lake.write(HISTORY, json_feeds.status_rows(files))
+    compact(lake, HISTORY, min_folders=STREAM_FOLDERS)
+
+
+def append_status_log(status_log: DataFrame, lake: TableStore, batches: int = 1) -> None:
+    """Append the logged rows that come after those in the history, in so many ranges of `seq`."""
+    logged = lake.read_or_empty(HISTORY).where(F.col("file_name").isNull())
+    if (last := logged.agg(F.max("seq")).first()[0]) is not None:
+        status_log = status_log.where(F.col("seq") > last)
+        if status_log.isEmpty():
+            return
+    rows = json_feeds.with_stamp_time(status_log.withColumn("file_name", F.lit(None)))
+    for bounds in even_ranges(status_log, F.col("seq"), batches):
+        lake.write(HISTORY, rows.where(F.col("seq").between(*bounds)))
 
 
 def loaded_rows(lake: TableStore, dataset: str) -> DataFrame:
@@ -80,10 +95,9 @@ def ledger(
 
 
 def _unknown_polls(names: DataFrame, lake: TableStore) -> DataFrame:
-    history = ROUTES["status"].table
-    dates = dates_of(json_feeds.with_capture_time(names))
-    first_rows = lake.read(history).where(F.col("date").isin(*dates) & (F.col("seq") == 0))
-    known = union_all([first_rows, lake.read_rejected(history)])
+    dates = distinct_values(json_feeds.with_capture_time(names), "date")
+    first_rows = lake.read(HISTORY, dates).where(F.col("seq") == 0)
+    known = union_all([first_rows, lake.read_rejected(HISTORY, dates)])
     return names.join(known, "file_name", "left_anti")
 
 
@@ -96,5 +110,7 @@ def _load_dataset(landing: Landing, lake: TableStore, dataset: str) -> None:
     delivery = landing.fingerprint(dataset)
     if lake.has_label(table, delivery):
         logger.info("%s already holds the landed files.", table.name)
+    elif "row_index" in table.types:
+        lake.write(table, csv_extracts.with_row_index(parse(files)), delivery)
     else:
         lake.write(table, parse(files), delivery)

@@ -13,7 +13,6 @@ from chargehouse.concurrency import for_each
 from chargehouse.lake import tables
 from chargehouse.lake.tables import STATUS_LOG, as_loaded
 from chargehouse.operators.frames import union_all
-from chargehouse.operators.ordering import with_position
 from chargehouse.storage.files import base_name, fingerprint, glob
 from chargehouse.storage.store import MissingTableError, TableStore
 from chargehouse.storage.table import Table
@@ -30,7 +29,8 @@ class Lake:
 
     A table is either *loaded* from landed files into `store`, or *delivered* as plain Parquet named
     `<table>.parquet` in `delivered_root` (by default `root`), which is never written to. A loaded
-    table supersedes a delivered one, except that loaded status rows extend the delivered history.
+    table supersedes a delivered one. Only status rows and plants are added to the delivered ones,
+    as their files hold what is new; a loaded plant replaces a delivered one with its id.
     """
 
     def __init__(self, spark: SparkSession, root: str, delivered_root: str | None = None):
@@ -44,21 +44,17 @@ class Lake:
             return self.status_log()
         if not self.store.exists(as_loaded(table)):
             return self._delivered(table)
-        rows = self.store.read(as_loaded(table))
-        if "row_index" in table.types:
-            # Loads number the lines of each file; the table as a whole needs one sequence.
-            lines = rows.withColumnRenamed("row_index", "line")
-            rows = with_position(lines, "row_index", ["file_name", "line"], start=0)
-        return rows.select(*table.columns)
+        rows = self.store.read(as_loaded(table)).select(*table.columns)
+        if table == tables.POWER_PLANTS and self._is_delivered(table):
+            return rows.unionByName(self._delivered(table).join(rows, "xtf_id", "left_anti"))
+        return rows
 
     def status_log(self, dates: Sequence[datetime.date] | None = None) -> DataFrame:
         """The status history, or only the rows stamped on `dates`, without scanning the others."""
         parts = []
         is_loaded = self.store.exists(as_loaded(STATUS_LOG))
         if is_loaded:
-            loaded = self.store.read(as_loaded(STATUS_LOG))
-            if dates is not None:
-                loaded = loaded.where(F.col("date").isin(*dates))
+            loaded = self.store.read(as_loaded(STATUS_LOG), dates)
             parts.append(loaded.select(*STATUS_LOG.columns, "file_name"))
         if not is_loaded or self._is_delivered(STATUS_LOG):
             delivered = self._delivered(STATUS_LOG)
@@ -78,13 +74,17 @@ class Lake:
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def fingerprint(self) -> str:
-        """A short text that changes whenever a lake table does."""
-        delivered = [self._path(table) for table in tables.ALL if self._is_delivered(table)]
-        loaded = [
-            path for table in tables.ALL for path in self.store.live_folders(as_loaded(table))
-        ]
-        return fingerprint(self.spark, delivered + loaded)
+    def fingerprint(self, of: Sequence[Table] = tables.ALL) -> str:
+        """A short text that changes whenever one of the tables does."""
+        loaded = [path for table in of for path in self.store.live_folders(as_loaded(table))]
+        return fingerprint(self.spark, self._delivered_paths(of) + loaded)
+
+    def delivery_fingerprint(self, table: Table) -> str:
+        """A short text that changes whenever the delivered part of the table does."""
+        return fingerprint(self.spark, self._delivered_paths([table]))
+
+    def _delivered_paths(self, of: Sequence[Table]) -> list[str]:
+        return [self._path(table) for table in of if self._is_delivered(table)]
 
     def _problems(self, table: Table) -> list[str]:
         if not self._is_delivered(table):

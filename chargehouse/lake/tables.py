@@ -53,6 +53,22 @@ ALL = (
     POWER_PLANTS,
 )
 
+# Planning tables. They are always delivered, and no load or warehouse build needs them.
+POSTAL_AREAS = Table(
+    "postal_areas",
+    """area_id bigint, postal_code int, locality string, longitude double, latitude double,
+    population int""",
+)
+ROAD_POSTS = Table(
+    "road_posts",
+    """post_id bigint, road string, branch_id bigint, metre int, coordinate_east int,
+    coordinate_nord int""",
+)
+EVSE_USAGE = Table(
+    "evse_usage",
+    "reading_id bigint, evse_id string, month date, service_minutes int, occupied_minutes int",
+)
+
 
 def as_loaded(table: Table) -> Table:
     """The table as loads store it: rows name their file, and status rows also their time."""

@@ -1,7 +1,7 @@
 """Session starts in the order in which samples arrive, for streams that cannot take an event back.
 
 A sample is *late*, and ignored, if one with a later time arrived before it. Among the samples that
-arrived before any given one, the *newest* (by time, then `seq`) is thus the last that was on time.
+arrived before any given one, the *newest* (by time and arrival) is thus the last that was on time.
 One running maximum therefore tells both whether a sample is late and what its predecessor is.
 """
 
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from chargehouse.operators.frames import union_all
 from chargehouse.operators.samples import is_occupied, samples
-from chargehouse.operators.skew import HOT_ROWS, hot_key_part
+from chargehouse.operators.slicing import HOT_ROWS, hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
-_SAMPLE = ["sampled_at", "seq", "occupied"]
+_SAMPLE = ["sampled_at", "arrival", "occupied"]
 
 
 class Step(NamedTuple):
@@ -28,35 +28,45 @@ class Step(NamedTuple):
 def advance(newest: DataFrame, status_rows: DataFrame, hot_rows: int = HOT_ROWS) -> Step:
     """Find the starts in `status_rows`, given each EVSE's `newest` sample of all earlier rows.
 
-    `newest` has `evse_id`, `sampled_at`, `seq` and `occupied`. A hot EVSE is cut into slices of
-    `seq`, which are scanned apart and then told the newest sample of the slices before them.
+    `newest` has `evse_id`, `sampled_at` and `occupied`. Logged rows arrive in the order of `seq`.
+    In rows of landed polls it restarts with each file, so they arrive by stamp, file and `seq`. A
+    hot EVSE is cut into slices, which are scanned apart and then told the newest sample before.
     """
-    arrived = samples(status_rows).withColumn("occupied", is_occupied()).select(*newest.columns)
-    rows = union_all([arrived.withColumn("is_new", F.lit(True)), newest])
-    scanned = checkpoint(_scan_slices(rows, hot_key_part(status_rows, "evse_id", "seq", hot_rows)))
+    order = ["stamp", "file_name", "seq"] if "file_name" in status_rows.columns else ["seq"]
+    arrived = samples(status_rows).select(
+        "evse_id",
+        "seq",
+        "sampled_at",
+        is_occupied().alias("occupied"),
+        F.struct(*order).alias("arrival"),
+        hot_key_part(status_rows, "evse_id", order, hot_rows).alias("part"),
+    )
+    # The state has no `arrival` and no `part`, which puts it before all new rows.
+    scanned = checkpoint(_scan_slices(union_all([arrived, newest])))
 
     slices = scanned.where("ends_slice").select(
         "evse_id", "slice", F.greatest("before", F.struct(*_SAMPLE)).alias("newest")
     )
     earlier = F.max("newest").over(_preceding(Window.partitionBy("evse_id").orderBy("slice")))
     starts = (
-        scanned.where("is_new")
+        scanned.where(F.col("arrival").isNotNull())
         .join(slices.select("evse_id", "slice", earlier.alias("earlier")), ["evse_id", "slice"])
         .withColumn("before", F.greatest("before", "earlier"))
         .where(_is_start())
         .select("seq", "evse_id", F.col("sampled_at").alias("started_at"))
     )
     latest = slices.groupBy("evse_id").agg(F.max("newest").alias("newest"))
-    return Step(starts, latest.select("evse_id", "newest.*"))
+    return Step(starts, latest.select("evse_id", "newest.sampled_at", "newest.occupied"))
 
 
-def _scan_slices(rows: DataFrame, part: Column) -> DataFrame:
+def _scan_slices(rows: DataFrame) -> DataFrame:
     """Add the newest sample `before` each in its slice; keep possible starts and the last row."""
-    in_slice = Window.partitionBy("slice_hash", "evse_id", "slice").orderBy("seq")
+    in_slice = Window.partitionBy("slice_hash", "evse_id", "slice").orderBy("arrival")
     neighbours = {
         "before": F.max(F.struct(*_SAMPLE)).over(_preceding(in_slice)),
-        "ends_slice": F.lead("seq").over(in_slice).isNull(),
+        "ends_slice": F.lead("evse_id").over(in_slice).isNull(),
     }
+    part = F.col("part")
     may_start = F.when(part.isNull(), _is_start()).otherwise(F.col("occupied"))
     return (
         rows.withColumn("slice", F.coalesce(part, F.lit(0)))

@@ -1,7 +1,7 @@
 """Consecutive numbers and exact quantiles, without sorting a table or a group in one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,13 @@ def with_rank(
     return join_skewed(placed, firsts, "_group").select(*rows.columns, rank.alias(name))
 
 
+def even_ranges(rows: DataFrame, value: Column, parts: int) -> list[tuple[int, int]]:
+    """Up to `parts` equally wide ranges, both ends included, that cover the integer `value`."""
+    first, last = (bound or 0 for bound in rows.agg(F.min(value), F.max(value)).first())
+    starts = {first + (last - first + 1) * part // parts for part in range(parts + 1)}
+    return [(start, following - 1) for start, following in pairwise(sorted(starts))]
+
+
 def exact_quantiles(
     rows: DataFrame, group: str, value: str, tiebreak: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

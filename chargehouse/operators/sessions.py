@@ -5,7 +5,7 @@ EVSE's samples in order, but one id (such as a placeholder) can hold a large par
 no task ever sorts a whole EVSE:
 
 1. Samples are cut into *slices*, consecutive pieces of one EVSE's history. A slice is a day; for a
-   hot EVSE it is a bounded part of a single poll.
+   hot EVSE it is a bounded part of a day.
 2. Each slice is sorted and summarised by itself. This is the only shuffle of all samples.
 3. The summaries, one row per slice, settle the runs that cross from one slice into the next.
 """
@@ -16,31 +16,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargehouse.operators.samples import arrival_columns, is_occupied, samples
-from chargehouse.operators.skew import HOT_ROWS, hot_key_part
+from chargehouse.operators.slicing import HOT_ROWS, hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
 # EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares
 # whole rows. A hash in front settles most comparisons at once.
 _SLICE = ["slice_hash", "evse_id", "date", "slice"]
-# File names that agree up to here belong to one range of pages.
-_PAGE_RANGE_LENGTH = len("status_yyyyMMdd-HHmmss_0000")
 
 
 def sliced_samples(status_log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Samples with a `slice` column: the input of the other functions in this module.
 
-    `slice` is null unless the EVSE has about `hot_rows` rows or more, and then sorts like the
-    samples do. The threshold changes no result.
+    `slice` is null unless the EVSE has about `hot_rows` rows or more and a crowded day, and then
+    sorts like the samples do. The threshold changes no result.
     """
-    part = hot_key_part(status_log, "evse_id", "seq", hot_rows)
-    within_poll = [part.alias("part")]
-    if "file_name" in status_log.columns:
-        # Loaded rows arrive in small files, so for them a slice is a range of pages.
-        pages = F.substring("file_name", 1, _PAGE_RANGE_LENGTH)
-        within_poll = [pages.alias("pages"), F.when(pages.isNull(), part).alias("part")]
+    # Valid stamps sort like their times, and start with their day.
+    order, day = ["stamp", *arrival_columns(status_log)], F.substring("stamp", 1, len("yyyyMMdd"))
     return (
         samples(status_log)
-        .withColumn("slice", F.when(part.isNotNull(), F.struct("sampled_at", *within_poll)))
+        .withColumn("slice", hot_key_part(status_log, "evse_id", order, hot_rows, day))
         .withColumn("slice_hash", F.xxhash64("evse_id", "date", "slice"))
     )
 
@@ -91,25 +85,12 @@ def daily_usage(summaries: DataFrame, sample_minutes: int = 1) -> DataFrame:
 
 def session_starts(sliced: DataFrame) -> DataFrame:
     """The samples at which an EVSE turns occupied, each with the status that came before it."""
-    in_slice = _in_slice(sliced)
-    is_start = is_occupied() & ~is_occupied("previous_status")
-    is_inner = F.col("previous_status").isNotNull() & F.col("has_next")
-    # The two ends of all slices share one lane per EVSE, where each first sample finds the last one
-    # of the slice before. Inner samples know their predecessor and stay spread out.
-    in_lane = Window.partitionBy("evse_id", "lane").orderBy(*_order(sliced))
-    previous_status = F.coalesce("previous_status", F.lag("evse_status").over(in_lane))
-    neighbours = {
-        "previous_status": F.lag("evse_status").over(in_slice),
-        "has_next": F.lead("seq").over(in_slice).isNotNull(),
-    }
-    return (
-        sliced.withColumns(neighbours)
-        .where(is_start | ~is_inner)
-        .withColumn("lane", F.when(is_inner, F.col("slice_hash")))
-        .withColumn("previous_status", previous_status)
-        .where(is_start)
-        .select("seq", "evse_id", F.col("sampled_at").alias("started_at"), "previous_status")
-    )
+    return _starts(sliced, ["evse_id"]).select("seq", "evse_id", "started_at", "previous_status")
+
+
+def starts_within_days(sliced: DataFrame) -> DataFrame:
+    """The starts, with all their columns, whose predecessor is a sample of the same day."""
+    return _starts(sliced, ["evse_id", "date"]).dropna(subset=["previous_status"])
 
 
 def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
@@ -142,6 +123,28 @@ def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
     )
 
 
+def _starts(sliced: DataFrame, scope: Sequence[str]) -> DataFrame:
+    in_slice = _in_slice(sliced)
+    is_start = is_occupied() & ~is_occupied("previous_status")
+    is_inner = F.col("previous_status").isNotNull() & F.col("has_next")
+    # The two ends of all slices share one lane per EVSE, where each first sample finds the last one
+    # of the slice before. Inner samples know their predecessor and stay spread out.
+    in_lane = Window.partitionBy(*scope, "lane").orderBy(*_order(sliced))
+    previous_status = F.coalesce("previous_status", F.lag("evse_status").over(in_lane))
+    neighbours = {
+        "previous_status": F.lag("evse_status").over(in_slice),
+        "has_next": F.lead("seq").over(in_slice).isNotNull(),
+    }
+    return (
+        sliced.withColumns(neighbours)
+        .where(is_start | ~is_inner)
+        .withColumn("lane", F.when(is_inner, F.col("slice_hash")))
+        .withColumn("previous_status", previous_status)
+        .where(is_start)
+        .withColumnRenamed("sampled_at", "started_at")
+    )
+
+
 def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     """One row per run and slice. Run 0 is the idle start of a slice, which may end a session."""
     up_to_here = _in_slice(sliced).rowsBetween(Window.unboundedPreceding, Window.currentRow)

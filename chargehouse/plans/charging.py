@@ -1,64 +1,86 @@
-"""Plans that report on charger use and on energy, straight from the lake."""
+"""Plans that report on charger use and on energy, straight from the lake.
+
+Those that take a `warehouse_dir` read the tables stored there instead, if it is given, and so need
+not derive the daily fact from all samples again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargehouse.lake.reader import Lake
 from chargehouse.lake.tables import POWER_PLANTS
 from chargehouse.operators import sessions
-from chargehouse.plans.workspace import lake_mart
+from chargehouse.plans.workspace import lake_mart, open_mart
 from chargehouse.reports import activity, energy, usage
 from chargehouse.warehouse import dimensions, occupancy
-from chargehouse.warehouse.marts import LakeMart
+from chargehouse.warehouse.marts import Mart
 
 
-def station_daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_daily_averages(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each station's typical daily minutes, energy and cars, with its position."""
-    mart = lake_mart(spark, data_dir)
+    mart = open_mart(spark, data_dir, warehouse_dir)
     return usage.station_daily_averages(mart.daily_fact, mart.evses, mart.locations)
 
 
-def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_totals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each station's minutes, energy and cars over the whole period, with its position."""
-    mart = lake_mart(spark, data_dir)
+    mart = open_mart(spark, data_dir, warehouse_dir)
     return usage.station_totals(mart.daily_fact, mart.evses, mart.locations)
 
 
-def station_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_daily_totals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Minutes, energy and cars per station and day."""
-    mart = lake_mart(spark, data_dir)
+    mart = open_mart(spark, data_dir, warehouse_dir)
     return usage.station_daily_totals(mart.daily_fact, mart.evses, mart.locations)
 
 
-def canton_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def canton_totals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How much the chargers of each canton were used over the whole period."""
-    mart = lake_mart(spark, data_dir)
+    mart = open_mart(spark, data_dir, warehouse_dir)
     return usage.canton_totals(mart.daily_fact, mart.evses)
 
 
-def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_totals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How much the chargers of each region were used over the whole period."""
-    mart = lake_mart(spark, data_dir)
+    mart = open_mart(spark, data_dir, warehouse_dir)
     return usage.region_totals(mart.daily_fact, mart.evses)
 
 
-def region_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_capacity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Renewable and total generating capacity per region."""
-    return energy.region_capacity(lake_mart(spark, data_dir).plants)
+    return energy.region_capacity(open_mart(spark, data_dir, warehouse_dir).plants)
 
 
-def canton_charging_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def canton_charging_shares(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each canton's charged energy in percent of its monthly renewable production."""
-    return _canton_shares(lake_mart(spark, data_dir))
+    return _canton_shares(open_mart(spark, data_dir, warehouse_dir))
 
 
-def region_charging_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_charging_shares(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Charged energy against monthly renewable production per region."""
-    return energy.region_charging_shares(_canton_shares(lake_mart(spark, data_dir)))
+    return energy.region_charging_shares(_canton_shares(open_mart(spark, data_dir, warehouse_dir)))
 
 
-def fleet_need_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_need_shares(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The need of each canton's electric fleet in percent of its renewable production."""
-    mart = lake_mart(spark, data_dir)
+    mart = open_mart(spark, data_dir, warehouse_dir)
     return energy.fleet_need_shares(_canton_shares(mart), mart.cars)
 
 
@@ -68,6 +90,11 @@ def chargers_per_electric_car(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.supply_per_car(dimensions.cantons(spark), mart.evses, mart.cars)
 
 
+def region_chargers_per_electric_car(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's stations, charging points and power beside its electric fleet."""
+    return energy.region_supply_per_car(chargers_per_electric_car(spark, data_dir))
+
+
 def plant_capacity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generating capacity that came into operation each year, per main category."""
     return energy.capacity_by_year(Lake(spark, data_dir).read(POWER_PLANTS))
@@ -141,7 +168,7 @@ def approx_daily_kwh_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.daily_kwh_quantiles(mart.daily_fact, mart.evses)
 
 
-def _canton_shares(mart: LakeMart) -> DataFrame:
+def _canton_shares(mart: Mart) -> DataFrame:
     return energy.canton_charging_shares(
         usage.canton_totals(mart.daily_fact, mart.evses), mart.plants
     )

@@ -15,7 +15,9 @@ from chargehouse.lake.loads import loaded_rows
 from chargehouse.plans.workspace import Workspace, lake_mart
 from chargehouse.sources.landing import open_landing
 from chargehouse.storage.scratch import materialize
+from chargehouse.storage.store import TableStore
 from chargehouse.storage.table import Table
+from chargehouse.streaming import live_arrivals
 from chargehouse.streaming import status_jobs as jobs
 from chargehouse.streaming.replay import replay
 from chargehouse.streaming.sinks import StreamSink
@@ -23,12 +25,14 @@ from chargehouse.streaming.sinks import StreamSink
 
 def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each landed status poll to the lake exactly once, in the order of arrival."""
-    workspace = Workspace(spark)
-    sink = StreamSink(workspace.lake, f"{workspace.root}/checkpoints/status_log")
-    polls = open_landing(spark, data_dir).files("status")
-    job = partial(jobs.ingest_polls, sink=sink)
-    replay(polls, F.unix_micros("landed_at"), ["file_name", "body"], job)
-    return loaded_rows(workspace.lake, "status").drop("seq", "stamp")
+    lake = _replay_polls(spark, data_dir, jobs.ingest_polls)
+    return loaded_rows(lake, "status").drop("seq", "stamp")
+
+
+def stream_polls_to_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn landed polls into a table of car arrivals, which late polls correct."""
+    store = _replay_polls(spark, data_dir, live_arrivals.track_arrivals)
+    return store.read_or_empty(live_arrivals.ARRIVALS).drop("date", "opens_day")
 
 
 def stream_daily_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,16 @@ def stream_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_status(spark, data_dir, jobs.outage_periods, jobs.OUTAGES).drop("date")
 
 
+def _replay_polls(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]
+) -> TableStore:
+    workspace = Workspace(spark)
+    sink = StreamSink(workspace.lake, f"{workspace.root}/checkpoints/status_log")
+    polls = open_landing(spark, data_dir).files("status")
+    replay(polls, F.unix_micros("landed_at"), ["file_name", "body"], partial(job, sink=sink))
+    return workspace.lake
+
+
 def _replay_status(
     spark: SparkSession,
     data_dir: str,

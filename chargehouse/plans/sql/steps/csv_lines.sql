@@ -21,6 +21,6 @@ WITH files AS (
 SELECT file_name, dataset, header, fields,
        [if(regexp_full_match(f, ' *[+-]?[0-9]+ *'), try_cast(f AS BIGINT), NULL) FOR f IN fields]
            AS numbers,
-       row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_index
+       row_number() OVER (PARTITION BY dataset ORDER BY file_name, line_no) - 1 AS row_index
 FROM headed
 WHERE place > 1 AND len(fields) <= len(header)

@@ -5,17 +5,19 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargehouse.columns import CANTON
 from chargehouse.lake import loads
 from chargehouse.lake.reader import Lake
 from chargehouse.lake.tables import EVSE_REGISTER, POWER_PLANTS, STATUS_LOG, ZIP_CODES
 from chargehouse.operators.changes import compare
-from chargehouse.operators.frames import row_counts
+from chargehouse.operators.frames import labelled, row_counts
 from chargehouse.plans.workspace import Workspace, lake_mart
 from chargehouse.quality.warehouse_checks import daily_control_totals
 from chargehouse.reports import extracts, usage, views
 from chargehouse.sources.landing import open_landing
+from chargehouse.storage.catalog import qualified
 from chargehouse.storage.database import Database, default_database
-from chargehouse.storage.scratch import checkpoint
+from chargehouse.storage.scratch import checkpoint, new_folder
 from chargehouse.storage.store import TableStore
 from chargehouse.storage.table import Table
 from chargehouse.warehouse import build, dimensions, incremental, legacy, tables
@@ -104,7 +106,9 @@ def fact_electric_cars(
 
 def fact_plants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the power plants with keys and monthly production, and the row counts of the load."""
-    warehouse = _build(spark, data_dir, output_dir, tables.POSTAL_CODES, tables.PLANTS)
+    root = Workspace(spark, output_dir).root
+    postal_codes_backfill(spark, data_dir, root)
+    warehouse = _build(spark, data_dir, root, tables.PLANTS)
     stages = {
         "offered": Lake(spark, data_dir).read(POWER_PLANTS),
         "rejected": warehouse.read_rejected(tables.PLANTS),
@@ -123,7 +127,8 @@ def fact_occupancy_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store sessions, occupied minutes and kWh per charging point and day."""
-    return _build(spark, data_dir, output_dir, tables.DAILY_FACT).read(tables.DAILY_FACT)
+    fact = lake_mart(spark, data_dir).daily_fact
+    return Workspace(spark, output_dir).stored(tables.DAILY_FACT, fact)
 
 
 def fact_occupancy_period(
@@ -151,6 +156,36 @@ def publish_report_views(
     return views.view_sizes(spark)
 
 
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take in landed polls and a new register; show what a dashboard sees before and after.
+
+    The first run builds the tables and publishes the views. The dashboard is a second session.
+    """
+    workspace = Workspace(spark, output_dir)
+    lake, warehouse = Lake(spark, workspace.lake.root, data_dir), workspace.warehouse
+    missing = {table for table in views.BASE_TABLES if not warehouse.exists(table)}
+    build.build_tables(lake, warehouse, missing - {tables.DAILY_FACT})
+    if tables.DAILY_FACT in missing:
+        incremental.refresh_daily_fact(lake, warehouse)
+    views.publish_views(warehouse)
+
+    dashboard = spark.newSession()
+    query = f"SELECT * FROM {qualified(spark.catalog.currentDatabase(), views.CANTON_TOTALS)}"
+
+    def reading(stage: str) -> str:
+        totals, folder = dashboard.sql(query), new_folder(spark, "reading")
+        ordered = totals.select(CANTON, *totals.drop(CANTON).columns)
+        labelled(ordered, stage=stage).write.parquet(folder)
+        return folder
+
+    before = reading("before")
+    loads.load(open_landing(spark, data_dir), workspace.lake, ["status", "evse", "locations"])
+    incremental.refresh_warehouse(lake, warehouse)
+    return spark.read.parquet(before, reading("after"))
+
+
 def files_to_canton_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -170,7 +205,8 @@ def occupancy_day_incremental(
     """Merge newly landed polls into the stored daily fact, and show what became of each row."""
     workspace = Workspace(spark, output_dir)
     lake = Lake(spark, workspace.lake.root, delivered_root=data_dir)
-    incremental.refresh_daily_fact(lake, workspace.warehouse)
+    if not workspace.warehouse.exists(tables.DAILY_FACT):
+        incremental.refresh_daily_fact(lake, workspace.warehouse)
     before = workspace.warehouse.read(tables.DAILY_FACT)
     loads.load(open_landing(spark, data_dir), workspace.lake, ["status"])
     incremental.refresh_daily_fact(lake, workspace.warehouse)
@@ -208,6 +244,15 @@ def export_usage_measures(
     return extracts.exported_usage(exports)
 
 
+def export_energy_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export daily and per-period use with power and kWh as two CSV data sets, and read them."""
+    mart, exports = lake_mart(spark, data_dir), Workspace(spark, output_dir).exports
+    extracts.export_energy(mart.status_log, mart.evse_register, exports)
+    return extracts.exported_energy(exports)
+
+
 def publish_facts_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

@@ -7,13 +7,20 @@ from chargehouse.storage.exports import CsvExports
 from chargehouse.storage.scratch import new_folder
 from chargehouse.storage.store import TableStore
 from chargehouse.storage.table import Table
-from chargehouse.warehouse.marts import LakeMart
+from chargehouse.warehouse.marts import LakeMart, Mart, StoredMart
 
 
 def lake_mart(spark: SparkSession, data_dir: str) -> LakeMart:
     return LakeMart(Lake(spark, data_dir))
 
 
+def open_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Mart:
+    """The stored warehouse if one is named, else the lake."""
+    if warehouse_dir:
+        return StoredMart(TableStore(spark, warehouse_dir))
+    return lake_mart(spark, data_dir)
+
+
 class Workspace:
     """The folder that a plan writes to."""
 

@@ -104,16 +104,20 @@ def supply_per_car(cantons: DataFrame, evses: DataFrame, cars: DataFrame) -> Dat
         F.count("*").alias("n_evses"),
         F.sum("power").alias("installed_kw"),
     )
-    return (
+    return _with_supply_ratios(
         cantons.select(CANTON, "region_name")
         .join(supply, CANTON, "left")
         .join(fleet_per_canton(cars), CANTON, "left")
         .fillna(0)
-        .withColumn("cars_per_evse", F.try_divide("sum_ecars", "n_evses"))
-        .withColumn("kw_per_car", F.try_divide("installed_kw", "sum_ecars"))
     )
 
 
+def region_supply_per_car(canton_supply: DataFrame) -> DataFrame:
+    """The totals of `supply_per_car` added up per region, with the ratios of those sums."""
+    totals = summed("n_stations", "n_evses", "installed_kw", "sum_ecars")
+    return _with_supply_ratios(canton_supply.groupBy("region_name").agg(*totals))
+
+
 def capacity_by_year(power_plants: DataFrame) -> DataFrame:
     """The power that came into operation per main category and year, from the lake's plant list."""
     keys = ["main_category", "beginning_of_operation"]
@@ -129,6 +133,15 @@ def capacity_by_year(power_plants: DataFrame) -> DataFrame:
     )
 
 
+def _with_supply_ratios(totals: DataFrame) -> DataFrame:
+    return totals.withColumns(
+        {
+            "cars_per_evse": F.try_divide("sum_ecars", "n_evses"),
+            "kw_per_car": F.try_divide("installed_kw", "sum_ecars"),
+        }
+    )
+
+
 def _percent(part: Column, base: Column) -> Column:
     return F.try_divide(100 * part, base)
 

@@ -1,13 +1,21 @@
-"""The nine dashboard reports as named SQL views over the stored warehouse."""
+"""The nine dashboard reports as named SQL views over the stored warehouse.
+
+A catalog keeps a view as SQL text, so the reports of `usage` and `energy` are defined once more in
+`view_sql/`. Tests hold the two forms equal.
+"""
+
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargehouse.codes import CAPACITY_FACTORS
+from chargehouse.concurrency import for_each
 from chargehouse.operators.frames import labelled, union_all
-from chargehouse.reports import energy, usage
-from chargehouse.storage.store import TableStore
+from chargehouse.reports import usage
+from chargehouse.storage import catalog
+from chargehouse.storage.store import MissingTableError, TableStore
 from chargehouse.warehouse import tables
-from chargehouse.warehouse.marts import StoredMart
 
 STATION_AVERAGES = "daily_average_charging_stations_occupancy"
 STATION_TOTALS = "sum_charging_stations_occupancy"
@@ -32,6 +40,7 @@ VIEWS = (
 )
 # The warehouse tables that the views read.
 BASE_TABLES = (
+    tables.CANTONS,
     tables.POSTAL_CODES,
     tables.EVSES,
     tables.LOCATIONS,
@@ -40,6 +49,9 @@ BASE_TABLES = (
     tables.DAILY_FACT,
 )
 
+_EVSE_TOTALS = "evse_occupancy_totals"
+_DEFINITIONS = Path(__file__).with_name("view_sql")
+
 
 def usage_reports(fact: DataFrame, evses: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
     """The five usage reports under their view names."""
@@ -52,32 +64,32 @@ def usage_reports(fact: DataFrame, evses: DataFrame, locations: DataFrame) -> di
     }
 
 
-def publish_views(warehouse: TableStore) -> None:
-    """Create or replace the nine views in the session. They store no rows.
+def publish_views(warehouse: TableStore, database: str | None = None) -> None:
+    """Name the base tables and the nine views in a database, by default the current one.
 
-    The views follow every later write through `warehouse`. After another process has written,
-    publish again, as one would refresh any Parquet table.
+    The views store no rows and follow every later write to the tables. Any session of the same
+    catalog can query them; for other processes to do so, the catalog must be a metastore.
     """
-    spark, mart = warehouse.spark, StoredMart(warehouse)
-
-    def publish(name: str, report: DataFrame) -> None:
-        report.createOrReplaceTempView(name)
+    spark = warehouse.spark
+    database = database or spark.catalog.currentDatabase()
+    for table in BASE_TABLES:
+        if not warehouse.exists(table):
+            raise MissingTableError(f"There is no table {table.name} in {warehouse.root}.")
+    for_each(spark, lambda t: catalog.register(warehouse.editions(t), t, database), BASE_TABLES)
 
-    for name, report in usage_reports(mart.daily_fact, mart.evses, mart.locations).items():
-        publish(name, report)
-    publish(REGION_CAPACITY, energy.region_capacity(mart.plants))
-    publish(CANTON_SHARES, energy.canton_charging_shares(spark.table(CANTON_TOTALS), mart.plants))
-    publish(REGION_SHARES, energy.region_charging_shares(spark.table(CANTON_SHARES)))
-    publish(FLEET_SHARES, energy.fleet_need_shares(spark.table(CANTON_SHARES), mart.cars))
-    warehouse.after_write(publish_views)
+    renewables = ", ".join(map(str, CAPACITY_FACTORS))
+    for name in (_EVSE_TOTALS, *VIEWS):
+        template = (_DEFINITIONS / f"{name}.sql").read_text(encoding="utf-8")
+        query = template.format(database=catalog.qualified(database), renewables=renewables)
+        spark.sql(f"CREATE OR REPLACE VIEW {catalog.qualified(database, name)} AS {query}")
 
 
 def view_sizes(spark: SparkSession) -> DataFrame:
-    """The numbers of rows and columns that SQL finds in each published view."""
+    """The numbers of rows and columns that SQL finds in each view of the current database."""
 
     def size(name: str) -> DataFrame:
-        rows = spark.sql(f"SELECT count(*) AS row_count FROM {name}")
-        columns = F.lit(len(spark.table(name).columns))
-        return labelled(rows, view_name=name).withColumn("column_count", columns)
+        view = spark.sql(f"SELECT * FROM {name}")
+        rows = labelled(view.agg(F.count("*").alias("row_count")), view_name=name)
+        return rows.withColumn("column_count", F.lit(len(view.columns)))
 
-    return union_all(size(name) for name in VIEWS)
+    return union_all(for_each(spark, size, VIEWS))

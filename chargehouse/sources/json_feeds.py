@@ -34,6 +34,8 @@ LOCATION_FEATURE = "struct<id string, geometry struct<coordinates array<string>>
 NOT_JSON = "not a complete JSON document"
 NO_STAMP = "no valid stamp in the file name"
 
+_END = "end of the body"
+
 
 def with_capture_time(files: DataFrame) -> DataFrame:
     """Add `stamp`, `captured_at` and `date` from file names like `status_<stamp>_<page>.json`.
@@ -41,10 +43,15 @@ def with_capture_time(files: DataFrame) -> DataFrame:
     The time comes from the name, not the clock, so a late or repeated load gives the same rows. It
     is null unless the stamp is valid.
     """
+    stamp = F.regexp_extract("file_name", r"\A[^_]*_([^_]*)_", 1)
+    return with_stamp_time(files.withColumn("stamp", stamp))
+
+
+def with_stamp_time(rows: DataFrame) -> DataFrame:
+    """Add `captured_at` and `date` from `stamp`; null unless it is valid."""
     stamp = Stamp(F.col("stamp_number"))
     return (
-        files.withColumn("stamp", F.regexp_extract("file_name", r"\A[^_]*_([^_]*)_", 1))
-        .withColumn("stamp_number", stamp_number(F.col("stamp")))
+        rows.withColumn("stamp_number", stamp_number(F.col("stamp")))
         .withColumn("captured_at", F.when(stamp.is_valid, stamp.time))
         .withColumn("date", F.when(stamp.is_valid, stamp.date))
         .drop("stamp_number")
@@ -109,19 +116,25 @@ def location_rows(files: DataFrame) -> DataFrame:
 def _parse(
     files: DataFrame, field: str, element_type: str, requirements: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Replace each body by the `elements` of its top-level array `field`, and check the file."""
-    schema = f"{field} array<{element_type}>"
-    elements = F.from_json("body", schema, {"allowSingleQuotes": "false"})[field]
-    # `from_json` salvages what it can and overlooks trailing text, so syntax is tested separately.
-    is_one_document = F.json_array_length(F.concat(F.lit("["), "body", F.lit(', "end"]'))) == 2
+    """Replace each body by the `elements` of its top-level array `field`, and check the file.
+
+    The body is parsed once, into a variant. A value of the wrong shape then becomes null by itself
+    and does not take its neighbours with it.
+    """
+    # The parser overlooks trailing text, so the body is made one of two values in an array.
+    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')))
+    parsed = files.withColumn("document", F.explode(F.array(document)))
+    ends_there = F.try_variant_get("document", "$[1]", "string") == _END
     reason = first_unmet(
         {
             **(requirements or {}),
-            NOT_JSON: is_one_document,
+            NOT_JSON: ends_there & F.try_variant_get("document", "$[2]", "variant").isNull(),
             f"no {field} array": F.col("elements").isNotNull(),
         }
     )
-    return files.withColumn("elements", elements).withColumn(REASON, reason).drop("body")
+    elements = F.try_variant_get("document", f"$[0].{field}", f"array<{element_type}>")
+    checked = parsed.withColumn("elements", elements).withColumn(REASON, reason)
+    return checked.drop("body", "document")
 
 
 def _records(field: str) -> Column:

@@ -10,12 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargehouse.storage.scratch import checkpoint
+from chargehouse.storage.store import distinct_values
 from chargehouse.storage.table import Table
 
 URL_SETTING = "spark.chargehouse.jdbc.url"
 
 _SQL_TYPES = {
-    "string": "VARCHAR(1024)",
+    "string": "VARCHAR({width})",
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
@@ -28,39 +30,53 @@ class Database:
     """A database that speaks standard SQL. Its JDBC library must be on Spark's class path.
 
     `properties` go to the connection, for instance `user` and `password`. `connections` limits how
-    many tasks talk to the database at once.
+    many tasks talk to the database at once. A new table's texts get `text_width`, or as much more
+    as its first delivery needs.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_width: int = 255
 
     def replace_dates(self, table: Table, rows: DataFrame) -> None:
         """Create the table if it is absent, and replace its rows on the dates that `rows` hold.
 
-        Executors fill a staging table, where a retried task may insert its rows twice. A single
-        transaction then moves the distinct rows over, so readers see all of a delivery or none of
-        it. Any error, such as a broken key, is raised and leaves the table as it was.
+        Executors fill a staging table of this delivery alone, where a retried task may insert its
+        rows twice. One transaction per date then moves the distinct rows over, so readers see all
+        of a date's new rows or none. Any error, such as a broken key, is raised and leaves that
+        date as it was. Texts that an existing table cannot hold are refused before any write.
         """
-        # Some databases ignore trailing blanks when they compare text. Each text key therefore gets
-        # its length as a further key column, which keeps such values apart.
-        lengths = {f"{name}_length": name for name in table.key if table.types[name] == "string"}
-        delivery = table.conform(rows).withColumns({a: F.length(b) for a, b in lengths.items()})
-        definitions = ", ".join(f'"{name}" {_SQL_TYPES[kind]}' for name, kind in delivery.dtypes)
-        columns, key = _quoted(*delivery.columns), _quoted(*table.key, *lengths)
-        target, staging = _quoted(table.name), _quoted(f"{table.name}_staging")
-
-        self._create_if_absent(table.name, f"{definitions}, PRIMARY KEY ({key})")
-        self._create_if_absent(f"{table.name}_staging", definitions)
-        self._execute(f"TRUNCATE TABLE {staging}")
-        writer = delivery.repartition(self.connections).write.option("batchsize", 10_000)
-        writer.jdbc(self.url, staging, "append", dict(self.properties))
-        self._execute(
-            f'DELETE FROM {target} WHERE "date" IN (SELECT DISTINCT "date" FROM {staging})',
-            f"INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
-            f"TRUNCATE TABLE {staging}",
-        )
+        rows = checkpoint(table.conform(rows))
+        texts = [name for name, kind in table.types.items() if kind == "string"]
+        sizes = rows.agg(F.count("*"), *(F.max(F.octet_length(name)) for name in texts)).first()
+        width = max(size or 0 for size in (self.text_width, *sizes[1:]))
+        # Some databases ignore trailing blanks when they compare text. A text's length, as one
+        # more column, keeps such values apart.
+        lengths = {f"{name}_length": F.length(name) for name in table.key if name in texts}
+        delivery = rows.withColumns(lengths)
+
+        if not self._widths(table.name):
+            key = [*table.key, *(lengths if self._ignores_trailing_blanks() else ())]
+            declared = delivery.drop(*(name for name in lengths if name not in key))
+            definitions = f"{_definitions(declared, width)}, PRIMARY KEY ({_quoted(*key)})"
+            self._execute(f"CREATE TABLE {_quoted(table.name)} ({definitions})")
+        widths = self._widths(table.name)
+        for name in texts:
+            if not rows.where(F.length(name) > widths[name]).isEmpty():
+                raise ValueError(f"{table.name}.{name} holds only {widths[name]} characters.")
+
+        target, staged = _quoted(table.name), _quoted(*delivery.columns)
+        columns = _quoted(*table.columns, *(name for name in lengths if name in widths))
+        with self._staged(delivery, width) as staging:
+            for date in sorted(distinct_values(rows, "date"), key=str):
+                on_date = f"\"date\" = {{d '{date}'}}"
+                self._execute(
+                    f"DELETE FROM {target} WHERE {on_date}",
+                    f"INSERT INTO {target} ({columns}) SELECT {columns} "
+                    f"FROM (SELECT DISTINCT {staged} FROM {staging} WHERE {on_date}) delivered",
+                )
 
     def read(self, table: Table) -> DataFrame:
         """The whole table, read in parallel by ranges of `date`."""
@@ -84,13 +100,39 @@ class Database:
         )
         return table.conform(rows)
 
-    def _create_if_absent(self, name: str, definitions: str) -> None:
+    @contextmanager
+    def _staged(self, rows: DataFrame, width: int) -> Iterator[str]:
+        with self._scratch_table(_definitions(rows, width)) as staging:
+            writer = rows.repartition(self.connections).write.option("batchsize", 10_000)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            self._execute(f'CREATE INDEX "dates_{uuid.uuid4().hex}" ON {staging} ("date")')
+            yield staging
+
+    @contextmanager
+    def _scratch_table(self, definitions: str) -> Iterator[str]:
+        """A new table with a name of its own, which lasts as long as the context."""
+        name = _quoted(f"staging_{uuid.uuid4().hex}")
+        self._execute(f"CREATE TABLE {name} ({definitions})")
+        try:
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {name}")
+
+    def _ignores_trailing_blanks(self) -> bool:
+        with self._scratch_table('"text" VARCHAR(2)') as probe, self._connection() as connection:
+            statement = connection.createStatement()
+            statement.execute(f"INSERT INTO {probe} VALUES ('a ')")
+            return statement.executeUpdate(f"DELETE FROM {probe} WHERE \"text\" = 'a'") > 0
+
+    def _widths(self, name: str) -> dict[str, int]:
+        """The size of each column of a table; nothing if there is no such table."""
+        widths = {}
         with self._connection() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
-            if not found.next():
-                connection.createStatement().execute(
-                    f"CREATE TABLE {_quoted(name)} ({definitions})"
-                )
+            found = connection.getMetaData().getColumns(None, connection.getSchema(), name, None)
+            while found.next():
+                if found.getString("TABLE_NAME") == name:
+                    widths[found.getString("COLUMN_NAME")] = found.getInt("COLUMN_SIZE")
+        return widths
 
     def _execute(self, *statements: str) -> None:
         with self._connection() as connection:
@@ -137,5 +179,10 @@ def default_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def _definitions(rows: DataFrame, width: int) -> str:
+    kinds = ((name, _SQL_TYPES[kind].format(width=width)) for name, kind in rows.dtypes)
+    return ", ".join(f'"{name}" {kind}' for name, kind in kinds)
+
+
 def _quoted(*names: str) -> str:
     return ", ".join(f'"{name}"' for name in names)

@@ -1,47 +1,69 @@
-"""Write-once folders, which make replacing a data set atomic.
+"""Write-once folders and numbered manifests, which make changing a data set atomic.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a stopped job leaves no
-table at all. Here every write goes to a new numbered folder and counts only once Spark has put its
-`_SUCCESS` marker there. Nothing is ever deleted. One job at a time may write to a data set.
+table at all. Here every write goes to a new folder, and counts only once a small manifest lists it
+among the live ones. Readers open the latest manifest and list nothing, however many came before.
+Nothing is ever deleted. One job at a time may write to a data set.
 """
 
-import re
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from chargehouse.storage.files import base_name, glob
+from chargehouse.storage import files
+
+
+@dataclass(frozen=True)
+class Edition:
+    """A state of a data set. Number 0 is the state before its first write.
+
+    `label` names the input of the write. `folders` hold the live rows, relative to the data set.
+    `changed` gives, for each partition, the number of the last edition that changed its rows.
+    """
+
+    number: int = 0
+    label: str | None = None
+    folders: list[str] = field(default_factory=list)
+    changed: dict[str, int] = field(default_factory=dict)
 
 
 class Editions:
-    """The folders `edition=<number>-<label>` of one data set."""
+    """The editions of the data set in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._hint = f"{folder}/_manifests/latest"
 
-    def started(self) -> list[str]:
-        """All editions, oldest first, including those whose job never finished."""
-        return glob(self.spark, f"{self.folder}/edition=*")
-
-    def complete(self) -> list[str]:
-        """The editions that readers may use, oldest first."""
-        markers = glob(self.spark, f"{self.folder}/edition=*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+    def latest(self) -> Edition:
+        """The hint may lag behind after a stop, so later manifests are looked for."""
+        number = int(files.read_text(self.spark, self._hint) or 0)
+        while files.exists(self.spark, self._manifest(number + 1)):
+            number += 1
+        if not number:
+            return Edition()
+        return Edition(**json.loads(files.read_text(self.spark, self._manifest(number))))
 
-    def latest_label(self) -> str | None:
-        complete = self.complete()
-        return base_name(complete[-1]).partition("-")[2] if complete else None
+    def save(self, writer: DataFrameWriter, number: int, suffix: str = "") -> str:
+        """Let `writer` fill a new folder for edition `number`, and return the folder's name."""
+        name = f"edition={number:09d}-{uuid.uuid4().hex[:12]}{suffix}"
+        writer.save(f"{self.folder}/{name}")
+        return name
 
-    def add(self, writer: DataFrameWriter, label: str = "") -> str:
-        """Let `writer` save the next edition, and return its folder."""
-        if not re.fullmatch(r"[\w.-]*", label):
-            raise ValueError(f"The label {label!r} cannot be part of a folder name.")
-        started = self.started()
-        number = edition_number(started[-1]) + 1 if started else 1
-        folder = f"{self.folder}/edition={number:09d}" + (f"-{label}" if label else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
-        return folder
+    def commit(self, edition: Edition) -> None:
+        """Make `edition` the latest. Fails if another job has taken its number."""
+        files.publish_text(self.spark, self._manifest(edition.number), json.dumps(asdict(edition)))
+        files.write_text(self.spark, self._hint, str(edition.number))
 
+    def obsolete(self) -> list[str]:
+        """Superseded and abandoned folders. That of a write in progress is not among them."""
+        latest = self.latest()
+        needed = {folder.partition("/")[0] for folder in latest.folders}
+        names = map(files.base_name, files.glob(self.spark, f"{self.folder}/edition=*"))
+        upcoming = f"edition={latest.number + 1:09d}"
+        return [f"{self.folder}/{name}" for name in names if name < upcoming and name not in needed]
 
-def edition_number(folder: str) -> int:
-    return int(base_name(folder).removeprefix("edition=").partition("-")[0])
+    def _manifest(self, number: int) -> str:
+        return f"{self.folder}/_manifests/{number:09d}.json"

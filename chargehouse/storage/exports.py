@@ -3,8 +3,9 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargehouse.storage.editions import Editions
+from chargehouse.storage.editions import Edition, Editions
 from chargehouse.storage.store import MissingTableError
 from chargehouse.storage.table import Table
 
@@ -16,6 +17,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark pads part numbers to five digits, so only names within such a range sort by number.
+_PARTS_PER_RANGE = 100_000
 
 
 class CsvExports:
@@ -25,23 +28,29 @@ class CsvExports:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, table: Table, rows: DataFrame) -> str:
-        """Write one file per partition, named in partition order, and return their folder."""
-        return self._editions(table).add(
-            table.conform(rows).write.format("csv").options(**_DIALECT)
-        )
+    def write(self, table: Table, rows: DataFrame, sorted_by: str | None = None) -> None:
+        """Write one file per partition. If the rows are `sorted_by` a column, so are the paths."""
+        rows, ranges = table.conform(rows), []
+        if sorted_by:
+            number = F.floor(F.spark_partition_id() / _PARTS_PER_RANGE)
+            rows, ranges = rows.withColumn("range", F.format_string("%05d", number)), ["range"]
+            rows = rows.sortWithinPartitions("range", sorted_by)
+        editions = self._editions(table)
+        number = editions.latest().number + 1
+        writer = rows.write.format("csv").options(**_DIALECT).partitionBy(*ranges)
+        editions.commit(Edition(number, folders=[editions.save(writer, number)]))
 
     def folder(self, table: Table) -> str:
         """Where the files of the current export are."""
-        complete = self._editions(table).complete()
-        if not complete:
-            raise MissingTableError(f"There is no export {table.name} in {self.root}.")
-        return complete[-1]
+        editions = self._editions(table)
+        for name in editions.latest().folders:
+            return f"{editions.folder}/{name}"
+        raise MissingTableError(f"There is no export {table.name} in {self.root}.")
 
     def read(self, table: Table) -> DataFrame:
         # Spark reads "" as null too, unless some other text is declared to mean null.
         unused_text = uuid.uuid4().hex
-        reader = self.spark.read.schema(table.schema).options(**_DIALECT)
+        reader = self.spark.read.schema(table.schema).options(**_DIALECT, recursiveFileLookup=True)
         return reader.csv(
             self.folder(table), nullValue=unused_text, multiLine=True, mode="FAILFAST"
         )

@@ -1,12 +1,20 @@
 """Folders on any file system that Spark can read: local, HDFS or object storage."""
 
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+class Size(NamedTuple):
+    files: int
+    length: int
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match `pattern`, in name order."""
     file_system, path = _resolve(spark, pattern)
@@ -14,12 +22,54 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new path, which must not exist yet."""
+    """Give a file or folder a new path, which must not exist yet."""
     (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
     if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def size(spark: SparkSession, folder: str) -> Size:
+    """How many files a folder holds, and their bytes."""
+    file_system, path = _resolve(spark, folder)
+    summary = file_system.getContentSummary(path)
+    return Size(summary.getFileCount(), summary.getLength())
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """A small file's text; None if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a file that does not exist yet, such that nobody sees it half written."""
+    if exists(spark, location):
+        raise FileExistsError(location)
+    draft = f"{location}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    move(spark, draft, location)
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, which means the same in every process."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
@@ -38,5 +88,5 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for `location`."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,24 +1,29 @@
 """Parquet tables under one root folder.
 
-    <root>/<table>/edition=<number>/rejected=<false|true>[/date=<day>]/part-*.parquet
+    <root>/<table>/edition=<number>-<id>/rejected=<false|true>[/<partition>]/part-*.parquet
 
 A table's quarantine is part of the same write as its rows, so the two always belong together and
-the input is read once.
+the input is read once. A partition is a date, or a bucket of keys.
 """
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargehouse.operators.screening import REASON, RECORD
-from chargehouse.storage.editions import Editions, edition_number
+from chargehouse.storage import catalog
+from chargehouse.storage.editions import Edition, Editions
 from chargehouse.storage.files import base_name, glob
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.table import Refresh, Table
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+Partitions = Collection[datetime.date | int | None]
+
+# The name that Spark gives to the folder of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
@@ -31,113 +36,158 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._listeners: set[Callable[[TableStore], None]] = set()
 
-    def write(self, table: Table, rows: DataFrame, label: str = "") -> None:
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: str = "",
+        *,
+        whole: bool = False,
+        clear: Partitions = (),
+    ) -> None:
         """Store `rows` as `table.refresh` says, completely or not at all.
 
-        Rows that carry a `reject_reason` go to the table's quarantine. `label` names the input of
-        this write, so that a resumed job can tell from `has_label` that the work is done.
+        The old rows of the partitions in `clear` go even if no new row falls there, and with
+        `whole` all old rows go. Rows that carry a `reject_reason` enter the table's quarantine.
+        `label` names the input, so that a resumed job can tell from `has_label` that this is done.
         """
         screened = REASON in rows.columns
         typed = table.conform(rows, *([REASON, RECORD] if screened else []))
-        if table.refresh is Refresh.REPLACE_DATES:
-            # Otherwise every task would write a small file for every date.
-            typed = typed.hint("rebalance", "date")
-        rejected = F.col(REASON).isNotNull() if screened else F.lit(False)
-        folders = ["rejected", "date"] if table.is_partitioned else ["rejected"]
-        writer = typed.withColumn("rejected", rejected).write.format("parquet")
-        self._editions(table).add(writer.partitionBy(*folders), label)
-        for listener in self._listeners:
-            listener(self)
+        folders = {"rejected": F.col(REASON).isNotNull() if screened else F.lit(False)}
+        if table.partitioned_by:
+            folders[table.partitioned_by] = table.partition()
+        typed = typed.withColumns(folders)
+        if table.partitioned_by:
+            # Otherwise every task would write a small file for every partition.
+            typed = typed.hint("rebalance", table.partitioned_by)
+
+        old = self.editions(table).latest()
+        added = self.save_folders(table, typed, old.number + 1)
+        touched = {*map(partition_of, added), *map(_partition_name, clear)}
+        if whole or table.refresh is Refresh.REPLACE:
+            replaced = touched = touched | set(map(partition_of, old.folders))
+        elif table.refresh is Refresh.APPEND:
+            replaced = set(map(_partition_name, clear))
+        else:
+            replaced = touched
+        kept = [folder for folder in old.folders if partition_of(folder) not in replaced]
+        changed = old.changed | dict.fromkeys(touched, old.number + 1)
+        self.commit(table, Edition(old.number + 1, label, kept + added, changed))
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine, label: str = "") -> None:
-        """Store `combine(stored rows, changes, key)`. Dates without a change are left alone."""
-        stored = self.read_or_empty(table)
-        if table.refresh is Refresh.REPLACE_DATES:
+        """Store `combine(stored rows, changes, key)`. Unchanged partitions are left alone."""
+        partitions = None
+        if table.partitioned_by:
             changes = checkpoint(changes)
-            stored = stored.where(F.col("date").isin(*dates_of(changes)))
-        self.write(table, combine(stored, changes, table.key), label)
+            partitions = distinct_values(changes, table.partition())
+        stored = self.read_or_empty(table, partitions)
+        self.write(table, combine(stored, changes, table.key), label, clear=partitions or ())
+
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change what the DataFrame returns.
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not change what the DataFrame returns."""
-        if not self.exists(table):
+        With `partitions`, the folders of all others are not even listed.
+        """
+        edition = self.editions(table).latest()
+        if not edition.number:
             raise MissingTableError(f"There is no table {table.name} in {self.root}.")
-        return self.read_or_empty(table)
+        return self.scan(table, self._paths(table, edition, False, partitions))
 
-    def read_or_empty(self, table: Table) -> DataFrame:
+    def read_or_empty(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Like `read`, but a table that has never been written counts as empty."""
-        return self._scan(table, self.live_folders(table))
+        return self.scan(table, self.live_folders(table, partitions=partitions))
 
-    def read_rejected(self, table: Table) -> DataFrame:
+    def read_rejected(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The quarantine: the table's columns as far as known, the reason and the raw record."""
-        quarantine = Table(table.name, f"{table.schema}, {REASON} string, {RECORD} string")
-        return self._scan(quarantine, self.live_folders(table, rejected=True))
+        return self.scan(quarantine_of(table), self.live_folders(table, True, partitions))
 
     def exists(self, table: Table) -> bool:
-        return bool(self._editions(table).complete())
+        return self.last_edition(table) > 0
 
-    def has_label(self, table: Table, label: str) -> bool:
-        """Whether the table's latest complete write carries `label`."""
-        return self._editions(table).latest_label() == label
+    def label(self, table: Table) -> str | None:
+        """The label of the table's latest complete write."""
+        return self.editions(table).latest().label
 
-    def after_write(self, listener: Callable[["TableStore"], None]) -> None:
-        """Call `listener` after every further write through this object."""
-        self._listeners.add(listener)
+    def has_label(self, table: Table, label: str) -> bool:
+        return self.label(table) == label
 
-    def live_folders(self, table: Table, rejected: bool = False) -> list[str]:
+    def live_folders(
+        self, table: Table, rejected: bool = False, partitions: Partitions | None = None
+    ) -> list[str]:
         """The folders that hold the table's current rows, for any tool that reads Parquet."""
-        side = f"/rejected={str(rejected).lower()}"
-        return [folder for folder in self._live_folders(table) if side in folder]
+        return self._paths(table, self.editions(table).latest(), rejected, partitions)
 
     def last_edition(self, table: Table) -> int:
         """The number of the table's latest complete write; 0 if there is none."""
-        return max(map(edition_number, self._editions(table).complete()), default=0)
+        return self.editions(table).latest().number
 
     def dates_written_after(self, table: Table, edition: int) -> list[datetime.date]:
-        """The dates that have gained rows since `edition`, known from the folder names alone."""
-        dates = {
-            datetime.date.fromisoformat(base_name(folder).removeprefix("date="))
-            for folder in self.live_folders(table)
-            if edition_number(_edition_of(folder)) > edition
-        }
-        return sorted(dates)
+        """The dates whose rows have changed since `edition`, known from the manifest alone."""
+        changed = self.editions(table).latest().changed
+        names = {name for name, number in changed.items() if number > edition} - {NULL_PARTITION}
+        return sorted(map(datetime.date.fromisoformat, names))
 
     def obsolete_editions(self, table: Table) -> list[str]:
         """Superseded and abandoned folders, which a retention job may delete."""
-        editions = self._editions(table)
-        latest = max(editions.complete(), default="")
-        needed = {_edition_of(folder) for folder in self._live_folders(table)}
-        return [old for old in editions.started() if old < latest and old not in needed]
+        return self.editions(table).obsolete()
 
-    def _editions(self, table: Table) -> Editions:
+    def editions(self, table: Table) -> Editions:
         return Editions(self.spark, f"{self.root}/{table.name}")
 
-    def _live_folders(self, table: Table) -> list[str]:
-        editions = self._editions(table)
-        complete = editions.complete()
-        current = set(complete[-1:] if table.refresh is Refresh.REPLACE else complete)
-        leaves = "edition=*/rejected=*" + ("/date=*" if table.is_partitioned else "")
-        found = glob(self.spark, f"{editions.folder}/{leaves}")
-        folders = [folder for folder in found if _edition_of(folder) in current]
-        if table.refresh is not Refresh.REPLACE_DATES:
-            return folders
-        # A date belongs to the newest edition with any row on it, even if that row is rejected.
-        owners = {base_name(folder): _edition_of(folder) for folder in folders}
-        return [folder for folder in folders if owners[base_name(folder)] == _edition_of(folder)]
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
+    def save_folders(
+        self, table: Table, rows: DataFrame, number: int, suffix: str = ""
+    ) -> list[str]:
+        """Write rows that have their folder columns, without making them live yet."""
+        editions = self.editions(table)
+        columns = ["rejected", table.partitioned_by] if table.partitioned_by else ["rejected"]
+        name = editions.save(rows.write.format("parquet").partitionBy(*columns), number, suffix)
+        pattern = "/".join([editions.folder, name, *(f"{column}=*" for column in columns)])
+        return [path[path.rindex(name) :] for path in glob(self.spark, pattern)]
+
+    def commit(self, table: Table, edition: Edition) -> None:
+        """Make saved folders live, also for readers of the table's name in the catalog."""
+        self.editions(table).commit(edition)
+        self.repoint([table])
+
+    def repoint(self, tables: Iterable[Table]) -> None:
+        """Bring the tables' names in the catalog up to date, in case a stop came in between."""
+        for table in tables:
+            catalog.repoint(self.editions(table), table)
+
+    def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not paths:
             return table.of(self.spark).limit(0)
         reader = self.spark.read.schema(f"{table.schema}, edition string, rejected boolean")
-        scan = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        scan = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
         return scan.select(*table.columns)
 
+    def _paths(
+        self, table: Table, edition: Edition, rejected: bool, partitions: Partitions | None
+    ) -> list[str]:
+        side = f"/rejected={str(rejected).lower()}"
+        wanted = None if partitions is None else set(map(_partition_name, partitions))
+        return [
+            f"{self.root}/{table.name}/{folder}"
+            for folder in edition.folders
+            if side in folder and (wanted is None or partition_of(folder) in wanted)
+        ]
+
+
+def quarantine_of(table: Table) -> Table:
+    return Table(table.name, f"{table.schema}, {REASON} string, {RECORD} string")
+
+
+def distinct_values(rows: DataFrame, partition: Column | str) -> list:
+    """The partitions that the rows fall into. The calendar, or the buckets, keep the list short."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
 
-def dates_of(rows: DataFrame) -> list[datetime.date]:
-    """The distinct values of `date`, for pruning partitions. The calendar keeps the list short."""
-    return sorted(date for (date,) in rows.select("date").distinct().collect() if date)
+def partition_of(folder: str) -> str:
+    """The value in the last part of a folder's path."""
+    return base_name(folder).partition("=")[2]
 
 
-def _edition_of(folder: str) -> str:
-    return folder.rpartition("/rejected=")[0]
+def _partition_name(value: datetime.date | int | None) -> str:
+    return NULL_PARTITION if value is None else str(value)

@@ -5,15 +5,18 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargehouse.functions.stamps import date_of
+
 
 class Refresh(Enum):
     """What a write does to the rows that a table already holds."""
 
     REPLACE = auto()
     REPLACE_DATES = auto()
+    REPLACE_BUCKETS = auto()
     APPEND = auto()
 
 
@@ -24,6 +27,8 @@ class Table:
     `schema` is a flat list such as `"id bigint, name string"`. `key` identifies a row, the columns
     in `optional` may be null, and each table in `parents` is referred to through a column named
     like its key. Parquet enforces none of these rules; `quality.constraints` counts violations.
+    A table that is replaced bucket by bucket has its keys hashed into so many `buckets`. One
+    without a `date` can be filed under the day of the time column that it is `dated_by`.
     """
 
     name: str
@@ -32,6 +37,8 @@ class Table:
     optional: tuple[str, ...] = ()
     parents: tuple["Table", ...] = ()
     refresh: Refresh = Refresh.REPLACE
+    buckets: int = 16
+    dated_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -42,9 +49,18 @@ class Table:
         return list(self.types)
 
     @property
-    def is_partitioned(self) -> bool:
+    def partitioned_by(self) -> str | None:
         """Tables that keep their history are stored in one folder per `date`, if they have one."""
-        return self.refresh is not Refresh.REPLACE and "date" in self.types
+        if self.refresh is Refresh.REPLACE_BUCKETS:
+            return "bucket"
+        has_date = "date" in self.types or self.dated_by
+        return "date" if has_date and self.refresh is not Refresh.REPLACE else None
+
+    def partition(self) -> Column:
+        """The date or bucket that a row of a partitioned table belongs to."""
+        if self.partitioned_by == "bucket":
+            return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+        return date_of(F.col(self.dated_by)) if self.dated_by else F.col("date")
 
     def conform(self, rows: DataFrame, *further: str) -> DataFrame:
         """Pick the declared columns by name and give them their declared types."""

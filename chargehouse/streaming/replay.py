@@ -1,13 +1,13 @@
 """Replaying stored history through a streaming job, for instance to try a change on real data."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargehouse.concurrency import for_each
+from chargehouse.operators.ordering import even_ranges
 from chargehouse.storage.files import base_name, move
 from chargehouse.storage.scratch import new_folder
 
@@ -33,13 +33,6 @@ def replay(
 
     inbox = new_folder(spark, "inbox")
     reader = spark.readStream.schema(history.select(*columns).schema)
-    for folder in for_each(spark, prepare, _ranges(history, arrival, deliveries)):
+    for folder in for_each(spark, prepare, even_ranges(history, arrival, deliveries)):
         move(spark, folder, f"{inbox}/{base_name(folder)}")
         start_job(reader.parquet(inbox, recursiveFileLookup=True)).awaitTermination()
-
-
-def _ranges(history: DataFrame, arrival: Column, parts: int) -> list[tuple[int, int]]:
-    """Up to `parts` ranges, both ends included, that cover all values of `arrival`."""
-    first, last = (bound or 0 for bound in history.agg(F.min(arrival), F.max(arrival)).first())
-    starts = {first + (last - first + 1) * part // parts for part in range(parts + 1)}
-    return [(start, following - 1) for start, following in pairwise(sorted(starts))]

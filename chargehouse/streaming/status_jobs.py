@@ -14,11 +14,11 @@ from chargehouse.functions.energy import charging_kwh
 from chargehouse.functions.stamps import date_of, hour_start
 from chargehouse.lake.loads import append_status_polls
 from chargehouse.operators import arrivals
-from chargehouse.operators.changes import add_up, upsert
+from chargehouse.operators.changes import add_up, apply_changes, differences, upsert
 from chargehouse.operators.frames import summed, union_all
 from chargehouse.operators.periods import MAX_SILENCE_SECONDS, bucket_periods, merge_periods
 from chargehouse.operators.samples import is_occupied, occupied_samples, samples
-from chargehouse.operators.screening import reject
+from chargehouse.storage.compaction import STREAM_FOLDERS, compact
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.table import Refresh, Table
 from chargehouse.streaming.sinks import StreamSink
@@ -42,23 +42,25 @@ LATEST_STATUS = Table(
     """evse_id string, operator_id string, evse_status string, last_seen_at timestamp,
     last_occupied_at timestamp""",
     key=("evse_id",),
+    refresh=Refresh.REPLACE_BUCKETS,
 )
 OUTAGES = Table(
     "live_outage_periods",
     "evse_id string, first_seen_at timestamp, last_seen_at timestamp, n_samples bigint, date date",
-    key=("evse_id", "first_seen_at"),
+    key=("evse_id", "first_seen_at", "date"),
     refresh=Refresh.REPLACE_DATES,
 )
 SESSION_STARTS = Table(
     "live_session_starts",
     "seq bigint, evse_id string, started_at timestamp",
-    key=("seq",),
     refresh=Refresh.APPEND,
+    dated_by="started_at",
 )
 NEWEST_SAMPLES = Table(
     "live_newest_samples",
-    "evse_id string, sampled_at timestamp, seq bigint, occupied boolean",
+    "evse_id string, sampled_at timestamp, occupied boolean",
     key=("evse_id",),
+    refresh=Refresh.REPLACE_BUCKETS,
 )
 
 
@@ -118,7 +120,7 @@ def latest_status(status: DataFrame, sink: StreamSink) -> StreamingQuery:
 
     def merge(changed: DataFrame, label: str) -> None:
         # A repeated batch must run, to rebuild Spark's state; repeating an upsert does no harm.
-        sink.store.merge(LATEST_STATUS, checkpoint(changed), upsert, label)
+        sink.store.merge(LATEST_STATUS, changed, upsert, label)
 
     return sink.start(current, merge, mode="update")
 
@@ -128,8 +130,8 @@ def outage_periods(
 ) -> StreamingQuery:
     """Keep the periods in which an EVSE reports being out of service. Late samples can join two.
 
-    A period is stored under the `date` on which it ends, so a micro-batch rewrites only the dates
-    that its earliest sample can reach. Superseded periods move to the table's quarantine.
+    A period is stored under the `date` on which it ends, so a micro-batch reads only the dates
+    that its earliest sample can reach, and rewrites only those on which a period changes.
     """
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -139,12 +141,14 @@ def outage_periods(
         new = checkpoint(bucket_periods(broken, gap_seconds))
         earliest_end = F.timestamp_seconds(F.min(F.unix_seconds("first_seen_at")) - gap_seconds)
         since = new.agg(date_of(earliest_end)).first()[0]
-        stored = sink.store.read_or_empty(OUTAGES).where(F.col("date") >= F.lit(since))
+        if since is None:
+            return
+        dates = [date for date in sink.store.dates_written_after(OUTAGES, 0) if date >= since]
+        stored = sink.store.read_or_empty(OUTAGES, dates).join(new, "evse_id", "left_semi")
 
         merged = merge_periods(union_all([stored, new]), gap_seconds)
         merged = merged.withColumn("date", date_of(F.col("last_seen_at")))
-        superseded = stored.join(merged, [*OUTAGES.key, "date"], "left_anti")
-        sink.store.write(OUTAGES, union_all([merged, reject(superseded, "superseded")]), label)
+        sink.store.merge(OUTAGES, differences(stored, merged, OUTAGES.key), apply_changes, label)
 
     return sink.start(status, handle)
 
@@ -152,7 +156,8 @@ def outage_periods(
 def session_starts(status: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append an event whenever a car arrives. Events are final, so late samples are ignored.
 
-    `seq` must rise over the whole stream, as the append order of a log does.
+    Within a batch, logged rows count in the order of `seq`, and rows of landed polls by capture
+    time, file and position. `live_arrivals` is the job in which late polls count too.
 
     The state is a table of each EVSE's newest sample. Events are written before the state, so a
     repeat of the batch always finds the state that it needs.
@@ -162,9 +167,11 @@ def session_starts(status: DataFrame, sink: StreamSink) -> StreamingQuery:
     def handle(batch: DataFrame, label: str) -> None:
         if store.has_label(NEWEST_SAMPLES, label):
             return
-        step = arrivals.advance(store.read_or_empty(NEWEST_SAMPLES), batch)
+        state = store.read_or_empty(NEWEST_SAMPLES)
+        step = arrivals.advance(state, batch)
         if not store.has_label(SESSION_STARTS, label):
             store.write(SESSION_STARTS, step.starts, label)
-        store.write(NEWEST_SAMPLES, step.newest, label)
+        store.merge(NEWEST_SAMPLES, step.newest.subtract(state), upsert, label)
+        compact(store, SESSION_STARTS, min_folders=STREAM_FOLDERS)
 
     return sink.start(status, handle)

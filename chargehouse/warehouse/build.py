@@ -1,7 +1,7 @@
 """Building the warehouse from the lake."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -32,20 +32,24 @@ def build_warehouse(lake: Lake, warehouse: TableStore, rebuild: bool = False) ->
     label = lake.fingerprint()
     pending = [table for table in tables.ALL if rebuild or not warehouse.has_label(table, label)]
     build_tables(lake, warehouse, pending, label)
+    warehouse.repoint(set(tables.ALL) - set(pending))
 
     stored = dict(zip(tables.ALL, for_each(lake.spark, warehouse.read, tables.ALL), strict=True))
-    _report_violations(warehouse, stored)
+    if pending or not warehouse.has_label(VIOLATIONS, label):
+        violations = count_violations(tables.ALL, stored)
+        warehouse.write(VIOLATIONS, violations.hint("rebalance"), label)
+    _report_violations(warehouse)
     return row_counts({table.name: rows for table, rows in stored.items()}, "table_name")
 
 
 def build_tables(
     lake: Lake, warehouse: TableStore, wanted: Collection[Table], label: str = ""
 ) -> None:
-    """Write the wanted tables side by side, parents first. Other parents must exist already."""
+    """Replace the wanted tables side by side, parents first. Other parents must exist already."""
     recipes = _Recipes(lake, warehouse, wanted)
 
     def write(table: Table) -> None:
-        warehouse.write(table, recipes.rows(table), label)
+        warehouse.write(table, recipes.rows(table), label, whole=True)
         logger.info("Wrote %s.", table.name)
 
     in_order = [table for table in tables.ALL if table in wanted]
@@ -57,8 +61,7 @@ def _prerequisites(table: Table) -> tuple[Table, ...]:
     return (tables.DAILY_FACT,) if table == tables.PERIOD_FACT else table.parents
 
 
-def _report_violations(warehouse: TableStore, stored: Mapping[Table, DataFrame]) -> None:
-    warehouse.write(VIOLATIONS, count_violations(tables.ALL, stored).hint("rebalance"))
+def _report_violations(warehouse: TableStore) -> None:
     for broken in warehouse.read(VIOLATIONS).where(F.col("violations") > 0).collect():
         logger.warning("%s breaks the %s rule on %s in %d rows.", *broken)
 

@@ -1,64 +1,85 @@
 """Bringing stored warehouse tables up to date without rebuilding them."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargehouse.concurrency import for_each
+from chargehouse.lake.loads import HISTORY
 from chargehouse.lake.reader import Lake
-from chargehouse.lake.tables import EVSE_REGISTER, STATUS_LOG, as_loaded
+from chargehouse.lake.tables import EVSE_REGISTER, STATION_LOCATIONS, STATUS_LOG
 from chargehouse.operators import sessions
-from chargehouse.operators.changes import ACTION, INSERTED, UPDATED, apply_changes, compare, upsert
+from chargehouse.operators.changes import apply_changes, compare, differences
 from chargehouse.operators.frames import union_all
 from chargehouse.operators.screening import accepted, rejected
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.store import TableStore
-from chargehouse.warehouse import dimensions, occupancy
+from chargehouse.warehouse import build, dimensions, occupancy
 from chargehouse.warehouse.tables import (
     DAILY_FACT,
     DAY_SUMMARIES,
     EVSE_CHANGES,
     EVSES,
-    MERGE_PROGRESS,
+    LOCATIONS,
     POSTAL_CODES,
 )
 
-# A daily fact counts as changed if one of these does.
+# The measures of a daily fact that new polls can change by themselves.
 COUNTED = ("day_cars", "day_occupancy")
 
 
+def refresh_warehouse(lake: Lake, warehouse: TableStore) -> None:
+    """Bring the EVSEs, their locations and the daily fact up to date with the lake.
+
+    A table that is current is not written, so the job can be repeated or resumed at any point.
+    """
+
+    def refresh_evses() -> None:
+        if not warehouse.has_label(EVSES, label := lake.fingerprint([EVSE_REGISTER])):
+            merge_register(lake.read(EVSE_REGISTER), warehouse, label)
+
+    def refresh_locations() -> None:
+        if not warehouse.has_label(LOCATIONS, label := lake.fingerprint([STATION_LOCATIONS])):
+            build.build_tables(lake, warehouse, [LOCATIONS], label)
+
+    steps = [refresh_evses, refresh_locations, partial(refresh_daily_fact, lake, warehouse)]
+    for_each(lake.spark, lambda step: step(), steps)
+    warehouse.repoint([EVSES, LOCATIONS, DAILY_FACT])
+
+
 def refresh_daily_fact(lake: Lake, warehouse: TableStore) -> None:
-    """Merge the status polls that the lake has gained, however late they are, into the daily fact.
+    """Merge the lake's new polls, however late they are, and its register into the daily fact.
 
     Beside the fact lies a summary of every EVSE's every day. Only the dates of new polls are read
-    and summarised again. The summaries then show how that affects sessions on later days, and only
-    dates on which a fact changes are rewritten. The first call summarises the whole history.
+    and summarised again. The summaries then show how that affects sessions on later days. A changed
+    register governs all dates, and is applied to the summaries without reading a sample. Only dates
+    on which a fact comes, goes or changes are rewritten.
 
-    Every step recomputes instead of adding, and polls are marked as merged last. So the job may
-    stop anywhere and simply be run again.
+    Each table's label says which state of the lake it reflects, and is committed with its rows. So
+    the job may stop anywhere and simply be run again.
     """
-    history = as_loaded(STATUS_LOG)
-    last_edition = lake.store.last_edition(history)
-    merged = warehouse.read_or_empty(MERGE_PROGRESS).first()
-    evse_register = lake.read(EVSE_REGISTER)
-    if merged is None:
-        warehouse.write(DAY_SUMMARIES, _day_summaries(lake.status_log()))
-        usage = sessions.daily_usage(warehouse.read(DAY_SUMMARIES))
-        warehouse.write(DAILY_FACT, occupancy.daily_fact(usage, evse_register))
-    elif dates := lake.store.dates_written_after(history, merged["last_edition"]):
-        warehouse.write(DAY_SUMMARIES, _day_summaries(lake.status_log(dates)))
-        usage = _usage_since(warehouse.read(DAY_SUMMARIES), min(dates))
-        stored = warehouse.read(DAILY_FACT).where(F.col("date") >= min(dates))
-        compared = compare(
-            stored, occupancy.daily_fact(usage, evse_register), DAILY_FACT.key, COUNTED
-        )
-        warehouse.merge(DAILY_FACT, compared.where(F.col(ACTION).isin(INSERTED, UPDATED)), upsert)
-    else:
-        return
-    warehouse.write(MERGE_PROGRESS, MERGE_PROGRESS.of(lake.spark, [(last_edition,)]))
+    edition = lake.store.last_edition(HISTORY)
+    log_state = lake.delivery_fingerprint(STATUS_LOG)
+    fact_state = f"{log_state}.{lake.fingerprint([EVSE_REGISTER])}"
+
+    dates = _stale_dates(lake, warehouse.label(DAY_SUMMARIES), log_state)
+    if dates != []:
+        summaries = _day_summaries(lake.status_log(dates))
+        warehouse.write(DAY_SUMMARIES, summaries, f"{log_state}@{edition}", whole=dates is None)
 
+    dates = _stale_dates(lake, warehouse.label(DAILY_FACT), fact_state)
+    if dates != []:
+        since = min(dates or [datetime.date.min])
+        usage = _usage_since(warehouse.read(DAY_SUMMARIES), since)
+        current = occupancy.daily_fact(usage, lake.read(EVSE_REGISTER))
+        stored = warehouse.read_or_empty(DAILY_FACT).where(F.col("date") >= str(since))
+        changes = differences(stored, current, DAILY_FACT.key)
+        warehouse.merge(DAILY_FACT, changes, apply_changes, f"{fact_state}@{edition}")
 
-def merge_register(evse_register: DataFrame, warehouse: TableStore) -> DataFrame:
+
+def merge_register(evse_register: DataFrame, warehouse: TableStore, label: str = "") -> DataFrame:
     """Make the stored EVSE dimension equal a new edition of the register.
 
     Returns every EVSE of either edition with its `merge_action`. That list is stored first, and the
@@ -69,10 +90,18 @@ def merge_register(evse_register: DataFrame, warehouse: TableStore) -> DataFrame
     warehouse.write(EVSE_CHANGES, compare(stored, accepted(screened), EVSES.key))
     changes = warehouse.read(EVSE_CHANGES)
     merged = apply_changes(stored, changes, EVSES.key)
-    warehouse.write(EVSES, union_all([merged, rejected(screened)]))
+    warehouse.write(EVSES, union_all([merged, rejected(screened)]), label)
     return changes
 
 
+def _stale_dates(lake: Lake, label: str | None, state: str) -> list[datetime.date] | None:
+    """The dates with polls that a table lacks; None, for all dates, if more than polls changed."""
+    recorded_state, _, edition = (label or "").rpartition("@")
+    if recorded_state != state:
+        return None
+    return lake.store.dates_written_after(HISTORY, int(edition))
+
+
 def _day_summaries(status_log: DataFrame) -> DataFrame:
     slices = sessions.slice_summaries(sessions.sliced_samples(status_log))
     return sessions.combine_summaries(slices, DAY_SUMMARIES.key)
@@ -80,7 +109,7 @@ def _day_summaries(status_log: DataFrame) -> DataFrame:
 
 def _usage_since(summaries: DataFrame, first_date: datetime.date) -> DataFrame:
     """Daily usage from `first_date` on. Of earlier days only each EVSE's last one matters."""
-    is_recent = F.col("date") >= first_date
+    is_recent = F.col("date") >= str(first_date)
     lead_in = (
         summaries.where(~is_recent)
         .groupBy("evse_id")

@@ -123,5 +123,3 @@ DAY_SUMMARIES = Table(
     key=("evse_id", "date"),
     refresh=Refresh.REPLACE_DATES,
 )
-# The last edition of the lake's status history that the daily fact has taken in.
-MERGE_PROGRESS = Table("status_merge_progress", "last_edition bigint")

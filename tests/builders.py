@@ -4,6 +4,7 @@ import datetime
 import io
 import json
 import sqlite3
+import uuid
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
@@ -18,7 +19,8 @@ from chargehouse.lake import tables as lake_tables
 from chargehouse.sources import landing, packed_files
 from chargehouse.storage.table import Table
 
-INPUT_TABLES = (*lake_tables.ALL, *dict.fromkeys(landing.BUNDLES.values()))
+PLANNING_TABLES = (lake_tables.POSTAL_AREAS, lake_tables.ROAD_POSTS, lake_tables.EVSE_USAGE)
+INPUT_TABLES = (*lake_tables.ALL, *PLANNING_TABLES, *dict.fromkeys(landing.BUNDLES.values()))
 NOVEMBER = datetime.datetime(2022, 11, 1)
 
 _ARROW_TYPES = {
@@ -60,6 +62,14 @@ def write_inputs(folder: Path, contents: Mapping[Table, Rows]) -> str:
     return str(folder)
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session whose current database is new, so that its views disturb no other test."""
+    session, database = spark.newSession(), f"test_{uuid.uuid4().hex}"
+    session.sql(f"CREATE DATABASE {database}")
+    session.catalog.setCurrentDatabase(database)
+    return session
+
+
 def day(number: int) -> datetime.date:
     return NOVEMBER.date() + datetime.timedelta(days=number - 1)
 

@@ -18,8 +18,8 @@ class StoppingStore(TableStore):
         self.table_name = table.name
         self.after_writing = after_writing
 
-    def write(self, table: Table, rows: DataFrame, label: str = "") -> None:
+    def write(self, table: Table, rows: DataFrame, label: str = "", **options) -> None:
         if table.name != self.table_name or self.after_writing:
-            super().write(table, rows, label)
+            super().write(table, rows, label, **options)
         if table.name == self.table_name:
             raise Stopped(table.name)

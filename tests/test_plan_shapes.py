@@ -78,7 +78,7 @@ def test_text_files_are_parsed_without_shuffle_or_python(
 ):
     text = explain(parse(open_landing(spark, small_data).files(dataset)))
     assert not re.search("Exchange|Python", text)
-    assert text.count("from_json") <= 1
+    assert len(re.findall("from_json|parseJson|json_array_length", text)) <= 1
 
 
 def test_a_hot_key_s_join_is_split(spark, settings, explain):

@@ -6,6 +6,7 @@ import pytest
 
 from chargehouse.plans import sql
 from chargehouse.plans.catalogue import PLANS
+from tests.builders import own_session
 from tests.comparing import assert_matches_sql
 
 
@@ -13,11 +14,9 @@ from tests.comparing import assert_matches_sql
 def comparisons(request, spark, small_data, odd_data):
     """The selected comparisons, started ahead of their tests: small jobs leave most cores idle."""
     folders = {"small": small_data, "odd": odd_data}
-    # Views are published per session, so each input gets its own.
-    sessions = {inputs: spark.newSession() for inputs in folders}
 
     def compare(name: str, inputs: str) -> None:
-        found = PLANS[name](sessions[inputs], folders[inputs])
+        found = PLANS[name](own_session(spark), folders[inputs])
         assert_matches_sql(found, folders[inputs], sql.statement(name))
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]

@@ -148,6 +148,16 @@ def test_a_flood_of_one_evse_in_one_poll_is_cut_into_even_slices(spark, seq_step
     assert len(slices) < 100 and max(row["count"] for row in slices) < 30
 
 
+def test_each_hot_evse_gets_its_own_cuts_however_its_rows_are_spread(spark):
+    sparse = [(10**6 + n * 10**11, "sparse", 0, "Occupied") for n in range(20_000)]
+    burst = [(n, "burst", 0, "Occupied") for n in range(20_000)]
+    both = [(-(n**3) - 1, "both", 0, "Occupied") for n in range(20_000)]
+    sliced = sessions.sliced_samples(log_of(spark, sparse + burst + both), hot_rows=4000)
+    slices = sliced.groupBy("evse_id", "slice").count()
+    for _, number, largest in slices.groupBy("evse_id").agg(F.count("*"), F.max("count")).collect():
+        assert number < 30 and largest < 2000
+
+
 @pytest.mark.parametrize("hot_rows", HOT_ROWS)
 def test_starts_in_arrival_order_ignore_late_samples(spark, history, hot_rows):
     expected, state = [], {}

@@ -146,21 +146,40 @@ def test_csv_lines_are_judged_by_their_own_header(spark):
     files = texts(
         spark, windows="\r\n".join(lines) + "\r", other="2021;x;y;Canton\n1;;;Uri\n", empty=""
     )
-    rows = csv_extracts.car_rows(files)
+    rows = csv_extracts.with_row_index(csv_extracts.car_rows(files))
     assert_rows(
         accepted(rows).select("file_name", "row_index", "canton", "fuel", "count_2021"),
         [
-            ("windows", 0, "Genève", 'Mixed; "plug-in"', 12),
-            ("windows", 1, "Bern ", None, None),
-            ("windows", 2, '5" wheel', None, None),
-            ("windows", 3, None, None, None),
-            ("windows", 4, " ", None, None),
+            ("windows", 1, "Genève", 'Mixed; "plug-in"', 12),
+            ("windows", 2, "Bern ", None, None),
+            ("windows", 3, '5" wheel', None, None),
+            ("windows", 4, None, None, None),
+            ("windows", 5, " ", None, None),
             ("other", 0, "Uri", None, 1),
         ],
     )
     assert_rows(rejected(rows).select("file_name", RECORD), [("windows", "Bern;Electric;5;")])
 
 
+def test_a_file_with_other_headers_is_quarantined(spark):
+    files = texts(spark, good="kanton;postleitzahl\nBE;3000", other="plz;kanton\n8000;ZH")
+    rows = csv_extracts.postal_rows(files)
+    assert_rows(accepted(rows).select("file_name"), [("good",)])
+    assert_rows(rejected(rows).select(REASON, RECORD), [("no column postleitzahl", "8000;ZH")])
+
+
+def test_an_element_of_the_wrong_shape_costs_only_itself(spark):
+    # The numbers and texts among the records are deliberate corruptions.
+    records = [{"EvseID": "A", "Address": 7}, 5, {"EvseID": "B"}]
+    page = texts(spark, page=json.dumps({"EVSEData": [{"EVSEDataRecord": records}, "x"]}))
+    assert_rows(
+        accepted(json_feeds.register_rows(page)).select("evse_id").dropna(), [("A",), ("B",)]
+    )
+    page = texts(spark, page=json.dumps({"features": [{"id": "S"}, 5, {"id": "T"}]}))
+    stations = accepted(json_feeds.location_rows(page)).select("charging_station_id")
+    assert_rows(stations, [("S",), (None,), ("T",)])
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     outline = '""7.4;46.9"" ' * 50_000
     files = texts(spark, page=f'umriss;postleitzahl;kanton\n"{outline}";3000;BE')

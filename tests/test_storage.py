@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chargehouse.lake.tables import STATUS_LOG
-from chargehouse.operators.changes import add_up
+from chargehouse.operators.changes import add_up, upsert
 from chargehouse.reports.extracts import SORTED_STATUS, export_sorted_status
-from chargehouse.storage import scratch
+from chargehouse.storage import files, scratch
+from chargehouse.storage.compaction import compact, files_per_date
 from chargehouse.storage.database import default_database
 from chargehouse.storage.exports import CsvExports
 from chargehouse.storage.store import MissingTableError
@@ -86,6 +88,74 @@ def test_a_merge_rewrites_only_the_dates_that_change(spark, store):
     assert first_day in store.live_folders(DAILY)
 
 
+def test_a_merge_rewrites_only_the_buckets_that_change(spark, store):
+    state = replace(SNAPSHOT, key=("name",), refresh=Refresh.REPLACE_BUCKETS, buckets=4)
+    rows = [(str(number), day(1), number) for number in range(40)]
+    store.write(state, state.of(spark, rows))
+    before = set(store.live_folders(state))
+    store.merge(state, state.of(spark, [("0", day(2), -1)]), upsert)
+    assert_rows(store.read(state), [("0", day(2), -1), *rows[1:]])
+    assert len(before) == 4 and len(before & set(store.live_folders(state))) == 3
+
+
+def test_dates_can_be_cleared_and_a_table_replaced_whole(spark, store):
+    store.write(DAILY, DAILY.of(spark, FIRST))
+    store.write(DAILY, DAILY.of(spark, SECOND[1:]), clear=[day(2)])
+    assert_rows(store.read(DAILY), [FIRST[0], SECOND[1]])
+    store.write(DAILY, DAILY.of(spark, SECOND[:1]), whole=True)
+    assert_rows(store.read(DAILY), SECOND[:1])
+
+
+def test_a_commit_takes_as_many_file_operations_after_ten_thousand_as_after_ten(
+    spark, store, monkeypatch
+):
+    store.write(DAILY, DAILY.of(spark, FIRST))
+    manifests, calls, resolve = Path(store.root, DAILY.name, "_manifests"), Counter(), files._resolve
+    first = (manifests / "000000001.json").read_text()
+    for age in (10, 10_000):
+        # The earlier commits are made up: each has an empty folder and repeats the first manifest.
+        for number in range(2, age + 1):
+            manifest = first.replace('"number": 1,', f'"number": {number},')
+            (manifests / f"{number:09d}.json").write_text(manifest)
+            (manifests.parent / f"edition={number:09d}-old").mkdir(exist_ok=True)
+        files.write_text(spark, str(manifests / "latest"), str(age))
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "_resolve", lambda *at: calls.update([age]) or resolve(*at))
+            store.merge(DAILY, DAILY.of(spark, SECOND), add_up)
+        assert store.last_edition(DAILY) == age + 1
+    assert calls[10] == calls[10_000] < 20
+
+
+def test_a_commit_counts_even_if_the_job_stopped_before_noting_it_as_the_latest(spark, store):
+    for rows in (FIRST, SECOND):
+        store.write(SNAPSHOT, SNAPSHOT.of(spark, rows))
+    files.write_text(spark, f"{store.root}/{SNAPSHOT.name}/_manifests/latest", "")
+    assert_rows(store.read(SNAPSHOT), SECOND)
+
+
+def test_compaction_merges_closed_dates_once_and_late_rows_again(spark, store, monkeypatch):
+    rows = [*FIRST, *SECOND, ("undated", None, 0)]
+    for _ in range(3):
+        store.write(LOG, LOG.of(spark, rows), "kept")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "commit", lambda *_: 1 / 0)
+        compact(store, LOG)
+    assert_rows(files_per_date(store, LOG).select("count"), [(3,)] * 4)
+
+    compact(store, LOG)
+    assert_rows(files_per_date(store, LOG), [(day(1), 1), (day(2), 1), (day(3), 3), (None, 3)])
+    assert store.has_label(LOG, "kept") and store.dates_written_after(LOG, 3) == []
+    compact(store, LOG)
+    assert store.last_edition(LOG) == 4
+
+    store.write(LOG, LOG.of(spark, FIRST[:1]))
+    compact(store, LOG, target_bytes=100)
+    assert store.last_edition(LOG) == 5
+    compact(store, LOG)
+    assert len(store.live_folders(LOG, partitions=[day(1)])) == 1
+    assert_rows(store.read(LOG), rows * 3 + FIRST[:1])
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
@@ -98,7 +168,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.new_folder(cluster, "step")
 
 
-def test_sorted_export_keeps_every_text_and_the_order_across_files(spark, settings, tmp_path):
+def test_sorted_export_keeps_every_text_and_the_order_across_files(
+    spark, settings, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("chargehouse.storage.exports._PARTS_PER_RANGE", 3)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     odd = [
         None,
@@ -128,12 +201,12 @@ def test_sorted_export_keeps_every_text_and_the_order_across_files(spark, settin
     ]
     assert_rows(exports.read(SORTED_STATUS), expected)
 
-    files = sorted(Path(exports.folder(SORTED_STATUS).removeprefix("file:")).glob("*.csv"))
+    paths = sorted(Path(exports.folder(SORTED_STATUS).removeprefix("file:")).rglob("*.csv"))
     positions = []
-    for file in files:
+    for file in paths:
         with file.open(newline="", encoding="utf-8") as text:
             positions += [int(line["row_position"]) for line in csv.DictReader(text)]
-    assert len(files) > 1
+    assert len(paths) > len({file.parent for file in paths}) > 1
     assert positions == list(range(len(rows)))
 
 
@@ -157,3 +230,17 @@ def test_a_broken_key_fails_the_delivery_and_changes_nothing(spark, database):
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.replace_dates(DAILY, DAILY.of(spark, [("a", day(2), 1), ("a", day(2), 2)]))
     assert_rows(database.read(DAILY), FIRST)
+
+
+def test_delivery_into_an_existing_table_uses_its_columns_and_checks_their_width(spark, database):
+    database._execute('CREATE TABLE "amounts" ("amount" BIGINT, "date" DATE, "name" VARCHAR(3))')
+    database.replace_dates(DAILY, DAILY.of(spark, FIRST))
+    with pytest.raises(ValueError, match="only 3 characters"):
+        database.replace_dates(DAILY, DAILY.of(spark, [*SECOND, ("long", day(9), 1)]))
+    assert_rows(database.read(DAILY), FIRST)
+
+
+def test_a_new_table_is_as_wide_as_its_texts_need(spark, database):
+    rows = [("é" * 1500, day(1), 1)]
+    database.replace_dates(DAILY, DAILY.of(spark, rows))
+    assert_rows(database.read(DAILY), rows)

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chargehouse.concurrency import for_each
 from chargehouse.lake import tables as lake_tables
 from chargehouse.lake.loads import append_status_polls
 from chargehouse.lake.reader import Lake
 from chargehouse.operators.screening import accepted, count_reasons
-from chargehouse.plans import checking, warehousing
+from chargehouse.plans import charging, checking, warehousing
 from chargehouse.plans.workspace import Workspace
 from chargehouse.quality.constraints import VIOLATIONS
 from chargehouse.reports import views
@@ -13,7 +14,7 @@ from chargehouse.sources.landing import STATUS_POLLS
 from chargehouse.storage.store import TableStore
 from chargehouse.warehouse import build, dimensions, incremental, tables
 from chargehouse.warehouse.marts import LakeMart, StoredMart
-from tests.builders import day, frame, poll, stamp, status_rows, write_inputs
+from tests.builders import day, frame, own_session, poll, stamp, status_rows, write_inputs
 from tests.comparing import assert_rows
 from tests.faults import Stopped, StoppingStore
 
@@ -74,9 +75,34 @@ def test_views_follow_the_warehouse(spark, resumed, store):
     views.publish_views(store)
     views.publish_views(store)
     charged = f"SELECT sum(sum_kwh_at_charging_stations) FROM {views.REGION_SHARES}"
-    before = spark.sql(charged).first()[0]
-    store.write(tables.DAILY_FACT, tables.DAILY_FACT.of(spark, [("E0", day(30), 1, 60, 1000.0)]))
-    assert spark.sql(charged).first()[0] == before + 1000
+    dashboard = spark.newSession()
+    before = dashboard.sql(charged).first()[0]
+    new_day = tables.DAILY_FACT.of(spark, [("E0", day(30), 1, 60, 1000.0)])
+    TableStore(spark, store.root).write(tables.DAILY_FACT, new_day)
+    assert dashboard.sql(charged).first()[0] == spark.sql(charged).first()[0] == before + 1000
+
+
+def test_the_views_equal_the_reports(spark, resumed):
+    session, folder = own_session(spark), resumed[0].root
+    views.publish_views(TableStore(session, folder))
+    reports = {
+        views.STATION_AVERAGES: charging.station_daily_averages,
+        views.STATION_TOTALS: charging.station_totals,
+        views.STATION_DAYS: charging.station_daily_totals,
+        views.CANTON_TOTALS: charging.canton_totals,
+        views.REGION_TOTALS: charging.region_totals,
+        views.REGION_CAPACITY: charging.region_capacity,
+        views.CANTON_SHARES: charging.canton_charging_shares,
+        views.REGION_SHARES: charging.region_charging_shares,
+        views.FLEET_SHARES: charging.fleet_need_shares,
+    }
+
+    def compare(name):
+        view, report = session.table(name), reports[name](session, "unused", warehouse_dir=folder)
+        assert view.dtypes == report.dtypes
+        assert_rows(view, report)
+
+    for_each(session, compare, views.VIEWS)
 
 
 def test_backfill_keeps_keys_and_adds_each_pair_once(spark):
