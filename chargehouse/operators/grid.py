@@ -67,11 +67,11 @@ class Grid:
         level = F.floor(F.log(float(SPLIT), self.top_edge_km / (length_km + SLACK_KM))).cast("int")
         return F.least(F.greatest(level, F.lit(0)), F.lit(self.last_level))
 
-    def with_own_cells(self, rows: DataFrame) -> DataFrame:
-        """Each row once per level, with the `cell` that holds its `point` there."""
-        levels = F.explode(F.sequence(F.lit(0), F.lit(self.last_level)))
+    def with_own_cells(self, rows: DataFrame, levels: Iterable[int] = ()) -> DataFrame:
+        """Each row once per level, by default all, with the `cell` that holds its `point` there."""
+        level = F.explode(F.lit(list(levels or range(self.last_level + 1))))
         cell = self.cell_of(F.col("point"), F.col("_level"))
-        return rows.withColumn("_level", levels).withColumn("cell", cell).drop("_level")
+        return rows.withColumn("_level", level).withColumn("cell", cell).drop("_level")
 
     def with_cells_near(
         self, rows: DataFrame, low: Column, high: Column, reach_km: Column, level: Column

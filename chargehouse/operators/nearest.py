@@ -7,11 +7,14 @@ from chargehouse.functions.geo import EARTH_RADIUS_KM, haversine_km
 from chargehouse.functions.numbers import total
 from chargehouse.operators.frames import union_all
 from chargehouse.operators.grid import SLACK_KM, Grid, Thresholds, box_around, greatest_km, least_km
+from chargehouse.operators.skew import join_skewed
 from chargehouse.storage.scratch import materialize
 
 # From one cube around the whole globe down to cubes of 6 cm.
 _TOP_EDGE_KM = 2.0**14
 _LAST_LEVEL = 14
+# The levels at which a spot looks for a first bound. Only if it finds none does it try the next.
+_BOUNDING_LEVELS = ((14, 12, 10, 8), (7, 6), (5, 4), (3, 2, 1, 0))
 # Distances that agree to this many decimals tie.
 _TIE_DECIMALS = 9
 
@@ -27,7 +30,8 @@ def nearest(
     Both sides have a unique `id` and a `point`. With `skip_own_id`, a seeker that is also a target
     does not find itself. Ties go to the smallest id, and a seeker that finds nothing has no row.
 
-    The cells around a seeker give an upper bound on the answer. Only cells within that bound are
+    Seekers on one spot search together. The finest occupied cells around the spot give an upper
+    bound on the answer, so only remote spots meet in a coarse cell. Only cells within the bound are
     searched, and crowded ones are opened level by level while the bound tightens. So a seeker is
     compared with a few leaves of targets, in a town as well as in the middle of an ocean.
     """
@@ -36,15 +40,16 @@ def nearest(
     members = grid.with_own_cells(materialize(_two_per_spot(targets)))
     boxes = materialize(grid.boxes(members))
 
-    candidates = _first_candidates(grid, seekers, boxes)
+    candidates = _first_candidates(grid, seekers.select("point").distinct(), boxes)
     settled = []
     while True:
         promising = materialize(_within_best_bound(candidates))
         crowded = promising.where(~F.col("box.is_leaf"))
         if crowded.agg(total("box.size")).first()[0] <= thresholds.direct_comparisons:
-            return _closest(union_all([*settled, promising]), members, skip_own_id)
+            found = _two_closest(union_all([*settled, promising]), members)
+            return _closest(seekers, found, skip_own_id)
         settled.append(promising.where("box.is_leaf"))
-        parents = crowded.select("id", "point", F.col("box.cell").alias("parent"))
+        parents = crowded.select("point", F.col("box.cell").alias("parent"))
         candidates = parents.join(boxes, "parent")
 
 
@@ -54,18 +59,25 @@ def _two_per_spot(targets: DataFrame) -> DataFrame:
     return targets.select("id", "point", rank.alias("rank")).where("rank <= 2").drop("rank")
 
 
-def _first_candidates(grid: Grid, seekers: DataFrame, boxes: DataFrame) -> DataFrame:
-    around = _with_bounds(grid.with_own_cells(seekers).join(boxes, "cell"))
-    bounded = around.groupBy("id", "point").agg(F.min("at_most").alias("reach"))
+def _first_candidates(grid: Grid, spots: DataFrame, boxes: DataFrame) -> DataFrame:
+    is_bounded, rounds = (F.col("reach") < 2 * EARTH_RADIUS_KM).eqNullSafe(True), []
+    for levels in _BOUNDING_LEVELS:
+        around = _with_bounds(grid.with_own_cells(spots, levels).join(boxes, "cell", "left"))
+        tried = materialize(around.groupBy("point").agg(F.min("at_most").alias("reach")))
+        rounds.append(tried.where(is_bounded))
+        spots = tried.where(~is_bounded)
+        if spots.isEmpty():
+            break
+    bounded = union_all([*rounds, spots])
     point, reach = F.col("point"), F.col("reach")
     levelled = bounded.withColumn("level", grid.level_for(reach))
     return grid.with_cells_near(levelled, point, point, reach, F.col("level")).join(boxes, "cell")
 
 
 def _within_best_bound(candidates: DataFrame) -> DataFrame:
-    best = F.min("at_most").over(Window.partitionBy("id"))
+    best = F.min("at_most").over(Window.partitionBy("point"))
     bounded = _with_bounds(candidates).withColumn("best", best)
-    return bounded.where(F.col("at_least") <= F.col("best") + SLACK_KM).select("id", "point", "box")
+    return bounded.where(F.col("at_least") <= F.col("best") + SLACK_KM).select("point", "box")
 
 
 def _with_bounds(candidates: DataFrame) -> DataFrame:
@@ -82,15 +94,23 @@ def _with_bounds(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _closest(candidates: DataFrame, members: DataFrame, skip_own_id: bool) -> DataFrame:
+def _two_closest(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each spot's two best targets as `answer`, since one of them may be the seeker itself."""
     targets = members.withColumnsRenamed({"id": "nearest_id", "point": "target"})
-    pairs = candidates.select("id", "point", "box.cell").join(targets, "cell")
-    if skip_own_id:
-        pairs = pairs.where(F.col("id") != F.col("nearest_id"))
-    order = F.struct(F.rint(F.col("distance_km") * 10**_TIE_DECIMALS), "nearest_id", "distance_km")
+    answer = F.struct(F.rint(F.col("distance_km") * 10**_TIE_DECIMALS), "nearest_id", "distance_km")
     return (
-        pairs.withColumn("distance_km", haversine_km(F.col("point"), F.col("target")))
-        .groupBy("id")
-        .agg(F.min(order).alias("best"))
-        .select("id", "best.nearest_id", "best.distance_km")
+        candidates.select("point", "box.cell")
+        .join(targets, "cell")
+        .withColumn("distance_km", haversine_km(F.col("point"), F.col("target")))
+        .select("point", answer.alias("answer"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("point").orderBy("answer")))
+        .where("rank <= 2")
     )
+
+
+def _closest(seekers: DataFrame, found: DataFrame, skip_own_id: bool) -> DataFrame:
+    pairs = join_skewed(seekers, found, "point")
+    if skip_own_id:
+        pairs = pairs.where(F.col("id") != F.col("answer.nearest_id"))
+    best = pairs.groupBy("id").agg(F.min("answer").alias("best"))
+    return best.select("id", "best.nearest_id", "best.distance_km")
