@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargehouse.concurrency import for_each
 from chargehouse.lake.reader import Lake
-from chargehouse.lake.tables import COUNTER_SITES
+from chargehouse.lake.tables import COUNTER_SITES, ROAD_POSTS
 from chargehouse.plans.workspace import Workspace, lake_mart
 from chargehouse.reports import roads, siting, stretches
 from chargehouse.warehouse.marts import LakeMart
@@ -62,10 +62,21 @@ def underserved_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.underserved_counters(_rings(lake_mart(spark, data_dir)))
 
 
-def road_stretches_without_charger(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_stretches_without_charger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stretches of each road with no charging point within five kilometres, longest first."""
     mart = lake_mart(spark, data_dir)
-    return stretches.stretches_without_charger(mart.counters, mart.evse_register, mart.locations)
+    posts = _stored_posts(mart, output_dir)
+    return stretches.stretches_without_charger(posts, mart.evse_register, mart.locations)
+
+
+def counters_along_roads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each traffic counter's branch and kilometre on its road, or the reason why it has none."""
+    mart = lake_mart(spark, data_dir)
+    return stretches.place_counters(_stored_posts(mart, output_dir), mart.counters)
 
 
 def nearest_fast_charger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +96,12 @@ def stations_to_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return siting.stations_to_expand(_measured(mart), mart.locations)
 
 
+def _stored_posts(mart: LakeMart, output_dir: str | None) -> DataFrame:
+    """The usable distance posts. The others go to the table's quarantine."""
+    screened = stretches.screen_posts(mart.lake.read(ROAD_POSTS))
+    return Workspace(mart.lake.spark, output_dir).stored(stretches.POSTS, screened)
+
+
 def _measured(mart: LakeMart) -> DataFrame:
     return roads.traffic_points(mart.traffic, mart.counters)
 

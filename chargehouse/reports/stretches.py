@@ -1,148 +1,143 @@
 """Stretches of road without a charging point within reach.
 
-No source has the roads' geometry, so each road is traced through its traffic counters. Posts along
-that line then look for their nearest station, and runs of posts that find none form the stretches.
-Between two counters the road is taken to be straight, so lengths are estimates.
+Distance posts describe each road as *branches*, which are unforked lines. A branch is cut into
+short *pieces*, each piece looks for its nearest station, and runs of pieces that find none form the
+stretches. Lengths come from the posts' own metre marks, so they hold in bends and tunnels too.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargehouse.columns import COORDINATES
+from chargehouse.columns import COORDINATES, COUNTER, STATION
+from chargehouse.functions.geo import is_in_country, lv95_to_wgs84
+from chargehouse.operators.grid import within_radius
 from chargehouse.operators.nearest import nearest
+from chargehouse.operators.ordering import with_rank
+from chargehouse.operators.screening import first_unmet, one_row_per_key, with_record
+from chargehouse.operators.skew import join_skewed
 from chargehouse.reports.roads import counter_points, station_points
 from chargehouse.reports.siting import DETOUR_KM
-from chargehouse.shipping import ship_with_tasks
 from chargehouse.storage.scratch import materialize
+from chargehouse.storage.table import Table
 
-ship_with_tasks(__name__)
+PIECE_METRES = 250
+# A counter farther than this from every branch of its road is not on it.
+ROADSIDE_KM = 2.0
 
-# The part of the LV95 grid that covers the country, in metres. Counters outside it are mistakes.
-EAST_RANGE = (2_480_000, 2_840_000)
-NORTH_RANGE = (1_070_000, 1_300_000)
-# Counters within one square of this size make one waypoint. That smooths out the two carriageways,
-# and limits a road to some 9,400 waypoints, however many counters it has.
-WAYPOINT_METRES = 3000
-POST_SPACING_KM = 0.25
+POSTS = Table(
+    "road_distance_posts",
+    "road string, branch_id bigint, metre int, coordinate_east int, coordinate_nord int",
+    key=("branch_id", "metre"),
+)
 
+_BRANCH = ["road", "branch_id"]
 
-def stretches_without_charger(
-    counters: DataFrame,
-    evse_register: DataFrame,
-    locations: DataFrame,
-    reach_km: float = DETOUR_KM,
-) -> DataFrame:
-    """All stretches of each road that are more than `reach_km` from any station with an EVSE.
-
-    `stretch_rank` is 1 for a road's longest. `from_km` and `to_km` are measured along the road from
-    its western end, and `farthest_km` is the greatest distance to a charger within the stretch.
-    """
-    equipped = evse_register.dropna(subset=["evse_id"]).select("charging_station_id").distinct()
-    stations = station_points(locations.join(equipped, "charging_station_id"))
-    posts = materialize(_posts(trace_roads(counters)))
-    distances = nearest(posts, stations.withColumnRenamed("charging_station_id", "id"))
-    measured = posts.join(distances, "id", "left")
-    return _ranked_runs(measured.where(~(F.col("distance_km") <= reach_km).eqNullSafe(True)))
 
+def screen_posts(road_posts: DataFrame) -> DataFrame:
+    """One row per branch and metre mark, and every unusable post with its reason.
 
-def trace_roads(counters: DataFrame) -> DataFrame:
-    """Each road's waypoints with their distance `km` along it. `a 1` and `A1` are the same road."""
+    Swapped coordinates are put right, as the eastern one is the greater all over the country. A
+    post takes the road that most posts of its branch name. Posts that put one mark in different
+    places are all rejected; the line then runs straight between their neighbours.
+    """
     east, north = map(F.col, COORDINATES)
-    waypoints = (
-        counters.withColumn("road", F.upper(F.regexp_replace("road", r"\s", "")))
-        .where((F.col("road") != "") & east.between(*EAST_RANGE) & north.between(*NORTH_RANGE))
-        .groupBy("road", F.floor(east / WAYPOINT_METRES), F.floor(north / WAYPOINT_METRES))
-        .agg(*(F.avg(name).alias(name) for name in COORDINATES))
-        .select("road", *COORDINATES)
-    )
-    schema = "road string, coordinate_east double, coordinate_nord double, km double"
-    return waypoints.groupBy("road").applyInPandas(_road_line, schema)
+    spot = [F.when(north > east, b).otherwise(a) for a, b in ((east, north), (north, east))]
+    names = road_posts.groupBy("branch_id").agg(F.mode(_road_name(), True).alias("road"))
+    posts = with_record(road_posts).withColumns(dict(zip(COORDINATES, spot))).drop("road")
+    named = join_skewed(posts, names, "branch_id", "left").withColumn("mark", F.struct(*POSTS.key))
+    requirements = {
+        "no branch or road": F.col("road").isNotNull(),
+        "no metre mark": F.col("metre").isNotNull(),
+        "no position in the country": is_in_country(*lv95_to_wgs84(east, north).values()),
+    }
+    return one_row_per_key(named, "mark", ["mark", *POSTS.columns], requirements).drop("mark")
 
 
-def _road_line(waypoints: pd.DataFrame) -> pd.DataFrame:
-    """One road's waypoints in driving order, from the western end.
+def stretches_without_charger(
+    posts: DataFrame, evse_register: DataFrame, locations: DataFrame, reach_km: float = DETOUR_KM
+) -> DataFrame:
+    """All stretches that are more than `reach_km` from any station with an EVSE.
 
-    The line starts as the longest path in their minimum spanning tree. That path cuts across the
-    tip of a sharp bend, so waypoints well off it are then put in where they lengthen it least.
+    `posts` are the accepted rows of `screen_posts`. A stretch lies on one branch, between its marks
+    `from_km` and `to_km`. `farthest_km` is the greatest distance to a charger within the stretch,
+    and `stretch_rank` is 1 for a road's longest.
     """
-    waypoints = waypoints.sort_values(COORDINATES)
-    spots = waypoints[COORDINATES].to_numpy()
-    one_end = int(_spanning_tree(spots, 0)[1].argmax())
-    parents, depths = _spanning_tree(spots, one_end)
-    path = [int(depths.argmax())]
-    while path[-1] != one_end:
-        path.append(parents[path[-1]])
-    if path[-1] < path[0]:
-        path.reverse()
-
-    for spot in sorted(set(range(len(spots))) - set(path)):
-        distances = np.linalg.norm(spots[path] - spots[spot], axis=1)
-        detours = distances[:-1] + distances[1:] - _steps(spots[path])
-        if detours.min() > WAYPOINT_METRES:
-            path.insert(detours.argmin() + 1, spot)
-    return waypoints.iloc[path].assign(km=np.cumsum([0, *_steps(spots[path])]) / 1000)
-
-
-def _steps(line: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(np.diff(line, axis=0), axis=1)
-
-
-def _spanning_tree(spots: np.ndarray, root: int) -> tuple[np.ndarray, np.ndarray]:
-    """Prim's algorithm: each spot's parent, and its distance from the root along the tree."""
-    parents = np.full(len(spots), root)
-    depths = np.zeros(len(spots))
-    steps = np.linalg.norm(spots - spots[root], axis=1)
-    outside = np.arange(len(spots)) != root
-    while outside.any():
-        spot = int(np.where(outside, steps, np.inf).argmin())
-        outside[spot] = False
-        depths[spot] = depths[parents[spot]] + steps[spot]
-        offered = np.linalg.norm(spots - spots[spot], axis=1)
-        closer = outside & (offered < steps)
-        parents[closer], steps[closer] = spot, offered[closer]
-    return parents, depths
-
-
-def _posts(lines: DataFrame) -> DataFrame:
-    """Evenly spaced points on the lines. Each stands for the piece of road around it."""
-    following = F.lead(F.struct(*COORDINATES, "km")).over(Window.partitionBy("road").orderBy("km"))
-    first, beyond = (F.ceil(F.col(km) / POST_SPACING_KM - 0.5) for km in ("km", "next.km"))
-    progress = (_km_of(F.col("post_no") + 0.5) - F.col("km")) / (F.col("next.km") - F.col("km"))
-    between = {
-        name: F.col(name) + progress * (F.col("next")[name] - F.col(name)) for name in COORDINATES
-    }
-    posts = (
-        lines.withColumn("next", following)
-        .where(first < beyond)
-        .withColumn("post_no", F.explode(F.sequence(first, beyond - 1)))
-        .withColumns(between)
+    equipped = evse_register.dropna(subset=["evse_id"]).select(STATION).distinct()
+    stations = station_points(locations.join(equipped, STATION)).withColumnRenamed(STATION, "id")
+    pieces = materialize(road_pieces(posts).withColumn("id", F.struct("branch_id", "from_metre")))
+    measured = pieces.join(nearest(pieces, stations), "id", "left")
+    runs = _runs(measured.where(~(F.col("distance_km") <= reach_km).eqNullSafe(True)))
+    order = [F.desc("length_km"), "branch_id", "from_km"]
+    ranked = with_rank(runs, "stretch_rank", ["road"], order)
+    return ranked.select("road", "stretch_rank", *runs.drop(*_BRANCH).columns, "branch_id")
+
+
+def place_counters(posts: DataFrame, counters: DataFrame) -> DataFrame:
+    """Each counter with its `branch_id`, `km` and `offset_km` on its road, or else a `reason`."""
+    counters = counters.select(COUNTER, _road_name().alias("road"), *COORDINATES)
+    centres = counter_points(counters).select(COUNTER, F.col("road").alias("own_road"), "point")
+    place = F.struct(
+        F.round("distance_km", 3).alias("offset_km"),
+        "branch_id",
+        ((F.col("from_metre") + F.col("to_metre")) / 2000).alias("km"),
+    )
+    places = (
+        within_radius(centres, road_pieces(posts), ROADSIDE_KM)
+        .where(F.col("road") == F.col("own_road"))
+        .groupBy(COUNTER)
+        .agg(F.min(place).alias("place"))
+    )
+    known = posts.select("road", F.lit(True).alias("has_posts")).distinct()
+    reason = first_unmet(
+        {
+            "no road": F.col("road").isNotNull(),
+            "no position": F.col(COORDINATES[0]).isNotNull() & F.col(COORDINATES[1]).isNotNull(),
+            "its road has no posts": F.col("has_posts"),
+            "too far from its road": F.col("place").isNotNull(),
+        }
     )
-    post_id = F.struct("road", "post_no").alias("id")
-    return counter_points(posts).select(post_id, "road", "post_no", "point")
-
-
-def _ranked_runs(lonely_posts: DataFrame) -> DataFrame:
-    along = Window.partitionBy("road").orderBy("post_no")
-    runs = (
-        lonely_posts.withColumn("run", F.col("post_no") - F.row_number().over(along))
-        .groupBy("road", "run")
-        .agg(
-            _km_of(F.count("*")).alias("length_km"),
-            _km_of(F.min("post_no")).alias("from_km"),
-            _km_of(F.max("post_no") + 1).alias("to_km"),
-            F.min_by("point.longitude", "post_no").alias("from_longitude"),
-            F.min_by("point.latitude", "post_no").alias("from_latitude"),
-            F.max_by("point.longitude", "post_no").alias("to_longitude"),
-            F.max_by("point.latitude", "post_no").alias("to_latitude"),
-            F.round(F.max("distance_km"), 3).alias("farthest_km"),
-        )
+    placed = counters.join(places, COUNTER, "left").join(known, "road", "left")
+    return placed.select(
+        COUNTER, "road", "place.branch_id", "place.km", "place.offset_km", reason.alias("reason")
     )
-    longest_first = Window.partitionBy("road").orderBy(F.desc("length_km"), "from_km")
-    rank = F.row_number().over(longest_first).alias("stretch_rank")
-    return runs.select("road", rank, *runs.drop("road", "run").columns)
 
 
-def _km_of(posts: Column) -> Column:
-    return posts * POST_SPACING_KM
+def road_pieces(posts: DataFrame) -> DataFrame:
+    """The branches in pieces from `from_metre` to `to_metre`, each with the `point` in its middle.
+
+    A branch has one post per metre at most, so its window is bounded by the length of a road.
+    """
+    start, end = F.col("metre").cast("bigint"), F.col("next.metre").cast("bigint")
+    along = Window.partitionBy("branch_id").orderBy("metre")
+    progress = ((F.col("from_metre") + F.col("to_metre")) / 2 - start) / (end - start)
+    middle = {c: F.col(c) + progress * (F.col("next")[c] - F.col(c)) for c in COORDINATES}
+    pieces = (
+        posts.withColumn("next", F.lead(F.struct(*COORDINATES, "metre")).over(along))
+        .dropna(subset=["next"])
+        .withColumn("from_metre", F.explode(F.sequence(start, end - 1, F.lit(PIECE_METRES))))
+        .withColumn("to_metre", F.least(F.col("from_metre") + PIECE_METRES, end))
+        .withColumns(middle)
+    )
+    return counter_points(pieces).select(*_BRANCH, "from_metre", "to_metre", "point")
+
+
+def _runs(pieces: DataFrame) -> DataFrame:
+    """Join adjacent pieces. Within a run, a piece's end less all lengths so far stays the same."""
+    along = Window.partitionBy(*_BRANCH).orderBy("from_metre")
+    length = F.sum(F.col("to_metre") - F.col("from_metre"))
+    runs = pieces.withColumn("run", F.col("to_metre") - length.over(along)).groupBy(*_BRANCH, "run")
+    return runs.agg(
+        (length / 1000).alias("length_km"),
+        (F.min("from_metre") / 1000).alias("from_km"),
+        (F.max("to_metre") / 1000).alias("to_km"),
+        F.min_by("point.longitude", "from_metre").alias("from_longitude"),
+        F.min_by("point.latitude", "from_metre").alias("from_latitude"),
+        F.max_by("point.longitude", "from_metre").alias("to_longitude"),
+        F.max_by("point.latitude", "from_metre").alias("to_latitude"),
+        F.round(F.max("distance_km"), 3).alias("farthest_km"),
+    ).drop("run")
+
+
+def _road_name() -> Column:
+    """`a 1` and `A1` are the same road."""
+    return F.nullif(F.upper(F.regexp_replace("road", r"\s", "")), F.lit(""))

@@ -1,4 +1,4 @@
-"""What the comparisons with SQL cannot see: row order, parameters, estimates and traced roads."""
+"""What the comparisons with SQL cannot see: row order, parameters and estimates."""
 
 import math
 from collections import defaultdict
@@ -6,15 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from chargehouse.lake.tables import EVSE_REGISTER, STATUS_LOG
+from chargehouse.lake.tables import STATUS_LOG
 from chargehouse.plans import charging, geography, sql
-from chargehouse.reports import activity, energy, extracts, roads, stretches, usage
+from chargehouse.reports import activity, energy, extracts, roads, usage
 from chargehouse.warehouse import legacy, tables
 from tests.builders import day, frame, stamp, status_rows
 from tests.comparing import assert_rows, connect
 
-COUNTER_SCHEMA = "road string, coordinate_east int, coordinate_nord int"
-
 
 @pytest.fixture(scope="module")
 def fact(spark):
@@ -122,25 +120,6 @@ def test_a_short_history_shows_the_same_rows_on_both_sides(spark, rows, shown):
     assert_rows(extracts.status_preview(log).select("side", "place", "seq"), expected)
 
 
-def test_a_charger_splits_a_bent_road_into_two_stretches(spark):
-    # Two legs of 50 km that meet in a sharp bend, with a charger halfway along the first.
-    first_leg = [(2600000 + 1400 * n, 1150000 + 4800 * n) for n in range(11)]
-    second_leg = [(2614000 + 1400 * n, 1198000 - 4800 * n) for n in range(2, 11)]
-    rows = [("A1", *spot) for spot in first_leg] + [("a 1", *spot) for spot in second_leg]
-    rows += [("A1", 0, 0), ("A1", None, None), (None, *first_leg[0]), ("lone", *first_leg[0])]
-    sites = frame(spark, COUNTER_SCHEMA, [("S", *first_leg[5]), ("unequipped", *second_leg[4])])
-    locations = roads.with_degrees(sites).select("road", "longitude", "latitude")
-    register = frame(spark, EVSE_REGISTER, [{"evse_id": "E", "charging_station_id": "S"}])
-
-    found = stretches.stretches_without_charger(
-        frame(spark, COUNTER_SCHEMA, rows), register, locations.toDF(*tables.LOCATIONS.columns)
-    ).collect()
-    assert_rows(
-        [row[:5] for row in found], [("A1", 1, 70.0, 30.0, 100.0), ("A1", 2, 20.0, 0.0, 20.0)]
-    )
-    assert sorted(row["farthest_km"] for row in found) == pytest.approx([25, 31.9], abs=0.2)
-
-
 def test_estimated_evse_counts_are_exact_for_small_operators(spark, odd_data):
     with connect(odd_data) as connection:
         expected = connection.sql(
