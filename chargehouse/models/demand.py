@@ -1,168 +1,178 @@
-"""Scoring postal areas for a new station by the demand that one more EVSE would meet there.
+"""Scoring localities for a new station by the occupancy that one more EVSE would have there.
 
-Areas that already have reporting EVSEs are the examples. A regression learns their occupancy from
-the traffic nearby, the canton's fleet and the competing supply. It is then asked about every area
-of the postal directory, with one EVSE added.
+A place's *demand* is the number of cars charging around it at an average moment. The stations with
+usage statements are the examples: a regression learns their demand from the traffic and the
+electric fleet nearby. Supply may attract some demand, but never more than in proportion. Each
+locality's predicted demand is then shared among its present EVSEs and the new one.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargehouse.columns import CANTON, STATION
 from chargehouse.functions.geo import is_in_country, point
-from chargehouse.models.linear import as_share, fit_ridge
-from chargehouse.operators.frames import aggregate_rows, summed
+from chargehouse.models.linear import as_share
+from chargehouse.operators.frames import summed, union_all
 from chargehouse.operators.grid import within_radius
 from chargehouse.operators.ordering import with_position
-from chargehouse.operators.samples import sample_counts
 from chargehouse.reports.energy import fleet_per_canton
 from chargehouse.reports.roads import counter_points
-from chargehouse.reports.siting import DETOUR_KM
 from chargehouse.storage.scratch import checkpoint
-from chargehouse.storage.table import Table
 
-# One area in this many is kept out of training, to measure the error on.
-HOLD_OUT_EVERY = 5
+# EVSEs this close share their cars. Traffic and fleet are measured at each of the reaches.
+RIVAL_KM = 1
+REACHES_KM = (3, 5)
+FOLDS = 5
 
-ERRORS = Table("site_demand_errors", "method string, n_areas bigint, mean_squared_error double")
+DRIVERS = [f"{amount}_{reach}km" for amount in ("traffic", "fleet") for reach in REACHES_KM]
 
-_AREA = "postal_code"
 _DEGREES = ["longitude", "latitude"]
-_SUPPLY = ["n_evses", "evses_nearby", "canton_evses"]
-_AMOUNTS = [*_SUPPLY, "traffic_nearby", "sum_ecars"]
-_FEATURES = [f"log_{amount}" for amount in _AMOUNTS]
-_PENALTY = 0.02
-
-
-def describe_areas(
-    postal_pairs: DataFrame,
-    status_log: DataFrame,
-    evses: DataFrame,
-    locations: DataFrame,
-    cars: DataFrame,
-    measured: DataFrame,
-    reach_km: float = DETOUR_KM,
-) -> DataFrame:
-    """One row per postal code: its position, what lies within reach, and its observed occupancy.
-
-    `measured` is `roads.traffic_points`. `observed_occupancy` is the mean over the area's reporting
-    EVSEs, so that one with a flood of samples weighs no more than the others.
-    """
-    sites = checkpoint(_sites(status_log, evses, locations))
-    own = sites.groupBy(_AREA).agg(
-        *summed("n_evses", "n_reporting"),
-        F.try_divide(F.sum("occupancy_sum"), F.sum("n_reporting")).alias("observed_occupancy"),
-    )
-    canton_supply = sites.groupBy(CANTON).agg(F.sum("n_evses").alias("canton_evses"))
-    areas = postal_pairs.groupBy(_AREA).agg(F.max(CANTON).alias(CANTON))
-    located_sites = sites.where(is_in_country(*map(F.col, _DEGREES)))
-    placed = checkpoint(_with_positions(areas, located_sites))
-    counts = ["n_reporting", *_AMOUNTS]
-    return (
-        placed.join(_surroundings(placed, located_sites, measured, reach_km), _AREA, "left")
-        .join(own, _AREA, "left")
-        .join(canton_supply, CANTON, "left")
-        .join(fleet_per_canton(cars), CANTON, "left")
-        .select(*placed.columns, *counts, "observed_occupancy")
-        .fillna(0, counts)
-    )
+# Neighbours resemble each other, so a fold takes whole squares of this many degrees.
+_FOLD_SQUARE = 0.1
+_LEAST_OCCUPANCY = 0.005
+_PENALTY = 1.0
 
 
-def score_areas(areas: DataFrame) -> DataFrame:
-    """Add the model's view to the rows of `describe_areas`.
+def evse_occupancy(evse_usage: DataFrame) -> DataFrame:
+    """Each EVSE's occupied share of its minutes in service, over all plausible statements.
 
-    `role` is `train`, `test` or `unobserved`. `fitted_occupancy` is the estimate for the area as it
-    is, and `new_evse_occupancy` for the area with one more EVSE. `site_rank` orders all areas by
-    the latter, the most promising first.
+    Several statements for one month count as their mean.
     """
-    is_held_out = F.pmod(F.xxhash64(_AREA), HOLD_OUT_EVERY) == 0
-    example_role = F.when(is_held_out, "test").otherwise("train")
-    role = F.when(F.col("n_reporting") > 0, example_role).otherwise("unobserved")
-    areas = checkpoint(areas.withColumn("role", role))
-    examples = areas.where(F.col("role") == "train").withColumns(_features(added_evses=0))
-    learned = fit_ridge(
-        examples, _FEATURES, F.col("observed_occupancy"), F.sqrt("n_reporting"), _PENALTY
-    )
-    scored = (
-        areas.withColumns(_features(added_evses=0))
-        .withColumn("fitted_occupancy", as_share(learned))
-        .withColumns(_features(added_evses=1))
-        .withColumn("new_evse_occupancy", as_share(learned))
-        .drop(*_FEATURES)
+    service, occupied = F.col("service_minutes"), F.col("occupied_minutes")
+    return (
+        evse_usage.where((service > 0) & occupied.between(0, service))
+        .groupBy("evse_id", "month")
+        .agg(F.avg(service).alias("service"), F.avg(occupied).alias("occupied"))
+        .groupBy("evse_id")
+        .agg((F.sum("occupied") / F.sum("service")).alias("occupancy"))
     )
-    return with_position(scored, "site_rank", [F.desc("new_evse_occupancy"), _AREA])
-
-
-def held_out_errors(scored: DataFrame) -> DataFrame:
-    """The model's error on the test areas, beside that of guessing the training areas' mean."""
-    observed = F.col("observed_occupancy")
-    training_mean = scored.where(F.col("role") == "train").agg(F.avg(observed)).first()[0]
 
-    def errors(method: str, estimate: Column) -> dict[str, Column | str]:
-        return {
-            "method": method,
-            "n_areas": F.count("*"),
-            "mean_squared_error": F.avg((estimate - observed) ** 2),
-        }
 
-    methods = [errors("model", F.col("fitted_occupancy")), errors("baseline", F.lit(training_mean))]
-    return aggregate_rows(scored.where(F.col("role") == "test"), methods)
+def charging_spots(evses: DataFrame, locations: DataFrame, evse_usage: DataFrame) -> DataFrame:
+    """One row per exact position in the country with its `n_evses` and their mean `occupancy`."""
+    return (
+        evses.join(evse_occupancy(evse_usage), "evse_id", "left")
+        .join(locations.toDF(STATION, *_DEGREES), STATION)
+        .where(is_in_country(*map(F.col, _DEGREES)))
+        .groupBy(*_DEGREES)
+        .agg(F.count("*").alias("n_evses"), F.avg("occupancy").alias("occupancy"))
+    )
 
 
-def _sites(status_log: DataFrame, evses: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per station and postal area, with its EVSEs, their occupancy and its position."""
-    occupancy = F.col("n_occupied") / F.col("n_samples")
-    return (
-        evses.join(sample_counts(status_log), "evse_id", "left")
-        .groupBy(STATION, _AREA, CANTON)
-        .agg(
-            F.count("*").alias("n_evses"),
-            F.count(occupancy).alias("n_reporting"),
-            F.sum(occupancy).alias("occupancy_sum"),
-        )
-        .join(locations.toDF(STATION, *_DEGREES), STATION, "left")
+def local_fleets(postal_areas: DataFrame, postal_pairs: DataFrame, cars: DataFrame) -> DataFrame:
+    """The localities with their canton, and a `fleet`: its electric cars shared by population."""
+    cantons = postal_pairs.groupBy("postal_code").agg(F.max(CANTON).alias(CANTON))
+    placed = postal_areas.join(cantons, "postal_code", "left")
+    residents = placed.groupBy(CANTON).agg(F.sum("population").alias("residents"))
+    per_canton = residents.join(fleet_per_canton(cars), CANTON)
+    fleet = F.col("population") * F.try_divide("sum_ecars", "residents")
+    return placed.join(per_canton, CANTON, "left").select(
+        *postal_areas.columns, CANTON, fleet.alias("fleet")
     )
 
 
-def _with_positions(areas: DataFrame, sites: DataFrame) -> DataFrame:
-    """Place each area amid its own stations, else amid those of its district or its canton.
+def surroundings(spots: DataFrame, localities: DataFrame, measured: DataFrame) -> DataFrame:
+    """`evses_nearby` and the `DRIVERS` at the exact position of every spot and locality.
 
-    The directory has no coordinates. Codes that differ only in their last two digits form a
-    district.
+    `measured` is `roads.traffic_points`. Positions outside the country are not described.
     """
-    district = F.floor(F.col(_AREA) / 100)
-    levels = {"area": [_AREA], "district": [CANTON, "district"], "canton": [CANTON]}
-    placed, sites = areas.withColumn("district", district), sites.withColumn("district", district)
-    for level, keys in levels.items():
-        medians = (F.percentile_approx(name, 0.5).alias(name) for name in _DEGREES)
-        centre = F.struct(*medians, F.lit(level).alias("placed_by")).alias(f"{level}_centre")
-        placed = placed.join(sites.groupBy(*keys).agg(centre), keys, "left")
-    best = F.coalesce(*(f"{level}_centre" for level in levels))
-    return placed.withColumn("centre", best).select(*areas.columns, "centre.*")
-
-
-def _surroundings(
-    areas: DataFrame, sites: DataFrame, measured: DataFrame, reach_km: float
-) -> DataFrame:
-    """The busiest counter and the number of EVSEs within reach of each area's centre."""
     position = point(*map(F.col, _DEGREES)).alias("point")
-    # Supply is counted in squares of about 1 km, so that the join does not grow with density.
-    squares = sites.groupBy(*(F.round(name, 2).alias(name) for name in _DEGREES))
-    supply = squares.agg(*summed("n_evses")).select("n_evses", position)
-    traffic = counter_points(measured.where(F.col("annual_average") > 0))
-    things = supply.unionByName(traffic.select("annual_average", "point"), allowMissingColumns=True)
-    centres = areas.dropna(subset=_DEGREES).select(_AREA, position)
-    return (
-        within_radius(centres, things, reach_km)
-        .groupBy(_AREA)
-        .agg(
-            F.max("annual_average").alias("traffic_nearby"),
-            F.sum("n_evses").alias("evses_nearby"),
-        )
+    localities = localities.where(is_in_country(*map(F.col, _DEGREES)))
+    places = union_all([spots, localities]).select(*_DEGREES).distinct()
+    centres = checkpoint(places.select(*_DEGREES, position))
+
+    counters = counter_points(measured.withColumnRenamed("annual_average", "traffic"))
+    sources = union_all([counters.select("traffic", "point"), localities.select("fleet", position)])
+    amounts = [
+        F.sum(F.when((F.col("distance_km") <= reach) & (F.col(amount) > 0), F.col(amount)))
+        for amount in ("traffic", "fleet")
+        for reach in REACHES_KM
+    ]
+    near = within_radius(centres, sources, max(REACHES_KM)).groupBy(*_DEGREES)
+    drivers = near.agg(*(F.round(amount, 3).alias(name) for amount, name in zip(amounts, DRIVERS)))
+    supply = spots.select(F.col("n_evses").alias("evses_nearby"), position)
+    rivals = within_radius(centres, supply, RIVAL_KM).groupBy(*_DEGREES)
+    described = centres.join(rivals.agg(*summed("evses_nearby")), _DEGREES, "left")
+    return described.join(drivers, _DEGREES, "left").drop("point").fillna(0)
+
+
+def rank_localities(spots: DataFrame, localities: DataFrame, measured: DataFrame) -> DataFrame:
+    """Learn from `charging_spots` and score the rows of `local_fleets`; see `score_areas`."""
+    spots, localities = checkpoint(spots), checkpoint(localities)
+    around = checkpoint(surroundings(spots, localities, measured))
+    areas = localities.join(around, _DEGREES, "left")
+    return score_areas(
+        spots.join(around, _DEGREES), areas.select(*localities.columns, "evses_nearby", *DRIVERS)
     )
 
 
-def _features(added_evses: int) -> dict[str, Column]:
-    """The logarithms of the amounts, as they would be with `added_evses` more in the area."""
-    amounts = {name: F.col(name) + (added_evses if name in _SUPPLY else 0) for name in _AMOUNTS}
-    return {f"log_{name}": F.log1p(F.greatest(value, F.lit(0))) for name, value in amounts.items()}
+def score_areas(examples: DataFrame, areas: DataFrame) -> DataFrame:
+    """Fit the model to all examples with an `occupancy`, and add its view to the areas.
+
+    - `present_occupancy`: of each EVSE that the area has now; null if it has none.
+    - `new_evse_occupancy`: the same with one more EVSE, which is never higher.
+    - `skill`: the share of the squared error of guessing the mean that the model removes, on
+      examples that it was not fitted to. Near or below 0, the ranks mean nothing.
+    - `site_rank`: 1 for the highest `new_evse_occupancy`. Areas without a score have none.
+    """
+    square = (F.floor(F.col(name) / _FOLD_SQUARE) for name in _DEGREES)
+    examples = examples.dropna(subset=["occupancy"])
+    examples = checkpoint(examples.withColumn("fold", F.pmod(F.xxhash64(*square), FOLDS)))
+    moments, supply = _moments_per_fold(examples), F.col("evses_nearby")
+    slopes = _fit(moments.sum(axis=0))
+    scored = areas.withColumns(
+        {
+            "present_occupancy": _occupancy(slopes, F.when(supply > 0, supply)),
+            "new_evse_occupancy": _occupancy(slopes, supply + 1),
+            "skill": F.lit(_cross_validated_skill(examples, moments)).cast("double"),
+        }
+    )
+    ranked = with_position(scored, "site_rank", [F.desc("new_evse_occupancy"), "area_id"])
+    is_scored = F.col("new_evse_occupancy").isNotNull()
+    return ranked.withColumn("site_rank", F.when(is_scored, F.col("site_rank")))
+
+
+def _terms(supply: Column) -> list[Column]:
+    return [F.log(supply), *(F.log1p(name) for name in DRIVERS), F.lit(1.0)]
+
+
+def _moments_per_fold(examples: DataFrame) -> np.ndarray:
+    """Per fold, the sums of all products of the terms and the logarithm of the demand."""
+    supply = F.col("evses_nearby")
+    values = [*_terms(supply), F.log(F.greatest("occupancy", F.lit(_LEAST_OCCUPANCY)) * supply)]
+    sums = F.array(*(F.array(*(F.sum(a * b) for b in values)) for a in values))
+    moments = np.zeros((FOLDS, len(values), len(values)))
+    for fold, found in examples.groupBy("fold").agg(sums).collect():
+        moments[fold] = found
+    return moments
+
+
+def _fit(moments: np.ndarray) -> list[float] | None:
+    """Ridge slopes for `_terms`, that of the supply held between 0 and 1. None without examples."""
+    gram, target, count = moments[:-1, :-1], moments[:-1, -1], moments[-2, -2]
+    if not count:
+        return None
+    ridge = gram + np.diag([_PENALTY] * (len(gram) - 1) + [0])
+    attraction = np.clip(np.linalg.solve(ridge, target)[0], 0, 1)
+    others = np.linalg.solve(ridge[1:, 1:], target[1:] - attraction * ridge[1:, 0])
+    slopes = np.append(attraction, others)
+    # The mean of a log-normal amount lies above its median by half the variance.
+    slopes[-1] += (moments[-1, -1] - 2 * slopes @ target + slopes @ gram @ slopes) / count / 2
+    return slopes.tolist()
+
+
+def _occupancy(slopes: Sequence[float] | None, supply: Column) -> Column:
+    if slopes is None:
+        return F.lit(None).cast("double")
+    demand = F.exp(sum(slope * term for slope, term in zip(slopes, _terms(supply))))
+    return as_share(demand / supply)
+
+
+def _cross_validated_skill(examples: DataFrame, moments: np.ndarray) -> float | None:
+    fits = (_fit(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(FOLDS))
+    unseen = F.array(*(_occupancy(slopes, F.col("evses_nearby")) for slopes in fits))
+    error = F.avg((F.get(unseen, F.col("fold").cast("int")) - F.col("occupancy")) ** 2)
+    return examples.agg(F.round(1 - F.try_divide(error, F.var_pop("occupancy")), 4)).first()[0]

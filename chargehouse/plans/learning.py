@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargehouse.lake.tables import EVSE_USAGE, POSTAL_AREAS
 from chargehouse.models import demand, forecast, segments
 from chargehouse.plans.workspace import Workspace, lake_mart
 from chargehouse.reports.roads import traffic_points
@@ -25,15 +26,11 @@ def station_occupancy_forecast(
     return week
 
 
-def new_site_demand_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Rank postal areas by the occupancy that a new charging point can expect; store the errors."""
+def new_site_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank localities by the occupancy that a new charging point can expect, with model skill."""
     mart = lake_mart(spark, data_dir)
-    measured = traffic_points(mart.traffic, mart.counters)
-    areas = demand.describe_areas(
-        mart.postal_pairs, mart.status_log, mart.evses, mart.locations, mart.cars, measured
+    return demand.rank_localities(
+        demand.charging_spots(mart.evses, mart.locations, mart.lake.read(EVSE_USAGE)),
+        demand.local_fleets(mart.lake.read(POSTAL_AREAS), mart.postal_pairs, mart.cars),
+        traffic_points(mart.traffic, mart.counters),
     )
-    scored = demand.score_areas(areas)
-    Workspace(spark, output_dir).warehouse.write(demand.ERRORS, demand.held_out_errors(scored))
-    return scored

@@ -5,12 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chargehouse.lake.tables import STATUS_LOG
+from chargehouse.lake.tables import EVSE_USAGE, POSTAL_AREAS, STATUS_LOG
 from chargehouse.models import demand, forecast, segments
 from chargehouse.plans import learning, sql
 from chargehouse.plans.workspace import Workspace
-from chargehouse.warehouse import tables
-from tests.builders import frame, stamp, status_rows
+from tests.builders import day, frame, stamp, status_rows
 from tests.comparing import assert_rows, connect
 
 EVSE_SCHEMA = "evse_id string, charging_station_id string"
@@ -94,63 +93,69 @@ def test_forecast_without_earlier_samples_is_zero(spark):
     assert_rows(week.drop("hour_start"), [("S", 1.0, 0.0, 0.0)])
 
 
-def test_demand_model_recovers_a_planted_rule_on_held_out_areas(spark):
+def planted_ranking(spark, occupancy_of):
+    """Scores for 400 made-up places, learned from the occupancy that a rule gives each."""
     dice = random.Random(5)
 
-    def area(code):
-        traffic, cars, own = dice.randrange(50_000), dice.randrange(100, 9000), code % 4
-        nearby = own + dice.randrange(30)
-        rule = 0.04 * math.log1p(traffic) + 0.03 * math.log1p(cars) - 0.08 * math.log1p(nearby)
-        observed = rule + dice.gauss(0, 0.01) if own else None
-        return code, traffic, nearby, own, own, 100, cars, observed
-
-    schema = """postal_code int, traffic_nearby int, evses_nearby bigint, n_evses bigint,
-        n_reporting bigint, canton_evses bigint, sum_ecars bigint, observed_occupancy double"""
-    ideal = (9999, 90_000, 0, 0, 0, 100, 9000, None)
-    scored = demand.score_areas(frame(spark, schema, [*map(area, range(1000, 1400)), ideal]))
-
-    errors = dict(demand.held_out_errors(scored).select("method", "mean_squared_error").collect())
-    assert errors["model"] < 0.15 * errors["baseline"]
-    rows = scored.collect()
+    def place(number):
+        traffic, fleet, supply = dice.randrange(50_000), dice.randrange(900), 1 + number % 30
+        occupancy = occupancy_of(traffic, fleet, supply) * math.exp(dice.gauss(0, 0.05))
+        return number, 6 + number / 100, 47.0, supply, traffic, 0, fleet, 0, occupancy
+
+    schema = "area_id bigint, longitude double, latitude double, evses_nearby bigint, " + ", ".join(
+        f"{name} double" for name in [*demand.DRIVERS, "occupancy"]
+    )
+    ideal = (9999, 7.0, 46.0, 0, 90_000, 0, 2000, 0, None)
+    places = frame(spark, schema, [*map(place, range(400)), ideal])
+    return sorted(demand.score_areas(places, places).collect(), key=lambda row: row["site_rank"])
+
+
+def test_demand_model_recovers_a_planted_rule_on_held_out_places(spark):
+    rows = planted_ranking(spark, lambda t, f, s: 0.01 * (1 + t) ** 0.2 * (1 + f) ** 0.25 / s**0.5)
+    assert rows[0]["skill"] > 0.85
     assert [row["site_rank"] for row in rows] == list(range(1, 402))
-    assert (rows[0]["postal_code"], rows[0]["role"]) == (9999, "unobserved")
-    assert all(row["new_evse_occupancy"] < row["fitted_occupancy"] for row in rows)
-
-
-def test_areas_without_stations_borrow_a_position(spark):
-    pairs = [(3011, "BE"), (3012, "BE"), (3900, "BE"), (8000, "ZH")]
-    evses = [("a", "S", 3011, "BE"), ("b", "S", 3011, "BE"), ("c", "lost", 3012, "BE")]
-    log = status_rows(*[("a", stamp(0), "Occupied")] * 9, ("b", stamp(0), "Available"))
-    areas = demand.describe_areas(
-        frame(spark, "postal_code int, canton_abbreviation string", pairs),
-        frame(spark, STATUS_LOG, log),
-        frame(spark, f"{EVSE_SCHEMA}, postal_code int, canton_abbreviation string", evses),
-        tables.LOCATIONS.of(spark, [("S", 7.44, 46.95), ("lost", 0.0, 0.0)]),
-        frame(spark, "canton_abbreviation string, count_2021 int", [("BE", 70)]),
-        frame(
-            spark,
-            "annual_average int, coordinate_east int, coordinate_nord int",
-            [(500, 2600000, 1200000)],
-        ),
+    assert (rows[0]["area_id"], rows[0]["present_occupancy"]) == (9999, None)
+    assert all(row["new_evse_occupancy"] < row["present_occupancy"] for row in rows[1:])
+
+
+def test_supply_that_merely_follows_demand_is_not_taken_for_its_cause(spark):
+    rows = planted_ranking(spark, lambda traffic, fleet, supply: 0.02 * supply)
+    served = [row for row in rows if row["evses_nearby"]]
+    assert all(row["new_evse_occupancy"] <= row["present_occupancy"] for row in served)
+    assert rows[0]["skill"] < 0.1
+
+
+def test_surroundings_are_measured_from_exact_positions(spark):
+    # The spots lie 0.995 and 1.005 km north of the first locality, which holds the counter.
+    spots = [(7.4386, 46.9511 + km / 111.195, evses) for km, evses in [(0.995, 2), (1.005, 5)]]
+    areas = [(1, 3011, "a", 7.4386, 46.9511, 30), (2, 3012, "b", None, None, 10)]
+    localities = demand.local_fleets(
+        frame(spark, POSTAL_AREAS, areas),
+        frame(spark, "postal_code int, canton_abbreviation string", [(3011, "BE"), (3012, "BE")]),
+        frame(spark, "canton_abbreviation string, count_2021 int", [("BE", 80)]),
     )
-    assert_rows(
-        areas.select(
-            "postal_code", "placed_by", "traffic_nearby", "evses_nearby", "observed_occupancy"
-        ),
-        [
-            (3011, "area", 500, 2, 0.5),
-            (3012, "district", 500, 2, None),
-            (3900, "canton", 500, 2, None),
-            (8000, None, 0, 0, None),
-        ],
+    counter_schema = "annual_average int, coordinate_east int, coordinate_nord int"
+    around = demand.surroundings(
+        frame(spark, "longitude double, latitude double, n_evses bigint", spots),
+        localities,
+        frame(spark, counter_schema, [(500, 2600000, 1200000), (70, 2604000, 1200000)]),
     )
+    assert around.count() == 3
+    assert_rows(around.where("latitude = 46.9511"), [(7.4386, 46.9511, 2, 500, 570, 60.0, 60.0)])
+
 
+def test_implausible_statements_are_left_out_and_repeated_ones_averaged(spark):
+    minutes = [(1, 100, 10), (1, 100, 30), (31, 300, 180), (62, 0, 0), (62, 9, 10), (62, 9, -1)]
+    rows = [(n, "a", day(first), *figures) for n, (first, *figures) in enumerate(minutes)]
+    assert_rows(demand.evse_occupancy(frame(spark, EVSE_USAGE, rows)), [("a", 0.5)])
 
-def test_every_postal_area_gets_a_score(spark, tiny_data):
-    scored = learning.new_site_demand_model(spark, tiny_data)
-    with connect(tiny_data) as connection:
-        codes = connection.sql(sql.statement("dim_postal_codes")).select("postal_code").distinct()
-        assert_rows(
-            scored.where("new_evse_occupancy BETWEEN 0 AND 1").select("postal_code"),
-            codes.fetchall(),
-        )
+
+def test_every_placed_locality_gets_a_score_that_one_more_evse_never_raises(spark, small_data):
+    rows = learning.new_site_demand_model(spark, small_data).collect()
+    with connect(small_data) as connection:
+        placed = "longitude BETWEEN 5.5 AND 11 AND latitude BETWEEN 45.5 AND 48"
+        expected = connection.sql(f"SELECT area_id, coalesce({placed}, false) FROM postal_areas")
+        assert_rows([(row["area_id"], bool(row["site_rank"])) for row in rows], expected.fetchall())
+    served = [row for row in rows if row["evses_nearby"]]
+    assert served and all(row["new_evse_occupancy"] <= row["present_occupancy"] for row in served)
+    assert rows[0]["skill"] is not None
