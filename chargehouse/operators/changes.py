@@ -34,6 +34,11 @@ def compare(
     return newest.select(*key, "newest.*", ACTION)
 
 
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `compare` that are inserted, updated or deleted."""
+    return compare(old, new, key).where(F.col(ACTION) != UNCHANGED)
+
+
 def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows, with `changed` rows in place of those that have the same key."""
     untouched = stored.join(changed, list(key), "left_anti")
