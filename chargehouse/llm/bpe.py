@@ -7,7 +7,7 @@ are those of its chunks, after each join has been re-encoded until it agrees wit
 
 import os
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -88,7 +88,7 @@ def chunk_cuts(texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
 
 
 def stitch(
-    vocabulary: Vocabulary, text: bytes, cuts: Sequence[int], chunk_ids: Sequence[bytes]
+    encode: Callable[[bytes], bytes], text: bytes, cuts: Sequence[int], chunk_ids: Sequence[bytes]
 ) -> bytes:
     """The ids of the whole text, from those of its chunks.
 
@@ -101,10 +101,10 @@ def stitch(
     while done < len(chunk_ids):
         join, margin, agreed = cuts[done], _FIRST_MARGIN, False
         while not agreed:
-            left, right = _seam(text, join, margin)
+            left, right = _seam(text, join, margin, len(text))
             last = bisect_left(cuts, right) - 1
             halves = text[left:join], text[cuts[last] : right]
-            seam, before, after = vocabulary.encode([text[left:right], *halves])
+            seam, before, after = map(encode, [text[left:right], *halves])
             left_agrees = ids.endswith(before) and seam[:one] == before[:one]
             right_agrees = chunk_ids[last].startswith(after) and seam[-one:] == after[-one:]
             agreed = (left_agrees or left == 0) and (right_agrees or right == len(text))
@@ -114,26 +114,34 @@ def stitch(
     return bytes(ids)
 
 
-def _seam(text: bytes, join: int, margin: int) -> tuple[int, int]:
-    """The nearest word starts, or ends of the text, at least `margin` bytes from the join."""
-    left = text.rfind(b" ", 0, max(join - margin, 0))
-    while left > 0 and not WORD_START.match(text, left):
-        left = text.rfind(b" ", 0, left)
-    right = WORD_START.search(text, join + margin)
-    return max(left, 0), right.start() if right else len(text)
+def _seam(text: bytes, join: int, margin: int, reach: int) -> tuple[int, int]:
+    """The nearest word starts at least `margin` bytes from the join; else `reach` or the ends."""
+    first, last = max(join - reach, 0), min(join + reach, len(text))
+    left = text.rfind(b" ", first, max(join - margin, 0))
+    while left > first and not WORD_START.match(text, left):
+        left = text.rfind(b" ", first, left)
+    right = WORD_START.search(text, join + margin, last)
+    return max(left, first), right.start() if right else last
 
 
 def _encode(
     vocabulary: Vocabulary, shared: Mapping[bytes, bytes], decode: bool, texts: pa.Array
 ) -> Results:
     cut_texts = [(text, cuts, _chunks(text, cuts)) for text, cuts in chunk_cuts(texts)]
-    distinct = {chunk for _, _, chunks in cut_texts for chunk in chunks}
-    own = [chunk for chunk in distinct if chunk not in shared]
-    ids_of = {chunk: shared.get(chunk) for chunk in distinct}
-    ids_of.update(zip(own, vocabulary.encode(own)))
+    # The first seam of each join is encoded along with the chunks, as it nearly always agrees.
+    wanted = {chunk for _, _, chunks in cut_texts for chunk in chunks if chunk not in shared}
+    for text, cuts, _ in cut_texts:
+        for join in cuts[1:-1]:
+            left, right = _seam(text, join, _FIRST_MARGIN, _SHORTEST_CHUNK)
+            wanted.update([text[left:right], text[left:join], text[join:right]])
+    known = dict(zip(wanted, vocabulary.encode(list(wanted))))
+
+    def encode(piece: bytes) -> bytes:
+        ids = known.get(piece, shared.get(piece))
+        return vocabulary.encode_directly([piece])[0] if ids is None else ids
+
     encoded = [
-        stitch(vocabulary, text, cuts, [ids_of[chunk] for chunk in chunks])
-        for text, cuts, chunks in cut_texts
+        stitch(encode, text, cuts, list(map(encode, chunks))) for text, cuts, chunks in cut_texts
     ]
     token_ids = pa.array(encoded, pa.binary())
     return {
@@ -188,9 +196,7 @@ def _list_chunks(texts: pa.Array) -> Results:
 
 
 def _shared_vocabulary(rows: DataFrame, tokenizer_file: str) -> Broadcast:
-    vocabulary = Vocabulary(tokenizer_file)
-    vocabulary.check()
-    return share(rows.sparkSession, vocabulary)
+    return share(rows.sparkSession, Vocabulary(tokenizer_file))
 
 
 def _in_task(vocabulary: Broadcast) -> Vocabulary:

@@ -1,13 +1,14 @@
-"""A BPE tokenizer file, used with a memory of the words that it has already encoded.
+"""A BPE tokenizer file, applied to each distinct word of a batch only once.
 
-Token ids are handled as bytes, each a little-endian unsigned 32-bit integer.
+Plain words of Latin letters, which are nearly all of a corpus in such a script, are merged side by
+side by `merges`. Everything else is left to the `tokenizers` library, whose tables define what a
+letter or a normal form is. Token ids are handled as bytes, each a little-endian unsigned 32-bit
+integer.
 """
 
 import json
 import re
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -15,54 +16,64 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from chargehouse.llm.batches import flat_bytes, lists
+from chargehouse.llm.batches import binaries, flat_bytes, lists
+from chargehouse.llm.merges import Merges
 
 ID_TYPE = np.dtype("<u4")
 
 # The first byte of a character that is surely not white space.
 _VISIBLE = rb"[^\x00-\x20\xc2\xe1-\xe3]"
 WORD_START = re.compile(rb" (?=%b)" % _VISIBLE)
-_WORD = re.compile(rb"(?s).[^ ]*+(?: (?!%b)[^ ]*+)*+" % _VISIBLE)
-_PROBE = "It's one  test of the\n words, 12 345 ... in a (row) été 東京 ".encode()
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 16 * 2**20
+
+_IS_VISIBLE, _IS_LETTER, _IS_PUNCTUATION = (
+    np.array([bool(re.match(pattern, bytes([byte]))) for byte in range(256)])
+    for pattern in (_VISIBLE, rb"[A-Za-z]", rb'[!"#$%&()*,./:;?-]')
+)
+_LATIN_LETTERS = [chr(point) for point in range(0x180) if chr(point).isalpha()]
+_LONGEST_PLAIN_WORD = 40
+_PROBE = "It's one  test of the\n\nwords, 12 345 ... in a (row)\nÉté 東京 ".encode()
 
 
 class Vocabulary:
-    """A JSON file of the `tokenizers` library whose tokens never span the space before a word."""
+    """A JSON file of the `tokenizers` library. One that merges across words is refused."""
 
     def __init__(self, path: str):
-        self._source = Path(path).read_text(encoding="utf-8")
-        self._words: dict[bytes, bytes] = {}
-        self._word_bytes = 0
-
-    def __getstate__(self) -> dict:
-        return {"_source": self._source, "_words": {}, "_word_bytes": 0}
-
-    def check(self) -> None:
-        """Refuse a tokenizer for which encoding word by word would change the result."""
-        settings = json.loads(self._source)
-        model = settings["model"]
-        spans_words = any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in settings["added_tokens"]
-        )
-        if model["type"] != "BPE" or model["dropout"]:
-            raise ValueError("The tokenizer must be BPE without dropout.")
-        if spans_words or not settings["pre_tokenizer"] or self._probe_differs():
+        self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        settings = json.loads(self._tokenizer.to_str())
+        model, added = settings["model"], settings["added_tokens"]
+        variants = ("dropout", "ignore_merges", "continuing_subword_prefix")
+        if model["type"] != "BPE" or any(map(model.get, variants)):
+            raise ValueError(f"The tokenizer must be BPE without {', '.join(variants)}.")
+        if not settings["pre_tokenizer"] or any(map(_affects_words, added)):
             raise ValueError("The tokenizer must encode each word independently of the others.")
 
+        ids = range(self._tokenizer.get_vocab_size())
+        self._tokens = pa.array(map(self._tokenizer.id_to_token, ids))
+        self._merges = Merges(model["vocab"], model["merges"])
+        self._learn_letters(model["vocab"], model["end_of_word_suffix"] or "")
+        if self.encode([_PROBE]) != self.encode_directly([_PROBE]):
+            raise ValueError("The tokenizer does not split words at spaces and punctuation.")
+
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text. Only words that are new to this process are worked out."""
-        if len(self._words) > _REMEMBERED_WORDS or self._word_bytes > _REMEMBERED_BYTES:
-            # The words that were seen first tend to be the frequent ones.
-            self._words = dict(islice(self._words.items(), len(self._words) * 3 // 4))
-            self._word_bytes = sum(map(len, self._words))
-        split = [_WORD.findall(text) for text in texts]
-        if new := list(set(chain.from_iterable(split)).difference(self._words)):
-            self._words.update(zip(new, self._encode_afresh(new)))
-            self._word_bytes += sum(map(len, new))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+        """The ids of each UTF-8 text. This pays for batches of many words."""
+        words, bounds = _split(texts)
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.view(pa.string())
+        is_plain = pc.match_substring_regex(distinct, self._plain_word)
+        others = self.encode_directly(encoded.dictionary.filter(pc.invert(is_plain)).to_pylist())
+        plain = self._encode_plain(distinct.filter(is_plain))
+        ids = pc.replace_with_mask(pa.nulls(len(distinct), pa.binary()), is_plain, plain)
+        ids = pc.replace_with_mask(ids, pc.invert(is_plain), pa.array(others, pa.binary()))
+        data, word_bounds = flat_bytes(ids.take(encoded.indices))
+        return binaries(data, word_bounds[bounds]).to_pylist()
+
+    def encode_directly(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The same as `encode`, by the library alone."""
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each row of ids, special tokens included. Unknown ids are left out."""
@@ -74,21 +85,55 @@ class Vocabulary:
         rows = [row.tolist() for row in np.split(ids, bounds[1:-1])]
         return pa.array(self._tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
 
-    def _probe_differs(self) -> bool:
-        return self.encode([_PROBE]) != self._encode_afresh([_PROBE])
-
-    def _encode_afresh(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._source)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
+    def _learn_letters(self, ids: dict[str, int], suffix: str) -> None:
+        """Ask the library how it spells each letter, and the space before a word, for the model."""
+        spellings = {}
+        for letter in _LATIN_LETTERS:
+            symbols = "".join(self._spell(letter))
+            is_known = all(symbol in ids and symbol + suffix in ids for symbol in symbols)
+            if symbols and is_known and self._spell(f"a{letter}a") == [f"a{symbols}a"]:
+                spellings[letter] = symbols
+        self._plain_word = f"^ ?[a{''.join(spellings)}]{{1,{_LONGEST_PLAIN_WORD}}}$"
+        spellings[" "] = "".join(self._spell(" a")).removesuffix("a")
+        self._spellings = str.maketrans({**spellings, "\n": "\n"})
+
+        symbols = set("".join(spellings.values())) | {"a"}
+        self._symbol_ids = np.zeros((2, ord(max(symbols)) + 1), np.int32)
+        for symbol in symbols:
+            self._symbol_ids[:, ord(symbol)] = ids.get(symbol, 0), ids.get(symbol + suffix, 0)
+
+    def _spell(self, text: str) -> list[str]:
+        if (normalizer := self._tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""]).translate(self._spellings)
+        points = np.frombuffer(lines.encode("utf-32-le"), "<u4")
+        breaks = np.flatnonzero(points == ord("\n"))
+        inner, closing = self._symbol_ids
+        tokens = inner.take(points)
+        tokens[breaks - 1] = closing.take(points[breaks - 1])
+        bounds = np.append(0, breaks - np.arange(len(breaks)))
+        tokens, bounds = self._merges.apply(np.delete(tokens, breaks), bounds)
+        return binaries(tokens.astype(ID_TYPE), bounds)
+
+
+def _split(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut before a word's space, around its line break, and between a letter and punctuation."""
+    data, bounds = flat_bytes(pa.array(texts, pa.binary()))
+    starts = np.zeros(len(data) + 1, bool)
+    before_word = _IS_VISIBLE.take(data[1:])
+    line_break = before_word & (data[:-1] == ord("\n"))
+    starts[:-2] = line_break | before_word & (data[:-1] == ord(" "))
+    starts[1:-1] |= line_break | _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
+    starts[bounds] = True
+    cuts = np.flatnonzero(starts)
+    return binaries(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _affects_words(added_token: dict) -> bool:
+    """Whether an added token takes white space along, spans a cut, or fits within a plain word."""
+    content = added_token["content"]
+    strips = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return strips or content.strip().isalpha() or len(_split([f"{content}a".encode()])[0]) > 1

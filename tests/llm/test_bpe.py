@@ -47,10 +47,17 @@ def test_joins_are_repaired_wherever_they_fall(library, vocabulary, parts, data)
     places = sorted(data.draw(st.sets(st.integers(1, len(text) - 1))))
     cuts = [len(text[:place].encode()) for place in (0, *places, len(text))]
     chunk_ids = vocabulary.encode([text.encode()[start:end] for start, end in pairwise(cuts)])
-    ids = bpe.stitch(vocabulary, text.encode(), cuts, chunk_ids)
+    ids = bpe.stitch(lambda piece: vocabulary.encode([piece])[0], text.encode(), cuts, chunk_ids)
     assert unpacked(ids) == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=100, deadline=None)
+@given(texts=st.lists(st.text(st.characters(max_codepoint=0x17F) | st.sampled_from("aaeht ,\n"))))
+def test_merging_words_side_by_side_equals_the_library(library, vocabulary, texts):
+    encoded = vocabulary.encode([text.encode() for text in texts])
+    assert list(map(unpacked, encoded)) == [library.encode(text).ids for text in texts]
+
+
 def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     passage = prose(1, 5000)
     alone, embedded = chunks_of(passage), chunks_of(f"{prose(2, 77)} {passage} {prose(3, 9)}")
@@ -99,4 +106,4 @@ def test_a_tokenizer_that_merges_across_words_is_refused(path, tmp_path):
     unsplit.pre_tokenizer = None
     unsplit.save(str(tmp_path / "unsplit.json"))
     with pytest.raises(ValueError, match="independently"):
-        Vocabulary(str(tmp_path / "unsplit.json")).check()
+        Vocabulary(str(tmp_path / "unsplit.json"))
