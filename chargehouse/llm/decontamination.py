@@ -12,6 +12,7 @@ from chargehouse.llm.batches import Results, lists, structs, with_text_results
 from chargehouse.llm.phrases import PhraseFinder, phrase_words
 from chargehouse.llm.sharing import share
 from chargehouse.llm.spans import Spans
+from chargehouse.operators.frames import union_all
 from chargehouse.storage.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -49,8 +50,8 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     parts = _parts(items.dropna(subset="text"), automaton_text_bytes)
     found = _scanned(docs, _Scanner(next(parts), window))
-    for part in parts:
-        found = _scanned_further(materialize(found), _Scanner(part, window))
+    if further := [_hits_by_text(docs, _Scanner(part, window)) for part in parts]:
+        found = _with_further_hits(found, union_all(further))
     n_hit = F.aggregate(
         "hits", F.lit(0).cast("bigint"), lambda n, hit: n + hit["end_word"] - hit["first_word"]
     )
@@ -103,14 +104,26 @@ def _scanned(docs: DataFrame, scanner: _Scanner) -> DataFrame:
     return with_text_results(docs, _RESULTS, lambda: shared.value)
 
 
-def _scanned_further(found: DataFrame, scanner: _Scanner) -> DataFrame:
-    """Add the findings of another part of the benchmark to those in `found`."""
-    both = _scanned(found.select("text", F.struct("*").alias("earlier")), scanner)
-    earlier = F.col("earlier")
-    item_ids = F.sort_array(F.array_union(earlier["item_ids"], "item_ids"))
-    hits = _merged(F.concat(earlier["hits"], "hits"))
-    updated = earlier.withField("hits", hits).withField("item_ids", item_ids)
-    return both.select(updated.alias("row")).select("row.*")
+def _hits_by_text(docs: DataFrame, scanner: _Scanner) -> DataFrame:
+    hit = _scanned(docs.select("text"), scanner).select(_digest(), "hits", "item_ids")
+    return materialize(hit).where(F.size("hits") > 0).distinct()
+
+
+def _with_further_hits(found: DataFrame, further: DataFrame) -> DataFrame:
+    """Add what the other parts of the benchmark found. Each gives a text one row at most."""
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "item_ids"))
+    per_text = materialize(further.groupBy("digest").agg(*gathered))
+    both = found.select(_digest(), F.struct("*").alias("row")).join(per_text, "digest", "left")
+    row = F.col("row")
+    item_ids = F.sort_array(F.array_union(row["item_ids"], "item_ids"))
+    hits = _merged(F.concat(row["hits"], "hits"))
+    updated = row.withField("hits", hits).withField("item_ids", item_ids)
+    chosen = F.when(F.col("hits").isNull(), row).otherwise(updated)
+    return both.select(chosen.alias("row")).select("row.*")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
 
 
 def _merged(hits: Column) -> Column:
