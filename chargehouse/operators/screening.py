@@ -63,7 +63,7 @@ def one_row_per_key(
     extremes = complete.groupBy(key).agg(F.min(version).alias("low"), F.max(version).alias("high"))
     unanimous = F.col("low") == F.col("high")
 
-    disputed = join_skewed(complete, extremes.where(~unanimous).select(key), key, "left_semi")
-    unusable = rejected(judged).unionByName(disputed)
-    unusable = unusable.withColumn(REASON, F.coalesce(REASON, F.lit(CONFLICT)))
+    disputed = extremes.where(~unanimous).select(key, F.lit(CONFLICT).alias("_dispute"))
+    marked = join_skewed(judged, disputed, key, "left")
+    unusable = rejected(marked.withColumn(REASON, F.coalesce(REASON, "_dispute")).drop("_dispute"))
     return union_all([extremes.where(unanimous).select("low.*"), unusable])

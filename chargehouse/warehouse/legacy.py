@@ -5,7 +5,6 @@
 2. Cars and minutes were joined by EVSE alone, so each date with arrivals was repeated for every
    date with occupied minutes.
 3. An EVSE whose postal code lies in two cantons counted in both.
-4. Station reports labelled the longitude as latitude and the reverse.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -52,7 +51,7 @@ def repeated_fact(fact: DataFrame) -> DataFrame:
 
 
 def canton_comparison(fact: DataFrame, evses: DataFrame, postal_pairs: DataFrame) -> DataFrame:
-    """Each canton's correct totals beside those with the first three defects, and the kWh ratio.
+    """Each canton's correct totals beside those with the three defects, and the kWh ratio.
 
     `fact` is a daily fact with `legacy_cars`. Repetition only multiplies an EVSE's totals, so the
     repeated rows are never formed.
@@ -79,10 +78,3 @@ def canton_comparison(fact: DataFrame, evses: DataFrame, postal_pairs: DataFrame
         .withColumns({name: whole_even(F.col(name)) for name in ("sum_kwh", "legacy_kwh")})
         .withColumn("kwh_inflation", F.try_divide("legacy_kwh", "sum_kwh"))
     )
-
-
-def with_swapped_labels(station_report: DataFrame) -> DataFrame:
-    """Apply the fourth defect, for a dashboard that was built around it."""
-    return station_report.withColumns(
-        {"latitude": F.col("longitude"), "longitude": F.col("latitude")}
-    )

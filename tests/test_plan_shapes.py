@@ -1,19 +1,28 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
+import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from chargehouse.lake.reader import Lake
 from chargehouse.operators.skew import join_skewed
-from chargehouse.plans import charging, checking, geography
+from chargehouse.plans import charging, checking, geography, replaying
+from chargehouse.plans.catalogue import PLANS
 from chargehouse.sources import csv_extracts, json_feeds
 from chargehouse.sources.landing import open_landing
 from chargehouse.warehouse.tables import DAILY_FACT
 from tests.builders import day
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+READ_ONLY = [
+    name
+    for name, plan in PLANS.items()
+    if plan.__module__ != replaying.__name__
+    and inspect.signature(plan).parameters.keys().isdisjoint(["output_dir", "database"])
+]
 
 
 @pytest.fixture
@@ -45,6 +54,22 @@ def test_no_plan_needs_a_broadcast_a_single_task_or_python(
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|Python|Pandas", text)
 
 
+def test_read_only_plans_gather_and_broadcast_only_what_is_bounded(spark, tiny_data, settings):
+    """One task may get partial aggregates, and a broadcast literal rows or one per segment."""
+    settings(NO_BROADCASTS)
+
+    def faults(name: str) -> list[str]:
+        text = PLANS[name](spark, tiny_data)._jdf.queryExecution().executedPlan().toString()
+        gathered = r"Exchange SinglePartition.*\n(?!.*(?:partial_|functions=\[\]|LocalLimit))"
+        bounded = r"(?:Generate inline|HashAggregate\(keys=\[segment#\d+\])"
+        broadcast = rf"BroadcastExchange.*\n(?!(?:.*(?:Filter|Project).*\n)*.*{bounded})"
+        return re.findall(f"Cartesian|NestedLoop|Python|Pandas|{gathered}|{broadcast}", text)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = dict(zip(READ_ONLY, pool.map(faults, READ_ONLY)))
+    assert {name: steps for name, steps in found.items() if steps} == {}
+
+
 def test_the_canton_report_reads_four_status_columns_once(spark, small_data, explain):
     scans = re.findall(
         r"ReadSchema: struct<(.*stamp.*)>", explain(charging.canton_totals(spark, small_data))

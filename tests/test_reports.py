@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chargehouse.lake.tables import STATUS_LOG
 from chargehouse.plans import charging, geography, sql
 from chargehouse.reports import activity, energy, extracts, roads, usage
-from chargehouse.warehouse import legacy, tables
+from chargehouse.warehouse import tables
 from tests.builders import day, frame, stamp, status_rows
 from tests.comparing import assert_rows, connect
 
@@ -68,10 +68,9 @@ def test_station_reports_are_sorted(fact, evses, locations, report, order):
     assert [row["charging_station_id"] for row in report(fact, evses, locations).collect()] == order
 
 
-def test_coordinates_are_labelled_correctly_unless_swapped_on_purpose(fact, evses, locations):
+def test_coordinates_are_labelled_correctly(fact, evses, locations):
     report = usage.station_totals(fact, evses, locations).dropna(subset=["latitude"])
     assert_rows(report.select("latitude", "longitude"), [(46.9, 7.4)])
-    assert_rows(legacy.with_swapped_labels(report).select("latitude", "longitude"), [(7.4, 46.9)])
 
 
 def test_capacity_is_rounded_per_canton_and_needs_a_renewable_plant(plants):
