@@ -1,5 +1,6 @@
 """Rule-based quality filtering of documents and of whole hosts, in built-in functions only."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -144,24 +145,44 @@ def _host(source: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, in n log n steps for any length."""
-    count = F.size(words) - (_REPEAT_WINDOW - 1)
-    shifted = (F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW))
-    windows = F.arrays_zip(
-        F.arrays_zip(*shifted).alias("words"), F.sequence(F.lit(1), count).alias("at")
+    """Sorting a text's windows puts equal ones side by side, in n log n steps for any length.
+
+    All windows are sorted as numbers: a hash in the high half, the position in the low. Only those
+    that share a hash are then sorted as text, which makes the count exact.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + step) for step in range(_REPEAT_WINDOW)]
+
+    def numbered(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32) + at
+
+    def spelled(number: Column) -> Column:
+        at = F.pmod(number, 2**32).cast("int")
+        return F.concat_ws(" ", *window(at), at)
+
+    def places(text: Column) -> Column:
+        at = F.substring_index(text, " ", -1).cast("int")
+        return F.sequence(at, at + _REPEAT_WINDOW - 1)
+
+    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    suspects = _with_a_twin(F.transform(starts, numbered), lambda number: F.shiftright(number, 32))
+    repeated = _with_a_twin(
+        F.transform(suspects, spelled), lambda text: F.substring_index(text, " ", _REPEAT_WINDOW)
     )
+    covered = F.size(F.array_distinct(F.flatten(F.transform(repeated, places))))
+    return F.when(F.size(words) > _REPEAT_WINDOW, covered).otherwise(0)
+
 
-    def covered(ordered: Column) -> Column:
-        twins = F.zip_with(
-            ordered,
-            F.slice(ordered, 2, F.size(ordered)),
-            lambda a, b: F.when(a["words"] == b["words"], F.concat(_places(a), _places(b))),
-        )
-        return F.size(F.array_distinct(F.flatten(F.array_compact(twins))))
+def _with_a_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their `key`, which must be their leading part, with another."""
 
-    # Passing the sorted windows through a lambda has them sorted only once.
-    return F.when(count > 1, F.transform(F.array(F.sort_array(windows)), covered)[0]).otherwise(0)
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
 
+        return F.filter(ordered, has_twin)
 
-def _places(window: Column) -> Column:
-    return F.array(*(window["at"] + step for step in range(_REPEAT_WINDOW)))
+    # Passing the sorted values through a lambda has them sorted only once.
+    return F.transform(F.array(F.sort_array(values)), twins)[0]
