@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = "[0-9]+"
 PADDED_DIGITS = " *[0-9]+ *"
 PADDED_INTEGER = " *[+-]?[0-9]+ *"
 DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"

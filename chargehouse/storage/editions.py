@@ -10,6 +10,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from chargehouse.storage import files
@@ -38,8 +39,11 @@ class Editions:
         self._hint = f"{folder}/_manifests/latest"
 
     def latest(self) -> Edition:
-        """The hint may lag behind after a stop, so later manifests are looked for."""
-        number = int(files.read_text(self.spark, self._hint) or 0)
+        """The hint may lag behind or be half written, so later manifests are looked for."""
+        try:
+            number = int(files.read_text(self.spark, self._hint) or 0)
+        except Py4JJavaError:
+            number = 0
         while files.exists(self.spark, self._manifest(number + 1)):
             number += 1
         if not number:

@@ -71,7 +71,8 @@ def _day_edges(status: DataFrame) -> DataFrame:
     sample = F.struct(F.col("sampled_at").alias("started_at"), "file_name", "seq", "evse_status")
     days = samples(status).groupBy(*DAY_EDGES.key)
     edges = days.agg(F.min(sample).alias("first"), F.max(sample).alias("last"))
-    return edges.select(*DAY_EDGES.key, "first.*", F.col("last.evse_status").alias("closing_status"))
+    closing_status = F.col("last.evse_status").alias("closing_status")
+    return edges.select(*DAY_EDGES.key, "first.*", closing_status)
 
 
 def _opening_arrivals(edges: DataFrame, since: datetime.date) -> DataFrame:

@@ -110,7 +110,8 @@ def test_a_commit_takes_as_many_file_operations_after_ten_thousand_as_after_ten(
     spark, store, monkeypatch
 ):
     store.write(DAILY, DAILY.of(spark, FIRST))
-    manifests, calls, resolve = Path(store.root, DAILY.name, "_manifests"), Counter(), files._resolve
+    manifests = Path(store.root, DAILY.name, "_manifests")
+    calls, resolve = Counter(), files._resolve
     first = (manifests / "000000001.json").read_text()
     for age in (10, 10_000):
         # The earlier commits are made up: each has an empty folder and repeats the first manifest.
@@ -129,7 +130,11 @@ def test_a_commit_takes_as_many_file_operations_after_ten_thousand_as_after_ten(
 def test_a_commit_counts_even_if_the_job_stopped_before_noting_it_as_the_latest(spark, store):
     for rows in (FIRST, SECOND):
         store.write(SNAPSHOT, SNAPSHOT.of(spark, rows))
-    files.write_text(spark, f"{store.root}/{SNAPSHOT.name}/_manifests/latest", "")
+    hint = Path(store.root, SNAPSHOT.name, "_manifests", "latest")
+    files.write_text(spark, str(hint), "1")
+    assert_rows(store.read(SNAPSHOT), SECOND)
+    # A deliberate corruption: the file no longer matches its checksum.
+    hint.write_text("7")
     assert_rows(store.read(SNAPSHOT), SECOND)
 
 
