@@ -4,7 +4,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +52,14 @@ class _WordWindows:
         repeated = self._firsts[magnitudes > 0]
         removed = Spans.merged(repeated, repeated + self._window, self._words.bounds)
         kept = self._in_bytes(removed).cut_from(self._words.data).view(pa.string())
+        is_null = counting.texts_of(self._rows).is_null().to_numpy()
         return pa.table(
             {
                 "row": self._rows["row"],
                 "n_words": np.diff(self._words.bounds),
                 "n_removed": removed.total_lengths(),
                 "removed": removed.per_text(),
-                "kept_text": pc.if_else(counting.texts_of(self._rows).is_valid(), kept, None),
+                "kept_text": kept.take(pa.array(np.arange(len(kept)), mask=is_null)),
             }
         )
 

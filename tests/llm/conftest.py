@@ -10,3 +10,9 @@ def empty_corpus(tiny_data, tmp_path_factory) -> str:
         schema = pq.read_schema(f"{tiny_data}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture
+def small_batches(settings) -> None:
+    """Have Spark hand a block or a tile over in several batches, as it does with large ones."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})

@@ -53,7 +53,7 @@ def corpus() -> list[str | None]:
     "similarity, sizes",
     [(Similarity(), TaskSizes()), (Similarity(), TINY_TASKS), (Similarity(2, 40), TINY_TASKS)],
 )
-def test_matches_brute_force(spark, similarity, sizes):
+def test_matches_brute_force(spark, small_batches, similarity, sizes):
     groups = near_duplicate_groups(documents(spark, corpus()), similarity, sizes)
     assert_rows(groups, brute_force.jaccard_groups(corpus(), similarity.width, similarity.percent))
 

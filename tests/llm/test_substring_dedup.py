@@ -25,7 +25,7 @@ def test_equal_windows_hash_alike_wherever_they_start():
 
 
 @pytest.mark.parametrize("window, block_bytes", [(35, 2**22), (35, 3000), (1, 10_000)])
-def test_matches_brute_force(spark, window, block_bytes):
+def test_matches_brute_force(spark, small_batches, window, block_bytes):
     passage, just_short = prose(1, 35), prose(2, 34)
     texts = [
         *ODD_TEXTS,

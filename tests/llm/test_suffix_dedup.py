@@ -30,7 +30,7 @@ def corpus() -> list[str | None]:
 
 
 @pytest.mark.parametrize("length, batches, block_bytes", [(400, 4, 2**21), (32, 3, 5000)])
-def test_matches_brute_force(spark, length, batches, block_bytes):
+def test_matches_brute_force(spark, small_batches, length, batches, block_bytes):
     result = remove_repeated_bytes(documents(spark, corpus()), length, batches, block_bytes)
     assert_like_brute_force(result, corpus(), length)
 
