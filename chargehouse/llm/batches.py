@@ -19,6 +19,7 @@ Analyser = Callable[[pa.Array], Results]
 
 _SLICE_BYTES = 2**20
 _SLICE_ROWS = 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLICE_BYTES
 
 
 def with_text_results(docs: DataFrame, schema: str, prepare: Callable[[], Analyser]) -> DataFrame:
@@ -33,7 +34,12 @@ def with_results(
 
     `prepare` runs once per task. The analyser that it returns gets whole texts, with null as the
     empty text, and gives one value per text and column.
+
+    Spark holds several copies of each batch that it hands to Python. So batches are limited to a
+    few megabytes for the session, unless it has a limit of its own.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -128,17 +128,17 @@ def _encode(
     vocabulary: Vocabulary, shared: Mapping[bytes, bytes], decode: bool, texts: pa.Array
 ) -> Results:
     cut_texts = [(text, cuts, _chunks(text, cuts)) for text, cuts in chunk_cuts(texts)]
+    known = {chunk: shared.get(_digest(chunk)) for _, _, chunks in cut_texts for chunk in chunks}
     # The first seam of each join is encoded along with the chunks, as it nearly always agrees.
-    wanted = {chunk for _, _, chunks in cut_texts for chunk in chunks if chunk not in shared}
+    wanted = {chunk for chunk, ids in known.items() if ids is None}
     for text, cuts, _ in cut_texts:
         for join in cuts[1:-1]:
             left, right = _seam(text, join, _FIRST_MARGIN, _SHORTEST_CHUNK)
             wanted.update([text[left:right], text[left:join], text[join:right]])
-    known = dict(zip(wanted, vocabulary.encode(list(wanted))))
+    known.update(zip(wanted, vocabulary.encode(list(wanted))))
 
     def encode(piece: bytes) -> bytes:
-        ids = known.get(piece, shared.get(piece))
-        return vocabulary.encode_directly([piece])[0] if ids is None else ids
+        return known[piece] if piece in known else vocabulary.encode_directly([piece])[0]
 
     encoded = [
         stitch(encode, text, cuts, list(map(encode, chunks))) for text, cuts, chunks in cut_texts
@@ -155,8 +155,12 @@ def _chunks(text: bytes, cuts: Sequence[int]) -> list[bytes]:
     return [text[start:end] for start, end in pairwise(cuts)]
 
 
+def _digest(chunk: bytes) -> bytes:
+    return xxhash.xxh3_128_digest(chunk)
+
+
 def _encode_shared_chunks(docs: DataFrame, vocabulary: Broadcast, room: int) -> dict[bytes, bytes]:
-    """The ids of the most often repeated chunks, by their text of at most `room` bytes in all."""
+    """The ids of the most often repeated chunks, `room` bytes of text at most, by digest."""
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string"))
     schema = "chunks array<struct<digest: binary, start: int, size: int>>"
     ranked = (
@@ -177,19 +181,21 @@ def _encode_shared_chunks(docs: DataFrame, vocabulary: Broadcast, room: int) ->
         return {}
 
     def encode(chunks: pa.Array) -> Results:
-        return {"ids": _in_task(vocabulary).encode(chunks.to_pylist())}
+        found = chunks.to_pylist()
+        return {"digest": list(map(_digest, found)), "ids": _in_task(vocabulary).encode(found)}
 
     wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(places))
     chunk = F.col("text").cast("binary").substr(F.col("start") + 1, F.col("size"))
-    chunks = texts.join(F.broadcast(wanted), "key").groupBy(*wanted.columns).agg(F.max(chunk))
-    chunks = chunks.toDF(*wanted.columns, "chunk").select("chunk")
-    return dict(with_results(chunks, F.col("chunk"), "ids binary", lambda: encode).collect())
+    located = texts.join(F.broadcast(wanted), "key").groupBy(*wanted.columns)
+    chunks = located.agg(F.max(chunk).alias("chunk"))
+    encoded = with_results(chunks, F.col("chunk"), "digest binary, ids binary", lambda: encode)
+    return dict(encoded.select("digest", "ids").collect())
 
 
 def _list_chunks(texts: pa.Array) -> Results:
     return {
         "chunks": [
-            [(xxhash.xxh3_64_digest(text[a:b]), a, b - a) for a, b in pairwise(cuts)]
+            [(_digest(text[a:b]), a, b - a) for a, b in pairwise(cuts)]
             for text, cuts in chunk_cuts(texts)
         ]
     }

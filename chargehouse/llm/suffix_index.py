@@ -2,8 +2,9 @@
 
 Of all suffixes that start within a stretch of `min_length` bytes, only the one with the smallest
 hash is indexed (a minimiser; Roberts et al., 2004). Equal stretches pick the same place, so no
-repeat of that length is missed, with one suffix for about every `min_length / 2` bytes. Suffixes
-are sorted by their first bytes, the *head*, and dealt over shards by it.
+repeat of that length is missed, with one suffix for about every `min_length / 3` bytes. Suffixes
+are sorted and dealt over shards by their *head*, the first `min_length / 3` bytes. So that an array
+can be merged without its texts, it holds the first bytes of each head and a checksum of the rest.
 
 Each batch of documents gets a suffix array, which is merge-scanned against every existing level.
 Levels of equally many batches then merge, as the digits of a binary counter carry (Bentley and
@@ -30,13 +31,15 @@ from chargehouse.operators.frames import union_all
 from chargehouse.storage import files
 
 MIN_LENGTH = 400
-HEAD_BYTES = 32
+SHORTEST_LENGTH = 32
+
+_SPELLED_BYTES = 20
 
 # A suffix starts at `offset`. It stands for all stretches between `offset - before` and
 # `offset + after`, its *context*; `context` is the hash of those bytes.
 _SUFFIX = np.dtype(
     [
-        ("head", f"S{HEAD_BYTES}"),
+        ("head", f"S{_SPELLED_BYTES + 4}"),
         ("key", "<i8"),
         ("offset", "<i4"),
         ("before", "<i4"),
@@ -60,8 +63,8 @@ class SuffixIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, shards: int, min_length: int = MIN_LENGTH):
-        if min_length < HEAD_BYTES:
-            raise ValueError(f"Repeats must be at least {HEAD_BYTES} bytes long.")
+        if min_length < SHORTEST_LENGTH:
+            raise ValueError(f"Repeats must be at least {SHORTEST_LENGTH} bytes long.")
         self.min_length = min_length
         self._spark, self._shards = spark, shards
         layout = f"length-{min_length}-shards-{shards}"
@@ -144,25 +147,33 @@ def _sample(texts: pa.Array, keys: np.ndarray, min_length: int) -> np.ndarray:
     stretches = np.flatnonzero(whole_windows(bounds, min_length)[0])
     if not len(stretches):
         return np.empty(0, _SUFFIX)
+    depth = max(min_length // 3, _SPELLED_BYTES)
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    # The position fills the low half of a rank, so that the first of equal hashes wins.
-    ranks = eight_bytes * np.uint64(MULTIPLIERS[0]) >> 32 << 32
+    # A rank hashes both ends of the head. The position fills its low half, so the first tie wins.
+    ranks = eight_bytes[: 8 - depth] * MULTIPLIERS[0] + eight_bytes[depth - 8 :] * MULTIPLIERS[1]
+    ranks &= 2**64 - 2**32
     ranks |= np.arange(len(ranks), dtype=np.uint64)
-    picks = _sliding_minimum(ranks, min_length - HEAD_BYTES + 1).astype(np.uint32)[stretches]
+    picks = _sliding_minimum(ranks, min_length - depth + 1).astype(np.uint32)[stretches]
 
     opens = np.append(True, picks[1:] != picks[:-1])
     places = picks[opens].astype(np.int64)
     starts, ends = stretches[opens], stretches[np.roll(opens, -1)] + min_length
     owners = np.searchsorted(bounds, places, "right") - 1
     suffixes = np.zeros(len(places), _SUFFIX)
-    heads = np.ndarray(len(data) - HEAD_BYTES + 1, _SUFFIX["head"], data, strides=1)
-    suffixes["head"], suffixes["key"] = heads[places], keys[owners]
+    suffixes["head"], suffixes["key"] = _heads(data, places, depth), keys[owners]
     suffixes["offset"] = places - bounds[owners]
     suffixes["before"], suffixes["after"] = places - starts, ends - places
     suffixes["context"] = context_hashes(data, starts, ends)
     return suffixes
 
 
+def _heads(data: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+    """Heads that agree only by their checksum cost a needless check, but no wrong result."""
+    spelled = np.lib.stride_tricks.sliding_window_view(data, _SPELLED_BYTES)[places]
+    checksums = context_hashes(data, places, places + depth).astype("<i4").reshape(-1, 1)
+    return np.hstack([spelled, checksums.view(np.uint8)]).ravel().view(_SUFFIX["head"])
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -223,7 +234,7 @@ def _merge_scan(array: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _match_list(matched: np.ndarray) -> pa.Array:
-    heads = pa.array(np.ascontiguousarray(matched["head"]), pa.binary(HEAD_BYTES))
+    heads = pa.array(np.ascontiguousarray(matched["head"]), pa.binary(_SUFFIX["head"].itemsize))
     rows = structs(
         head=heads.cast(pa.binary()),
         context=matched["context"].copy(),

@@ -69,8 +69,9 @@ def test_shared_chunks_are_encoded_once_within_their_limit(spark):
     docs, shared = documents(spark, texts), set.intersection(*(set(chunks_of(t)) for t in texts))
     vocabulary = bpe._shared_vocabulary(docs, tokenizer_path())
     table = bpe._encode_shared_chunks(docs, vocabulary, 10**6)
-    assert set(table) == {chunk for chunk in shared if len(chunk) >= 128}
-    assert 0 < sum(map(len, bpe._encode_shared_chunks(docs, vocabulary, 5000))) <= 5000
+    sizes = {bpe._digest(chunk): len(chunk) for chunk in shared if len(chunk) >= 128}
+    assert table.keys() == sizes.keys()
+    assert 0 < sum(map(sizes.get, bpe._encode_shared_chunks(docs, vocabulary, 5000))) <= 5000
 
 
 @pytest.mark.parametrize("shared_text_bytes", [0, bpe.SHARED_TEXT_BYTES])
