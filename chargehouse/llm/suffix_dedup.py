@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chargehouse.llm import counting
 from chargehouse.llm.batches import flat_bytes
 from chargehouse.llm.hashing import rabin_karp
+from chargehouse.llm.shuffles import releasing_shuffles
 from chargehouse.llm.spans import SPANS_TYPE, Spans
 from chargehouse.llm.suffix_index import MIN_LENGTH, SuffixIndex, context_hashes
 from chargehouse.operators.skew import join_skewed
@@ -58,7 +59,8 @@ def remove_indexed_repeats(
     docs: DataFrame, index: SuffixIndex, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """As `remove_repeated_bytes`, for documents that are exactly those added to `index`."""
-    contexts = _contexts(index.matches())
+    with releasing_shuffles(docs.sparkSession):
+        contexts = _contexts(index.matches())
     doubtful = F.when(~F.col("certain"), F.col("end") - F.col("start") - index.min_length + 1)
     shards = counting.parts_for(contexts, doubtful, _STRETCHES_PER_SHARD)
     blocks = counting.parts_for(docs, F.octet_length("text"), block_bytes)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from chargehouse.llm.batches import flat_bytes, lists, slices, structs
 from chargehouse.llm.counting import document_key
 from chargehouse.llm.hashing import MULTIPLIERS, whole_windows
+from chargehouse.llm.shuffles import releasing_shuffles
 from chargehouse.operators.frames import union_all
 from chargehouse.storage import files
 
@@ -95,7 +96,8 @@ class SuffixIndex:
         folder = f"{self._folder}/batch-{number:09d}-{uuid.uuid4().hex}"
         insert = partial(_insert, number & -number)
         inserted = family.groupBy("shard").applyInArrow(lambda shard: insert(shard), _STORED)
-        inserted.write.parquet(folder, compression="zstd")
+        with releasing_shuffles(self._spark):
+            inserted.write.parquet(folder, compression="zstd")
         self._batches.append(folder)
 
     def matches(self) -> DataFrame:
