@@ -1,4 +1,4 @@
-"""An exact similarity join on word shingles, reduced to groups of near duplicates.
+"""An exact similarity join on word shingles, as its links or as groups of near duplicates.
 
 Documents are compared in *tiles*: bounded sets of documents from one band of sizes, in which bitmap
 signatures rule out most pairs before any intersection is computed (see `tiles`). Three steps decide
@@ -16,17 +16,18 @@ who shares a tile. None of them can lose a link.
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chargehouse.llm import counting
 from chargehouse.llm.batches import binaries, bounds_of, lists, owners_of, structs
 from chargehouse.llm.hashing import rabin_karp, whole_windows
-from chargehouse.llm.tiles import link_tile
+from chargehouse.llm.tiles import link_tile, tile_pairs
 from chargehouse.llm.words import Words, split_words
 from chargehouse.operators.components import connected_components
 from chargehouse.operators.skew import join_skewed
@@ -60,6 +61,13 @@ class TaskSizes:
     tile_shingles: int = 2**20
 
 
+class SimilarPairs(NamedTuple):
+    """The links between distinct texts, and the rows that each of those texts stands for."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
@@ -73,12 +81,7 @@ def near_duplicate_groups(
     that share a `doc_id` count as linked. A row without an id links nothing: it takes the group of
     an equal text, and null if there is none. Other columns are ignored.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
-    docs = docs.withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
-    members = materialize(docs.select("doc_id", "digest", counting.document_key().alias("key")))
-    sets = materialize(_shingle_sets(docs, members, similarity, sizes.block_bytes))
-
+    members, sets = _distinct_sets(docs, similarity, sizes)
     candidates = sets.where(F.size("prefix") > 0)
     cells = materialize(_cells(candidates, similarity.percent))
     connect = partial(_components, candidates, similarity.percent)
@@ -92,6 +95,37 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()
+) -> SimilarPairs:
+    """The links behind `near_duplicate_groups`, for auditing a group or choosing a threshold.
+
+    - `members`: each row's `doc_id` and `representative_id`, the smallest id with an equal text.
+    - `links`: every two similar representatives as `left_id` and the larger `right_id`, with their
+      shingles in common (`n_shared`) and in all (`n_union`).
+
+    Exact copies are never expanded into pairs, but n near copies can have n * (n - 1) / 2 links.
+    Where the groups are enough, `near_duplicate_groups` avoids that cost.
+
+    A null text, or one without words, represents itself and has no links. A row without an id has
+    none either, and a representative only if an equal text has an id. An id that different texts
+    share has the links of all of them. Other columns are ignored.
+    """
+    members, sets = _distinct_sets(docs, similarity, sizes)
+    candidates = sets.where(F.size("prefix") > 0)
+    cells = materialize(_cells(candidates, similarity.percent))
+    links = _filled(_second_sweep(_with_node(cells), sizes), candidates).applyInArrow(
+        lambda tile: tile_pairs(similarity.percent, tile),
+        "left_id bigint, right_id bigint, n_shared bigint, n_union bigint",
+    )
+    firsts = sets.select("digest", "size", F.col("doc_id").alias("first_id"))
+    representative = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    return SimilarPairs(
+        links.distinct(),
+        members.join(firsts, "digest").select("doc_id", representative.alias("representative_id")),
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
@@ -107,6 +141,17 @@ def drop_near_duplicates(
     return kept.where(F.col("place") == 1).select("row.*")
 
 
+def _distinct_sets(
+    docs: DataFrame, similarity: Similarity, sizes: TaskSizes
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's `doc_id` with the `digest` of its text, and a row of `_SETS` per digest."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    docs = docs.withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
+    members = materialize(docs.select("doc_id", "digest", counting.document_key().alias("key")))
+    return members, materialize(_shingle_sets(docs, members, similarity, sizes.block_bytes))
+
+
 def _shingle_sets(
     docs: DataFrame, members: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
@@ -240,11 +285,15 @@ def _draw(parts: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), parts)
 
 
+def _filled(tiles: DataFrame, sets: DataFrame) -> GroupedData:
+    filled = tiles.join(sets, "doc_id").select(*_CELL, "tile", "node", "shingles")
+    return filled.groupBy(*_CELL, "tile")
+
+
 def _components(sets: DataFrame, percent: int, tiles: DataFrame) -> DataFrame:
     """Compare within the tiles. Returns each linked `node` and the `smallest` that it reaches."""
-    filled = tiles.join(sets, "doc_id").select(*_CELL, "tile", "node", "shingles")
     stars = materialize(
-        filled.groupBy(*_CELL, "tile").applyInArrow(
+        _filled(tiles, sets).applyInArrow(
             lambda tile: link_tile(percent, tile), "node bigint, root bigint"
         )
     )

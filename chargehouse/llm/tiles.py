@@ -15,10 +15,7 @@ def link_tile(percent: int, tile: pa.Table) -> pa.Table:
     with the smallest node that it now reaches as its `root`. Sets that are connected already are
     not compared, so a thousand near copies cost a thousand comparisons and as many rows.
     """
-    data, bounds = flat_bytes(tile["shingles"])
-    elements, bounds = data.view(np.uint64), bounds // 8
-    sets, sizes = np.split(elements, bounds[1:-1]), np.diff(bounds)
-    bitmaps = signatures(elements, bounds)
+    sets, sizes, bitmaps = _unpacked(tile)
     nodes = tile["node"].to_numpy()
     roots = nodes.copy()
 
@@ -39,6 +36,21 @@ def link_tile(percent: int, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": roots[linked]})
 
 
+def tile_pairs(percent: int, tile: pa.Table) -> pa.Table:
+    """Every link between two different nodes of a tile, with the sizes of overlap and union."""
+    sets, sizes, bitmaps = _unpacked(tile)
+    nodes, pairs = tile["node"].to_numpy(), []
+    for row, node in enumerate(nodes):
+        others = np.flatnonzero(nodes > node)
+        most = overlap_bounds(bitmaps[row], sizes[row], bitmaps[others], sizes[others])
+        for other in others[_is_link(percent, most, sizes[row] + sizes[others])]:
+            shared, total = _overlap(sets[row], sets[other]), sizes[row] + sizes[other]
+            if _is_link(percent, shared, total):
+                pairs.append((node, nodes[other], shared, total - shared))
+    columns = np.array(pairs, np.int64).reshape(-1, 4).T
+    return pa.table(list(columns), names=["left_id", "right_id", "n_shared", "n_union"])
+
+
 def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One bitmap per set, as wide as the largest set needs. Each element flips one bit."""
     words = max(_BITS_PER_ELEMENT * int(np.diff(bounds).max()) // 64, 1)
@@ -60,6 +72,13 @@ def overlap_bounds(
     return np.minimum((size + sizes - differing) // 2, np.minimum(size, sizes))
 
 
+def _unpacked(tile: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The tile's sets, their sizes and their signatures."""
+    data, bounds = flat_bytes(tile["shingles"])
+    elements, bounds = data.view(np.uint64), bounds // 8
+    return np.split(elements, bounds[1:-1]), np.diff(bounds), signatures(elements, bounds)
+
+
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return np.count_nonzero(b.take(np.searchsorted(b, a), mode="clip") == a)
 

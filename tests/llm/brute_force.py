@@ -46,6 +46,15 @@ def shingles(text: str | None, width: int = 5) -> set:
     return set(windows(found, min(width, len(found)))) if found else set()
 
 
+def jaccard_links(texts: Texts, width: int = 5, percent: int = 75) -> list[tuple[int, ...]]:
+    """The numbers of every two similar texts, first copies only, with their overlap and union."""
+    sets = {texts.index(text): shingles(text, width) for text in texts}
+    measured = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    ]
+    return [(a, b, n, union) for a, b, n, union in measured if n and 100 * n >= percent * union]
+
+
 def jaccard_groups(texts: Texts, width: int = 5, percent: int = 75) -> list[tuple[int, int, int]]:
     """Each text's number, the size of its set, and the smallest number that links reach."""
     sets, groups = [shingles(text, width) for text in texts], list(range(len(texts)))

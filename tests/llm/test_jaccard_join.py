@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chargehouse.llm.batches import bounds_of
-from chargehouse.llm.jaccard_join import Similarity, TaskSizes, near_duplicate_groups
+from chargehouse.llm.jaccard_join import Similarity, TaskSizes, near_duplicate_groups, similar_pairs
 from chargehouse.llm.tiles import overlap_bounds, signatures
 from tests.comparing import assert_rows
 from tests.llm import brute_force
@@ -58,6 +58,20 @@ def test_matches_brute_force(spark, small_batches, similarity, sizes):
     assert_rows(groups, brute_force.jaccard_groups(corpus(), similarity.width, similarity.percent))
 
 
+def test_every_link_between_distinct_texts_is_listed_once(spark):
+    texts = corpus()
+    ids = [*range(len(texts)), None, None]
+    docs = documents(spark, [*texts, "Two Words", "TWO WORDS"], ids)
+    links, members = similar_pairs(docs, sizes=TaskSizes(block_bytes=20_000, tile_documents=16))
+    assert_rows(links, brute_force.jaccard_links(texts))
+    firsts = [texts.index(text) if brute_force.words(text) else n for n, text in enumerate(texts)]
+    assert_rows(members, zip(ids, [*firsts, texts.index("Two Words"), None]))
+
+
+def test_an_empty_table_has_no_links_and_no_members(spark):
+    assert [rows.collect() for rows in similar_pairs(documents(spark, []))] == [[], []]
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_long_texts(spark):
     text, long = prose(1, 24), prose(2, 100_004, vocabulary=10**6)
     rows = [(5, text), (5, text), (None, text), (None, "alone"), (-3, long), (9, f"{long} more")]
