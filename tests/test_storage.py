@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chargehouse.lake.tables import STATUS_LOG
@@ -20,6 +21,7 @@ from chargehouse.storage.store import MissingTableError
 from chargehouse.storage.table import Refresh, Table
 from tests.builders import day, frame, status_rows
 from tests.comparing import assert_rows
+from tests.plans import plan_of, recorded
 
 SNAPSHOT = Table("amounts", "name string, date date, amount bigint", key=("name", "date"))
 DAILY = replace(SNAPSHOT, refresh=Refresh.REPLACE_DATES)
@@ -161,6 +163,28 @@ def test_compaction_merges_closed_dates_once_and_late_rows_again(spark, store, m
     assert_rows(store.read(LOG), rows * 3 + FIRST[:1])
 
 
+def test_compaction_copies_a_large_date_into_even_files_without_a_shuffle(
+    spark, store, monkeypatch
+):
+    schema = f"{LOG.schema}, reject_reason string, rejected_record string"
+    good = [*((str(n), day(1), n) for n in range(2000)), ("a", day(2), 0)]
+    bad = ("b", day(1), None, "no amount", "b;;")
+    for _ in range(6):
+        store.write(LOG, frame(spark, schema, [*((*row, None, None) for row in good), bad]))
+
+    def sizes():
+        return [files.size(spark, path) for path in store.live_folders(LOG, partitions=[day(1)])]
+
+    target = 2 * max(size.length for size in sizes()) + 1
+    plans = recorded(monkeypatch, DataFrameWriter, "save", lambda writer: plan_of(writer._df))
+    compact(store, LOG, target)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert [size.files for size in sizes() if size.length <= target] == [1, 1, 1]
+    assert len(store.live_folders(LOG, rejected=True)) == 1
+    assert_rows(store.read(LOG), good * 6)
+    assert_rows(store.read_rejected(LOG), [bad] * 6)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
