@@ -239,6 +239,23 @@ def test_sorted_export_keeps_every_text_and_the_order_across_files(
     assert positions == list(range(len(rows)))
 
 
+def test_a_longer_history_is_exported_by_more_tasks_into_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chargehouse.operators.skew.TASK_ROWS", 100)
+    monkeypatch.setattr("chargehouse.storage.exports._ROWS_PER_FILE", 40)
+    rows = status_rows(*(("hot" if n % 2 else f"E{n}", "noon", "Occupied") for n in range(3000)))
+    exports = CsvExports(spark, str(tmp_path))
+    export_sorted_status(frame(spark, STATUS_LOG, rows), exports)
+
+    positions, per_task = [], Counter()
+    for file in sorted(tmp_path.rglob("*.csv")):
+        lines = list(csv.DictReader(file.read_text().splitlines()))
+        assert len(lines) <= 40
+        positions += [int(line["row_position"]) for line in lines]
+        per_task[file.name.split("-")[1]] += len(lines)
+    assert positions == list(range(len(rows)))
+    assert max(per_task.values()) < 200
+
+
 @pytest.fixture
 def database(spark):
     with default_database(spark) as embedded:
