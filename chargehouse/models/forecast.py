@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargehouse.columns import STATION
-from chargehouse.functions.stamps import hour_of_day, hour_start
+from chargehouse.functions.stamps import date_of, hour_of_day, hour_start
 from chargehouse.models.linear import as_share, fit_ridge
 from chargehouse.operators.frames import aggregate_rows, summed
-from chargehouse.operators.samples import sample_counts
+from chargehouse.operators.samples import is_occupied, sample_counts, samples
+from chargehouse.operators.skew import tasks_for
+from chargehouse.operators.slicing import has_hot_key
 from chargehouse.storage.scratch import materialize
 from chargehouse.storage.table import Table
 
@@ -57,12 +59,14 @@ def forecast_last_week(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     network = past.groupBy("is_weekend", "hour").agg(F.avg("actual_rate").alias("network_rate"))
     expected = hours.join(F.broadcast(network), ["is_weekend", "hour"], "left")
     deviation = F.when(is_past, F.col("actual_rate") - F.col("network_rate"))
-    shifts = materialize(_shift_habits(expected.withColumn("deviation", deviation)))
+    tasks = tasks_for(hours)
+    shifts = materialize(_shift_habits(expected.withColumn("deviation", deviation), tasks))
 
     examples, n_hours = shifts.where(is_past), F.col("n_hours")
     learned = fit_ridge(examples, list(_HABITS), F.col("deviations") / n_hours, n_hours, _PENALTY)
     predicted = as_share(F.coalesce("network_rate", baseline) + F.coalesce(learned, F.lit(0.0)))
-    week = expected.where(~is_past).join(shifts, _SHIFT)
+    test_hours = expected.where(~is_past).repartition(tasks, *_SHIFT)
+    week = test_hours.join(shifts.where(~is_past).repartition(tasks, *_SHIFT), _SHIFT)
     return FORECAST.conform(
         week.withColumns({"baseline_rate": baseline, "predicted_rate": predicted})
     )
@@ -84,13 +88,31 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     return aggregate_rows(forecast, methods)
 
 
+def _hourly_counts(status_log: DataFrame) -> DataFrame:
+    """Rows whose `n_samples` and `n_occupied` add up to those of each EVSE and clock hour.
+
+    Only a hot EVSE's samples are counted here, so that it meets a join as a handful of rows. For
+    all others, that would make a scan hold nearly one group per sample.
+    """
+    is_hot = has_hot_key(status_log, "evse_id")
+    hour = hour_start(F.col("sampled_at")).alias("hour_start")
+    singles = samples(status_log.where(~is_hot)).select(
+        "evse_id", hour, F.lit(1).alias("n_samples"), is_occupied().cast("int").alias("n_occupied")
+    )
+    return singles.unionByName(sample_counts(status_log.where(is_hot), hour))
+
+
 def _station_hours(status_log: DataFrame, evses: DataFrame) -> DataFrame:
-    hour = hour_of_day(F.col("hour_start"))
+    hour, tasks = hour_of_day(F.col("hour_start")), tasks_for(status_log)
+    stations = evses.select("evse_id", STATION).dropna().repartition(tasks, "evse_id")
     return (
-        sample_counts(status_log, "date", hour_start(F.col("sampled_at")).alias("hour_start"))
-        .join(evses.dropna(subset=[STATION]), "evse_id")
-        .groupBy(STATION, "date", "hour_start")
+        _hourly_counts(status_log)
+        .repartition(tasks, "evse_id")
+        .join(stations.hint("shuffle_hash"), "evse_id")
+        .repartition(tasks, STATION, "hour_start")
+        .groupBy(STATION, "hour_start")
         .agg(*summed("n_samples", "n_occupied"))
+        .withColumn("date", date_of(F.col("hour_start")))
         .withColumns(
             {
                 "actual_rate": F.col("n_occupied") / F.col("n_samples"),
@@ -102,7 +124,7 @@ def _station_hours(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     )
 
 
-def _shift_habits(hours: DataFrame) -> DataFrame:
+def _shift_habits(hours: DataFrame, tasks: int) -> DataFrame:
     """One row per station and shift, with each habit: a mean `deviation` on earlier days."""
 
     def habit(keys: list[str]) -> Column:
@@ -111,8 +133,9 @@ def _shift_habits(hours: DataFrame) -> DataFrame:
         shrunk = F.sum("deviations").over(earlier) / (F.sum("n_hours").over(earlier) + _PRIOR_HOURS)
         return F.coalesce(shrunk, F.lit(0.0))
 
-    shifts = hours.groupBy(*_SHIFT).agg(
+    grouped = hours.repartition(tasks, STATION).groupBy(*_SHIFT)
+    shifts = grouped.agg(
         F.sum("deviation").alias("deviations"), F.count("deviation").alias("n_hours")
     )
     habits = {name: habit(keys) for name, keys in _HABITS.items()}
-    return shifts.repartition(STATION).withColumns(habits)
+    return shifts.withColumns(habits)

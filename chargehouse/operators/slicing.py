@@ -49,6 +49,12 @@ def hot_key_part(
     return F.when(is_hot, F.aggregate(steps, F.lit(0), search))
 
 
+def has_hot_key(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Column:
+    """Whether a row's key has about `hot_rows` rows or more, judged by a sample. Never null."""
+    hot = _estimate_hot_keys(rows, key, F.lit(True), hot_rows / _PARTS_PER_HOT_KEY)
+    return F.col(key).isNotNull() & F.col(key).isin([found[key] for found in hot])
+
+
 def _estimate_hot_keys(rows: DataFrame, key: str, split_by: Column, part_rows: float) -> list[Row]:
     """The keys that need cuts with their number of `rows`, the most crowded first."""
     fraction = min(1.0, _HITS_PER_PART / part_rows)

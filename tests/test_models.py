@@ -1,8 +1,10 @@
 import math
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chargehouse.lake.tables import EVSE_USAGE, POSTAL_AREAS, STATUS_LOG
@@ -11,6 +13,7 @@ from chargehouse.plans import learning, sql
 from chargehouse.plans.workspace import Workspace
 from tests.builders import day, frame, stamp, status_rows
 from tests.comparing import assert_rows, connect
+from tests.plans import plan_of, recorded
 
 EVSE_SCHEMA = "evse_id string, charging_station_id string"
 PROFILE_SCHEMA = "charging_station_id string, " + ", ".join(f"{r} double" for r in segments.RATES)
@@ -87,6 +90,26 @@ def test_forecast_learns_habits_and_never_sees_the_test_week(spark):
         assert rate == pytest.approx(habit, abs=0.1)
 
 
+def test_forecast_takes_more_tasks_for_more_samples_and_counts_hot_evses_alike(spark, monkeypatch):
+    draw = random.Random(0)
+    rows = [
+        (evse, stamp(draw.randrange(10 * 1440)), draw.choice(["Occupied", "Available"]))
+        for evse in ["hot"] * 1500 + ["a", "b", "c", "unknown", None] * 100
+    ]
+    log = frame(spark, STATUS_LOG, status_rows(*rows))
+    evses = frame(spark, EVSE_SCHEMA, [("hot", "S"), ("a", "S"), ("b", "T"), ("c", None)])
+    expected = forecast.forecast_last_week(log, evses)
+
+    has_hot_key = forecast.has_hot_key
+    assert_rows(log.where(has_hot_key(log, "evse_id", 500)).select("evse_id"), [("hot",)] * 1500)
+    monkeypatch.setattr(forecast, "has_hot_key", lambda *given: has_hot_key(*given, 500))
+    monkeypatch.setattr("chargehouse.operators.skew.TASK_ROWS", 50)
+    plans = recorded(monkeypatch, DataFrameWriter, "parquet", lambda writer: plan_of(writer._df))
+    assert_rows(forecast.forecast_last_week(log, evses), expected)
+    tasks = re.search(r"hashpartitioning\(charging_station_id.*, (\d+)\)", plans[0])[1]
+    assert int(tasks) >= len(rows) / 50
+
+
 def test_forecast_without_earlier_samples_is_zero(spark):
     log = frame(spark, STATUS_LOG, status_rows(("a", stamp(0), "Occupied")))
     week = forecast.forecast_last_week(log, frame(spark, EVSE_SCHEMA, [("a", "S")]))
