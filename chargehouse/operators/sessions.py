@@ -19,9 +19,10 @@ from chargehouse.operators.samples import arrival_columns, is_occupied, samples
 from chargehouse.operators.slicing import HOT_ROWS, hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
+_SLICE_KEY = ["evse_id", "date", "slice"]
 # EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares
 # whole rows. A hash in front settles most comparisons at once.
-_SLICE = ["slice_hash", "evse_id", "date", "slice"]
+_SLICE = ["slice_hash", *_SLICE_KEY]
 
 
 def sliced_samples(status_log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -93,6 +94,18 @@ def starts_within_days(sliced: DataFrame) -> DataFrame:
     return _starts(sliced, ["evse_id", "date"]).dropna(subset=["previous_status"])
 
 
+def day_extremes(sliced: DataFrame, value: Column) -> DataFrame:
+    """The least and the greatest `value` of each EVSE and date, as `first` and `last`.
+
+    Spark sorts rows to aggregate texts or structs. Doing so slice by slice keeps that sort out of
+    the scan, where a few megabytes of Parquet hold millions of samples.
+    """
+    slices = sliced.repartition(*_SLICE_KEY).groupBy(*_SLICE)
+    ends = slices.agg(F.min(value).alias("first"), F.max(value).alias("last"))
+    days = ends.groupBy("evse_id", "date")
+    return days.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
     """One row per session, numbered per EVSE, with its times, minutes and the status ending it."""
     runs = checkpoint(_runs_within_slices(sliced))

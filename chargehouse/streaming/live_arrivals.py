@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chargehouse.lake.loads import HISTORY, append_status_polls
 from chargehouse.operators import sessions
 from chargehouse.operators.frames import union_all
-from chargehouse.operators.samples import is_occupied, samples
+from chargehouse.operators.samples import is_occupied
 from chargehouse.storage.scratch import checkpoint
 from chargehouse.storage.store import TableStore, distinct_values
 from chargehouse.storage.table import Refresh, Table
@@ -51,13 +51,13 @@ def update_arrivals(store: TableStore) -> None:
     dates = store.dates_written_after(HISTORY, int(store.label(ARRIVALS) or 0))
     if not dates:
         return
-    status = store.read(HISTORY, dates)
-    store.write(DAY_EDGES, _day_edges(status))
+    sliced = sessions.sliced_samples(store.read(HISTORY, dates))
+    store.write(DAY_EDGES, _day_edges(sliced))
     openings = checkpoint(_opening_arrivals(store.read(DAY_EDGES), min(dates)))
 
     later = [day for day in store.dates_written_after(HISTORY, 0) if day > min(dates)]
     moved = _dates_that_differ(store, openings, sorted(set(later) - set(dates)))
-    inner = sessions.starts_within_days(sessions.sliced_samples(status))
+    inner = sessions.starts_within_days(sliced)
     parts = [
         inner.withColumn("opens_day", F.lit(False)),
         store.read_or_empty(ARRIVALS, moved).where(~F.col("opens_day")),
@@ -67,10 +67,9 @@ def update_arrivals(store: TableStore) -> None:
     store.write(ARRIVALS, rows, str(edition), clear=[*dates, *moved])
 
 
-def _day_edges(status: DataFrame) -> DataFrame:
+def _day_edges(sliced: DataFrame) -> DataFrame:
     sample = F.struct(F.col("sampled_at").alias("started_at"), "file_name", "seq", "evse_status")
-    days = samples(status).groupBy(*DAY_EDGES.key)
-    edges = days.agg(F.min(sample).alias("first"), F.max(sample).alias("last"))
+    edges = sessions.day_extremes(sliced, sample)
     closing_status = F.col("last.evse_status").alias("closing_status")
     return edges.select(*DAY_EDGES.key, "first.*", closing_status)
 
