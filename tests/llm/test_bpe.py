@@ -12,6 +12,7 @@ from chargehouse.llm import bpe
 from chargehouse.llm.queries import TOKENIZER_FILE, tokenizer_path
 from chargehouse.llm.vocabulary import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.plans import plan_of, recorded
 
 TRICKY_PARTS = [*"ab AZ\n\t'sΣİé́  \x1f9.東🙂", "  ", "aaaa", "the", "<|endoftext|>"]
 
@@ -108,3 +109,10 @@ def test_a_tokenizer_that_merges_across_words_is_refused(path, tmp_path):
     unsplit.save(str(tmp_path / "unsplit.json"))
     with pytest.raises(ValueError, match="independently"):
         Vocabulary(str(tmp_path / "unsplit.json"))
+
+
+def test_counting_chunks_takes_one_python_worker_per_task(spark, monkeypatch):
+    docs = documents(spark, [prose(1, 300)] * 2 + ["", None])
+    plans = recorded(monkeypatch, type(docs), "take", plan_of)
+    bpe.encode_texts(docs, tokenizer_path())
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
