@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargehouse.operators.frames import union_all
 from chargehouse.operators.samples import is_occupied, samples
-from chargehouse.operators.slicing import HOT_ROWS, hot_key_part
+from chargehouse.operators.slicing import HOT_ROWS, with_hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
 _SAMPLE = ["sampled_at", "arrival", "occupied"]
@@ -33,13 +33,14 @@ def advance(newest: DataFrame, status_rows: DataFrame, hot_rows: int = HOT_ROWS)
     hot EVSE is cut into slices, which are scanned apart and then told the newest sample before.
     """
     order = ["stamp", "file_name", "seq"] if "file_name" in status_rows.columns else ["seq"]
-    arrived = samples(status_rows).select(
+    parted = with_hot_key_part(status_rows, "part", "evse_id", order, hot_rows)
+    arrived = samples(parted).select(
         "evse_id",
         "seq",
         "sampled_at",
         is_occupied().alias("occupied"),
         F.struct(*order).alias("arrival"),
-        hot_key_part(status_rows, "evse_id", order, hot_rows).alias("part"),
+        "part",
     )
     # The state has no `arrival` and no `part`, which puts it before all new rows.
     scanned = checkpoint(_scan_slices(union_all([arrived, newest])))

@@ -15,14 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chargehouse.functions.stamps import SECONDS_PER_DAY
 from chargehouse.operators.samples import arrival_columns, is_occupied, samples
-from chargehouse.operators.slicing import HOT_ROWS, hot_key_part
+from chargehouse.operators.slicing import HOT_ROWS, with_hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
 _SLICE_KEY = ["evse_id", "date", "slice"]
 # EVSE ids share their first bytes, which are all that Spark's sort looks at before it compares
 # whole rows. A hash in front settles most comparisons at once.
 _SLICE = ["slice_hash", *_SLICE_KEY]
+# A bigint with this many bits can still be doubled.
+_WORD_BITS = 62
 
 
 def sliced_samples(status_log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -33,11 +36,8 @@ def sliced_samples(status_log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame
     """
     # Valid stamps sort like their times, and start with their day.
     order, day = ["stamp", *arrival_columns(status_log)], F.substring("stamp", 1, len("yyyyMMdd"))
-    return (
-        samples(status_log)
-        .withColumn("slice", hot_key_part(status_log, "evse_id", order, hot_rows, day))
-        .withColumn("slice_hash", F.xxhash64("evse_id", "date", "slice"))
-    )
+    sliced = with_hot_key_part(status_log, "slice", "evse_id", order, hot_rows, day)
+    return _with_slice_hash(samples(sliced))
 
 
 def slice_summaries(sliced: DataFrame) -> DataFrame:
@@ -47,9 +47,19 @@ def slice_summaries(sliced: DataFrame) -> DataFrame:
     occupied (`n_occupied`), in how many `runs`, and whether the first is (`opens_occupied`) and the
     last is (`closes_occupied`).
     """
-    runs = F.count_if(_opens_run()).alias("runs")
-    slices = _with_adjacent_samples(sliced).groupBy(*_SLICE)
-    return slices.agg(runs, *_occupied_and_ends()).drop("slice_hash")
+    present, occupied = F.col("present"), F.col("occupied")
+    # Each occupied sample borrows the bit of the next one. So the bits that stay are those of
+    # samples without an occupied predecessor, and an occupied last sample borrows from the sign.
+    unborrowed = present - 2 * occupied
+    words = _with_slice_hash(_sample_bits(sliced)).select(
+        *_SLICE,
+        "word",
+        F.bit_count(occupied).alias("n_occupied"),
+        F.bit_count(occupied.bitwiseAND(unborrowed)).alias("runs"),
+        (occupied.bitwiseAND(-present) != 0).alias("opens_occupied"),
+        (unborrowed < 0).alias("closes_occupied"),
+    )
+    return combine_summaries(words, _SLICE).drop("slice_hash")
 
 
 def combine_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,6 +146,36 @@ def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
     )
 
 
+def _with_slice_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slice_hash", F.xxhash64(*_SLICE_KEY))
+
+
+def _sample_bits(sliced: DataFrame) -> DataFrame:
+    """One row per `word` of consecutive samples of a slice, the earliest in the lowest bit.
+
+    `present` has a bit for each sample, and `occupied` for each occupied one. Comparing neighbours
+    is then arithmetic, which costs far less than a window over all samples. A word may have gaps,
+    so it does no harm if the samples of slices with like hashes are mixed.
+    """
+    # Hashes do not compress, so they are made again after the shuffle rather than sent through it.
+    gathered = sliced.withColumn("occupied", is_occupied()).repartition(*_SLICE_KEY)
+    # With hash and time in one number, the sort opens rows only for samples of the same second.
+    second = F.pmod(F.unix_seconds("sampled_at"), SECONDS_PER_DAY)
+    place = F.shiftleft("slice_hash", SECONDS_PER_DAY.bit_length()).bitwiseOR(second)
+    bit = F.expr(f"shiftleft(1L, int(serial % {_WORD_BITS}))")
+    return (
+        _with_slice_hash(gathered)
+        .withColumn("place", place)
+        .sortWithinPartitions("place", *arrival_columns(sliced))
+        .withColumn("serial", F.monotonically_increasing_id())
+        .groupBy(*_SLICE_KEY, F.expr(f"serial div {_WORD_BITS}").alias("word"))
+        .agg(
+            F.bit_or(bit).alias("present"),
+            F.bit_or(F.when(F.col("occupied"), bit).otherwise(0)).alias("occupied"),
+        )
+    )
+
+
 def _starts(sliced: DataFrame, scope: Sequence[str]) -> DataFrame:
     in_slice = _in_slice(sliced)
     is_start = is_occupied() & ~is_occupied("previous_status")
@@ -203,7 +243,7 @@ def _occupied_and_ends() -> list[Column]:
 
 def _chained(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `new_runs`, which leaves out a run carried in from the summary before, and end marks."""
-    order = [column for column in ("date", "slice") if column in summaries.columns]
+    order = [column for column in ("date", "slice", "word") if column in summaries.columns]
     chain = Window.partitionBy(*keys).orderBy(*order)
     before = F.lag("closes_occupied").over(chain)
     carried_in = F.col("opens_occupied") & before.eqNullSafe(True)

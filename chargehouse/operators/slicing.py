@@ -18,51 +18,62 @@ _MOST_KEYS = 5000
 _MOST_CUTS = 2**16
 
 
-def hot_key_part(
+def with_hot_key_part(
     rows: DataFrame,
+    name: str,
     key: str,
     order: Sequence[str],
     hot_rows: int = HOT_ROWS,
     split_by: Column | None = None,
-) -> Column:
-    """A number that cuts the rows of each hot key into ranges of `order`; null for other keys.
+) -> DataFrame:
+    """Add a number that cuts the rows of each hot key into ranges of `order`; null for other keys.
 
     Unlike a random salt it keeps the order, so that windows can use it. The cuts are quantiles of a
     sample of each key's own rows. So whether these come in bursts or thinly spread, a part holds
     about a quarter of `hot_rows`, or one 65,536th of all hot rows if that is more. A key is left
     alone if `split_by`, which the caller splits by anyway, makes its parts small enough.
 
-    The samples only decide how work is divided; every row is processed either way.
+    The sample only decides how work is divided; every row is processed either way.
     """
-    part_rows = hot_rows / _PARTS_PER_HOT_KEY
-    hot = _estimate_hot_keys(rows, key, F.lit(True) if split_by is None else split_by, part_rows)
-    if not hot:
-        return F.lit(None).cast("int")
-    is_hot, place = F.col(key).isin([found[key] for found in hot]), F.struct(key, *order)
-    part_rows = max(part_rows, sum(found.rows for found in hot) / _MOST_CUTS, 1)
-    cuts = _cuts(rows.where(is_hot).select(place.alias("place")), part_rows)
-
-    def search(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = F.lit([2**power for power in range(_MOST_CUTS.bit_length(), -1, -1)])
-    return F.when(is_hot, F.aggregate(steps, F.lit(0), search))
+    part_rows, place = hot_rows / _PARTS_PER_HOT_KEY, F.struct(key, *order)
+    split = (F.lit(True) if split_by is None else split_by).alias("_split")
+    sample = _sample(rows, part_rows).select(key, *order, split).cache()
+    try:
+        hot = _estimate_hot_keys(sample, key, F.col("_split"), part_rows)
+        if not hot:
+            return rows.withColumn(name, F.lit(None).cast("int"))
+        is_hot = F.col(key).isin([found[key] for found in hot])
+        cut_rows = max(part_rows, sum(found.rows for found in hot) / _MOST_CUTS, 1)
+        places = sample.where(is_hot).select(place.alias("place"))
+        cuts = _cuts(places, round(cut_rows * _fraction(part_rows)))
+    finally:
+        sample.unpersist()
+    return _with_cuts_passed(rows, name, F.when(is_hot, place), cuts)
 
 
 def has_hot_key(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Column:
     """Whether a row's key has about `hot_rows` rows or more, judged by a sample. Never null."""
-    hot = _estimate_hot_keys(rows, key, F.lit(True), hot_rows / _PARTS_PER_HOT_KEY)
+    part_rows = hot_rows / _PARTS_PER_HOT_KEY
+    hot = _estimate_hot_keys(_sample(rows, part_rows), key, F.lit(True), part_rows)
     return F.col(key).isNotNull() & F.col(key).isin([found[key] for found in hot])
 
 
-def _estimate_hot_keys(rows: DataFrame, key: str, split_by: Column, part_rows: float) -> list[Row]:
+def _fraction(part_rows: float) -> float:
+    return min(1.0, _HITS_PER_PART / part_rows)
+
+
+def _sample(rows: DataFrame, part_rows: float) -> DataFrame:
+    return rows.sample(_fraction(part_rows), seed=0)
+
+
+def _estimate_hot_keys(
+    sample: DataFrame, key: str, split_by: Column, part_rows: float
+) -> list[Row]:
     """The keys that need cuts with their number of `rows`, the most crowded first."""
-    fraction = min(1.0, _HITS_PER_PART / part_rows)
     return (
-        rows.sample(fraction, seed=0)
-        .dropna(subset=[key])
+        sample.dropna(subset=[key])
         .groupBy(key, split_by)
-        .agg((F.count("*") / fraction).alias("split_rows"))
+        .agg((F.count("*") / _fraction(part_rows)).alias("split_rows"))
         .groupBy(key)
         .agg(F.sum("split_rows").alias("rows"), F.max("split_rows").alias("largest"))
         .where((F.col("rows") >= _PARTS_PER_HOT_KEY * part_rows) & (F.col("largest") > part_rows))
@@ -71,11 +82,25 @@ def _estimate_hot_keys(rows: DataFrame, key: str, split_by: Column, part_rows: f
     )
 
 
-def _cuts(places: DataFrame, part_rows: float) -> Column:
-    """Every `part_rows`-th `place`, as a sorted array that is a constant of the plan."""
-    hits = int(min(_HITS_PER_PART, part_rows))
-    sample = checkpoint(places.sample(hits / part_rows, seed=0))
-    cuts = with_position(sample, "rank", ["place"]).where(F.col("rank") % hits == 0)
-    texts = (text for (text,) in cuts.select(F.to_json("place")).take(2 * _MOST_CUTS))
-    kind = ArrayType(places.schema["place"].dataType)
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), kind))
+def _cuts(places: DataFrame, hits: int) -> list[str]:
+    """Every `hits`-th `place` as JSON, in ascending order."""
+    cuts = with_position(places, "rank", ["place"]).where(F.col("rank") % hits == 0)
+    ranked = cuts.select("rank", F.to_json("place")).take(2 * _MOST_CUTS)
+    return [text for _, text in sorted(ranked)]
+
+
+def _with_cuts_passed(rows: DataFrame, name: str, place: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add how many of the `cuts` lie at or before `place`; null where that is null.
+
+    This is a binary search with one projection per step. A loop in a lambda would be interpreted,
+    and would keep Spark from compiling the scan together with the steps that follow it.
+    """
+    placed = rows.withColumn("_place", place)
+    kind, place, passed = ArrayType(placed.schema["_place"].dataType), F.col("_place"), F.col(name)
+    placed = placed.withColumn(name, F.when(place.isNotNull(), 0))
+    for power in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 * 2**power])}]"), kind)
+        is_past = (F.get(middles, passed) <= place).eqNullSafe(True)
+        placed = placed.withColumn(name, passed * 2 + is_past.cast("int"))
+    # Exploding a single value keeps Catalyst from copying all steps into a later filter.
+    return placed.drop("_place").withColumn(name, F.explode(F.array(passed)))

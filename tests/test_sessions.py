@@ -12,6 +12,7 @@ from chargehouse.streaming.status_jobs import NEWEST_SAMPLES
 from chargehouse.warehouse import legacy, occupancy
 from tests.builders import day, frame, moment, stamp, status_rows
 from tests.comparing import assert_rows
+from tests.plans import plan_of, recorded
 
 WORKED_EXAMPLE = status_rows(
     ("A", "20221101-235700", "Available"),
@@ -124,6 +125,36 @@ def test_summaries_of_days_serve_like_those_of_slices(spark, history):
     assert_rows(sessions.daily_usage(days), sessions.daily_usage(slices))
 
 
+def test_summaries_take_one_sample_and_no_lambda_or_window_per_row(spark, history, monkeypatch):
+    log = log_of(spark, history)
+    sampled = recorded(monkeypatch, type(log), "sample", id)
+    plan = plan_of(sessions.slice_summaries(sessions.sliced_samples(log, hot_rows=20)))
+    windows = [step for step in plan.splitlines() if "Window " in step]
+    assert "lambdafunction" not in plan
+    assert not any("seq#" in window for window in windows)
+    assert len(sampled) == 1
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_summaries_of_days_with_any_number_of_samples(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(-1).cast("bigint"))
+    dice, rows, expected = random.Random(2), [], []
+    for size in (1, 2, 61, 62, 63, 64, 65, 300):
+        for share in (0, 0.5, 0.9, 1):
+            evse, flags = f"{size}-{share}", [dice.random() < share for _ in range(size)]
+            minutes = sorted(dice.randrange(1440) for _ in flags)
+            for number, (at, flag) in enumerate(zip(minutes, flags), len(rows)):
+                rows.append((number - at * 10**4, evse, at, "Occupied" if flag else "Available"))
+            runs = sum(flag for flag, _ in groupby(flags))
+            expected.append((evse, moment(0).date(), None, sum(flags), runs, flags[0], flags[-1]))
+    dice.shuffle(rows)
+
+    summaries = sessions.slice_summaries(sessions.sliced_samples(log_of(spark, rows)))
+    measures = ["n_occupied", "runs", "opens_occupied", "closes_occupied"]
+    assert_rows(summaries.select("evse_id", "date", "slice", *measures), expected)
+
+
 def test_loaded_rows_follow_logged_ones_and_are_sliced_by_ranges_of_pages(spark, history):
     def row(number, evse, at, status):
         page, position = divmod(number, 2)
