@@ -59,6 +59,18 @@ def test_merging_words_side_by_side_equals_the_library(library, vocabulary, text
     assert list(map(unpacked, encoded)) == [library.encode(text).ids for text in texts]
 
 
+def test_closing_white_space_does_not_depend_on_the_next_text(library, vocabulary):
+    texts = ["\n\n", "a", "the end\n\n", "", "Next\n\n ", "one"]
+    encoded = vocabulary.encode([text.encode() for text in texts])
+    assert list(map(unpacked, encoded)) == [library.encode(text).ids for text in texts]
+
+
+def test_white_space_before_a_special_token_stays_together(library, vocabulary):
+    text = "the end\n\n<|endoftext|>Next\n\n<one> <|endoftext|>"
+    [ids] = vocabulary.encode([text.encode()])
+    assert unpacked(ids) == library.encode(text).ids
+
+
 def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     passage = prose(1, 5000)
     alone, embedded = chunks_of(passage), chunks_of(f"{prose(2, 77)} {passage} {prose(3, 9)}")
