Rescan and reshuffle less in stream_session_starts

Symptom: Each micro-batch of stream_session_starts scanned the stored state three times, shuffled its samples with copies of their own columns, and shuffled the possible starts again for a join.
Evidence: On 17.0 M status rows, the window's hash and struct were built before the shuffle (729 MB, 43 bytes a row), and the join moved 30 MB that only hot EVSEs needed.
Fix: Mark changed states in the one pass over the batch, shuffle bare samples, and broadcast what the slices of hot EVSEs hand over, whose number has a fixed limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1703 -> 1476 s, shuffle 6.95 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 537 MB; at 6 GB of input CPU 7482 -> 6050 s, shuffle 41.45 -> 15.66 GB, spill 0.00 -> 0.00 GB, read 24.38 -> 24.48 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 1681 -> 1363 s, shuffle 6.68 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.00 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 570 MB.

@@ -2,9 +2,10 @@
 
 A sample is *late*, and ignored, if one with a later time arrived before it. Among the samples that
 arrived before any given one, the *newest* (by time and arrival) is thus the last that was on time.
-One running maximum therefore tells both whether a sample is late and what its predecessor is.
+It therefore tells both whether a sample is late and what its predecessor is.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,11 +16,14 @@ from chargehouse.operators.samples import is_occupied, samples
 from chargehouse.operators.slicing import HOT_ROWS, with_hot_key_part
 from chargehouse.storage.scratch import checkpoint
 
-_SAMPLE = ["sampled_at", "arrival", "occupied"]
+_SLICE = ["evse_id", "slice"]
 
 
 class Step(NamedTuple):
-    """`starts` has `seq`, `evse_id` and `started_at`; `newest` is the state for the next step."""
+    """`starts` has `seq`, `evse_id` and `started_at`; `newest` is the state for the next step.
+
+    In `newest`, `is_new` is true where the sample arrived in this step.
+    """
 
     starts: DataFrame
     newest: DataFrame
@@ -33,50 +37,63 @@ def advance(newest: DataFrame, status_rows: DataFrame, hot_rows: int = HOT_ROWS)
     hot EVSE is cut into slices, which are scanned apart and then told the newest sample before.
     """
     order = ["stamp", "file_name", "seq"] if "file_name" in status_rows.columns else ["seq"]
-    parted = with_hot_key_part(status_rows, "part", "evse_id", order, hot_rows)
-    arrived = samples(parted).select(
-        "evse_id",
-        "seq",
-        "sampled_at",
-        is_occupied().alias("occupied"),
-        F.struct(*order).alias("arrival"),
-        "part",
+    sliced = with_hot_key_part(status_rows, "slice", "evse_id", order, hot_rows)
+    arrived = samples(sliced).select(
+        *_SLICE, "sampled_at", F.lit(True).alias("is_new"), is_occupied().alias("occupied"), *order
     )
-    # The state has no `arrival` and no `part`, which puts it before all new rows.
-    scanned = checkpoint(_scan_slices(union_all([arrived, newest])))
+    # The state is not new and has no `slice`, which puts it before all other rows.
+    state = newest.withColumn("is_new", F.lit(False))
+    scanned = checkpoint(_scan_slices(union_all([arrived, state]), ["is_new", *order]))
 
     slices = scanned.where("ends_slice").select(
-        "evse_id", "slice", F.greatest("before", F.struct(*_SAMPLE)).alias("newest")
+        *_SLICE, "is_new", _sample(F.col("sampled_at"), F.col("occupied")).alias("newest")
     )
     earlier = F.max("newest").over(_preceding(Window.partitionBy("evse_id").orderBy("slice")))
+    # Only hot EVSEs have more than one slice, and the number of their slices has a fixed limit.
+    handovers = slices.select(*_SLICE, earlier.alias("earlier")).where("earlier IS NOT NULL")
     starts = (
-        scanned.where(F.col("arrival").isNotNull())
-        .join(slices.select("evse_id", "slice", earlier.alias("earlier")), ["evse_id", "slice"])
+        scanned.where("is_new")
+        .join(F.broadcast(handovers), _SLICE, "left")
         .withColumn("before", F.greatest("before", "earlier"))
         .where(_is_start())
         .select("seq", "evse_id", F.col("sampled_at").alias("started_at"))
     )
-    latest = slices.groupBy("evse_id").agg(F.max("newest").alias("newest"))
-    return Step(starts, latest.select("evse_id", "newest.sampled_at", "newest.occupied"))
+    latest = slices.groupBy("evse_id").agg(F.max(F.struct("newest.*", "is_new")).alias("newest"))
+    return Step(starts, latest.select("evse_id", "newest.*").drop("slice"))
+
 
+def _scan_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Drop samples that are late within their slice, and add the sample `before` to the others.
 
-def _scan_slices(rows: DataFrame) -> DataFrame:
-    """Add the newest sample `before` each in its slice; keep possible starts and the last row."""
-    in_slice = Window.partitionBy("slice_hash", "evse_id", "slice").orderBy("arrival")
+    Only possible starts and the last row of each slice are kept.
+    """
+    in_slice = Window.partitionBy("slice_hash", *_SLICE).orderBy(*order, "occupied")
     neighbours = {
-        "before": F.max(F.struct(*_SAMPLE)).over(_preceding(in_slice)),
-        "ends_slice": F.lead("evse_id").over(in_slice).isNull(),
+        "before_at": F.lag("sampled_at").over(in_slice),
+        "occupied_before": F.lag("occupied").over(in_slice),
+        "ends_slice": F.lead("occupied").over(in_slice).isNull(),
     }
-    part = F.col("part")
-    may_start = F.when(part.isNull(), _is_start()).otherwise(F.col("occupied"))
+    before_at, latest_at = F.col("before_at"), F.col("latest_at")
+    before = F.when(before_at.isNotNull(), _sample(before_at, F.col("occupied_before")))
+    may_start = F.when(F.col("slice").isNull(), _is_start()).otherwise(F.col("occupied"))
+    # Hashes do not compress, so they are made after the shuffle.
     return (
-        rows.withColumn("slice", F.coalesce(part, F.lit(0)))
-        .withColumn("slice_hash", F.xxhash64("evse_id", "slice"))
+        rows.repartition(*_SLICE)
+        .withColumn("slice_hash", F.xxhash64(*_SLICE))
+        .withColumn("latest_at", F.max("sampled_at").over(_preceding(in_slice)))
+        .where(latest_at.isNull() | (latest_at <= F.col("sampled_at")))
         .withColumns(neighbours)
+        .withColumn("before", before)
         .where(may_start | F.col("ends_slice"))
+        .select(*_SLICE, "seq", "sampled_at", "occupied", "is_new", "before", "ends_slice")
     )
 
 
+def _sample(time: Column, occupied: Column) -> Column:
+    """Among samples of different slices, the greatest of these values is the newest."""
+    return F.struct(time.alias("sampled_at"), "slice", occupied.alias("occupied"))
+
+
 def _is_start() -> Column:
     before = F.col("before")
     follows_idle = (before["sampled_at"] <= F.col("sampled_at")) & ~before["occupied"]

@@ -167,11 +167,10 @@ def session_starts(status: DataFrame, sink: StreamSink) -> StreamingQuery:
     def handle(batch: DataFrame, label: str) -> None:
         if store.has_label(NEWEST_SAMPLES, label):
             return
-        state = store.read_or_empty(NEWEST_SAMPLES)
-        step = arrivals.advance(state, batch)
+        step = arrivals.advance(store.read_or_empty(NEWEST_SAMPLES), batch)
         if not store.has_label(SESSION_STARTS, label):
             store.write(SESSION_STARTS, step.starts, label)
-        store.merge(NEWEST_SAMPLES, step.newest.subtract(state), upsert, label)
+        store.merge(NEWEST_SAMPLES, step.newest.where("is_new"), upsert, label)
         compact(store, SESSION_STARTS, min_folders=STREAM_FOLDERS)
 
     return sink.start(status, handle)

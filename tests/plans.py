@@ -1,5 +1,6 @@
 """Looking at the plans that a job runs on its way."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that go through each shuffle of the plan."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def recorded(monkeypatch, kind: type, method: str, note: Callable) -> list:
     """A list that gains `note(self)` whenever `method` is called on an instance of `kind`."""
     notes, original = [], getattr(kind, method)

@@ -12,7 +12,7 @@ from chargehouse.streaming.status_jobs import NEWEST_SAMPLES
 from chargehouse.warehouse import legacy, occupancy
 from tests.builders import day, frame, moment, stamp, status_rows
 from tests.comparing import assert_rows
-from tests.plans import plan_of, recorded
+from tests.plans import plan_of, recorded, shuffled_columns
 
 WORKED_EXAMPLE = status_rows(
     ("A", "20221101-235700", "Available"),
@@ -30,6 +30,24 @@ WORKED_EXAMPLE = status_rows(
 )
 # Thresholds at which no EVSE is split, one is, or all are split into single samples.
 HOT_ROWS = [10**6, 100, 1]
+# Made up for the tests: nulls, empty texts, a broken stamp, a late row, and every row twice.
+ODD_ROWS = 2 * [
+    *status_rows(
+        ("A", stamp(1438), "Occupied"),
+        ("A", stamp(1439), None),
+        ("A", "20221131-000000", "Available"),
+        ("A", None, "Available"),
+        ("A", stamp(1440), "Occupied"),
+        ("A", stamp(1440), ""),
+        ("A", stamp(5), "Occupied"),
+        ("A", stamp(1441), "Occupied"),
+        (None, stamp(0), "Occupied"),
+        ("", stamp(0), "Occupied"),
+        ("", stamp(3000), "Occupied "),
+        ("B", stamp(0), "Occupied"),
+    ),
+    {"seq": None, "evse_id": "B", "stamp": stamp(0), "evse_status": "Occupied"},
+]
 
 
 @pytest.fixture(scope="module")
@@ -206,6 +224,33 @@ def test_starts_in_arrival_order_ignore_late_samples(spark, history, hot_rows):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("hot_rows", [10**6, 1])
+def test_odd_rows_arrive_after_the_state(spark, hot_rows):
+    state = NEWEST_SAMPLES.of(spark, [("B", moment(0), False), ("C", moment(0), True)])
+    step = arrivals.advance(state, frame(spark, STATUS_LOG, ODD_ROWS), hot_rows)
+    starts = [(0, "A", 1438), (7, "A", 1441), (9, "", 0), (None, "B", 0)]
+    newest = [("A", 1441, True), ("", 3000, False), ("B", 0, True), ("C", 0, True)]
+    assert_rows(step.starts, [(seq, evse, moment(at)) for seq, evse, at in starts])
+
+    idle = arrivals.advance(step.newest, frame(spark, STATUS_LOG, []), hot_rows)
+    assert_rows(idle.starts, [])
+    assert_rows(
+        idle.newest.select(*NEWEST_SAMPLES.columns),
+        [(evse, moment(at), occupied) for evse, at, occupied in newest],
+    )
+
+
+def test_arrivals_shuffle_bare_samples_and_then_only_ends_of_slices(
+    spark, history, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = log_of(spark, history).localCheckpoint()
+    stored = recorded(monkeypatch, type(log), "checkpoint", shuffled_columns)
+    step = arrivals.advance(NEWEST_SAMPLES.of(spark), log, hot_rows=100)
+    assert stored[-1] == [{"evse_id", "slice", "sampled_at", "is_new", "occupied", "seq"}]
+    assert shuffled_columns(step.starts) == [{"evse_id", "slice", "newest"}]
+
+
 def test_a_gap_of_exactly_the_limit_is_no_gap_but_ends_a_period(spark):
     times = [0, 0, 89, 179, 270, 271]
     rows = samples(frame(spark, STATUS_LOG, status_rows(*(("A", stamp(t), "x") for t in times))))
