@@ -118,32 +118,37 @@ def day_extremes(sliced: DataFrame, value: Column) -> DataFrame:
 
 def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
     """One row per session, numbered per EVSE, with its times, minutes and the status ending it."""
-    runs = checkpoint(_runs_within_slices(sliced))
-    summaries = runs.groupBy(*_SLICE).agg(
+    # A null `slice` would match nothing in the join.
+    runs = checkpoint(_runs_within_slices(sliced).fillna({"slice": 0}))
+    summaries = runs.groupBy(*_SLICE_KEY).agg(
         F.max("run_no").alias("runs"),
         F.bool_or("opens_occupied").alias("opens_occupied"),
         F.bool_or("closes_occupied").alias("closes_occupied"),
     )
     so_far = F.sum("new_runs").over(Window.partitionBy("evse_id").orderBy("date", "slice"))
-    # As a struct, the slice's key also matches where `slice` is null.
-    slice_key = F.struct(*_SLICE).alias("slice_key")
     offsets = _chained(summaries, ["evse_id"]).select(
-        slice_key, (so_far - F.col("runs")).alias("offset")
+        *_SLICE_KEY, (so_far - F.col("runs")).alias("offset")
     )
+    session_no = F.col("offset") + F.col("run_no")
+    numbered = runs.join(offsets, _SLICE_KEY).withColumn("session_no", session_no)
+
+    # Only runs at the ends of a slice are pieces of sessions. The others are whole already.
+    is_piece = (F.col("run_no") == 0) | F.col("opens_occupied") | F.col("closes_occupied")
     ending = F.when(F.col("ended_by").isNotNull(), F.struct("date", "slice", "ended_by"))
-    return (
-        runs.select("*", slice_key)
-        .join(offsets, "slice_key")
-        .withColumn("session_no", F.col("offset") + F.col("run_no"))
-        .where(F.col("session_no") > 0)
+    pieced = (
+        numbered.where(is_piece)
         .groupBy("evse_id", "session_no")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("last_seen_at").alias("last_seen_at"),
-            (F.sum("n_occupied") * sample_minutes).alias("occupied_minutes"),
+            F.sum("n_occupied").alias("n_occupied"),
             F.min(ending)["ended_by"].alias("ended_by"),
         )
+        .where(F.col("n_occupied") > 0)
     )
+    found = pieced.unionByName(numbered.where(~is_piece).select(*pieced.columns))
+    minutes = (F.col("n_occupied") * sample_minutes).alias("occupied_minutes")
+    return found.select("evse_id", "session_no", "started_at", "last_seen_at", minutes, "ended_by")
 
 
 def _with_slice_hash(rows: DataFrame) -> DataFrame:
@@ -203,8 +208,11 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     up_to_here = _in_slice(sliced).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     occupied = F.col("occupied")
     occupied_at = F.when(occupied, F.col("sampled_at"))
+    needed = sliced.select(*_SLICE_KEY, "sampled_at", "evse_status", *arrival_columns(sliced))
+    # Hashes do not compress, so rows are dealt out by their slice's hash without carrying it.
+    gathered = _with_slice_hash(needed.repartition(F.xxhash64(*_SLICE_KEY)))
     return (
-        _with_adjacent_samples(sliced)
+        _with_adjacent_samples(gathered)
         .where(occupied | ~F.col("occupied_before").eqNullSafe(False))
         .withColumn("run_no", F.count_if(_opens_run()).over(up_to_here))
         .groupBy(*_SLICE, "run_no")
@@ -214,6 +222,7 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
             F.max(F.when(~occupied, F.col("evse_status"))).alias("ended_by"),
             *_occupied_and_ends(),
         )
+        .drop("slice_hash")
     )
 
 

@@ -8,7 +8,7 @@ from chargehouse.columns import CANTON, STATION
 from chargehouse.functions.lookups import region_of
 from chargehouse.functions.numbers import total
 from chargehouse.functions.stamps import SECONDS_PER_DAY, hour_of_day
-from chargehouse.operators.frames import summed
+from chargehouse.operators.frames import summed, union_all
 from chargehouse.operators.periods import MAX_SILENCE_SECONDS
 from chargehouse.operators.samples import (
     arrival_order,
@@ -17,6 +17,7 @@ from chargehouse.operators.samples import (
     sample_counts,
     samples,
 )
+from chargehouse.operators.slicing import HOT_ROWS, has_hot_key
 
 
 def occupancy_by_area(status_log: DataFrame, evses: DataFrame) -> DataFrame:
@@ -53,15 +54,21 @@ def hourly_profile(status_log: DataFrame, evses: DataFrame) -> DataFrame:
     )
 
 
-def station_saturation(status_log: DataFrame, evses: DataFrame) -> DataFrame:
+def station_saturation(
+    status_log: DataFrame, evses: DataFrame, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """How often all reporting EVSEs of a station were occupied at once, a sign that it needs more.
 
-    Where a poll holds several samples of an EVSE, the one that arrived last counts.
+    Where a poll holds several samples of an EVSE, the one that arrived last counts. `hot_rows` only
+    decides how the work is divided.
     """
     members = evses.dropna(subset=[STATION]).select("evse_id", STATION)
+    # A station's EVSEs lie in different tasks, so counting before the shuffle would merge few rows.
     polls = (
-        _states(status_log)
+        _states_by_evse(status_log, hot_rows)
         .join(members, "evse_id")
+        .select(STATION, "occupied", "sampled_at")
+        .repartition(STATION, "sampled_at")
         .groupBy(STATION, "sampled_at")
         .agg(F.count_if("occupied").alias("n_occupied"), F.bool_and("occupied").alias("is_full"))
     )
@@ -164,5 +171,26 @@ def _states(status_log: DataFrame) -> DataFrame:
     return rows.groupBy("evse_id", "sampled_at").agg(occupied)
 
 
+def _states_by_evse(status_log: DataFrame, hot_rows: int) -> DataFrame:
+    """`_states`, partitioned and sorted by EVSE, so that a join on it needs no further shuffle.
+
+    A hot EVSE is first reduced to one row per poll, so that its samples never meet in one task.
+    """
+    is_hot = has_hot_key(status_log, "evse_id", hot_rows)
+    arrival = arrival_order(status_log)
+    # As in `max_by`, a sample without a place in the order gives no state.
+    occupied = F.when(arrival.isNotNull(), is_occupied())
+    singles = samples(status_log.where(~is_hot)).select(
+        "evse_id", "sampled_at", occupied.alias("occupied"), arrival.alias("arrival")
+    )
+    time_line = Window.partitionBy("evse_id").orderBy("sampled_at", "arrival")
+    return (
+        union_all([singles, _states(status_log.where(is_hot))])
+        .withColumn("next_at", F.lead("sampled_at").over(time_line))
+        .where(~F.col("next_at").eqNullSafe(F.col("sampled_at")))
+        .select("evse_id", "sampled_at", "occupied")
+    )
+
+
 def _rate() -> Column:
     return (F.col("n_occupied") / F.col("n_samples")).alias("occupancy_rate")
