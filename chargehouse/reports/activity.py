Shuffle states by station and day in station_saturation

Symptom: station_saturation shuffled 332 MB for 0.07 GB of input.
Evidence: On 17.0 M status rows, the shuffle by station and poll took 122 MB; it scattered each EVSE's states and carried the station's text and a timestamp in every row.
Fix: Number the stations and send a small station's day to one task as whole seconds; large stations are still dealt out poll by poll, and the members are never broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1114 -> 923 s, shuffle 5.60 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.84 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 814 -> 908 MB; at 6 GB of input CPU 7125 -> 4216 s, shuffle 46.82 -> 19.87 GB, spill 0.65 -> 0.00 GB, read 4.44 -> 10.92 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 973 -> 908 MB; with hot keys, at 1 GB of input CPU 993 -> 868 s, shuffle 4.68 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.84 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 814 -> 1244 MB.

@@ -7,7 +7,7 @@ from chargehouse.codes import AVAILABLE, OCCUPIED, OUT_OF_SERVICE
 from chargehouse.columns import CANTON, STATION
 from chargehouse.functions.lookups import region_of
 from chargehouse.functions.numbers import total
-from chargehouse.functions.stamps import SECONDS_PER_DAY, hour_of_day
+from chargehouse.functions.stamps import SECONDS_PER_DAY, hour_of_day, time_bucket
 from chargehouse.operators.frames import summed, union_all
 from chargehouse.operators.periods import MAX_SILENCE_SECONDS
 from chargehouse.operators.samples import (
@@ -18,6 +18,10 @@ from chargehouse.operators.samples import (
     samples,
 )
 from chargehouse.operators.slicing import HOT_ROWS, has_hot_key
+from chargehouse.storage.scratch import checkpoint
+
+# The feed is polled once a minute. This only sizes tasks and changes no result.
+_POLLS_PER_DAY = 24 * 60
 
 
 def occupancy_by_area(status_log: DataFrame, evses: DataFrame) -> DataFrame:
@@ -62,24 +66,29 @@ def station_saturation(
     Where a poll holds several samples of an EVSE, the one that arrived last counts. `hot_rows` only
     decides how the work is divided.
     """
-    members = evses.dropna(subset=[STATION]).select("evse_id", STATION)
+    # The members grow with the register, and the states are sorted for a merge join already.
+    members = _station_members(evses).hint("merge")
+    # An EVSE's states compress well side by side, so a station's day goes to one task. A station so
+    # large that its day would be a hot key is dealt out poll by poll.
+    is_large, second = F.col("n_evses") * _POLLS_PER_DAY >= hot_rows, F.unix_seconds("sampled_at")
+    span = F.when(is_large, second).otherwise(time_bucket(F.col("sampled_at"), SECONDS_PER_DAY))
     # A station's EVSEs lie in different tasks, so counting before the shuffle would merge few rows.
     polls = (
         _states_by_evse(status_log, hot_rows)
         .join(members, "evse_id")
-        .select(STATION, "occupied", "sampled_at")
-        .repartition(STATION, "sampled_at")
-        .groupBy(STATION, "sampled_at")
+        .select("station_no", span.alias("span"), "occupied", second.alias("second"))
+        .repartition("station_no", "span")
+        .groupBy("station_no", "span", "second")
         .agg(F.count_if("occupied").alias("n_occupied"), F.bool_and("occupied").alias("is_full"))
     )
-    stations = polls.groupBy(STATION).agg(
+    stations = polls.groupBy("station_no").agg(
         F.count("*").alias("n_polls"),
         F.max("n_occupied").alias("peak_occupied"),
         F.count_if("is_full").alias("full_polls"),
     )
-    sizes = members.groupBy(STATION).agg(F.count("*").alias("n_evses"))
-    full_share = F.col("full_polls") / F.col("n_polls")
-    return sizes.join(stations, STATION).withColumn("full_share", full_share)
+    sizes = members.select("station_no", STATION, "n_evses").distinct()
+    named = sizes.join(stations, "station_no").drop("station_no")
+    return named.withColumn("full_share", F.col("full_polls") / F.col("n_polls"))
 
 
 def elapsed_occupancy(status_log: DataFrame, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
@@ -164,6 +173,23 @@ def active_evses(status_log: DataFrame, sketch_bits: int = 14) -> DataFrame:
     return levels.agg(*summed("occupied_minutes"), estimate.alias("active_evses"))
 
 
+def _station_members(evses: DataFrame) -> DataFrame:
+    """The EVSEs that have a station, with its `n_evses` and a `station_no` shorter than its id.
+
+    The numbers depend on how rows lie in tasks, so they are stored before anything uses them.
+    """
+    station = Window.partitionBy(STATION)
+    members = evses.dropna(subset=[STATION]).withColumn("row_no", F.monotonically_increasing_id())
+    return checkpoint(
+        members.select(
+            "evse_id",
+            STATION,
+            F.min("row_no").over(station).alias("station_no"),
+            F.count("*").over(station).alias("n_evses"),
+        )
+    )
+
+
 def _states(status_log: DataFrame) -> DataFrame:
     """Whether each EVSE was `occupied` at each poll, by the sample that arrived last."""
     rows = samples(status_log)

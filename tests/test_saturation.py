@@ -1,13 +1,14 @@
 """Which sample of a poll counts toward a station's saturation, and how often samples are moved."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargehouse.lake.tables import STATUS_LOG
 from chargehouse.plans import charging
 from chargehouse.reports import activity
 from tests.builders import frame, stamp, status_rows
 from tests.comparing import assert_rows
-from tests.plans import plan_of, shuffled_columns
+from tests.plans import plan_of, recorded, shuffled_columns
 
 # Thresholds at which no EVSE is hot, one is, or all are.
 HOT_ROWS = [10**6, 12, 1]
@@ -58,12 +59,39 @@ def test_a_later_file_beats_earlier_files_and_logged_rows(spark, evses, hot_rows
 def test_samples_are_shuffled_once_by_evse_and_once_by_station(spark, tiny_data, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     shuffles = shuffled_columns(charging.station_saturation(spark, tiny_data))
-    assert [columns for columns in shuffles if "sampled_at" in columns] == [
+    assert [columns for columns in shuffles if columns & {"sampled_at", "second"}] == [
         {"evse_id", "sampled_at", "occupied", "arrival"},
-        {"charging_station_id", "sampled_at", "occupied"},
+        {"station_no", "span", "second", "occupied"},
     ]
 
 
+@pytest.mark.parametrize("hot_rows", [10**6, 4000, 1])
+def test_polls_of_several_days_add_up_for_small_and_large_stations(spark, evses, hot_rows):
+    stamps = ["19691231-235959", "19700101-000000", stamp(1439), stamp(1440), "99991231-235959"]
+    rows = [(evse, at, "Occupied") for evse in ("A", "") for at in stamps]
+    rows += [("B", stamp(1439), "Available"), ("B", stamp(1440), "Occupied")]
+    assert_rows(
+        activity.station_saturation(frame(spark, STATUS_LOG, status_rows(*rows)), evses, hot_rows),
+        [("S", 3, 5, 2, 4, 0.8), ("T", 2, 5, 1, 5, 1.0)],
+    )
+
+
+@pytest.mark.parametrize(("hot_rows", "is_spread"), [(10**6, False), (1000, True)])
+def test_only_a_large_station_s_day_is_spread_over_tasks(
+    spark, evses, settings, monkeypatch, hot_rows, is_spread
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    log = frame(spark, STATUS_LOG, status_rows(*(("A", stamp(n), "Occupied") for n in range(50))))
+    grouped = recorded(monkeypatch, type(log), "groupBy", lambda rows: rows)
+    assert_rows(activity.station_saturation(log, evses, hot_rows), [("S", 3, 50, 1, 50, 1.0)])
+    [states] = [rows for rows in grouped if {"span", "occupied"} <= set(rows.columns)]
+    assert (states.select(F.spark_partition_id()).distinct().count() > 1) == is_spread
+
+
+def test_members_are_not_broadcast_however_few_they_seem(spark, tiny_data):
+    assert "Broadcast" not in plan_of(charging.station_saturation(spark, tiny_data))
+
+
 def test_a_flood_of_one_evse_is_reduced_before_it_is_shuffled(spark, evses):
     flood = frame(spark, STATUS_LOG, status_rows(*200 * [("A", stamp(0), "Occupied")]))
     assert "partial_max_by" in plan_of(activity.station_saturation(flood, evses, hot_rows=100))
