Piece sessions together by week in charging_sessions

Symptom: charging_sessions shuffled 308 MB for 0.07 GB of input.
Evidence: On 17.0 M status rows, cutting each EVSE's history at every midnight left 505,660 summaries and 585,053 loose ends, and the steps after the shuffle of samples moved 74 MB.
Fix: Cut histories once a week when finding sessions; hot EVSEs keep their bounded slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1310 -> 818 s, shuffle 4.81 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 520 -> 570 MB; at 6 GB of input CPU 4956 -> 4161 s, shuffle 29.49 -> 17.22 GB, spill 7.58 -> 0.00 GB, read 8.54 -> 8.54 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 903 -> 932 s, shuffle 4.60 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 705 -> 604 MB.

@@ -118,8 +118,11 @@ def day_extremes(sliced: DataFrame, value: Column) -> DataFrame:
 
 def sessions(sliced: DataFrame, sample_minutes: int = 1) -> DataFrame:
     """One row per session, numbered per EVSE, with its times, minutes and the status ending it."""
+    # Every slice leaves a summary and loose ends to shuffle, and sessions need no cut at midnight.
+    # So a slice spans a week here. Hot EVSEs keep their cuts.
+    weekly = sliced.withColumn("date", F.trunc("date", "week"))
     # A null `slice` would match nothing in the join.
-    runs = checkpoint(_runs_within_slices(sliced).fillna({"slice": 0}))
+    runs = checkpoint(_runs_within_slices(weekly).fillna({"slice": 0}))
     summaries = runs.groupBy(*_SLICE_KEY).agg(
         F.max("run_no").alias("runs"),
         F.bool_or("opens_occupied").alias("opens_occupied"),

@@ -137,6 +137,41 @@ def test_slicing_changes_no_result(spark, history, hot_rows):
     )
 
 
+@pytest.mark.parametrize("hot_rows", [10**6, 1])
+def test_sessions_of_odd_rows_and_across_weeks(spark, hot_rows):
+    across_weeks = status_rows(
+        ("C", "20221106-235900", "Occupied"),
+        ("C", "20221107-000000", "Occupied"),
+        ("C", "20221127-235900", "Occupied"),
+        ("C", "20221128-000000", "Unknown"),
+        ("C", "20221129-000000", "Available"),
+        ("C", "20221231-235900", "Occupied"),
+        ("C", "20230101-000000", "Occupied"),
+    )
+    log = frame(spark, STATUS_LOG, [*ODD_ROWS, *across_weeks])
+    expected = [
+        ("A", 1, 5, 1440, 6, ""),
+        ("A", 2, 1441, 1441, 2, None),
+        ("", 1, 0, 0, 2, "Occupied "),
+        ("B", 1, 0, 0, 4, None),
+        ("C", 1, 6 * 1440 - 1, 27 * 1440 - 1, 3, "Unknown"),
+        ("C", 2, 61 * 1440 - 1, 61 * 1440, 2, None),
+    ]
+    assert_rows(
+        sessions.sessions(sessions.sliced_samples(log, hot_rows)),
+        [(evse, no, moment(first), moment(last), *end) for evse, no, first, last, *end in expected],
+    )
+    assert_rows(sessions.sessions(sessions.sliced_samples(log.limit(0), hot_rows)), [])
+
+
+def test_sessions_are_pieced_together_once_a_week(spark, monkeypatch):
+    days = [(n, "A", n * 1440, "Occupied") for n in range(6, 20)]
+    sliced = sessions.sliced_samples(log_of(spark, days))
+    stored = recorded(monkeypatch, type(sliced), "checkpoint", lambda runs: runs.count())
+    assert_rows(sessions.sessions(sliced), [("A", 1, moment(8640), moment(27360), 14, None)])
+    assert stored == [2]
+
+
 def test_summaries_of_days_serve_like_those_of_slices(spark, history):
     slices = sessions.slice_summaries(sessions.sliced_samples(log_of(spark, history), 20))
     days = sessions.combine_summaries(slices, ["evse_id", "date"])
