Sort samples only once in charging_sessions

Symptom: The tasks that find runs in charging_sessions peaked at 302 MB.
Evidence: Taking the status that ends a run as a maximum of texts made Spark sort the rows again for a sort aggregate, in the same task as the windows.
Fix: Keep only the first and last sample of each run and read its length and ending from them, in the order that the rows have already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1310 -> 818 s, shuffle 4.81 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 520 -> 570 MB; at 6 GB of input CPU 4956 -> 4161 s, shuffle 29.49 -> 17.22 GB, spill 7.58 -> 0.00 GB, read 8.54 -> 8.54 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 903 -> 932 s, shuffle 4.60 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 705 -> 604 MB.

@@ -208,51 +208,41 @@ def _starts(sliced: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     """One row per run and slice. Run 0 is the idle start of a slice, which may end a session."""
-    up_to_here = _in_slice(sliced).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    occupied = F.col("occupied")
-    occupied_at = F.when(occupied, F.col("sampled_at"))
+    in_slice, occupied, position = _in_slice(sliced), is_occupied(), F.col("position")
+    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_first = position == 1
+    opens = occupied & ~is_occupied("previous_status")
+    closes = occupied & ~is_occupied("next_status")
+
+    def at_end(column: str) -> Column:
+        # Only the ends of runs are left, so a run closes in the row that opens it or in the next.
+        return F.when(closes, F.col(column)).when(occupied, F.lead(column).over(in_slice))
+
+    neighbours = {
+        "position": F.row_number().over(in_slice).cast("bigint"),
+        "previous_status": F.lag("evse_status").over(in_slice),
+        "next_status": F.lead("evse_status").over(in_slice),
+    }
+    run = {
+        "run_no": F.count_if(opens).over(up_to_here),
+        "started_at": F.when(occupied, F.col("sampled_at")),
+        "last_seen_at": at_end("sampled_at"),
+        "ended_by": F.when(occupied, at_end("next_status")).otherwise(F.col("evse_status")),
+        "n_occupied": F.when(occupied, at_end("position") - position + 1).otherwise(0),
+        "opens_occupied": occupied & is_first,
+    }
     needed = sliced.select(*_SLICE_KEY, "sampled_at", "evse_status", *arrival_columns(sliced))
     # Hashes do not compress, so rows are dealt out by their slice's hash without carrying it.
     gathered = _with_slice_hash(needed.repartition(F.xxhash64(*_SLICE_KEY)))
     return (
-        _with_adjacent_samples(gathered)
-        .where(occupied | ~F.col("occupied_before").eqNullSafe(False))
-        .withColumn("run_no", F.count_if(_opens_run()).over(up_to_here))
-        .groupBy(*_SLICE, "run_no")
-        .agg(
-            F.min(occupied_at).alias("started_at"),
-            F.max(occupied_at).alias("last_seen_at"),
-            F.max(F.when(~occupied, F.col("evse_status"))).alias("ended_by"),
-            *_occupied_and_ends(),
-        )
-        .drop("slice_hash")
-    )
-
-
-def _with_adjacent_samples(sliced: DataFrame) -> DataFrame:
-    """Add `occupied`, and the same for the neighbours in the slice; null where there is none."""
-    in_slice = _in_slice(sliced)
-    return sliced.withColumn("occupied", is_occupied()).withColumns(
-        {
-            "occupied_before": F.lag("occupied").over(in_slice),
-            "occupied_after": F.lead("occupied").over(in_slice),
-        }
+        gathered.withColumns(neighbours)
+        .where(is_first | opens | closes)
+        .withColumns(run)
+        .where(is_first | opens)
+        .select(*_SLICE_KEY, *run, F.col("ended_by").isNull().alias("closes_occupied"))
     )
 
 
-def _opens_run() -> Column:
-    return F.col("occupied") & ~F.col("occupied_before").eqNullSafe(True)
-
-
-def _occupied_and_ends() -> list[Column]:
-    occupied = F.col("occupied")
-    return [
-        F.count_if(occupied).alias("n_occupied"),
-        F.bool_or(occupied & F.col("occupied_before").isNull()).alias("opens_occupied"),
-        F.bool_or(occupied & F.col("occupied_after").isNull()).alias("closes_occupied"),
-    ]
-
-
 def _chained(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `new_runs`, which leaves out a run carried in from the summary before, and end marks."""
     order = [column for column in ("date", "slice", "word") if column in summaries.columns]

@@ -172,6 +172,13 @@ def test_sessions_are_pieced_together_once_a_week(spark, monkeypatch):
     assert stored == [2]
 
 
+def test_runs_are_found_with_one_shuffle_and_one_sort(spark, history, monkeypatch):
+    sliced = sessions.sliced_samples(log_of(spark, history).localCheckpoint())
+    stored = recorded(monkeypatch, type(sliced), "checkpoint", plan_of)
+    sessions.sessions(sliced)
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in stored] == [(1, 1)]
+
+
 def test_summaries_of_days_serve_like_those_of_slices(spark, history):
     slices = sessions.slice_summaries(sessions.sliced_samples(log_of(spark, history), 20))
     days = sessions.combine_summaries(slices, ["evse_id", "date"])
